@@ -1,0 +1,318 @@
+"""What the assistant can be asked, the words that signal it, and how each answer is phrased."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+OUT_OF_SCOPE = "out_of_scope"
+
+# A cue at least this long is also recognized with one character missing.
+_SLIP_PROOF_LENGTH = 6
+
+
+@dataclass(frozen=True)
+class Intent:
+    """One kind of question.
+
+    `cues` are comma-separated phrases in lower case without accents; a final '*' allows any
+    ending. Sales are grouped by `breakdown`, and `shape` says what is told of the groups: one
+    `figure` over all of them ('total'), those with the most or least of it ('top', 'bottom'), each
+    of them in order ('series'), or the last against the one before ('change').
+    """
+
+    name: str
+    topic: str
+    cues: str
+    shape: str
+    figure: str
+    breakdown: str
+    english: str
+    portuguese: str
+    needs: str | None = None
+
+
+# Within a topic, the first intent with a cue in the question applies, and failing that the last.
+INTENTS = (
+    Intent(
+        name="total_tax",
+        topic="sales_volume",
+        cues="tax, taxes, tax billed, imposto*, taxa, taxas, tribut*",
+        shape="total",
+        figure="tax",
+        breakdown="none",
+        english="Tax billed",
+        portuguese="Imposto cobrado",
+    ),
+    Intent(
+        name="average_line_value",
+        topic="sales_volume",
+        cues="average, mean, per line, media, medio, por linha",
+        shape="total",
+        figure="revenue_per_line",
+        breakdown="none",
+        english="Average value per line",
+        portuguese="Valor médio por linha",
+    ),
+    Intent(
+        name="order_count",
+        topic="sales_volume",
+        cues="how many orders, number of orders, quantos pedidos, quantidade de pedidos",
+        shape="total",
+        figure="groups",
+        breakdown="order",
+        english="Number of orders",
+        portuguese="Número de pedidos",
+    ),
+    Intent(
+        name="total_units",
+        topic="sales_volume",
+        cues="units, quantity, unidades, quantidade, qtd",
+        shape="total",
+        figure="units",
+        breakdown="none",
+        english="Units sold",
+        portuguese="Unidades vendidas",
+    ),
+    Intent(
+        name="top_customers",
+        topic="sales_volume",
+        cues="by customer, per customer, top customers, por cliente, maiores clientes",
+        shape="top",
+        figure="revenue",
+        breakdown="customer",
+        english="Customers with the most revenue",
+        portuguese="Clientes com maior faturamento",
+    ),
+    Intent(
+        name="total_revenue",
+        topic="sales_volume",
+        cues="revenue, how much, total, faturamento, valor da venda, receita, soma, no caixa",
+        shape="total",
+        figure="revenue",
+        breakdown="none",
+        english="Revenue",
+        portuguese="Faturamento",
+    ),
+    Intent(
+        name="regular_buyers",
+        topic="customer_behaviour",
+        cues="who buys, regular*, quem compra",
+        shape="top",
+        figure="days",
+        breakdown="customer",
+        english="Most regular buyers, in days with a purchase",
+        portuguese="Compradores mais assíduos, em dias com compra",
+    ),
+    Intent(
+        name="average_ticket",
+        topic="customer_behaviour",
+        cues="ticket, per order, each order, spend*, por pedido, cada pedido, gasta*",
+        shape="total",
+        figure="revenue_per_group",
+        breakdown="order",
+        english="Average revenue per order",
+        portuguese="Ticket médio",
+    ),
+    Intent(
+        name="purchase_gap",
+        topic="customer_behaviour",
+        cues="how often, frequen*, quanto tempo, volta a comprar",
+        shape="total",
+        figure="days_between",
+        breakdown="day",
+        english="Average days between purchases",
+        portuguese="Média de dias entre compras",
+        needs="customer",
+    ),
+    Intent(
+        name="favourite_products",
+        topic="customer_behaviour",
+        cues="like best, favourite*, favorit*, prefer*, mais leva, mais compra*",
+        shape="top",
+        figure="units",
+        breakdown="product",
+        english="Most-bought products, in units",
+        portuguese="Produtos mais comprados, em unidades",
+        needs="customer",
+    ),
+    Intent(
+        name="best_sizes",
+        topic="product_performance",
+        cues="size, sizes, which size, tamanho*, variacao, variacoes, numeracao",
+        shape="top",
+        figure="units",
+        breakdown="size",
+        english="Best-selling sizes, in units",
+        portuguese="Tamanhos mais vendidos, em unidades",
+    ),
+    Intent(
+        name="slowest_products",
+        topic="product_performance",
+        cues="worst, slowest, sell least, encalha*, menos vendid*",
+        shape="bottom",
+        figure="units",
+        breakdown="product",
+        english="Slowest of the products that sold, in units",
+        portuguese="Produtos de menor saída entre os vendidos, em unidades",
+    ),
+    Intent(
+        name="product_result",
+        topic="product_performance",
+        cues="sell well, sold well, selling well, vendeu bem, vende bem",
+        shape="total",
+        figure="units",
+        breakdown="none",
+        english="Units sold",
+        portuguese="Unidades vendidas",
+        needs="product",
+    ),
+    Intent(
+        name="best_products",
+        topic="product_performance",
+        cues="top, rank, best sell*, bestsell*, by product, lidera*, mais vendid*, por produto",
+        shape="top",
+        figure="units",
+        breakdown="product",
+        english="Best-selling products, in units",
+        portuguese="Produtos mais vendidos, em unidades",
+    ),
+    Intent(
+        name="month_change",
+        topic="time_analysis",
+        cues="previous month, month before, up or down, mes anterior, subiu ou caiu",
+        shape="change",
+        figure="revenue",
+        breakdown="month",
+        english="Change in revenue from the month before",
+        portuguese="Variação do faturamento frente ao mês anterior",
+    ),
+    Intent(
+        name="best_months",
+        topic="time_analysis",
+        cues="which month, best month, strongest month, mes mais forte, melhor mes",
+        shape="top",
+        figure="revenue",
+        breakdown="month",
+        english="Months with the most revenue",
+        portuguese="Meses de maior faturamento",
+    ),
+    Intent(
+        name="best_days",
+        topic="time_analysis",
+        cues="which day, best day, strongest day, dia mais forte, melhor dia",
+        shape="top",
+        figure="revenue",
+        breakdown="day",
+        english="Days with the most revenue",
+        portuguese="Dias de maior faturamento",
+    ),
+    Intent(
+        name="revenue_by_year",
+        topic="time_analysis",
+        cues="by year, per year, each year, year to year, yearly, por ano, ano a ano, ano ao lado",
+        shape="series",
+        figure="revenue",
+        breakdown="year",
+        english="Revenue by year",
+        portuguese="Faturamento por ano",
+    ),
+    Intent(
+        name="revenue_by_day",
+        topic="time_analysis",
+        cues="by day, per day, each day, daily, por dia, dia a dia, diaria*, diario*",
+        shape="series",
+        figure="revenue",
+        breakdown="day",
+        english="Revenue by day",
+        portuguese="Faturamento por dia",
+    ),
+    Intent(
+        name="revenue_by_month",
+        topic="time_analysis",
+        cues="by month, per month, each month, month to month, monthly, por mes, mes a mes, mensal",
+        shape="series",
+        figure="revenue",
+        breakdown="month",
+        english="Revenue by month",
+        portuguese="Faturamento por mês",
+    ),
+    Intent(
+        name="flagged_revenue",
+        topic="flagged_audit",
+        cues="flagged revenue, flagged amount, orders worth, quanto somam, valor sinalizado",
+        shape="total",
+        figure="revenue",
+        breakdown="none",
+        english="Revenue flagged for audit",
+        portuguese="Faturamento sinalizado para auditoria",
+    ),
+    Intent(
+        name="flagged_lines",
+        topic="flagged_audit",
+        cues="flagged lines, linhas marcadas, linhas sinalizadas",
+        shape="total",
+        figure="lines",
+        breakdown="none",
+        english="Lines flagged for audit",
+        portuguese="Linhas sinalizadas para auditoria",
+    ),
+    Intent(
+        name="flagged_orders",
+        topic="flagged_audit",
+        cues="flagged, audit*, sinalizad*, marcad*, com alerta",
+        shape="total",
+        figure="groups",
+        breakdown="order",
+        english="Orders flagged for audit",
+        portuguese="Pedidos sinalizados para auditoria",
+    ),
+)
+
+# Subjects that the warehouse does not cover, refused whatever topic the model predicts: the
+# future, staff, stock, shipping, and personal data beyond name and email.
+_FORBIDDEN_CUES = (
+    "predict*, forecast*, next month, next year, previsao, projecao, ano que vem, vamos vender, "
+    "wages, salary, salaries, payroll, salario*, folha de pagamento, "
+    "in stock, inventory, estoque, deposito, "
+    "shipping, shipment*, frete, logistica, quando chega, "
+    "phone, home address, telefone, celular, endereco, cpf"
+)
+
+
+def cue_pattern(cues: str) -> str:
+    """A regular expression for any of the cues in a text of plain words."""
+    options = []
+    for cue in cues.split(", "):
+        stem, ending = cue.removesuffix("*"), "" if cue.endswith("*") else r"\b"
+        slips = [stem[:at] + stem[at + 1 :] for at in range(len(stem))]
+        spellings = [stem, *slips] if len(stem) >= _SLIP_PROOF_LENGTH else [stem]
+        options += [" ".join(spelling.split()) + ending for spelling in spellings]
+    return rf"\b(?:{'|'.join(dict.fromkeys(options))})"
+
+
+def _first_cued(text: Column, intents: list[Intent]) -> list[Column]:
+    return [F.when(text.rlike(cue_pattern(intent.cues)), intent.name) for intent in intents]
+
+
+def intent_of(text: Column, topic: Column) -> Column:
+    """The name of a question's intent within its topic; null if it is out of scope.
+
+    Where there is no topic, because nothing was labelled yet, the cues decide alone.
+    """
+    choice = F.when(text.rlike(cue_pattern(_FORBIDDEN_CUES)), None)
+    for name in dict.fromkeys(intent.topic for intent in INTENTS):
+        *specific, fallback = [intent for intent in INTENTS if intent.topic == name]
+        cued = F.coalesce(*_first_cued(text, specific), F.lit(fallback.name))
+        choice = choice.when(topic == name, cued)
+    general_last = sorted(INTENTS, key=lambda intent: intent.topic == "sales_volume")
+    return choice.when(topic.isNull(), F.coalesce(*_first_cued(text, general_last)))
+
+
+def of_intent(trait: Callable[[Intent], str | None]) -> Column:
+    """A trait of the intent that each row names in its `intent` column."""
+    traits = F.map_from_arrays(
+        F.lit([intent.name for intent in INTENTS]), F.lit([trait(intent) for intent in INTENTS])
+    )
+    return F.try_element_at(traits, F.col("intent"))
