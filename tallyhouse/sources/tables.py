@@ -12,6 +12,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,6 +95,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_location(spark, table_location(spark, folder, name), schemas.TABLES[name])
 
 
+def database_location(spark: SparkSession, database: str) -> str:
+    """The folder of a database in the catalog."""
+    return Folder(spark, unquote(spark.catalog.getDatabase(database).locationUri)).uri
+
+
 class Table:
     """A table named `database.table` in the catalog and stored in its database's folder."""
 
@@ -102,8 +108,7 @@ class Table:
         database = database or spark.catalog.currentDatabase()
         self.spark = spark
         self.name = f"{database}.{self.short_name}"
-        root = spark.catalog.getDatabase(database).locationUri
-        self._home = Folder(spark, f"{root}/{self.short_name}")
+        self._home = Folder(spark, f"{database_location(spark, database)}/{self.short_name}")
         self.location = self._home.uri
 
     def exists(self) -> bool:
@@ -130,6 +135,8 @@ class Table:
         Folders are shared rather than copied. A lone file is copied, since the catalog can only
         point at folders.
         """
+        if self._base().number:
+            raise FileExistsError(f"table {self.name} already exists")
         source = Folder(self.spark, location)
         if (stored := _Version.latest(source)).number:
             self._publish(_Version(), stored.schema, stored.folders)
@@ -141,7 +148,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        base = _Version.latest(self._home)
+        base = self._base()
         self._publish(base, rows.schema, {_UNSHARDED: self._write(rows)})
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -150,7 +157,7 @@ class Table:
         Appending again under the same `batch_id` replaces them, so a stream can replay a batch. A
         table is appended to either always with or always without one.
         """
-        base = _Version.latest(self._home)
+        base = self._base()
         schema = base.schema or rows.schema
         shard = max(base.folders, default=_UNSHARDED) + 1 if batch_id is None else batch_id
         added = self._write(rows.to(schema))
@@ -168,7 +175,7 @@ class Table:
         `shard` gives each row one of a bounded set of numbers from 0. It must follow from the
         merge key alone and stay the same for the life of the table.
         """
-        base = _Version.latest(self._home)
+        base = self._base()
         schema = base.schema or batch.schema
         if _UNSHARDED in base.folders:
             touched = set(base.folders)
@@ -211,14 +218,21 @@ class Table:
         """Make the stored table known to the catalog, as a new session or metastore needs."""
         self._register(_Version.latest(self._home), {})
 
+    def _base(self) -> _Version:
+        """The version that a change builds on. A name or folder in other use is refused."""
+        base = _Version.latest(self._home)
+        if not base.number:
+            others = [name for name in self._home.names("*") if not name.startswith(("load-", "_"))]
+            if others or self.spark.catalog.tableExists(self.name):
+                raise FileExistsError(f"{self.name} is in use; adopt its data under another name")
+        return base
+
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         target = f"{self.location}/load-{uuid4().hex}"
         rows.write.parquet(target, partitionBy=list(partition_by) or None)
         return target
 
     def _publish(self, base: _Version, schema: StructType, folders: dict[int, str]) -> None:
-        if not base.number and self.spark.catalog.tableExists(self.name):
-            raise FileExistsError(f"the catalog already has a table {self.name}")
         version = _Version(base.number + 1, schema.toNullable(), folders)
         version.save(self._home)
         self._register(version, base.folders)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.storage import Folder, ScratchFolder
-from tallyhouse.sources.tables import Table, sql_text, table_location
+from tallyhouse.sources.tables import Table, database_location, sql_text, table_location
 
 # These two fix the layout of stored tables; changing them needs a reload into a new warehouse.
 _ORDERS_PER_RANGE = 10_000_000
@@ -55,7 +55,7 @@ class Warehouse:
         self.root = Folder(spark, root).uri
         self.database = database or f"sales_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_text(self.root)}")
-        registered = Folder(spark, spark.catalog.getDatabase(self.database).locationUri).uri
+        registered = database_location(spark, self.database)
         if registered != self.root:
             raise ValueError(f"database {self.database} is at {registered}, not at {self.root}")
         self.bronze_folder = f"{self.root}/bronze"

@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -111,3 +111,29 @@ def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> None:
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
     extra, missing = bag(actual) - bag(expected), bag(expected) - bag(actual)
     assert not extra and not missing, f"extra: {list(extra)[:3]}, missing: {list(missing)[:3]}"
+
+
+def assert_ids_match_members(facts: DataFrame) -> None:
+    """Ids are positive and stand one to one for natural keys; a null item has no id."""
+    rows = records(facts)
+    assert all((row["item"] is None) == (row["product_id"] is None) for row in rows)
+    customers = {(row["customer_id"], (row["customer_name"], row["email"])) for row in rows}
+    products = {(row["product_id"], row["item"]) for row in rows if row["item"] is not None}
+    for pairs in (customers, products):
+        assert len(pairs) == len(dict(pairs)) == len({member for _, member in pairs})
+        assert all(number > 0 for number, _ in pairs)
+
+
+def distances(edges: list[tuple], start) -> dict:
+    """Breadth-first search over undirected edges."""
+    neighbours = defaultdict(list)
+    for one, other in edges:
+        neighbours[one].append(other)
+        neighbours[other].append(one)
+    hops, queue = {start: 0}, [start]
+    for node in queue:
+        for neighbour in neighbours[node]:
+            if neighbour not in hops:
+                hops[neighbour] = hops[node] + 1
+                queue.append(neighbour)
+    return hops
