@@ -43,10 +43,14 @@ def split_item(item: Column | str) -> dict[str, Column]:
     return {"item_name": F.trim(F.get(pieces, 0)), "item_size": F.trim(F.get(pieces, 1))}
 
 
+def unaccented(text: Column | str) -> Column:
+    """Text without Portuguese accents; empty for null."""
+    return F.translate(F.coalesce(text, F.lit("")), _ACCENTED, _UNACCENTED)
+
+
 def plain_words(text: Column | str) -> Column:
-    """The runs of letters and digits in a text, without Portuguese accents; none for null."""
-    unaccented = F.translate(F.coalesce(text, F.lit("")), _ACCENTED, _UNACCENTED)
-    return F.regexp_extract_all(unaccented, F.lit(r"[\p{L}\p{N}]+"), 0)
+    """The runs of letters and digits in a text, without accents; none for null."""
+    return F.regexp_extract_all(unaccented(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def names_where(conditions: dict[str, Column]) -> Column:

@@ -8,7 +8,7 @@ neither has to fit in memory nor keeps a single core busy.
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -58,10 +58,14 @@ def find_archives(reader: DataFrameReader | DataStreamReader, folder: str) -> Da
     )
 
 
+def archive_file_name() -> Column:
+    """The file_name from which `find_archives` reads the archive_id back."""
+    return F.format_string("%08d.zip", "archive_id").alias("file_name")
+
+
 def as_files(archives: DataFrame) -> DataFrame:
-    """Rows of (archive_id, zip_bytes) as files whose names `find_archives` understands."""
-    name = F.format_string("%08d.zip", "archive_id")
-    return archives.select(name.alias("file_name"), F.col("zip_bytes").alias("file_bytes"))
+    """Rows of (archive_id, zip_bytes) as rows of (file_name, file_bytes)."""
+    return archives.select(archive_file_name(), F.col("zip_bytes").alias("file_bytes"))
 
 
 def scan_contents(archives: DataFrame) -> DataFrame:
