@@ -21,7 +21,7 @@ from tallyhouse.semantic.publish import publish_graph, publish_model
 from tallyhouse.semantic.vocabulary import summarize_by_terms
 from tallyhouse.session import build_session
 from tallyhouse.sources.downloads import download_archives
-from tallyhouse.sources.tables import empty_rows, read_location
+from tallyhouse.sources.tables import literal_rows, read_location
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.layers import archives_to_bronze, bronze_to_silver
 
@@ -98,7 +98,7 @@ def ask(spark: SparkSession, options: Options) -> DataFrame:
     """Answer questions in Portuguese or English."""
     schema = schemas.TABLES["asked_questions"]
     labelled = options.examples
-    examples = read_location(spark, labelled, schema) if labelled else empty_rows(spark, schema)
+    examples = read_location(spark, labelled, schema) if labelled else literal_rows(spark, schema)
     texts = F.posexplode(F.lit(options.questions)).alias("question_id", "question_text")
     model = SalesModel.read(spark, options.root)
     replies = answer_questions(spark.range(1).select(texts), model, examples)

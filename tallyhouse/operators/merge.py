@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import all_of
 from tallyhouse.operators.joins import lookup, stack, without_key_in
 
 
@@ -15,15 +16,24 @@ def update_or_insert(
 
     The batch has one row per key. Its nulls overwrite too; only the `keep` columns, and columns
     that the batch lacks, stay as stored. This is two one-sided joins because Spark cannot split a
-    hot key in a full outer join.
+    hot key in a full outer join. Both take the batch in the same form, so it is shuffled once.
     """
-    changing = [name for name in batch.columns if name not in (*keys, *keep)]
-    updates = batch.select(*keys, F.struct(*changing).alias("_update"))
-    matched = F.isnotnull("_update")
-    updated = lookup(stored, updates, keys, nulls_match=True).withColumns(
-        {name: F.when(matched, F.col("_update")[name]).otherwise(F.col(name)) for name in changing}
+    values = [name for name in batch.columns if name not in keys]
+    incoming = batch.select(
+        *[F.col(key).alias(f"_new_{key}") for key in keys], F.struct(*values).alias("_new")
+    )
+    same_key = all_of(F.equal_null(key, f"_new_{key}") for key in keys)
+    updated = stored.join(incoming, same_key, "left")
+    inserted = incoming.join(stored.select(*keys).distinct(), same_key, "anti")
+
+    latest = F.coalesce("_new", F.struct(*values))
+    changes = {name: latest[name] for name in values if name not in keep}
+    return stack(
+        [
+            updated.withColumns(changes).select(stored.columns),
+            inserted.select(*[F.col(f"_new_{key}").alias(key) for key in keys], "_new.*"),
+        ]
     )
-    return stack([updated.drop("_update"), without_key_in(batch, stored, keys)])
 
 
 def replace_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,4 +43,5 @@ def replace_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
 
 def unseen_members(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys of `rows` that are not stored yet, null being a key like any other."""
-    return without_key_in(rows.select(*keys).distinct(), stored, keys)
+    members = rows.select(*keys).distinct()
+    return lookup(members, stored.select(*keys), keys, "anti", nulls_match=True)

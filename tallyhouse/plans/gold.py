@@ -15,7 +15,7 @@ from tallyhouse.functions.text import split_item, split_name
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import assign_ids, greatest_id
 from tallyhouse.operators.merge import replace_by_key, unseen_members
-from tallyhouse.quality.profiles import key_uniqueness, latest_rows
+from tallyhouse.quality.profiles import key_uniqueness, preview_latest
 from tallyhouse.schemas import (
     CUSTOMER_KEY,
     GOLD_CUSTOMERS,
@@ -189,8 +189,8 @@ def _report(spark: SparkSession, gold: GoldTables, added_columns: list[str]) ->
         gold.customers.read().count,
         gold.products.read().count,
         key_uniqueness(dates, ["date_key"]).first,
-        latest_rows(facts, 10).collect,
-        latest_rows(dates, 5).collect,
+        lambda: preview_latest(facts, 10),
+        lambda: preview_latest(dates, 5),
     )
     report = GoldReport(
         fact_counts,

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_run_time
 from tallyhouse.operators.compare import compare_states
@@ -18,6 +17,7 @@ from tallyhouse.quality.gate import GateFailed, record_checks
 from tallyhouse.schemas import AMOUNT_TOTAL, INSTANT, INT, LONG, struct
 from tallyhouse.sources.order_csv import read_order_files
 from tallyhouse.sources.storage import staged
+from tallyhouse.sources.tables import literal_rows
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -154,6 +154,5 @@ def _logged(warehouse: Warehouse, run_time: datetime, report: LoadReport) -> Loa
         "fact_rows": report.gold.facts.rows,
         "revenue": report.gold.facts.revenue,
     }
-    columns = [F.lit(entry[c.name]).cast(c.dataType).alias(c.name) for c in LOAD_LOG]
-    load_log.append(warehouse.spark.range(1, numPartitions=1).select(columns))
+    load_log.append(literal_rows(warehouse.spark, LOAD_LOG, entry))
     return report

@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import AUDIT_CUTOFF, flag_before, utc_run_time
+from tallyhouse.functions.measures import line_count
 from tallyhouse.functions.text import clean_name, normalize_email
 from tallyhouse.operators.merge import update_or_insert
 from tallyhouse.operators.ranking import keep_first
-from tallyhouse.quality.profiles import latest_rows
+from tallyhouse.quality.profiles import preview_latest
 from tallyhouse.schemas import LINE_KEY, LINE_VALUES, SILVER_ORDERS
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.order_csv import read_order_files
-from tallyhouse.sources.storage import staged
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import order_shard
 
@@ -80,23 +80,31 @@ def merge_lines(
 
     Running it again with the same lines changes only modified_ts.
     """
-    before = silver.read(SILVER_ORDERS)
-    with staged(as_silver_rows(lines, run_time, cutoff)) as batch:
-        _, read, kept, stored_before, sample = side_by_side(
-            silver.spark,
-            lambda: silver.merge(batch, upsert_orders, order_shard()),
-            lines.count,
-            batch.count,
-            before.count,
-            lambda: batch.take(_PREVIEW_ROWS),
-        )
+    keys = F.count_distinct(F.struct(*LINE_KEY)).alias("keys")
+    per_shard = lines.groupBy(order_shard().alias("shard")).agg(line_count(), keys)
+    shards, stored_before = side_by_side(
+        silver.spark, per_shard.collect, silver.read(SILVER_ORDERS).count
+    )
+    batch = as_silver_rows(lines, run_time, cutoff)
+    silver.merge(batch, upsert_orders, order_shard(), [row.shard for row in shards])
+
     after = silver.read()
-    stored, latest = side_by_side(
-        silver.spark, after.count, latest_rows(after, _PREVIEW_ROWS).collect
+    stored, sample, latest = side_by_side(
+        silver.spark,
+        after.count,
+        lambda: after.take(_PREVIEW_ROWS),
+        lambda: preview_latest(after, _PREVIEW_ROWS),
     )
-    inserted = stored - stored_before
+    read, kept = sum(row.line_count for row in shards), sum(row.keys for row in shards)
     report = SilverReport(
-        read, kept, read - kept, inserted, kept - inserted, stored, sample, latest
+        rows_read=read,
+        rows_kept=kept,
+        rows_removed=read - kept,
+        keys_inserted=stored - stored_before,
+        keys_updated=kept - (stored - stored_before),
+        rows_stored=stored,
+        sample=sample,
+        latest_orders=latest,
     )
     log.info("%s: %s", silver.name, report)
     return report

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import ratio
@@ -67,6 +67,17 @@ def latest_rows(rows: DataFrame, count: int) -> DataFrame:
     return rows.orderBy(_latest_first(rows)).limit(count)
 
 
+def preview_latest(rows: DataFrame, count: int) -> list[Row]:
+    """The `latest_rows` of a stored table, fetched without reading all its columns.
+
+    The dates alone show how far back they reach, which lets the scan skip all older row groups.
+    """
+    days = latest_rows(rows.select("order_date").dropna(), count).collect()
+    if len(days) == count:
+        rows = rows.where(F.col("order_date") >= days[-1].order_date)
+    return latest_rows(rows, count).collect()
+
+
 def latest_of_each(tables: Mapping[str, DataFrame], counts: Mapping[str, int]) -> DataFrame:
     """The date and key of the latest few rows of each table, with their place."""
     previews = {name: latest_rows(rows, counts[name]) for name, rows in tables.items()}

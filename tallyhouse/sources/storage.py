@@ -24,6 +24,10 @@ class Folder:
         """Whether there is a folder, rather than a file or nothing, at this location."""
         return self._files.isDirectory(self._path(""))
 
+    def is_file(self) -> bool:
+        """Whether there is a file at this location instead."""
+        return self._files.isFile(self._path(""))
+
     def has(self, name: str) -> bool:
         """Whether a file or subfolder of that name exists."""
         return self._files.exists(self._path(name))

@@ -10,13 +10,14 @@ Large tables are partitioned into shards, so that a merge rewrites only the shar
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
@@ -27,12 +28,13 @@ _SHARD = "shard"
 _UNSHARDED = -1
 # Up to this many shards, each task writes its own file per shard, which saves a shuffle.
 _FEW_SHARDS = 8
+# Appended folders are joined into one when there are this many, so that small files don't pile up.
+_MOST_APPENDS = 64
 
 
-def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows of the given schema, in a form that the optimizer removes from joins."""
-    columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(0).select(columns).where(F.lit(False))
+def literal_rows(spark: SparkSession, schema: StructType, *rows: dict) -> DataFrame:
+    """A few rows, or none, as a constant of the plan; the optimizer removes joins with none."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
 def sql_text(text: str) -> str:
@@ -76,7 +78,11 @@ class _Version:
 
 def _read(spark: SparkSession, schema: StructType, folders: Iterable[str]) -> DataFrame:
     folders = list(folders)
-    return spark.read.schema(schema).parquet(*folders) if folders else empty_rows(spark, schema)
+    return spark.read.schema(schema).parquet(*folders) if folders else literal_rows(spark, schema)
+
+
+def _shards_of(rows: DataFrame, shard: Column) -> set[int]:
+    return {number for (number,) in rows.select(shard).distinct().collect()}
 
 
 def read_location(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -130,10 +136,10 @@ class Table:
         return self.spark.table(self.name).drop(_SHARD)
 
     def adopt(self, location: str, schema: StructType) -> None:
-        """Start the table from another table or from plain Parquet, which is never changed.
+        """Start the table from another table or from plain Parquet, without copying or changing it.
 
-        Folders are shared rather than copied. A lone file is copied, since the catalog can only
-        point at folders.
+        The catalog can only point at folders. A table that starts from a lone file enters it with
+        its first change, or with `register`.
         """
         if self._base().number:
             raise FileExistsError(f"table {self.name} already exists")
@@ -142,26 +148,37 @@ class Table:
             self._publish(_Version(), stored.schema, stored.folders)
         elif source.exists():
             self._publish(_Version(), schema, {_UNSHARDED: source.uri})
+        elif source.is_file():
+            _Version(1, schema, {_UNSHARDED: source.uri}).save(self._home)
         else:
-            copy = self._write(_read(self.spark, schema, [location]))
-            self._publish(_Version(), schema, {_UNSHARDED: copy})
+            raise FileNotFoundError(source.uri)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
         base = self._base()
         self._publish(base, rows.schema, {_UNSHARDED: self._write(rows)})
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def append(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """Add rows and return them as stored.
 
-        Appending again under the same `batch_id` replaces them, so a stream can replay a batch. A
-        table is appended to either always with or always without one.
+        Appending again under the latest `batch_id` replaces them, so a stream can replay a batch.
+        A table is appended to either always with or always without one. Now and then the earlier
+        rows are rewritten into one folder, and `condense` may then leave out obsolete ones.
         """
         base = self._base()
         schema = base.schema or rows.schema
         shard = max(base.folders, default=_UNSHARDED) + 1 if batch_id is None else batch_id
+        earlier = {key: folder for key, folder in base.folders.items() if key != shard}
+        if len(earlier) >= _MOST_APPENDS or self._is_lone_file(base):
+            together = _read(self.spark, schema, earlier.values())
+            earlier = {_UNSHARDED: self._write(condense(together) if condense else together)}
         added = self._write(rows.to(schema))
-        self._publish(base, schema, base.folders | {shard: added})
+        self._publish(base, schema, earlier | {shard: added})
         return _read(self.spark, schema, [added])
 
     def merge(
@@ -169,28 +186,31 @@ class Table:
         batch: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         shard: Column,
+        batch_shards: Collection[int] | None = None,
     ) -> DataFrame:
         """Rewrite the shards that `batch` touches as `combine(stored rows, batch)`; return them.
 
         `shard` gives each row one of a bounded set of numbers from 0. It must follow from the
-        merge key alone and stay the same for the life of the table.
+        merge key alone and stay the same for the life of the table. A caller that already knows
+        the `batch_shards` saves a scan of the batch.
         """
         base = self._base()
         schema = base.schema or batch.schema
+        touched = _shards_of(batch, shard) if batch_shards is None else set(batch_shards)
         if _UNSHARDED in base.folders:
-            touched = set(base.folders)
-        else:
-            touched = {row[0] for row in batch.select(shard).distinct().collect()}
+            touched |= _shards_of(self.read(), shard) | set(base.folders)
         untouched = {key: folder for key, folder in base.folders.items() if key not in touched}
         outdated = [folder for key, folder in base.folders.items() if key in touched]
 
         merged = combine(_read(self.spark, schema, outdated), batch)
         merged = merged.to(schema.toNullable()).withColumn(_SHARD, shard)
-        if _UNSHARDED in touched or len(touched) > _FEW_SHARDS:
+        if len(touched) > _FEW_SHARDS:
             merged = merged.hint("rebalance", _SHARD)
         target = self._write(merged, _SHARD)
         names = Folder(self.spark, target).names(f"{_SHARD}=*")
         written = {int(name.partition("=")[2]): f"{target}/{name}" for name in names}
+        if written.keys() & untouched.keys():
+            raise RuntimeError(f"the batch for {self.name} changed while it was being merged")
         self._publish(base, schema, untouched | written)
         return _read(self.spark, schema, written.values())
 
@@ -205,6 +225,7 @@ class Table:
         present = {name.lower() for name in base.schema.names}
         missing = [column for column in wanted if column.name.lower() not in present]
         if missing:
+            base = self._in_folders(base)
             self._publish(base, StructType(base.schema.fields + missing), base.folders)
         return [column.name for column in missing]
 
@@ -216,7 +237,20 @@ class Table:
 
     def register(self) -> None:
         """Make the stored table known to the catalog, as a new session or metastore needs."""
-        self._register(_Version.latest(self._home), {})
+        if not self.exists():
+            raise FileNotFoundError(f"table {self.name} is not stored at {self.location}")
+        self._register(self._in_folders(_Version.latest(self._home)), {})
+
+    def _is_lone_file(self, version: _Version) -> bool:
+        location = version.folders.get(_UNSHARDED)
+        return version.number == 1 and bool(location) and Folder(self.spark, location).is_file()
+
+    def _in_folders(self, version: _Version) -> _Version:
+        """The given version, or, if that is an adopted lone file, a new one with a copy of it."""
+        if not self._is_lone_file(version):
+            return version
+        self.replace(self.read())
+        return _Version.latest(self._home)
 
     def _base(self) -> _Version:
         """The version that a change builds on. A name or folder in other use is refused."""
