@@ -12,7 +12,7 @@ from tallyhouse import schemas
 from tallyhouse.assistant.answers import answer_questions
 from tallyhouse.functions.dates import AUDIT_CUTOFF, utc_run_time
 from tallyhouse.plans.bronze import load_bronze
-from tallyhouse.plans.gold import load_gold
+from tallyhouse.plans.gold import backfill_date_keys, load_gold
 from tallyhouse.plans.loads import load_warehouse
 from tallyhouse.plans.silver import load_silver
 from tallyhouse.reports import REPORTS
@@ -23,7 +23,7 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.downloads import download_archives
 from tallyhouse.sources.tables import literal_rows, read_location
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.layers import archives_to_bronze, bronze_to_silver
+from tallyhouse.streaming import layers
 
 Options = argparse.Namespace
 
@@ -68,11 +68,18 @@ def gold(spark: SparkSession, options: Options) -> None:
     load_gold(spark, warehouse.silver.location, warehouse.gold, options.changed_since)
 
 
+def backfill(spark: SparkSession, options: Options) -> None:
+    """Give every dated fact its date key and a row in the date dimension."""
+    backfill_date_keys(_warehouse(spark, options).gold)
+
+
 def catch_up(spark: SparkSession, options: Options) -> None:
-    """Carry only the archives and files that are new since the last call into Bronze and Silver."""
+    """Carry only the archives and files that are new since the last call through all layers."""
     warehouse = _warehouse(spark, options)
-    archives_to_bronze(options.archives, warehouse).awaitTermination()
-    bronze_to_silver(warehouse.bronze_folder, warehouse).awaitTermination()
+    files = warehouse.bronze_folder
+    layers.archives_to_bronze(options.archives, warehouse).awaitTermination()
+    layers.bronze_to_silver(files, warehouse, pass_on_changes=True).awaitTermination()
+    layers.silver_to_gold(layers.silver_changes(warehouse), warehouse).awaitTermination()
 
 
 def publish(spark: SparkSession, options: Options) -> None:
@@ -130,9 +137,11 @@ def _parser() -> argparse.ArgumentParser:
     to_silver.add_argument("--cutoff", type=date.fromisoformat, default=AUDIT_CUTOFF)
     to_silver.add_argument("--no-header", action="store_true")
     command(gold, "root").add_argument("--changed-since", type=datetime.fromisoformat)
+    command(backfill, "root")
     command(catch_up, "archives", "root")
     command(publish, "root")
-    command(report, "root").add_argument("name", choices=REPORTS, metavar="NAME", help="%(choices)s")
+    reporting = command(report, "root")
+    reporting.add_argument("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s")
     summary = command(summarize, "root")
     summary.add_argument("measures", nargs="+")
     summary.add_argument("--by", nargs="+", default=[])

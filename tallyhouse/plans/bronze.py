@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_run_time
 from tallyhouse.operators.joins import stack
-from tallyhouse.schemas import INT, LONG, TEXT, struct
+from tallyhouse.schemas import INSTANT, INT, LONG, TEXT, struct
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import archives as zips
 from tallyhouse.sources.files import is_csv_name
 from tallyhouse.sources.storage import materialize, staged
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Table, literal_rows
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +28,8 @@ INVENTORY = struct(
     size_bytes=LONG,
     sha256=TEXT,
 )
+# One record per load.
+AUDIT = struct(execution_time=INSTANT, source=TEXT, files_loaded=LONG, unreadable_count=LONG)
 
 
 @dataclass(frozen=True)
@@ -50,65 +52,47 @@ def load_bronze(
 ) -> BronzeReport:
     """Land the CSV files of all ZIP archives in a folder, replacing files of the same name.
 
-    The tables bronze_inventory and bronze_audit in `database` record where each file came from and
-    what each run did. A second run leaves the same folder.
+    Three tables in `database` keep the record: bronze_inventory says where each file came from,
+    bronze_unreadable names the archives that could not be read in full and so landed nothing, and
+    bronze_audit has one row per run. A second run leaves the same folder.
     """
-    return land_archives(
-        zips.find_archives(spark.read, archive_folder),
-        bronze_folder,
-        Table(spark, f"{database}.bronze_inventory"),
-        Table(spark, f"{database}.bronze_audit"),
-        source=archive_folder,
-        run_time=run_time,
-    )
+    run_time = utc_run_time(run_time)
+    inventory = Table(spark, f"{database}.bronze_inventory")
+    rejects = Table(spark, f"{database}.bronze_unreadable")
+
+    with staged(zips.scan_contents(zips.find_archives(spark.read, archive_folder))) as contents:
+        damaged = zips.unreadable_archives(contents).withColumn("execution_time", F.lit(run_time))
+        files_loaded, unreadable_count = side_by_side(
+            spark,
+            lambda: land_members(contents, bronze_folder, inventory),
+            lambda: rejects.append(damaged).count(),
+        )
 
+    record = {
+        "execution_time": run_time,
+        "source": archive_folder,
+        "files_loaded": files_loaded,
+        "unreadable_count": unreadable_count,
+    }
+    Table(spark, f"{database}.bronze_audit").append(literal_rows(spark, AUDIT, record))
+    log.info("bronze: landed %d files from %s", files_loaded, archive_folder)
+    if unreadable_count:
+        log.warning("bronze: %d unreadable archives, see %s", unreadable_count, rejects.name)
+    return BronzeReport(**record, inventory=inventory.read().orderBy("file_name"))
 
-def land_archives(
-    archives: DataFrame,
-    bronze_folder: str,
-    inventory: Table,
-    audit: Table,
-    source: str,
-    run_time: datetime | None = None,
-    batch_id: int | None = None,
-) -> BronzeReport:
-    """Land the members that no other member, new or landed earlier, takes precedence over.
 
-    An archive that cannot be read in full lands nothing and is named in the audit record. Files
-    are written before the inventory, so a load that stops in between is completed by repeating it.
+def land_members(contents: DataFrame, bronze_folder: str, inventory: Table) -> int:
+    """Land and count the CSV members that no other, new or landed earlier, takes precedence over.
+
+    Files are written before the inventory, so a load that stops in between is completed by
+    repeating it.
     """
-    spark, run_time = inventory.spark, utc_run_time(run_time)
-    with staged(zips.scan_contents(archives), spark) as contents:
-        arrivals = zips.csv_members(contents).select(INVENTORY.names)
-        winners = zips.winning_members(arrivals.unionByName(inventory.read(INVENTORY)))
-        with staged(winners) as winners:
-            landing = winners.join(arrivals, ["archive_path", "member_position"], "semi")
-            zips.extract_members(landing, bronze_folder)
-            record = _audit_record(contents, landing, source, run_time)
-            counts, _, _ = side_by_side(
-                spark,
-                record.select("files_loaded", "unreadable_count").first,
-                lambda: inventory.replace(winners.orderBy("file_name")),
-                lambda: audit.append(record, batch_id),
-            )
-    log.info("bronze: landed %d files from %s", counts.files_loaded, source)
-    if counts.unreadable_count:
-        log.warning("bronze: %d unreadable archives, see %s", counts.unreadable_count, audit.name)
-    return BronzeReport(run_time, source, *counts, inventory.read().orderBy("file_name"))
-
-
-def _audit_record(
-    contents: DataFrame, landing: DataFrame, source: str, run_time: datetime
-) -> DataFrame:
-    unreadable = F.when(~F.col("is_readable"), F.substring_index("archive_path", "/", -1))
-    return stack([zips.archive_health(contents), landing.select("file_name")]).agg(
-        F.lit(run_time).alias("execution_time"),
-        F.lit(source).alias("source"),
-        F.count("is_readable").alias("archive_count"),
-        F.count("file_name").alias("files_loaded"),
-        F.count(unreadable).alias("unreadable_count"),
-        F.sort_array(F.collect_list(unreadable)).alias("unreadable_archives"),
-    )
+    arrivals = zips.csv_members(contents).withColumn("is_arrival", F.lit(True))
+    rivals = stack([inventory.read(INVENTORY), arrivals])
+    with staged(zips.winning_members(rivals, F.desc_nulls_last("is_arrival"))) as winners:
+        files_loaded = zips.extract_members(winners.where("is_arrival"), bronze_folder)
+        inventory.replace(winners.drop("is_arrival"))
+    return files_loaded
 
 
 def member_statuses(archives: DataFrame) -> DataFrame:
@@ -127,7 +111,6 @@ def member_statuses(archives: DataFrame) -> DataFrame:
         .when(F.col("_lands"), "landed")
         .otherwise("superseded")
     )
-    unreadable = zips.archive_health(contents).where(~F.col("is_readable"))
     return stack(
         [
             members.select(
@@ -138,7 +121,7 @@ def member_statuses(archives: DataFrame) -> DataFrame:
                 "size_bytes",
                 status.alias("status"),
             ),
-            unreadable.select(
+            zips.unreadable_archives(contents).select(
                 "archive_id",
                 F.lit(zips.ARCHIVE_ROW).alias("member_position"),
                 F.lit("unreadable").alias("status"),
@@ -147,6 +130,28 @@ def member_statuses(archives: DataFrame) -> DataFrame:
     )
 
 
+def preview_landing(archives: DataFrame, stored_files: DataFrame) -> DataFrame:
+    """What a load would do to each file: 'new', 'overwritten', 'identical' or 'untouched'.
+
+    `stored_files` has the file_name, size_bytes and sha256 of what is in Bronze now. Landing keeps
+    no earlier version, so the 'overwritten' files are those whose present bytes would be lost.
+    """
+    winners = zips.winning_members(zips.csv_members(materialize(zips.scan_contents(archives))))
+    measured = ("file_name", "size_bytes", "sha256")
+    new = winners.select(*measured, "archive_id")
+    new = new.toDF("file_name", "new_bytes", "new", "archive_id")
+    old = stored_files.select(*measured).toDF("file_name", "stored_bytes", "old")
+    change_type = (
+        F.when(F.isnull("old"), "new")
+        .when(F.isnull("new"), "untouched")
+        .when(F.col("old") == F.col("new"), "identical")
+        .otherwise("overwritten")
+    )
+    return old.join(new, "file_name", "full").select(
+        "file_name", change_type.alias("change_type"), "archive_id", "stored_bytes", "new_bytes"
+    )
+
+
 def audit_sources(archives: DataFrame, audit: Table, run_time: datetime | None = None) -> DataFrame:
     """Append one record per source_url, with the distinct CSV files it supplied, and return them.
 

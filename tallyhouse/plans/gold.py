@@ -9,8 +9,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import date_attributes, utc_run_time
+from tallyhouse.functions.dates import date_attributes, date_key, utc_run_time
 from tallyhouse.functions.measures import revenue, sales_amount
+from tallyhouse.functions.nulls import differs
 from tallyhouse.functions.text import split_item, split_name
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import assign_ids, greatest_id
@@ -95,6 +96,20 @@ def upgrade_schema(gold: GoldTables) -> list[str]:
     return added
 
 
+def backfill_date_keys(gold: GoldTables) -> None:
+    """Link every dated fact to the date dimension, including those that no load touches any more.
+
+    The days are stored first, and only shards with a missing or wrong date_key are rewritten.
+    """
+    upgrade_schema(gold)
+    dated = gold.facts.read().where(F.isnotnull("order_date"))
+    load_dates(dated, gold.dates)
+
+    unlinked = dated.where(differs("date_key", date_key("order_date")))
+    linked = F.coalesce(date_key("order_date"), "date_key")
+    gold.facts.merge(unlinked, lambda facts, _: facts.withColumn("date_key", linked), order_shard())
+
+
 def load_dimensions(orders: DataFrame, gold: GoldTables, ids_in_use: DataFrame) -> None:
     """Store all three dimensions. New ids also avoid those in `ids_in_use`, normally the facts.
 

@@ -14,6 +14,7 @@ from tallyhouse.functions.dates import AUDIT_CUTOFF, month_key
 from tallyhouse.functions.measures import revenue, units
 from tallyhouse.plans import bronze, gold, loads, silver
 from tallyhouse.semantic.model import SalesModel
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.archives import as_files
 from tallyhouse.sources.files import fingerprint_files, store_files
 from tallyhouse.sources.order_csv import read_order_files
@@ -43,7 +44,9 @@ def _bronze_folder(spark: SparkSession, folder: str) -> str:
 def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
     """The Bronze folder after landing every archive: each file's origin, size and digest."""
     warehouse = Warehouse.scratch(spark)
-    archives, files = _archive_folder(spark, folder), _bronze_folder(spark, folder)
+    archives, files = side_by_side(
+        spark, lambda: _archive_folder(spark, folder), lambda: _bronze_folder(spark, folder)
+    )
     report = bronze.load_bronze(spark, archives, files, warehouse.database, REHEARSAL_TIME)
     origins = report.inventory.select("file_name", "archive_id", "member_path")
     return origins.join(fingerprint_files(spark, files), "file_name", "right")
@@ -54,6 +57,16 @@ def archive_member_listing(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.member_statuses(read_table(spark, folder, "order_archives"))
 
 
+def bronze_change_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Which Bronze files the next load would add, overwrite with other bytes, or not change."""
+    stored = read_table(spark, folder, "bronze_files").select(
+        "file_name",
+        F.octet_length("file_bytes").cast("long").alias("size_bytes"),
+        F.sha2("file_bytes", 256).alias("sha256"),
+    )
+    return bronze.preview_landing(read_table(spark, folder, "order_archives"), stored)
+
+
 def ingest_audit_log(
     spark: SparkSession, folder: str, run_time: datetime = REHEARSAL_TIME
 ) -> DataFrame:
@@ -147,6 +160,13 @@ def fact_load(spark: SparkSession, folder: str) -> DataFrame:
     return facts
 
 
+def date_key_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts, with the month that their date key reaches, after linking all dated ones."""
+    tables = Warehouse.scratch(spark, folder, "gold_dates", "gold_facts").gold
+    gold.backfill_date_keys(tables)
+    return SalesModel.stored(tables).facts_with(["yyyymm"])
+
+
 def warehouse_full_load(spark: SparkSession, folder: str) -> DataFrame:
     """The facts, with their natural keys, after loading the archives into an empty warehouse."""
     warehouse = Warehouse.scratch(spark)

@@ -1,4 +1,4 @@
-"""What the loads store, as DuckDB SQL. New ids are arbitrary, so some results are stated without."""
+"""What the loads store, as DuckDB SQL. New ids are arbitrary, so some results leave them out."""
 
 from tallyhouse.functions.rules_sql import (
     CSV_ORDER_LINES,
@@ -86,6 +86,21 @@ UNION ALL
 SELECT * FROM gold_facts f ANTI JOIN silver_orders s ON {same_key("f", "s")}
 """
 
+DATE_KEY_BACKFILL = f"""
+WITH dates AS (
+    SELECT DISTINCT order_date, {DATE_KEY} AS date_key, {MONTH_KEY} AS yyyymm
+    FROM gold_facts WHERE order_date IS NOT NULL
+    UNION ALL
+    SELECT order_date, date_key, yyyymm FROM gold_dates ANTI JOIN gold_facts USING (order_date)),
+facts AS (SELECT * REPLACE (coalesce({DATE_KEY}, date_key) AS date_key) FROM gold_facts)
+SELECT f.*, d.yyyymm
+FROM facts f
+LEFT JOIN (
+    SELECT * FROM dates
+    QUALIFY row_number() OVER (PARTITION BY date_key ORDER BY order_date NULLS LAST) = 1
+) d ON d.date_key = f.date_key
+"""
+
 GOLD_LOAD_WITHOUT_IDS = f"""
 SELECT {_FACT_VALUES}, customer_name, email, item FROM silver_orders
 UNION ALL

@@ -13,7 +13,7 @@ from tallyhouse.functions.text import clean_name, normalize_email
 from tallyhouse.operators.merge import update_or_insert
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.quality.profiles import preview_latest
-from tallyhouse.schemas import LINE_KEY, LINE_VALUES, SILVER_ORDERS
+from tallyhouse.schemas import LINE_KEY, LINE_VALUES
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.order_csv import read_order_files
 from tallyhouse.sources.tables import Table
@@ -80,11 +80,11 @@ def merge_lines(
 
     Running it again with the same lines changes only modified_ts.
     """
-    keys = F.count_distinct(F.struct(*LINE_KEY)).alias("keys")
-    per_shard = lines.groupBy(order_shard().alias("shard")).agg(line_count(), keys)
-    shards, stored_before = side_by_side(
-        silver.spark, per_shard.collect, silver.read(SILVER_ORDERS).count
-    )
+    stored_before = silver.read().count() if silver.exists() else 0
+    # Counting keys takes a shuffle. A first load needs none: it stores exactly one row per key.
+    keys = [F.count_distinct(F.struct(*LINE_KEY)).alias("keys")] if stored_before else []
+    shards = lines.groupBy(order_shard().alias("shard")).agg(line_count(), *keys).collect()
+
     batch = as_silver_rows(lines, run_time, cutoff)
     silver.merge(batch, upsert_orders, order_shard(), [row.shard for row in shards])
 
@@ -95,7 +95,8 @@ def merge_lines(
         lambda: after.take(_PREVIEW_ROWS),
         lambda: preview_latest(after, _PREVIEW_ROWS),
     )
-    read, kept = sum(row.line_count for row in shards), sum(row.keys for row in shards)
+    read = sum(row.line_count for row in shards)
+    kept = sum(row.keys for row in shards) if keys else stored
     report = SilverReport(
         rows_read=read,
         rows_kept=kept,

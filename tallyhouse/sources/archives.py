@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.schemas import INT, LONG, TEXT, struct
-from tallyhouse.sources.files import is_csv_name, map_records, run_for_effect, spread
+from tallyhouse.sources.files import is_csv_name, map_records, spread
 from tallyhouse.sources.storage import Folder
 from tallyhouse.sources.task_io import (
     ARCHIVE_ERRORS,
@@ -120,9 +120,15 @@ def archive_health(contents: DataFrame) -> DataFrame:
     return contents.groupBy(*_ARCHIVE_KEY).agg(F.bool_and(F.isnull("damage")).alias("is_readable"))
 
 
+def unreadable_archives(contents: DataFrame) -> DataFrame:
+    """The archives that cannot be read in full, each with one kind of its damage."""
+    damaged = contents.where(F.isnotnull("damage"))
+    return damaged.groupBy(*_ARCHIVE_KEY).agg(F.min("damage").alias("damage"))
+
+
 def sound_members(contents: DataFrame) -> DataFrame:
     """The members of the fully readable archives, with their base name as file_name."""
-    damaged = contents.where(F.isnotnull("damage")).select(*_ARCHIVE_KEY).distinct()
+    damaged = unreadable_archives(contents).drop("damage")
     members = contents.where(F.col("member_position") != ARCHIVE_ROW).drop("damage")
     sound = lookup(members, damaged, _ARCHIVE_KEY, "anti", nulls_match=True)
     return sound.withColumn("file_name", F.substring_index("member_path", "/", -1))
@@ -133,16 +139,17 @@ def csv_members(contents: DataFrame) -> DataFrame:
     return sound_members(contents).where(is_csv_name("member_path"))
 
 
-def winning_members(members: DataFrame) -> DataFrame:
+def winning_members(members: DataFrame, *ties: Column) -> DataFrame:
     """For each file_name, the last member of the archive that takes precedence."""
     precedence = [F.desc(column) for column in (*_ARCHIVE_KEY, "member_position")]
-    return keep_first(members, ["file_name"], precedence)
+    return keep_first(members, ["file_name"], [*precedence, *ties])
 
 
-def extract_members(members: DataFrame, folder: str) -> None:
+def extract_members(members: DataFrame, folder: str) -> int:
     """Copy members of stored archives, unchanged, into a flat folder under their file_name.
 
-    Only the base name is used, so no member path can lead outside the folder.
+    Only the base name is used, so no member path can lead outside the folder. Returns the number
+    of files written.
     """
     target = Folder(members.sparkSession, folder)
     target.make()
@@ -154,7 +161,7 @@ def extract_members(members: DataFrame, folder: str) -> None:
                 for member in run:
                     entry = archive.infolist()[member["member_position"] - 1]
                     put_file(uri, member["file_name"], chunks(archive.open(entry)))
-        return []
+                    yield member
 
     wanted = _by_member(members.select("archive_path", "member_position", "file_name"))
-    run_for_effect(map_records(wanted, extract, struct(file_name=TEXT)))
+    return map_records(wanted, extract, struct(file_name=TEXT)).count()

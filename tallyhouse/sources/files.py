@@ -62,12 +62,7 @@ def store_files(files: DataFrame, folder: str, subfolder: Column | None = None)
         return []
 
     rows = files.select(target.alias("folder"), "file_name", "file_bytes")
-    run_for_effect(map_records(rows, store, struct(file_name=TEXT)))
-
-
-def run_for_effect(rows: DataFrame) -> None:
-    """Execute a plan whose tasks write files themselves."""
-    rows.write.format("noop").mode("append").save()
+    map_records(rows, store, struct(file_name=TEXT)).write.format("noop").mode("append").save()
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,19 +11,26 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources.storage import Folder, ScratchFolder
 from tallyhouse.sources.tables import Table, database_location, sql_text, table_location
 
-# These two fix the layout of stored tables; changing them needs a reload into a new warehouse.
-_ORDERS_PER_RANGE = 10_000_000
-_SHARDS = 4096
+# These fix the layout of stored tables; changing them needs a reload into a new warehouse.
+_DIGITS_WITHIN_SHARD = 8
+_LEADING_DIGITS = 3
+_MOST_DIGITS = 20
 
 
 def order_shard() -> Column:
-    """The shard of an order line: its range of order numbers, or a last shard for all the rest.
+    """The shard of an order line, which is a range of order numbers; 0 if it has no number.
+
+    A range holds 10^8 numbers. From 10^11 on, ranges grow with the numbers so that each stays
+    under 1% of all before it, and there are never more than 10,000 shards.
 
     Order numbers rise over time, so a daily delivery touches only the newest few shards. Unlike
     the order date, the number cannot be corrected, so a line never moves to another shard.
     """
-    number = F.regexp_extract("sales_order_number", "[0-9]+", 0).try_cast("long")
-    return F.coalesce(F.floor(number / _ORDERS_PER_RANGE) % _SHARDS, F.lit(_SHARDS)).cast("int")
+    digits = F.regexp_extract("sales_order_number", f"[1-9][0-9]{{0,{_MOST_DIGITS - 1}}}", 0)
+    spare = F.length(digits) - _DIGITS_WITHIN_SHARD
+    leading = F.left(digits, F.least(spare, F.lit(_LEADING_DIGITS))).try_cast("int")
+    magnitude = F.greatest(spare - _LEADING_DIGITS, F.lit(0))
+    return F.when(spare > 0, magnitude * 10**_LEADING_DIGITS + leading).otherwise(0)
 
 
 class GoldTables:

@@ -13,14 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.dates import AUDIT_CUTOFF, utc_run_time
 from tallyhouse.operators.joins import lookup, with_key_in
 from tallyhouse.operators.ranking import keep_first
-from tallyhouse.plans.bronze import land_archives
+from tallyhouse.plans.bronze import land_members
 from tallyhouse.plans.gold import load_dimensions, load_facts, upgrade_schema
 from tallyhouse.plans.silver import as_silver_rows, newest_first, upsert_orders
-from tallyhouse.schemas import GOLD_FACTS, LINE_KEY, LINE_VALUES
+from tallyhouse.schemas import GOLD_FACTS, LINE_KEY, LINE_VALUES, LONG, SILVER_ORDERS
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.archives import find_archives
+from tallyhouse.sources.archives import find_archives, scan_contents, unreadable_archives
 from tallyhouse.sources.order_csv import stream_order_files
-from tallyhouse.sources.storage import materialize, staged
+from tallyhouse.sources.storage import Folder, materialize, staged
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse, order_shard
 from tallyhouse.streaming.runner import start_stream
@@ -46,9 +46,18 @@ def archives_to_bronze(
     inventory, audit = warehouse.table("bronze_inventory"), warehouse.table("bronze_batch_audit")
 
     def land(archives: DataFrame, batch_id: int) -> None:
-        land_archives(
-            archives, warehouse.bronze_folder, inventory, audit, archive_folder, batch_id=batch_id
-        )
+        with staged(scan_contents(archives), warehouse.spark) as contents:
+            files_loaded = land_members(contents, warehouse.bronze_folder, inventory)
+            # `archives_per_batch` bounds this list.
+            names = F.collect_list(F.substring_index("archive_path", "/", -1))
+            record = unreadable_archives(contents).agg(
+                F.lit(utc_run_time()).alias("execution_time"),
+                F.lit(archive_folder).alias("source"),
+                F.lit(batch_id).cast(LONG).alias("batch_id"),
+                F.lit(files_loaded).cast(LONG).alias("files_loaded"),
+                F.sort_array(names).alias("unreadable_archives"),
+            )
+            audit.append(record, batch_id)
 
     return start_stream(find_archives(reader, archive_folder), warehouse, "bronze", land, every)
 
@@ -59,10 +68,12 @@ def bronze_to_silver(
     cutoff: date = AUDIT_CUTOFF,
     files_per_batch: int = 10_000,
     every: str | None = None,
+    pass_on_changes: bool = False,
 ) -> StreamingQuery:
     """Upsert each CSV file into Silver once as it appears.
 
     A file that is replaced under the same name is not read again; a batch load picks that up.
+    With `pass_on_changes`, the stored rows of each batch's keys also go to `silver_changes`.
     """
     spark = warehouse.spark
 
@@ -74,19 +85,33 @@ def bronze_to_silver(
 
     def upsert(lines: DataFrame, _: int) -> None:
         with staged(as_silver_rows(lines, utc_run_time(), cutoff), spark) as batch:
-            warehouse.silver.merge(batch, upsert_if_newer, order_shard())
+            current = warehouse.silver.merge(batch, upsert_if_newer, order_shard())
+            if pass_on_changes:
+                changed = with_key_in(current, batch, LINE_KEY, nulls_match=True)
+                changed.write.mode("append").parquet(_change_folder(warehouse).uri)
 
     lines = stream_order_files(spark, bronze_folder, files_per_batch=files_per_batch)
     return start_stream(lines, warehouse, "silver", upsert, every)
 
 
+def _change_folder(warehouse: Warehouse) -> Folder:
+    return Folder(warehouse.spark, f"{warehouse.root}/silver_changes")
+
+
+def silver_changes(warehouse: Warehouse) -> DataFrame:
+    """The stream of rows that `bronze_to_silver` passes on. A replay there repeats rows here."""
+    folder = _change_folder(warehouse)
+    folder.make()
+    return warehouse.spark.readStream.schema(SILVER_ORDERS).parquet(folder.uri)
+
+
 def silver_to_gold(
     changes: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Maintain the star schema from a stream of Silver rows: one fact per key, with stable ids.
 
     Facts don't say how old they are, so the table gold_fact_sources remembers the Silver version
-    behind each.
+    behind each. A row that comes twice or too late therefore changes nothing.
     """
     spark, gold = warehouse.spark, warehouse.gold
     sources = warehouse.table("gold_fact_sources")

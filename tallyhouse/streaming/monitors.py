@@ -1,5 +1,6 @@
 """Live figures kept from a stream of typed order lines."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +10,7 @@ from tallyhouse.functions.measures import line_count, revenue, sales_amount, uni
 from tallyhouse.functions.nulls import any_null
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.merge import replace_by_key
-from tallyhouse.plans.silver import clean_lines, latest_lines
+from tallyhouse.plans.silver import clean_lines
 from tallyhouse.quality.deliveries import LATE_AFTER_DAYS
 from tallyhouse.schemas import (
     AMOUNT_FIELDS,
@@ -18,6 +19,7 @@ from tallyhouse.schemas import (
     DATE,
     INSTANT,
     LINE_KEY,
+    LINE_VALUES,
     LONG,
     TEXT,
     struct,
@@ -45,7 +47,6 @@ CUSTOMER_ACTIVITY = struct(
     last_exported_ts=INSTANT,
 )
 
-_SALTS = 256
 _CUSTOMER_SHARDS = 8
 
 
@@ -62,8 +63,8 @@ def track_daily_revenue(
     totals = warehouse.table("daily_revenue")
 
     def update(rows: DataFrame, _: int) -> None:
-        with staged(latest_lines(rows), warehouse.spark) as batch:
-            touched = merge_newest(batch, current, "file_name")
+        versions = clean_lines(rows).select(*LINE_KEY, *LINE_VALUES, "file_name")
+        touched = merge_newest(versions, current, "file_name")
         fresh = (
             touched.withColumn("sales_amount", sales_amount())
             .groupBy(order_shard().alias("order_shard"), "order_date")
@@ -106,6 +107,17 @@ def track_deliveries(
     return start_stream(counts, warehouse, "delivery_monitor", store, every, "complete")
 
 
+def _thin_copies(rows: DataFrame) -> DataFrame:
+    """Remove the copies within each batch of rows that a task holds, without shuffle or state."""
+
+    def distinct(batches):
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def track_customers(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -113,16 +125,11 @@ def track_customers(
 
     The state has one small entry per order rather than a set per customer, so a dominant
     customer's orders spread over all tasks. Streaming deduplication has no partial step of its
-    own, so a salted one comes first, which spreads the lines of one huge order as well.
+    own, so copies are thinned out first, or the lines of one huge order would meet in one task.
     """
     cleaned = clean_lines(lines)
-    order = [*CUSTOMER_KEY, "sales_order_number"]
-    new_orders = (
-        cleaned.where(F.isnotnull("sales_order_number"))
-        .select(*order, (F.spark_partition_id() % _SALTS).alias("_salt"))
-        .dropDuplicates([*order, "_salt"])
-        .dropDuplicates(order)
-    )
+    orders = cleaned.select(*CUSTOMER_KEY, "sales_order_number").dropna()
+    new_orders = _thin_copies(orders).dropDuplicates()
     activity = (
         stack([new_orders, cleaned.select(*CUSTOMER_KEY, "order_date", "exported_ts")])
         .groupBy(*CUSTOMER_KEY)

@@ -42,7 +42,7 @@ def replay_files(
 def _deliver(
     scratch: ScratchFolder, deliveries: int, resume: Callable[[str], StreamingQuery]
 ) -> None:
-    """Release one delivery at a time. The stream stops after each and resumes from its checkpoint."""
+    """Release one delivery at a time. The stream stops after each and is resumed for the next."""
     scratch.make("inbox")
     for number in range(deliveries):
         scratch.make(f"waiting/delivery={number}")

@@ -38,10 +38,11 @@ _EMAILS = [
     "",
 ]
 _ITEMS = ["Trail Bike, M", "trail bike, M", " Trail Bike ,  G", "Cap, M, Blue", "Cap,", "", " "]
+_DAMAGED_FIELDS = ["x", "+1", "1.5", "1e3", "1,50", "2019-7-1", "2021-02-30", "9" * 15]
 _BIG = 2**33
 
 _CHOICES = {
-    "sales_order_number": [f"SO{n}" for n in (*range(12), 10**7, 10**30)] + ["so1", "", " ", None],
+    "sales_order_number": [f"SO{n}" for n in (*range(12), 10**8, 10**30)] + ["so1", "", " ", None],
     "sales_order_line_number": [1, 1, 1, 2, 2, 3, 5, 0, -1, 2**31 - 1, None],
     "order_date": [*_DAYS, None],
     "customer_name": [*_NAMES, "  Ana Lima ", "", "   ", None],
@@ -75,7 +76,7 @@ def _csv_line(pick: random.Random, line: dict) -> str:
     def written(value) -> str:
         text = "" if value is None else str(value)
         if pick.random() < 0.05:
-            text = pick.choice(["x", "+1", "1.5", "1e3", "1,50", "2019-7-1", "2021-02-30", "9" * 15])
+            text = pick.choice(_DAMAGED_FIELDS)
         return f'"{text}"' if "," in text or text != text.strip() else text
 
     fields = [written(line[name]) for name in schemas.ORDER_FIELDS.names] + ["", '"a, b"']
@@ -104,7 +105,8 @@ def _files(pick: random.Random) -> list[tuple[str, bytes]]:
 
 def _archives(pick: random.Random) -> list[tuple]:
     files = _files(pick)
-    sound = zip_bytes(("good.csv", files[0][1]), ("notes.txt", b"intact"), method=zipfile.ZIP_STORED)
+    members = ("good.csv", files[0][1]), ("notes.txt", b"intact")
+    sound = zip_bytes(*members, method=zipfile.ZIP_STORED)
     contents = [
         zip_bytes(("d/", b""), ("old.csv/", b""), *[(f"d/{name}", data) for name, data in files]),
         zip_bytes(("../2019.csv", files[1][1]), ("e/f/2019.csv", files[2][1]), ("a.txt", b"")),
@@ -157,7 +159,8 @@ def build(seed: int = 1) -> dict[str, list]:
         facts += [row | {"customer_id": customer_id, "product_id": product_id}] * (1 + number % 2)
 
     mostly_any = {
-        name: _CHOICES[name] + [None] * len(_CHOICES[name]) for name in ("customer_id", "product_id")
+        name: _CHOICES[name] + [None] * len(_CHOICES[name])
+        for name in ("customer_id", "product_id")
     }
     requests = _draw(pick, "metric_requests", 400, **mostly_any)
     questions = [

@@ -12,7 +12,7 @@ from tallyhouse.plans.bronze import audit_sources, load_bronze
 from tallyhouse.sources import task_io
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming.queries import stream_archives_to_bronze
-from tests.support import bag, exported, records, utc, zip_bytes
+from tests.support import bag, exported, records, utc, write_export, zip_bytes
 
 
 def unpack(content: bytes) -> list[tuple[str, bytes]] | None:
@@ -38,7 +38,8 @@ def measured(data: bytes) -> tuple[int, str]:
 
 
 def test_folder_after_a_load(spark, export):
-    files = {f["file_name"]: (None, 0, None, f["file_bytes"]) for f in exported(export, "bronze_files")}
+    stored = exported(export, "bronze_files")
+    files = {row["file_name"]: (None, 0, None, row["file_bytes"]) for row in stored}
     expected = {
         (name, archive, path, *measured(data)): 1
         for name, (archive, _, path, data) in (files | landed_files(export)).items()
@@ -70,6 +71,28 @@ def test_member_listing(spark, export):
     assert bag(queries.archive_member_listing(spark, export)) == expected
 
 
+def test_change_preview(spark, export):
+    stored = {row["file_name"]: row["file_bytes"] for row in exported(export, "bronze_files")}
+    expected = {name: ("untouched", None, len(data), None) for name, data in stored.items()}
+    for name, (archive, _, _, data) in landed_files(export).items():
+        if name not in stored:
+            expected[name] = ("new", archive, None, len(data))
+        else:
+            change = "identical" if stored[name] == data else "overwritten"
+            expected[name] = (change, archive, len(stored[name]), len(data))
+    preview = queries.bronze_change_preview(spark, export)
+    assert bag(preview) == {(name, *change): 1 for name, change in expected.items()}
+
+
+def test_change_preview_compares_bytes_not_sizes(spark, tmp_path):
+    content = zip_bytes(("a.csv", b"1"), ("b.csv", b"2"))
+    archive = (1, "https://shop.example/orders.zip", utc(2022, 1, 1), content)
+    files = [("a.csv", b"1"), ("b.csv", b"3")]
+    folder = write_export(tmp_path, order_archives=[archive], bronze_files=files)
+    changes = queries.bronze_change_preview(spark, folder).select("file_name", "change_type")
+    assert set(bag(changes)) == {("a.csv", "identical"), ("b.csv", "overwritten")}
+
+
 def test_source_audit(spark, export):
     sources = {}
     for archive in exported(export, "order_archives"):
@@ -109,7 +132,10 @@ def test_load_reports_and_repeats_without_leaving_its_folder(spark, tmp_path, wa
         assert len(list(bronze.iterdir())) == 2
 
     assert bag(warehouse.table("bronze_audit").read()) == {
-        (utc(2022, 1, day), str(inbox), 4, 2, 1, ("11_orders.zip",)): 1 for day in (1, 2)
+        (utc(2022, 1, day), str(inbox), 2, 1): 1 for day in (1, 2)
+    }
+    assert bag(warehouse.table("bronze_unreadable").read()) == {
+        (11, f"file:{inbox}/11_orders.zip", "BadZipFile", utc(2022, 1, day)): 1 for day in (1, 2)
     }
 
 
@@ -120,7 +146,9 @@ def test_storage_failure_is_not_taken_for_a_damaged_archive(tmp_path: Path):
     assert not isinstance(failure.value, task_io.ARCHIVE_ERRORS)
 
 
-@pytest.mark.parametrize("name", ["2019 é.csv", "_a.csv", ".csv", "%41.csv", "a:b.csv", "..", "a\nb"])
+@pytest.mark.parametrize(
+    "name", ["2019 é.csv", "_a.csv", ".csv", "%41.csv", "a:b.csv", "..", "a\nb"]
+)
 def test_stored_names_are_visible_and_reversible(name):
     stored = task_io.stored_name(name)
     assert task_io.original_name(stored) == name

@@ -36,7 +36,8 @@ ARCHIVE = zip_bytes(
     (
         "2019.csv",
         csv_bytes(
-            'SO1,1,2019-07-31,"  Ana Lima "," ANA@Example.com ","Trail Bike, 42",1,3399.99,271.9992',
+            'SO1,1,2019-07-31,"  Ana Lima "," ANA@Example.com ",'
+            '"Trail Bike, 42",1,3399.99,271.9992',
             "SO1,2,2019-07-31,Ana Lima,ana@example.com,Bottle,2,4.99,0.7984",
             'SO2,1,2019-08-01,,,"Jersey, M, Blue",1,50.00,4.005',
             'SO3,1,2019-08-01,"   ","  ",Bottle,1,4.99,0.3992',
@@ -117,22 +118,23 @@ def test_corrections_keep_creation_times_and_ids(warehouse):
         order_line("SO1", quantity=2, file_name="2019.csv"),
         order_line("SO2", tax=None),
         order_line(None),
-        order_line("SO90000000", email="new@example.com", item="Cap"),
+        order_line("SO900000000", email="new@example.com", item="Cap"),
     ]
     report = deliver(warehouse, 2, *corrections, only_changed=True)
 
     first, second = utc(2022, 1, 1), utc(2022, 1, 2)
     assert (report.silver.keys_inserted, report.silver.keys_updated) == (1, 3)
-    assert bag(warehouse.silver.read().select("sales_order_number", "created_ts", "modified_ts")) == {
+    times = warehouse.silver.read().select("sales_order_number", "created_ts", "modified_ts")
+    assert bag(times) == {
         ("SO1", first, second): 1,
         ("SO2", first, second): 1,
         (None, first, second): 1,
         ("SO3", first, first): 1,
-        ("SO90000000", second, second): 1,
+        ("SO900000000", second, second): 1,
     }
     amounts = bag(warehouse.gold.facts.read().select("sales_order_number", "sales_amount"))
     assert amounts == dict.fromkeys(
-        [("SO1", 208), ("SO2", None), (None, 108), ("SO3", 108), ("SO90000000", 108)], 1
+        [("SO1", 208), ("SO2", None), (None, 108), ("SO3", 108), ("SO900000000", 108)], 1
     )
     _, customers_after, products_after, _ = gold_state(warehouse.gold)
     assert customers < customers_after and products < products_after
@@ -180,8 +182,9 @@ def test_upgrade_fills_the_date_key_of_loaded_rows_only(spark, warehouse, old_na
 
 
 def test_cutoff_is_a_parameter(spark):
-    lines = frame(spark, ORDER_LINES, [order_line(), order_line("SO2", order_date=date(2020, 3, 2))])
-    rows = silver.as_silver_rows(lines, utc(2022, 1, 1), cutoff=date(2020, 3, 2))
+    cutoff = date(2020, 3, 2)
+    lines = frame(spark, ORDER_LINES, [order_line(), order_line("SO2", order_date=cutoff)])
+    rows = silver.as_silver_rows(lines, utc(2022, 1, 1), cutoff)
     assert set(bag(rows.select("sales_order_number", "is_flagged"))) == {
         ("SO1", True),
         ("SO2", False),

@@ -114,7 +114,8 @@ def test_replayed_batch_changes_nothing(spark, tmp_path, warehouse, start, schem
     first = arrive(order_line(modified_ts=utc(2021, 1, 1)))
     later = {"file_name": "2021.csv", "modified_ts": utc(2021, 2, 1)}
     second = arrive(
-        order_line(order_date=date(2020, 5, 5), **later), order_line("SO2", email="b@x.test", **later)
+        order_line(order_date=date(2020, 5, 5), **later),
+        order_line("SO2", email="b@x.test", **later),
     )
     assert second != first
     forget_last_batch(warehouse, stream)
