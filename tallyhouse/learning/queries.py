@@ -10,14 +10,14 @@ from tallyhouse.sources.tables import read_table
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Every customer's recency, orders and revenue, and which of five learned groups they are in."""
+    """Every customer's recency, orders and revenue, and their group among five learned ones."""
     return segments.segment_customers(read_table(spark, folder, "gold_facts"))
 
 
 def product_recommendations(
     spark: SparkSession, folder: str, train_before: date = date(2021, 4, 1)
 ) -> DataFrame:
-    """Ten new products for each customer, from the purchases before a date; later ones can judge."""
+    """Ten new products for each customer, from purchases before a date; later ones can judge."""
     facts = read_table(spark, folder, "gold_facts")
     return tastes.recommend(facts.where(F.col("order_date") < train_before))
 

@@ -1,26 +1,36 @@
 """Product recommendations from a mixture of tastes, learned by expectation-maximization.
 
 A taste is a distribution over products, and each customer is assumed to buy from one of them.
-Learning alternates between two aggregates over the purchases: how much of each product every
-taste buys, and how well every taste explains each customer. Both are linear in the purchases and
-the model stays a table, so no product pairs are formed and a bestseller is no hot spot.
+Each pass of learning asks how well every taste explains each customer, and sums up from that how
+much of each product every taste buys. That is linear in the purchases and shuffles none of them,
+so no product pairs are formed and a bestseller is no hot spot.
 
 Shares are summed as whole millionths, so the result does not depend on how rows are partitioned.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.sources.storage import materialize
+from tallyhouse.sources.storage import materialize, staged
 
 _WHOLE = 1_000_000
+# Tastes are told apart by this many of the most-bought products, which bounds both the model and
+# any one customer's row. All other products are still ranked and recommended.
+_TELLING_PRODUCTS = 20_000
 # A customer with more products than this weighs as much as one with this many, so that a
 # wholesaler who buys everything does not blur a taste.
 _FULL_WEIGHT_PRODUCTS = 20
 # Every taste starts from this many imagined purchases, spread like overall popularity.
-_PRIOR_PURCHASES = 300
+_PRIOR = 300.0 * _WHOLE
 
 
 def recommend(facts: DataFrame, count: int = 10, tastes: int = 32, passes: int = 8) -> DataFrame:
@@ -29,74 +39,99 @@ def recommend(facts: DataFrame, count: int = 10, tastes: int = 32, passes: int =
     The result has customer_id, place, product_id and score, the product's share of that taste.
     """
     purchases = materialize(facts.select("customer_id", "product_id").dropna().distinct())
-    # A customer has at most one row per product, and all passes reuse this one shuffle.
-    by_customer = purchases.repartition("customer_id").sortWithinPartitions("customer_id").persist()
-    try:
-        fits = _arbitrary_fits(by_customer, tastes)
+    customers = assign_tastes(purchases, tastes, passes)
+    return _best_unbought(customers, _appeal(purchases, customers, tastes), purchases, count)
+
+
+def assign_tastes(purchases: DataFrame, tastes: int, passes: int) -> DataFrame:
+    """Each customer's likeliest taste, with the products `bought` and the `weight` of each."""
+    popular = purchases.groupBy("product_id").count().orderBy(F.desc("count"), "product_id")
+    telling = popular.limit(_TELLING_PRODUCTS).select("product_id").toArrow()
+    telling = telling.append_column("slot", pa.array(range(len(telling)), pa.int32()))
+    slots = F.broadcast(purchases.sparkSession.createDataFrame(telling))
+
+    weight = F.least(_FULL_WEIGHT_PRODUCTS / F.count("*"), F.lit(1.0)) * _WHOLE
+    # Each customer's first taste follows from one of their products. Tastes dealt out at random
+    # would all start as the overall popularity, the more so the more customers there are.
+    baskets = (
+        purchases.join(slots, "product_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("bought"),
+            F.sort_array(F.collect_list("slot")).alias("slots"),
+            weight.cast("long").alias("weight"),
+            F.pmod(F.min(F.xxhash64("product_id")), F.lit(tastes)).alias("taste"),
+        )
+    )
+    with staged(baskets) as baskets:
+        demand = None
         for _ in range(passes):
-            appeal, sizes = _learn_appeal(by_customer, fits, tastes)
-            fits = _fit_customers(by_customer, appeal, sizes)
-        best_taste = F.array_position("fit", F.array_max("fit")) - 1
-        customers = materialize(fits.select("customer_id", "bought", best_taste.alias("taste")))
-    finally:
-        by_customer.unpersist()
-    return _best_unbought(customers, appeal, purchases, count)
+            demand = _sum_demand(baskets, demand, tastes, max(len(telling), 1))
 
+        def choose(batches):
+            for batch in batches:
+                best = _taste_shares(batch, demand, tastes).argmax(axis=0)
+                yield batch.drop_columns(["slots", "taste"]).append_column("taste", pa.array(best))
 
-def _sum_each(values: str, length: int) -> Column:
-    return F.expr(f"array({', '.join(f'sum({values}[{index}])' for index in range(length))})")
+        return materialize(baskets.mapInArrow(choose, baskets.drop("slots").schema))
 
 
-def _total(values: Column | str) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def _purchases_of(baskets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The row of the customer, and the slot of the product, of every purchase in a batch."""
+    return baskets["slots"].value_parent_indices().to_numpy(), baskets["slots"].flatten().to_numpy()
 
 
-def _arbitrary_fits(purchases: DataFrame, tastes: int) -> DataFrame:
-    """A start in which each customer clearly has one taste, chosen by a hash."""
-    own = F.pmod(F.xxhash64("customer_id"), F.lit(tastes))
-    fit = F.transform(
-        F.sequence(F.lit(0), F.lit(tastes - 1)), lambda t: F.when(t == own, 0.0).otherwise(-99.0)
-    )
-    return purchases.groupBy("customer_id").agg(F.count("*").alias("bought")).withColumn("fit", fit)
-
-
-def _learn_appeal(
-    purchases: DataFrame, fits: DataFrame, tastes: int
-) -> tuple[DataFrame, list[float]]:
-    """Each product's probability under every taste, and the amount that every taste buys."""
-    weight = F.least(_FULL_WEIGHT_PRODUCTS / F.col("bought"), F.lit(1.0)) * _WHOLE
-    shares = (
-        fits.withColumn("best", F.array_max("fit"))
-        .withColumn("odds", F.transform("fit", lambda fit: F.exp(fit - F.col("best"))))
-        .withColumn("scale", weight / _total("odds"))
-        .withColumn("share", F.transform("odds", lambda odds: (odds * F.col("scale")).cast("long")))
-        .select("customer_id", "share")
-    )
-    demand = materialize(
-        purchases.join(shares, "customer_id")
-        .groupBy("product_id")
-        .agg(_sum_each("share", tastes).alias("demand"))
-    )
-    sizes = [(size or 0) + 1.0 for size in demand.agg(_sum_each("demand", tastes)).first()[0]]
+def _taste_shares(baskets: pa.RecordBatch, demand: np.ndarray | None, tastes: int) -> np.ndarray:
+    """How likely each taste (rows) is for each customer (columns); at first, the given one."""
+    if demand is None:
+        return np.equal.outer(np.arange(tastes), baskets["taste"].to_numpy())
+    sizes = demand.sum(axis=1, keepdims=True) + 1
+    imagined = (demand.sum(axis=0) + 1) * _PRIOR / sizes.sum()
+    log_appeal = np.log((demand + imagined) / (sizes + _PRIOR))
+
+    rows, slots = _purchases_of(baskets)
+    fit = np.log(sizes) + [np.bincount(rows, logs[slots], len(baskets)) for logs in log_appeal]
+    odds = np.exp(fit - fit.max(axis=0))
+    return odds / sum(odds)
 
-    prior = float(_PRIOR_PURCHASES * _WHOLE)
-    imagined = (_total("demand") + 1) * (prior / sum(sizes))
-    appeal = F.zip_with(
-        "demand", F.lit(sizes), lambda seen, size: (seen + F.col("imagined")) / (size + prior)
+
+def _sum_demand(
+    baskets: DataFrame, earlier: np.ndarray | None, tastes: int, products: int
+) -> np.ndarray:
+    """One pass: how much of each product (columns) every taste (rows) buys."""
+
+    def sum_partition(batches):
+        demand = np.zeros((tastes, products))
+        for batch in batches:
+            rows, slots = _purchases_of(batch)
+            amounts = np.rint(_taste_shares(batch, earlier, tastes) * batch["weight"].to_numpy())
+            demand += [np.bincount(slots, amount[rows], products) for amount in amounts]
+        yield pa.record_batch({"taste": np.arange(tastes), "demand": list(demand)})
+
+    sums = (
+        baskets.mapInArrow(sum_partition, "taste long, demand array<double>")
+        .groupBy("taste")
+        .agg(Summarizer.sum(array_to_vector("demand")))
     )
-    return demand.withColumn("imagined", imagined).select("product_id", appeal.alias("appeal")), sizes
+    return np.array([demand.toArray() for _, demand in sorted(sums.collect())])
 
 
-def _fit_customers(purchases: DataFrame, appeal: DataFrame, sizes: list[float]) -> DataFrame:
-    """Each customer's number of products, and the log-likelihood of every taste for them."""
-    logs = F.transform("appeal", lambda chance: (F.log(chance) * _WHOLE).cast("long"))
-    evidence = (
-        lookup(purchases, appeal.select("product_id", logs.alias("log")), ["product_id"], "inner")
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("bought"), _sum_each("log", len(sizes)).alias("log"))
+def _appeal(purchases: DataFrame, customers: DataFrame, tastes: int) -> DataFrame:
+    """The score of every product under every taste: its share of what those customers buy."""
+    demand = materialize(
+        lookup(purchases, customers, ["customer_id"], "inner")
+        .groupBy("taste", "product_id")
+        .agg(F.sum("weight").alias("demand"))
+    )
+    sizes = dict(demand.groupBy("taste").sum("demand").collect())
+    imagined = (
+        demand.groupBy("product_id")
+        .agg((F.sum("demand") * (_PRIOR / max(sum(sizes.values()), 1))).alias("demand"))
+        .withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(tastes - 1))))
     )
-    fit = F.zip_with("log", F.lit(sizes), lambda log, size: log / _WHOLE + F.log(size))
-    return evidence.select("customer_id", "bought", fit.alias("fit"))
+    size = F.lit([sizes.get(taste, 0) + _PRIOR for taste in range(tastes)])[F.col("taste")]
+    both = stack([demand, imagined]).groupBy("taste", "product_id")
+    return both.agg((F.sum("demand") / size).alias("score"))
 
 
 def _best_unbought(
@@ -104,11 +139,13 @@ def _best_unbought(
 ) -> DataFrame:
     """Exact, since a taste's first `count` + `bought` products hold `count` unbought ones."""
     by_appeal = Window.partitionBy("taste").orderBy(F.desc("score"), "product_id")
-    charts = appeal.select("product_id", F.posexplode("appeal").alias("taste", "score"))
-    charts = charts.withColumn("rank", F.row_number().over(by_appeal))
+    charts = appeal.withColumn("rank", F.row_number().over(by_appeal))
 
     ranks = F.explode(F.sequence(F.lit(1), F.col("bought") + count))
     candidates = lookup(customers.withColumn("rank", ranks), charts, ["taste", "rank"], "inner")
     unbought = candidates.join(purchases, ["customer_id", "product_id"], "anti")
     best = top_per_group(unbought, ["customer_id"], [F.asc("rank")], count)
     return best.select("customer_id", "place", "product_id", "score")
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.analytics.queries_sql import BUYING_PROFILES
-from tallyhouse.learning import queries
+from tallyhouse.learning import queries, tastes
 from tallyhouse.learning.segments import segment_customers
 from tallyhouse.learning.tastes import recommend
 from tallyhouse.learning.topics import with_predicted_topic
@@ -98,13 +98,23 @@ def test_recommendations_beat_popularity_on_later_purchases(spark, data_root):
 
 def test_recommendations_do_not_depend_on_partitioning(spark, settings, generated_export):
     facts = read_table(spark, generated_export, "gold_facts")
-    first = records(recommend(facts, passes=2).orderBy("customer_id", "place"))
+    order = ("customer_id", "place")
+    first = records(recommend(facts, passes=2).orderBy(*order))
     settings({"spark.sql.shuffle.partitions": "3"})
-    assert records(recommend(facts.repartition(7), passes=2).orderBy("customer_id", "place")) == first
+    assert records(recommend(facts.repartition(7), passes=2).orderBy(*order)) == first
+
+
+def test_products_outside_the_model_are_still_recommended(spark, monkeypatch):
+    monkeypatch.setattr(tastes, "_TELLING_PRODUCTS", 2)
+    pairs = [(1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (3, 4)]
+    offered = recommend(frame(spark, "customer_id long, product_id long", pairs))
+    unbought = {(1, 3), (1, 4), (2, 4), (3, 1), (3, 2), (3, 3)}
+    assert set(bag(offered.select("customer_id", "product_id"))) == unbought
 
 
 def test_every_question_is_routed(spark, export):
-    routed = {row["question_id"]: row for row in records(queries.question_topic_routing(spark, export))}
+    rows = records(queries.question_topic_routing(spark, export))
+    routed = {row["question_id"]: row for row in rows}
     questions = exported(export, "asked_questions")
     assert len(routed) == len(questions)
     learned = {q["topic"] for q in questions if q["question_id"] % 5} - {None}
@@ -118,7 +128,8 @@ def test_every_question_is_routed(spark, export):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_routing_is_accurate_on_held_out_questions(spark, data_root, scale):
     folder = str(data_root / scale)
-    texts = {q["question_id"]: q["question_text"] or "" for q in exported(folder, "asked_questions")}
+    asked = exported(folder, "asked_questions")
+    texts = {row["question_id"]: row["question_text"] or "" for row in asked}
     right = [
         row["predicted_topic"] == row["topic"]
         for row in records(queries.question_topic_routing(spark, folder))
