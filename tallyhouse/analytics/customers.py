@@ -23,8 +23,10 @@ from tallyhouse.sources.storage import materialize
 
 
 def _named(model: SalesModel, per_customer: DataFrame) -> DataFrame:
-    measures = per_customer.drop("customer_id").columns
-    return model.attach(per_customer, CUSTOMER_KEY).select("customer_id", *CUSTOMER_KEY, *measures)
+    """With one row per customer no key is hot, so a plain join can reuse the totals' shuffle."""
+    return model.customers.select("customer_id", *CUSTOMER_KEY).join(
+        per_customer, "customer_id", "right"
+    )
 
 
 def totals(model: SalesModel) -> DataFrame:

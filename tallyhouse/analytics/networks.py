@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import line_count
 from tallyhouse.functions.nulls import any_null
-from tallyhouse.functions.text import UNKNOWN_EMAIL, UNKNOWN_NAME, fold
+from tallyhouse.functions.text import UNKNOWN_EMAIL, UNKNOWN_NAME, squeeze
 from tallyhouse.operators.graphs import connected_components, two_sided_distances
 from tallyhouse.operators.joins import lookup
 from tallyhouse.semantic.entities import CUSTOMER, PRODUCT
@@ -14,8 +14,7 @@ from tallyhouse.sources.storage import materialize
 
 def _clue(column: str, placeholder: str) -> Column:
     """A name or email without differences in case and spacing; empty for the placeholder."""
-    text = fold(F.regexp_replace(column, "[ \t]+", " "))
-    text = F.when(text != placeholder.lower(), text).otherwise("")
+    text = F.when(squeeze(column) != placeholder.lower(), squeeze(column)).otherwise("")
     return F.struct(F.lit(column).alias("kind"), text.alias("text"))
 
 

@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import period_start
-from tallyhouse.functions.measures import line_count, order_count, ratio, revenue, units
+from tallyhouse.functions.measures import (
+    amount_or_zero,
+    line_count,
+    order_count,
+    ratio,
+    revenue,
+    units,
+)
 from tallyhouse.functions.nulls import any_null, differs
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.schemas import AMOUNT_TOTAL
@@ -65,6 +72,22 @@ def by_period(model: SalesModel, grain: str = "month") -> DataFrame:
     )
 
 
+def return_rates(model: SalesModel) -> DataFrame:
+    """Each product's units sold and returned, which its net units hide, and the money refunded.
+
+    A return is a line with a negative quantity. The rate is null if nothing was sold.
+    """
+    quantity = F.col("quantity").cast("long")
+    refunds = F.sum(F.when(quantity < 0, -F.col("sales_amount")))
+    flows = model.facts.groupBy("product_id").agg(
+        F.sum(F.greatest(quantity, F.lit(0))).alias("units_sold"),
+        F.sum(F.greatest(-quantity, F.lit(0))).alias("units_returned"),
+        amount_or_zero(refunds).alias("refunded"),
+    )
+    rate = ratio("units_returned", "units_sold").alias("return_rate")
+    return model.attach(flows, ["item"]).select("product_id", "item", *flows.columns[1:], rate)
+
+
 def price_history(facts: DataFrame) -> DataFrame:
     """Each product's runs of successive selling days at one price.
 

@@ -64,6 +64,11 @@ def product_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each product is sent back, in units and in money."""
+    return products.return_rates(SalesModel.read(spark, folder))
+
+
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's price periods, recovered from its sales."""
     return products.price_history(read_table(spark, folder, "gold_facts"))

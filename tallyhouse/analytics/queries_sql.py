@@ -118,6 +118,15 @@ FROM (
     FROM gold_facts LEFT JOIN gold_products USING (product_id) GROUP BY ALL)
 """
 
+PRODUCT_RETURN_RATES = """
+SELECT product_id, item,
+       CAST(coalesce(sum(quantity) FILTER (quantity > 0), 0) AS BIGINT) AS units_sold,
+       CAST(-coalesce(sum(quantity) FILTER (quantity < 0), 0) AS BIGINT) AS units_returned,
+       CAST(-coalesce(sum(sales_amount) FILTER (quantity < 0), 0) AS DECIMAL(28,2)) AS refunded,
+       units_returned / nullif(units_sold, 0) AS return_rate
+FROM gold_facts LEFT JOIN gold_products USING (product_id) GROUP BY product_id, item
+"""
+
 PRODUCT_PRICE_HISTORY = """
 WITH daily AS (
     SELECT product_id, order_date, max(unit_price) AS unit_price, count(*) AS lines
@@ -146,7 +155,8 @@ SELECT customer_id, {ORDER_COUNT} AS order_count, count(DISTINCT order_date) AS
        (last_date - first_date) / nullif(active_days - 1, 0) AS mean_gap_days,
        CAST(nullif(max(gap), 0) AS INTEGER) AS max_gap_days
 FROM (
-    SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
+    SELECT *,
+           order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
     FROM gold_facts WHERE customer_id IS NOT NULL)
 GROUP BY customer_id
 """

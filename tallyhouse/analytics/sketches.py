@@ -32,7 +32,9 @@ def daily_summaries(facts: DataFrame) -> DataFrame:
 def distinct_estimates(summaries: DataFrame) -> DataFrame:
     """Estimated customers and orders of every day, month and year, from daily summaries alone."""
     periods = [
-        F.struct(F.lit(grain).alias("grain"), period_start("order_date", grain).alias("period_start"))
+        F.struct(
+            F.lit(grain).alias("grain"), period_start("order_date", grain).alias("period_start")
+        )
         for grain in GRAINS
     ]
     estimates = [
@@ -61,7 +63,9 @@ def ticket_quantiles(facts: DataFrame) -> DataFrame:
     return months.select(month_key("month").alias("yyyymm"), "order_count", *named)
 
 
-def heavy_values(rows: DataFrame, columns: Mapping[str, Column], one_row_in: int = 100) -> DataFrame:
+def heavy_values(
+    rows: DataFrame, columns: Mapping[str, Column], one_row_in: int = 100
+) -> DataFrame:
     """The non-null values of text columns that fill about one of `one_row_in` rows, or more.
 
     One pass feeds a frequent-items sketch per column. With a hundred times as many counters as
@@ -73,10 +77,11 @@ def heavy_values(rows: DataFrame, columns: Mapping[str, Column], one_row_in: int
         F.call_function("approx_top_k", value, F.lit(2 * one_row_in), F.lit(counters)).alias(name)
         for name, value in columns.items()
     ]
+    estimates = F.inline("frequent").alias("key_value", "line_estimate")
     return (
         rows.agg(F.count("*").alias("total_lines"), *sketches)
         .unpivot("total_lines", list(columns), "key_column", "frequent")
-        .select("key_column", F.inline("frequent").alias("key_value", "line_estimate"), "total_lines")
+        .select("key_column", estimates, "total_lines")
         .where(F.isnotnull("key_value"))
         .where(F.col("line_estimate") * one_row_in * 4 >= F.col("total_lines") * 3)
     )

@@ -21,6 +21,11 @@ def fold(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
+def squeeze(text: Column | str) -> Column:
+    """Folded text in which each run of spaces and tabs is one space."""
+    return fold(F.regexp_replace(text, "[ \t]+", " "))
+
+
 def clean_name(name: Column | str) -> Column:
     """The name without outer spaces, or the placeholder if nothing is left."""
     return F.when(is_missing(name), UNKNOWN_NAME).otherwise(F.trim(name))

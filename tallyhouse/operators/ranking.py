@@ -66,8 +66,9 @@ def with_quantile_scores(rows: DataFrame, merits: Mapping[str, Column], levels:
     """Score each row from 1 to `levels` on each non-null numeric merit, exactly.
 
     The score is 1 + floor(levels * w / n), where w of the n rows have strictly less merit, so equal
-    values get equal scores. A row scores above k if it beats the value at rank ceil(k * n / levels).
-    Only those few boundary values are collected, and the rows themselves are never shuffled.
+    values get equal scores. A row scores above k if it beats the value at the rank
+    ceil(k * n / levels). Only those few boundary values are collected, and the rows themselves are
+    never shuffled.
     """
     values = F.posexplode(F.array(*merits.values())).alias("merit", "value")
     histogram = rows.select(values).groupBy("merit", "value").agg(F.count("*").alias("rows"))
@@ -77,9 +78,8 @@ def with_quantile_scores(rows: DataFrame, merits: Mapping[str, Column], levels:
     rank = F.col("running_rows") - F.col("merit") * size
     reached = [F.min(F.when(rank * levels >= size * k, F.col("value"))) for k in range(1, levels)]
     boundaries = dict(counted.groupBy("merit").agg(F.array(*reached)).collect())
-    return rows.withColumns(
-        {
-            name: sum(((merit > bound).cast("int") for bound in boundaries.get(index, [])), F.lit(1))
-            for index, (name, merit) in enumerate(merits.items())
-        }
-    )
+
+    def score(index: int, merit: Column) -> Column:
+        return sum(((merit > bound).cast("int") for bound in boundaries.get(index, [])), F.lit(1))
+
+    return rows.withColumns({name: score(index, merits[name]) for index, name in enumerate(merits)})

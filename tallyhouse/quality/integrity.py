@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.measures import line_count, revenue, sales_amount
 from tallyhouse.functions.nulls import differs
-from tallyhouse.operators.joins import stack
+from tallyhouse.functions.text import squeeze
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.quality.profiles import key_uniqueness
 from tallyhouse.schemas import CUSTOMER_KEY, LINE_KEY
 from tallyhouse.semantic.entities import DIMENSIONS, Dimension
@@ -64,6 +65,27 @@ def dimension_keys(model: SalesModel) -> DataFrame:
     )
 
 
+def spelling_variants(model: SalesModel) -> DataFrame:
+    """The products whose items differ only in case or spacing, so that they split one's sales.
+
+    main_product_id is the variant with the most lines, and among those the smallest id.
+    """
+    sold = model.facts.groupBy("product_id").agg(line_count(), revenue())
+    products = (
+        model.products.select("product_id", "item")
+        .join(sold, "product_id", "left")
+        .fillna({"line_count": 0})
+        .withColumn("spelling", F.regexp_replace(squeeze("item"), " ?, ?", ","))
+    )
+    main = F.min_by("product_id", F.struct(-F.col("line_count"), "product_id"))
+    families = (
+        products.groupBy("spelling")
+        .agg(main.alias("main_product_id"), F.count("*").alias("variant_count"))
+        .where(F.col("variant_count") > 1)
+    )
+    return lookup(products, families, ["spelling"], "inner").drop("spelling")
+
+
 def inconsistent_facts(facts: DataFrame) -> DataFrame:
     """The facts whose stored amount or date key is not what their other columns give."""
     return facts.select(

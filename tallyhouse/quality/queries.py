@@ -122,6 +122,11 @@ def dimension_key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.dimension_keys(SalesModel.read(spark, folder))
 
 
+def product_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The products that are one article under several spellings, with the sales of each."""
+    return integrity.spelling_variants(SalesModel.read(spark, folder))
+
+
 def fact_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     """The facts whose amount or date key disagrees with their own other columns."""
     return integrity.inconsistent_facts(read_table(spark, folder, "gold_facts"))

@@ -206,6 +206,20 @@ FROM {table}"""
     )
 )
 
+PRODUCT_SPELLING_VARIANTS = f"""
+WITH products AS (
+    SELECT p.product_id, item, count(f.product_id) AS line_count, {REVENUE} AS revenue,
+           [trim(piece, ' ') FOR piece IN
+               string_split(lower(regexp_replace(item, '[ \\t]+', ' ', 'g')), ',')] AS pieces
+    FROM gold_products p LEFT JOIN gold_facts f ON f.product_id = p.product_id
+    WHERE item IS NOT NULL GROUP BY p.product_id, item)
+SELECT product_id, item, line_count, revenue,
+       first(product_id) OVER (PARTITION BY pieces ORDER BY line_count DESC, product_id)
+           AS main_product_id,
+       count(*) OVER (PARTITION BY pieces) AS variant_count
+FROM products QUALIFY variant_count > 1
+"""
+
 FACT_CONSISTENCY_CHECK = f"""
 SELECT {KEY}, sales_amount, {SALES_AMOUNT} AS expected_amount,
        date_key, {DATE_KEY} AS expected_date_key

@@ -16,7 +16,7 @@ from tests.support import bag, distances, frame, records
 
 
 def test_ids_are_unique_and_independent_of_partitioning(spark):
-    members = spark.range(20_000).select(F.nullif(F.col("id"), F.lit(7)).cast("string").alias("key"))
+    members = spark.range(20_000).selectExpr("string(nullif(id, 7)) AS key")
     one, many = (bag(assign_ids(members.repartition(n), ["key"], "id", 2**40)) for n in (1, 13))
     ids = {number for _, number in one}
     assert one == many and len(ids) == 20_000
@@ -95,5 +95,6 @@ def test_distances_have_no_depth_limit(spark):
     found = two_sided_distances(
         frame(spark, "buyer int, good int", edges), frame(spark, "good int", [(0,)])
     )
-    expected = [("good", n, 2 * n) for n in range(15)] + [("buyer", n, 2 * n + 1) for n in range(15)]
+    expected = [("good", n, 2 * n) for n in range(15)]
+    expected += [("buyer", n, 2 * n + 1) for n in range(15)]
     assert bag(found) == Counter(expected)

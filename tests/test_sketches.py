@@ -71,6 +71,6 @@ def test_heavy_keys(spark, export):
 
 def test_heavy_values_survive_a_full_sketch(spark):
     rows = spark.range(600_000, numPartitions=6)
-    value = F.expr("CASE WHEN id % 100 = 0 THEN '' WHEN id % 250 = 1 THEN 'light' ELSE string(id) END")
+    value = F.expr("if(id % 100 = 0, '', if(id % 250 = 1, 'light', string(id)))")
     (found,) = records(heavy_values(rows, {"value": value}))
     assert found["key_value"] == "" and abs(found["line_estimate"] - 6000) <= 1500
