@@ -33,7 +33,7 @@ class Intent:
     needs: str | None = None
 
 
-# Within a topic, the first intent with a cue in the question applies, and failing that the last.
+# Within a topic, the more specific intents come first and the most general one last.
 INTENTS = (
     Intent(
         name="total_tax",
@@ -45,6 +45,16 @@ INTENTS = (
         english="Tax billed",
         portuguese="Imposto cobrado",
     ),
+    Intent(
+        name="average_unit_price",
+        topic="sales_volume",
+        cues="unit price, average price, preco unitario, preco medio",
+        shape="total",
+        figure="mean_price",
+        breakdown="none",
+        english="Average unit price before tax",
+        portuguese="Preço unitário médio, sem imposto",
+    ),
     Intent(
         name="average_line_value",
         topic="sales_volume",
@@ -65,6 +75,26 @@ INTENTS = (
         english="Number of orders",
         portuguese="Número de pedidos",
     ),
+    Intent(
+        name="customer_count",
+        topic="sales_volume",
+        cues="how many customers, how many buyers, quantos clientes, quantos compradores",
+        shape="total",
+        figure="groups",
+        breakdown="customer",
+        english="Number of customers who bought",
+        portuguese="Número de clientes que compraram",
+    ),
+    Intent(
+        name="product_count",
+        topic="sales_volume",
+        cues="how many products, different products, quantos produtos, produtos diferentes",
+        shape="total",
+        figure="groups",
+        breakdown="product",
+        english="Number of different products sold",
+        portuguese="Número de produtos diferentes vendidos",
+    ),
     Intent(
         name="total_units",
         topic="sales_volume",
@@ -78,7 +108,7 @@ INTENTS = (
     Intent(
         name="top_customers",
         topic="sales_volume",
-        cues="by customer, per customer, top customers, por cliente, maiores clientes",
+        cues="by customer, per customer, customers, buyers, por cliente, clientes, compradores",
         shape="top",
         figure="revenue",
         breakdown="customer",
@@ -168,6 +198,16 @@ INTENTS = (
         portuguese="Unidades vendidas",
         needs="product",
     ),
+    Intent(
+        name="top_earning_products",
+        topic="product_performance",
+        cues="by revenue, most revenue, por faturamento, maior faturamento, mais fatur*",
+        shape="top",
+        figure="revenue",
+        breakdown="product",
+        english="Products with the most revenue",
+        portuguese="Produtos com maior faturamento",
+    ),
     Intent(
         name="best_products",
         topic="product_performance",
@@ -188,6 +228,16 @@ INTENTS = (
         english="Change in revenue from the month before",
         portuguese="Variação do faturamento frente ao mês anterior",
     ),
+    Intent(
+        name="year_change",
+        topic="time_analysis",
+        cues="previous year, year before, year over year, ano anterior",
+        shape="change",
+        figure="revenue",
+        breakdown="year",
+        english="Change in revenue from the year before",
+        portuguese="Variação do faturamento frente ao ano anterior",
+    ),
     Intent(
         name="best_months",
         topic="time_analysis",
@@ -292,22 +342,26 @@ def cue_pattern(cues: str) -> str:
     return rf"\b(?:{'|'.join(dict.fromkeys(options))})"
 
 
-def _first_cued(text: Column, intents: list[Intent]) -> list[Column]:
-    return [F.when(text.rlike(cue_pattern(intent.cues)), intent.name) for intent in intents]
-
-
 def intent_of(text: Column, topic: Column) -> Column:
-    """The name of a question's intent within its topic; null if it is out of scope.
+    """The name of a question's intent; null if it is out of scope.
 
-    Where there is no topic, because nothing was labelled yet, the cues decide alone.
+    A cue of its own topic comes first, then a specific cue of another topic, and failing both the
+    topic's most general intent. Where there is no topic, because nothing was labelled yet, the cues
+    decide alone.
     """
-    choice = F.when(text.rlike(cue_pattern(_FORBIDDEN_CUES)), None)
-    for name in dict.fromkeys(intent.topic for intent in INTENTS):
-        *specific, fallback = [intent for intent in INTENTS if intent.topic == name]
-        cued = F.coalesce(*_first_cued(text, specific), F.lit(fallback.name))
-        choice = choice.when(topic == name, cued)
-    general_last = sorted(INTENTS, key=lambda intent: intent.topic == "sales_volume")
-    return choice.when(topic.isNull(), F.coalesce(*_first_cued(text, general_last)))
+
+    def is_cued(intent: Intent) -> Column:
+        return text.rlike(cue_pattern(intent.cues))
+
+    general = {intent.topic: intent for intent in INTENTS}.values()
+    volume_last = sorted(INTENTS, key=lambda intent: intent.topic == "sales_volume")
+    choices = [
+        *[F.when((topic == i.topic) & is_cued(i), i.name) for i in INTENTS],
+        *[F.when((topic.isNull() | (i not in general)) & is_cued(i), i.name) for i in volume_last],
+        *[F.when(topic == i.topic, i.name) for i in general],
+    ]
+    is_refused = topic.eqNullSafe(OUT_OF_SCOPE) | text.rlike(cue_pattern(_FORBIDDEN_CUES))
+    return F.when(~is_refused, F.coalesce(*choices))
 
 
 def of_intent(trait: Callable[[Intent], str | None]) -> Column:
