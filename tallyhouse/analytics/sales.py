@@ -13,8 +13,8 @@ from tallyhouse.functions.measures import (
     sales_amount,
     units,
 )
+from tallyhouse.lines import latest_lines
 from tallyhouse.operators.subtotals import subtotals
-from tallyhouse.plans.silver import latest_lines
 from tallyhouse.schemas import AMOUNT_TOTAL
 from tallyhouse.semantic.model import SalesModel
 

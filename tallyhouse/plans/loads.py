@@ -15,7 +15,7 @@ from tallyhouse.plans.bronze import BronzeReport, load_bronze
 from tallyhouse.plans.gold import GoldReport, load_gold
 from tallyhouse.plans.silver import SilverReport, merge_lines
 from tallyhouse.quality.gate import GateFailed, record_checks
-from tallyhouse.schemas import AMOUNT_TOTAL, INSTANT, INT, LONG, struct
+from tallyhouse.schemas import AMOUNT_TOTAL, INSTANT, INT, LONG, TEXT, struct
 from tallyhouse.sources.order_csv import read_order_files
 from tallyhouse.sources.storage import staged
 from tallyhouse.sources.tables import literal_rows
@@ -37,6 +37,16 @@ LOAD_LOG = struct(
     fact_rows=LONG,
     revenue=AMOUNT_TOTAL,
 )
+# One row per named delivery that has reached Silver, with the counts of its report.
+_SILVER_COUNTS = struct(
+    rows_read=LONG,
+    rows_kept=LONG,
+    rows_removed=LONG,
+    keys_inserted=LONG,
+    keys_updated=LONG,
+    rows_stored=LONG,
+)
+MERGED_DELIVERIES = struct(_SILVER_COUNTS, delivery_name=TEXT, run_time=INSTANT)
 
 
 @dataclass(frozen=True)
@@ -84,15 +94,22 @@ def load_delivery(
     lines: DataFrame,
     run_time: datetime | None = None,
     only_changed: bool = False,
+    name: str | None = None,
     before_facts: Callable[[], None] | None = None,
 ) -> LoadReport:
     """Carry one delivery of typed order lines through Silver and Gold.
 
     By default all of Silver goes to Gold, which also catches up on earlier loads. With
     `only_changed` just this delivery's rows do, which suffices while the layers are in step.
+
+    A delivery with a `name` is merged into Silver only once. Loading it again, as after a stop,
+    goes straight on to Gold with the run time and the counts of the first attempt.
     """
     run_time = utc_run_time(run_time)
-    silver = merge_lines(lines, warehouse.silver, run_time)
+    if name is None:
+        silver = merge_lines(lines, warehouse.silver, run_time)
+    else:
+        silver, run_time = _merge_once(warehouse, name, lines, run_time)
     gold = load_gold(
         warehouse.spark,
         warehouse.silver.location,
@@ -103,6 +120,22 @@ def load_delivery(
     return _logged(warehouse, run_time, LoadReport(silver, gold))
 
 
+def _merge_once(
+    warehouse: Warehouse, name: str, lines: DataFrame, run_time: datetime
+) -> tuple[SilverReport, datetime]:
+    merged = warehouse.table("merged_deliveries")
+    attempts = merged.read(MERGED_DELIVERIES).where(F.col("delivery_name") == name)
+    if earlier := next(iter(attempts.toArrow().to_pylist()), None):
+        log.info("silver: delivery %s was merged at %s", name, earlier["run_time"])
+        counts = {column: earlier[column] for column in _SILVER_COUNTS.names}
+        return SilverReport(**counts), utc_run_time(earlier["run_time"])
+
+    report = merge_lines(lines, warehouse.silver, run_time)
+    record = vars(report) | {"delivery_name": name, "run_time": run_time}
+    merged.append(literal_rows(warehouse.spark, MERGED_DELIVERIES, record))
+    return report, run_time
+
+
 def load_gold_if_sound(
     warehouse: Warehouse, run_time: datetime | None = None, allowed_violations: int = 0
 ) -> GoldReport | None:

@@ -207,7 +207,7 @@ class _PlannedStop(Exception):
 def warehouse_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: monthly totals after a load that stopped before its facts and was rerun.
 
-    The second attempt is given nothing but the warehouse's root folder.
+    The second attempt knows of the first only what is stored in the warehouse's root folder.
     """
 
     def stop() -> None:
@@ -216,9 +216,9 @@ def warehouse_restart(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table(spark, folder, "order_lines")
     interrupted = Warehouse.scratch(spark, folder, "silver_orders", *_GOLD_TABLES)
     with suppress(_PlannedStop):
-        loads.load_delivery(interrupted, lines, REHEARSAL_TIME, before_facts=stop)
+        loads.load_delivery(interrupted, lines, REHEARSAL_TIME, name="drill", before_facts=stop)
 
     restarted = Warehouse(spark, interrupted.root)
-    loads.load_delivery(restarted, lines, REHEARSAL_TIME)
+    loads.load_delivery(restarted, lines, name="drill")
     months = restarted.gold.facts.read().groupBy(month_key("order_date").alias("yyyymm"))
     return months.agg(F.count("*").alias("fact_rows"), units(), revenue())

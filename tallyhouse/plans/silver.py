@@ -4,16 +4,15 @@ import logging
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import AUDIT_CUTOFF, flag_before, utc_run_time
 from tallyhouse.functions.measures import line_count
-from tallyhouse.functions.text import clean_name, normalize_email
+from tallyhouse.lines import latest_lines
 from tallyhouse.operators.merge import update_or_insert
-from tallyhouse.operators.ranking import keep_first
 from tallyhouse.quality.profiles import preview_latest
-from tallyhouse.schemas import LINE_KEY, LINE_VALUES
+from tallyhouse.schemas import LINE_KEY
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.order_csv import read_order_files
 from tallyhouse.sources.tables import Table
@@ -34,29 +33,8 @@ class SilverReport:
     keys_inserted: int
     keys_updated: int
     rows_stored: int
-    sample: list[Row] = field(repr=False)
-    latest_orders: list[Row] = field(repr=False)
-
-
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Order lines with cleaned names and emails; all other values stay as delivered."""
-    return lines.withColumns(
-        {"customer_name": clean_name("customer_name"), "email": normalize_email("email")}
-    )
-
-
-def newest_first(age_column: str) -> list[Column]:
-    """The order among versions of a line: the newest, then the smallest values, nulls last.
-
-    Breaking ties on the values makes the choice independent of the order of the input.
-    """
-    return [F.desc(age_column), *[F.asc_nulls_last(name) for name in LINE_VALUES]]
-
-
-def latest_lines(lines: DataFrame) -> DataFrame:
-    """The cleaned version of each order line that counts: the one from the greatest file name."""
-    cleaned = clean_lines(lines).select(*LINE_KEY, *LINE_VALUES, "file_name")
-    return keep_first(cleaned, LINE_KEY, newest_first("file_name"))
+    sample: list[Row] = field(default_factory=list, repr=False)
+    latest_orders: list[Row] = field(default_factory=list, repr=False)
 
 
 def as_silver_rows(lines: DataFrame, run_time: datetime, cutoff: date = AUDIT_CUTOFF) -> DataFrame:

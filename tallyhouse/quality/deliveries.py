@@ -9,9 +9,9 @@ from tallyhouse.functions.dates import AUDIT_CUTOFF, flag_before, month_key, utc
 from tallyhouse.functions.measures import line_count
 from tallyhouse.functions.nulls import any_null, differs
 from tallyhouse.functions.text import clean_name, fold, is_missing, names_where
+from tallyhouse.lines import clean_lines, line_id, line_versions, newest_first
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ranking import keep_first
-from tallyhouse.plans.silver import clean_lines, latest_lines
 from tallyhouse.schemas import AMOUNT_FIELDS, LINE_KEY, LINE_VALUES
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import Table
@@ -92,21 +92,21 @@ def conflicting_versions(lines: DataFrame) -> DataFrame:
 
 def preview_changes(lines: DataFrame, silver: DataFrame) -> DataFrame:
     """Whether loading each line would 'insert' it, 'update' it or leave it 'unchanged', and how."""
-    batch = latest_lines(lines)
-    new = batch.select(*LINE_KEY, "file_name", F.struct(*LINE_VALUES).alias("_new"))
-    old = silver.groupBy(*LINE_KEY).agg(
+    versions = line_versions(lines).select(line_id(), "*")
+    new = keep_first(versions, ["line_id"], newest_first("file_name"))
+    old = silver.groupBy(line_id()).agg(
         F.struct(*[F.min(name).alias(name) for name in LINE_VALUES]).alias("_old"),
         F.struct(*[_has_several_values(name).alias(name) for name in LINE_VALUES]).alias("_mixed"),
     )
     is_stored = F.isnotnull("_old")
     changed = names_where(
         {
-            name: is_stored & (F.col("_mixed")[name] | differs(f"_old.{name}", f"_new.{name}"))
+            name: is_stored & (F.col("_mixed")[name] | differs(f"_old.{name}", name))
             for name in LINE_VALUES
         }
     )
     change_type = F.when(~is_stored, "insert").when(changed != "", "update").otherwise("unchanged")
-    return lookup(new, old, LINE_KEY, nulls_match=True).select(
+    return new.join(old, "line_id", "left").select(
         *LINE_KEY, "file_name", change_type.alias("change_type"), changed.alias("changed_columns")
     )
 

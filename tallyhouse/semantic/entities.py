@@ -9,6 +9,20 @@ CURRENCY = "BRL"
 # The fact columns that a report sums when it is given no other aggregation.
 DEFAULT_SUMS = ("quantity", "unit_price", "tax", "sales_amount", "sales_order_line_number")
 
+# What SQL users need to know of the columns whose name does not say it all.
+COLUMN_NOTES = {
+    "date_key": "The order date as the number yyyyMMdd.",
+    "quantity": "Units sold; negative for a return.",
+    "unit_price": f"The price of one unit before tax, in {CURRENCY}.",
+    "tax": f"The tax on the whole line in {CURRENCY}, not a rate.",
+    "sales_amount": f"Quantity times unit price plus tax, in {CURRENCY}.",
+    "last_name": "The second word of the name, which need not be its final one.",
+    "item_name": "The item up to its first comma.",
+    "item_size": "The size or variation, between the first and second comma of the item.",
+    "mmmyyyy": "The month as a label, such as Aug-2019.",
+    "yyyymm": "The month in sortable form, such as 201908.",
+}
+
 
 @dataclass(frozen=True)
 class Entity:

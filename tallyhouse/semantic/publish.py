@@ -11,6 +11,7 @@ from tallyhouse.functions.nulls import any_null
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.semantic.entities import (
+    COLUMN_NOTES,
     DATE,
     DEFAULT_SUMS,
     DIMENSIONS,
@@ -18,6 +19,7 @@ from tallyhouse.semantic.entities import (
     SALES,
     Dimension,
     Entity,
+    owner_of,
 )
 from tallyhouse.semantic.model import SalesModel
 from tallyhouse.session import side_by_side
@@ -55,25 +57,30 @@ def publish_model(warehouse: Warehouse) -> str:
         _describe(table, entity, model_properties if entity is SALES else None)
         warehouse.spark.sql(f"ANALYZE TABLE {table.name} COMPUTE STATISTICS NOSCAN")
     view = f"{warehouse.database}.{WIDE_VIEW}"
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_wide_query(warehouse.database)}")
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} {_wide_view(warehouse.database)}")
     return view
 
 
-def _wide_query(database: str) -> str:
-    """`SalesModel.wide` as SQL text, which is what a permanent view needs."""
-    members = {dimension: f"{database}.{dimension.table}" for dimension in DIMENSIONS}
-    members[DATE] = f"""(
-        SELECT * FROM (
-            SELECT *, row_number() OVER (PARTITION BY date_key ORDER BY order_date NULLS LAST) AS n
-            FROM {members[DATE]})
-        WHERE n = 1)"""
-    columns = [f"sale.{name}" for name in SALES.columns]
-    columns += [f"{d.table}.{name}" for d in DIMENSIONS for name in d.attributes]
-    joins = [
-        f"LEFT JOIN {members[d]} AS {d.table} ON sale.{d.key} = {d.table}.{d.key}"
-        for d in DIMENSIONS
+def _wide_view(database: str) -> str:
+    """The described columns and the query of `SalesModel.wide`, as SQL for a permanent view.
+
+    Dates are joined with null-safe equality for the reason given at `lookup`.
+    """
+    names = [*SALES.columns, *[name for dimension in DIMENSIONS for name in dimension.attributes]]
+    described = [
+        f"{name} COMMENT {sql_text(COLUMN_NOTES[name])}" if name in COLUMN_NOTES else name
+        for name in names
     ]
-    return f"SELECT {', '.join(columns)} FROM {database}.{SALES.table} AS sale {' '.join(joins)}"
+    return f"""({", ".join(described)}) AS
+        SELECT {", ".join(f"{owner_of(name).table}.{name}" for name in names)}
+        FROM {database}.gold_facts
+        LEFT JOIN (
+            SELECT *, row_number() OVER (PARTITION BY date_key ORDER BY order_date NULLS LAST) AS n
+            FROM {database}.gold_dates WHERE date_key IS NOT NULL
+        ) AS gold_dates ON gold_facts.date_key <=> gold_dates.date_key AND n = 1
+        LEFT JOIN {database}.gold_products ON gold_facts.product_id = gold_products.product_id
+        LEFT JOIN {database}.gold_customers ON gold_facts.customer_id = gold_customers.customer_id
+    """
 
 
 def _as_property(column: StructField) -> Column:

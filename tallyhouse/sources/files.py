@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import LONG, TEXT, struct
@@ -45,6 +46,15 @@ def spread(files: DataFrame, *by: str) -> DataFrame:
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, *by)
 
 
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes in every file once, however old it is.
+
+    Spark would skip files that are a week older than the newest, as copied ones can be.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def is_csv_name(name: Column | str) -> Column:
     """True if the name ends in '.csv', in any letter case."""
     return F.rlike(name, F.lit(r"\.[cC][sS][vV]\z"))

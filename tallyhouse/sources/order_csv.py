@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import BOOLEAN, DATE, INT, ORDER_FIELDS, PRICE, TEXT, struct
-from tallyhouse.sources.files import is_csv_name, list_files, map_records
+from tallyhouse.sources.files import file_stream_reader, is_csv_name, list_files, map_records
 from tallyhouse.sources.task_io import open_file
 
 # The header line of a delivered file.
@@ -73,8 +73,7 @@ def stream_order_files(
     spark: SparkSession, folder: str, header: bool = True, files_per_batch: int | None = None
 ) -> DataFrame:
     """Like `read_order_files`, as a stream that reads each file once."""
-    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _order_lines(lambda: spark.readStream.options(**pace), folder, header)
+    return _order_lines(lambda: file_stream_reader(spark, files_per_batch), folder, header)
 
 
 def _order_lines(new_reader, folder: str, header: bool) -> DataFrame:

@@ -37,6 +37,10 @@ class Folder:
         found = self._files.globStatus(self._path(pattern)) or []
         return [entry.getPath().getName() for entry in found]
 
+    def count(self, pattern: str) -> int:
+        """The number of entries that match a glob pattern."""
+        return len(self._files.globStatus(self._path(pattern)) or [])
+
     def make(self, name: str = "") -> None:
         """Create the folder, or a subfolder, unless it exists."""
         self._files.mkdirs(self._path(name))

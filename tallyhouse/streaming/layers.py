@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import AUDIT_CUTOFF, utc_run_time
+from tallyhouse.lines import newest_first
 from tallyhouse.operators.joins import lookup, with_key_in
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.plans.bronze import land_members
 from tallyhouse.plans.gold import load_dimensions, load_facts, upgrade_schema
-from tallyhouse.plans.silver import as_silver_rows, newest_first, upsert_orders
+from tallyhouse.plans.silver import as_silver_rows, upsert_orders
 from tallyhouse.schemas import GOLD_FACTS, LINE_KEY, LINE_VALUES, LONG, SILVER_ORDERS
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.archives import find_archives, scan_contents, unreadable_archives
+from tallyhouse.sources.files import file_stream_reader
 from tallyhouse.sources.order_csv import stream_order_files
 from tallyhouse.sources.storage import Folder, materialize, staged
 from tallyhouse.sources.tables import Table
@@ -42,7 +44,7 @@ def archives_to_bronze(
     every: str | None = None,
 ) -> StreamingQuery:
     """Land each ZIP archive once as it appears, with one record per batch in bronze_batch_audit."""
-    reader = warehouse.spark.readStream.option("maxFilesPerTrigger", archives_per_batch)
+    reader = file_stream_reader(warehouse.spark, archives_per_batch)
     inventory, audit = warehouse.table("bronze_inventory"), warehouse.table("bronze_batch_audit")
 
     def land(archives: DataFrame, batch_id: int) -> None:
@@ -102,7 +104,7 @@ def silver_changes(warehouse: Warehouse) -> DataFrame:
     """The stream of rows that `bronze_to_silver` passes on. A replay there repeats rows here."""
     folder = _change_folder(warehouse)
     folder.make()
-    return warehouse.spark.readStream.schema(SILVER_ORDERS).parquet(folder.uri)
+    return file_stream_reader(warehouse.spark).schema(SILVER_ORDERS).parquet(folder.uri)
 
 
 def silver_to_gold(

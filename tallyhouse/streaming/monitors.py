@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.measures import line_count, revenue, sales_amount, units
 from tallyhouse.functions.nulls import any_null
+from tallyhouse.lines import clean_lines, line_versions
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.merge import replace_by_key
-from tallyhouse.plans.silver import clean_lines
 from tallyhouse.quality.deliveries import LATE_AFTER_DAYS
 from tallyhouse.schemas import (
     AMOUNT_FIELDS,
@@ -19,7 +19,6 @@ from tallyhouse.schemas import (
     DATE,
     INSTANT,
     LINE_KEY,
-    LINE_VALUES,
     LONG,
     TEXT,
     struct,
@@ -63,8 +62,7 @@ def track_daily_revenue(
     totals = warehouse.table("daily_revenue")
 
     def update(rows: DataFrame, _: int) -> None:
-        versions = clean_lines(rows).select(*LINE_KEY, *LINE_VALUES, "file_name")
-        touched = merge_newest(versions, current, "file_name")
+        touched = merge_newest(line_versions(rows), current, "file_name")
         fresh = (
             touched.withColumn("sales_amount", sales_amount())
             .groupBy(order_shard().alias("order_shard"), "order_date")

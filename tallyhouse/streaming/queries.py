@@ -1,9 +1,11 @@
 """Each stream replayed over the tables of a warehouse root or an export, with its final result.
 
-The input arrives in several deliveries and out of order, and the stream is stopped and resumed
-between them. All output goes to a scratch warehouse.
+The input arrives in several batches and in no particular order. All output goes to a scratch
+warehouse.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.bronze import INVENTORY
@@ -14,7 +16,7 @@ from tallyhouse.sources.files import fingerprint_files
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import layers, monitors
-from tallyhouse.streaming.replay import replay_files, replay_rows
+from tallyhouse.streaming.replay import replay_files, replay_table
 
 
 def stream_archives_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,30 +39,30 @@ def stream_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
 def stream_silver_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """The facts, with their natural keys, after all Silver rows have arrived."""
     warehouse = Warehouse.scratch(spark)
-    orders = read_table(spark, folder, "silver_orders")
-    replay_rows(orders, lambda changes: layers.silver_to_gold(changes, warehouse))
+    start = partial(layers.silver_to_gold, warehouse=warehouse)
+    replay_table(spark, folder, "silver_orders", start)
     return SalesModel.stored(warehouse.gold).facts_with(["customer_name", "email", "item"])
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily lines, revenue and units after all order lines have arrived."""
     warehouse = Warehouse.scratch(spark)
-    lines = read_table(spark, folder, "order_lines")
-    replay_rows(lines, lambda stream: monitors.track_daily_revenue(stream, warehouse))
+    start = partial(monitors.track_daily_revenue, warehouse=warehouse)
+    replay_table(spark, folder, "order_lines", start)
     return warehouse.table("daily_revenue").read(monitors.DAILY_REVENUE)
 
 
 def stream_delivery_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values and late lines by day of export, after all order lines have arrived."""
     warehouse = Warehouse.scratch(spark)
-    lines = read_table(spark, folder, "order_lines")
-    replay_rows(lines, lambda stream: monitors.track_deliveries(stream, warehouse))
+    start = partial(monitors.track_deliveries, warehouse=warehouse)
+    replay_table(spark, folder, "order_lines", start)
     return warehouse.table("delivery_monitor").read(monitors.DELIVERY_MONITOR)
 
 
 def stream_customer_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's orders and first and last purchase, after all order lines have arrived."""
     warehouse = Warehouse.scratch(spark)
-    lines = read_table(spark, folder, "order_lines")
-    replay_rows(lines, lambda stream: monitors.track_customers(stream, warehouse))
+    start = partial(monitors.track_customers, warehouse=warehouse)
+    replay_table(spark, folder, "order_lines", start)
     return warehouse.table("customer_activity").read(monitors.CUSTOMER_ACTIVITY)

@@ -2,16 +2,37 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources.files import store_files
-from tallyhouse.sources.storage import ScratchFolder
+from tallyhouse.sources.files import file_stream_reader, store_files
+from tallyhouse.sources.storage import Folder, ScratchFolder
+from tallyhouse.sources.tables import read_table, table_location
 
 DELIVERIES = 3
 
 
+def replay_table(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    start: Callable[[DataFrame], StreamingQuery],
+    deliveries: int = DELIVERIES,
+) -> None:
+    """Feed a whole table, in several batches, to the stream that `start` makes of its argument.
+
+    A folder with enough Parquet files is streamed where it lies. Any other table is first cut up.
+    """
+    rows = read_table(spark, folder, name)
+    source = Folder(spark, table_location(spark, folder, name))
+    if source.exists() and (files_per_batch := source.count("*.parquet") // deliveries):
+        reader = file_stream_reader(spark, files_per_batch).schema(rows.schema)
+        start(reader.parquet(source.uri)).awaitTermination()
+    else:
+        replay_rows(rows, start, deliveries)
+
+
 def replay_rows(
     rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], deliveries: int = DELIVERIES
 ) -> None:
@@ -24,7 +45,7 @@ def replay_rows(
     )
 
     def resume(inbox: str) -> StreamingQuery:
-        return start(spark.readStream.schema(rows.schema).parquet(inbox))
+        return start(file_stream_reader(spark).schema(rows.schema).parquet(inbox))
 
     _deliver(scratch, deliveries, resume)
 

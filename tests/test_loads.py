@@ -13,7 +13,7 @@ from tallyhouse.quality.gate import GateFailed
 from tallyhouse.schemas import ORDER_LINES
 from tallyhouse.semantic.model import SalesModel
 from tallyhouse.sources.tables import read_table
-from tallyhouse.sources.warehouse import GoldTables, Warehouse
+from tallyhouse.sources.warehouse import GoldTables, Warehouse, order_shard
 from tests.support import (
     assert_ids_match_members,
     assert_matches_sql,
@@ -160,6 +160,46 @@ def test_restart_keeps_the_ids_assigned_before_the_stop(spark, warehouse):
     assert warehouse.gold.facts.read_by_name().dropna().count() == 2
 
 
+def test_named_delivery_resumes_after_silver(spark, warehouse):
+    def crash():
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        deliver(warehouse, 1, order_line(), name="week 1", only_changed=True, before_facts=crash)
+    files = warehouse.silver.read().inputFiles()
+    deliver(Warehouse(spark, warehouse.root), 2, order_line(), name="week 1", only_changed=True)
+
+    assert warehouse.silver.read().inputFiles() == files
+    logged = warehouse.table("load_log").read().select("run_time", "keys_inserted", "fact_rows")
+    assert bag(logged) == {(utc(2022, 1, 1), 1, 1): 1}
+    assert deliver(warehouse, 3, order_line("SO2"), name="week 2").gold.facts.rows == 2
+
+
+def test_delivery_leaves_the_shards_of_older_orders_alone(warehouse):
+    deliver(warehouse, 1, order_line("SO5"), order_line("SO700000005"))
+    tables = (warehouse.silver, warehouse.gold.facts)
+    before = [set(table.read().inputFiles()) for table in tables]
+    deliver(warehouse, 2, order_line("SO700000006"), only_changed=True)
+    for table, files in zip(tables, before, strict=True):
+        (kept,) = files & set(table.read().inputFiles())
+        assert "shard=0" in kept and table.read().count() == 3
+
+
+def test_shards_rise_with_the_order_number_and_are_bounded(spark):
+    shards = {
+        None: 0,
+        "SO": 0,
+        "SO0099999999": 0,
+        "SO100000000": 1,
+        "SO99999999999": 999,
+        "SO100000000000": 1100,
+        "SO123456789012345": 4123,
+        "SO" + "9" * 40: 9999,
+    }
+    orders = frame(spark, "sales_order_number string", [(number,) for number in shards])
+    assert dict(orders.select("*", order_shard()).collect()) == shards
+
+
 @pytest.mark.parametrize("old_name", [None, "DATE_KEY"])
 def test_upgrade_fills_the_date_key_of_loaded_rows_only(spark, warehouse, old_name):
     deliver(warehouse, 1, order_line("SO1"), order_line("SO2", order_date=date(2020, 1, 1)))

@@ -91,6 +91,8 @@ def test_published_view_follows_later_loads(spark, warehouse):
     load_delivery(warehouse, frame(spark, ORDER_LINES, [order_line("SO2", customer_name="Rui")]))
     assert set(bag(spark.sql(f"SELECT first_name FROM {view}"))) == {("Ana",), ("Rui",)}
 
+    notes = {column.name: column.description for column in spark.catalog.listColumns(view)}
+    assert "before tax" in notes["unit_price"]
     declared = properties(warehouse.gold.facts)
     assert declared["aggregation.sales_amount"] == "sum"
     assert declared["relationship.placedBy"] == "customer_id -> gold_customers.customer_id"

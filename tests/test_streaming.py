@@ -1,12 +1,15 @@
 """Streams: any arrival order, resuming, and replay of a batch that was written but not recorded."""
 
+import os
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.schemas import ORDER_LINES, SILVER_ORDERS
+from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming import layers, monitors, queries, queries_sql
+from tallyhouse.streaming.replay import replay_table
 from tests.support import (
     assert_ids_match_members,
     assert_matches_sql,
@@ -47,6 +50,23 @@ def test_gold_from_streamed_silver(spark, export):
     assert_ids_match_members(facts)
 
 
+def test_table_of_many_files_is_streamed_where_it_lies(spark, awkward_export, tmp_path, warehouse):
+    lines = read_table(spark, awkward_export, "order_lines")
+    lines.repartition(7).write.parquet(str(tmp_path / "order_lines.parquet"))
+    streams = []
+
+    def start(rows):
+        streams.append(monitors.track_deliveries(rows, warehouse))
+        return streams[-1]
+
+    replay_table(spark, str(tmp_path), "order_lines", start)
+    (stream,) = streams
+    assert len(stream.recentProgress) == 4
+    assert str(tmp_path) in stream.lastProgress.sources[0].description
+    counts = warehouse.table("delivery_monitor").read()
+    assert_matches_sql(counts, queries_sql.STREAM_DELIVERY_MONITOR, awkward_export)
+
+
 def test_late_archive_does_not_displace_a_greater_one(tmp_path, warehouse):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -58,6 +78,7 @@ def test_late_archive_does_not_displace_a_greater_one(tmp_path, warehouse):
     run()
     (inbox / "1.zip").write_bytes(zip_bytes(("a.csv", b"one"), ("b.csv", b"one")))
     (inbox / "2.zip").write_bytes(b"made-up damage")
+    os.utime(inbox / "1.zip", (0, utc(2001, 1, 1).timestamp()))
     run()
     forget_last_batch(warehouse, "bronze")
     assert run() > 0 and run() == 0
