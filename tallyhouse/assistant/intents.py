@@ -151,7 +151,7 @@ INTENTS = (
         cues="how often, frequen*, quanto tempo, volta a comprar",
         shape="total",
         figure="days_between",
-        breakdown="day",
+        breakdown="none",
         english="Average days between purchases",
         portuguese="Média de dias entre compras",
         needs="customer",

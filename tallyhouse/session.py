@@ -1,11 +1,11 @@
-"""Starting a Spark session, and running independent jobs on it side by side."""
+"""Starting a Spark session, and keeping all its cores busy."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these settings, only speed.
 SETTINGS = {
@@ -47,3 +47,11 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows that are tiny but costly, such as those that stand for files, out to all cores.
+
+    Spark would size their tasks by bytes and leave most cores idle.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
