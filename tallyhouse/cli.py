@@ -13,7 +13,7 @@ from tallyhouse.assistant.answers import answer_questions
 from tallyhouse.functions.dates import AUDIT_CUTOFF, utc_run_time
 from tallyhouse.plans.bronze import load_bronze
 from tallyhouse.plans.gold import backfill_date_keys, load_gold
-from tallyhouse.plans.loads import load_warehouse
+from tallyhouse.plans.loads import load_changed_files, load_warehouse
 from tallyhouse.plans.silver import load_silver
 from tallyhouse.reports import REPORTS
 from tallyhouse.semantic.model import SalesModel
@@ -23,7 +23,7 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.downloads import download_archives
 from tallyhouse.sources.tables import literal_rows, read_location
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming import layers
+from tallyhouse.streaming.layers import archives_to_bronze
 
 Options = argparse.Namespace
 
@@ -76,10 +76,8 @@ def backfill(spark: SparkSession, options: Options) -> None:
 def catch_up(spark: SparkSession, options: Options) -> None:
     """Carry only the archives and files that are new since the last call through all layers."""
     warehouse = _warehouse(spark, options)
-    files = warehouse.bronze_folder
-    layers.archives_to_bronze(options.archives, warehouse).awaitTermination()
-    layers.bronze_to_silver(files, warehouse, pass_on_changes=True).awaitTermination()
-    layers.silver_to_gold(layers.silver_changes(warehouse), warehouse).awaitTermination()
+    archives_to_bronze(options.archives, warehouse).awaitTermination()
+    load_changed_files(warehouse)
 
 
 def publish(spark: SparkSession, options: Options) -> None:

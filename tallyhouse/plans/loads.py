@@ -3,23 +3,25 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import utc_run_time
+from tallyhouse.functions.dates import AUDIT_CUTOFF, utc_run_time
 from tallyhouse.operators.compare import compare_states
 from tallyhouse.operators.joins import stack
 from tallyhouse.plans.bronze import BronzeReport, load_bronze
 from tallyhouse.plans.gold import GoldReport, load_gold
-from tallyhouse.plans.silver import SilverReport, merge_lines
+from tallyhouse.plans.silver import SilverReport, as_silver_rows, merge_lines, upsert_winners
 from tallyhouse.quality.gate import GateFailed, record_checks
 from tallyhouse.schemas import AMOUNT_TOTAL, INSTANT, INT, LONG, TEXT, struct
-from tallyhouse.sources.order_csv import read_order_files
+from tallyhouse.sources.files import describe_files
+from tallyhouse.sources.order_csv import CSV_NAMES, read_order_files
 from tallyhouse.sources.storage import staged
 from tallyhouse.sources.tables import literal_rows
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Warehouse, order_shard
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +49,8 @@ _SILVER_COUNTS = struct(
     rows_stored=LONG,
 )
 MERGED_DELIVERIES = struct(_SILVER_COUNTS, delivery_name=TEXT, run_time=INSTANT)
+# How far the last finished load of changed files got.
+FILE_PROGRESS = struct(newest_file_ts=INSTANT, run_time=INSTANT)
 
 
 @dataclass(frozen=True)
@@ -89,6 +93,35 @@ def load_warehouse(
     return _logged(warehouse, run_time, LoadReport(silver, gold, bronze))
 
 
+def load_changed_files(warehouse: Warehouse, cutoff: date = AUDIT_CUTOFF) -> GoldReport | None:
+    """Carry only the Bronze files added or replaced since the last call through Silver and Gold.
+
+    A line's stored version stays if it came from a greater file name, as when all files are read.
+    Files must not land meanwhile. Returns None if there was nothing to do.
+    """
+    spark, folder, run_time = warehouse.spark, warehouse.bronze_folder, utc_run_time()
+    progress = warehouse.table("file_progress")
+    last = _only_row(progress.read(FILE_PROGRESS)) or dict.fromkeys(FILE_PROGRESS.names)
+    newest = F.max("modificationTime").alias("newest_file_ts")
+    reached = _only_row(describe_files(spark.read, folder, CSV_NAMES).agg(newest))
+    if reached["newest_file_ts"] == last["newest_file_ts"]:
+        return None
+
+    lines = read_order_files(spark, folder, written_after=last["newest_file_ts"])
+    upsert = partial(upsert_winners, precedence=[F.desc("file_name"), F.desc("modified_ts")])
+    with staged(as_silver_rows(lines, run_time, cutoff)) as batch:
+        warehouse.silver.merge(batch, upsert, order_shard())
+    since = last["run_time"] and last["run_time"] + timedelta.resolution
+    gold = load_gold(spark, warehouse.silver.location, warehouse.gold, changed_since=since)
+    progress.replace(literal_rows(spark, FILE_PROGRESS, reached | {"run_time": run_time}))
+    return gold
+
+
+def _only_row(rows: DataFrame) -> dict | None:
+    """The one row of a result, if it has any, with timestamps that know their zone."""
+    return next(iter(rows.toArrow().to_pylist()), None)
+
+
 def load_delivery(
     warehouse: Warehouse,
     lines: DataFrame,
@@ -125,7 +158,7 @@ def _merge_once(
 ) -> tuple[SilverReport, datetime]:
     merged = warehouse.table("merged_deliveries")
     attempts = merged.read(MERGED_DELIVERIES).where(F.col("delivery_name") == name)
-    if earlier := next(iter(attempts.toArrow().to_pylist()), None):
+    if earlier := _only_row(attempts):
         log.info("silver: delivery %s was merged at %s", name, earlier["run_time"])
         counts = {column: earlier[column] for column in _SILVER_COUNTS.names}
         return SilverReport(**counts), utc_run_time(earlier["run_time"])

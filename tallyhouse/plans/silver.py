@@ -1,20 +1,24 @@
 """Silver: one cleaned, flagged and time-stamped row per order line."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import AUDIT_CUTOFF, flag_before, utc_run_time
 from tallyhouse.functions.measures import line_count
 from tallyhouse.lines import latest_lines
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import update_or_insert
+from tallyhouse.operators.ranking import keep_first
 from tallyhouse.quality.profiles import preview_latest
 from tallyhouse.schemas import LINE_KEY
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.order_csv import read_order_files
+from tallyhouse.sources.storage import staged
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import order_shard
 
@@ -51,6 +55,12 @@ def upsert_orders(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return update_or_insert(stored, batch, LINE_KEY, keep=["created_ts"])
 
 
+def upsert_winners(stored: DataFrame, batch: DataFrame, precedence: Sequence[Column]) -> DataFrame:
+    """Like `upsert_orders`, except that a stored row stays if it comes first in `precedence`."""
+    rivals = lookup(stored, batch, LINE_KEY, "semi", nulls_match=True)
+    return upsert_orders(stored, keep_first(rivals.unionByName(batch), LINE_KEY, precedence))
+
+
 def merge_lines(
     lines: DataFrame, silver: Table, run_time: datetime | None = None, cutoff: date = AUDIT_CUTOFF
 ) -> SilverReport:
@@ -98,5 +108,5 @@ def load_silver(
     header: bool = True,
 ) -> SilverReport:
     """Upsert the lines of all CSV files in the Bronze folder into the named Silver table."""
-    lines = read_order_files(spark, bronze_folder, header)
-    return merge_lines(lines, Table(spark, table_name), run_time, cutoff)
+    with staged(read_order_files(spark, bronze_folder, header)) as lines:
+        return merge_lines(lines, Table(spark, table_name), run_time, cutoff)

@@ -9,7 +9,7 @@ from tallyhouse.functions.dates import AUDIT_CUTOFF, flag_before, month_key, utc
 from tallyhouse.functions.measures import line_count
 from tallyhouse.functions.nulls import any_null, differs
 from tallyhouse.functions.text import clean_name, fold, is_missing, names_where
-from tallyhouse.lines import clean_lines, line_id, line_versions, newest_first
+from tallyhouse.lines import line_id, line_versions, newest_first
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.schemas import AMOUNT_FIELDS, LINE_KEY, LINE_VALUES
@@ -64,10 +64,9 @@ def dedup_accounting(lines: DataFrame) -> DataFrame:
     )
 
 
-def _has_several_values(column: str) -> Column:
-    """Whether a group holds more than one value of a column, with null as a value."""
-    partly_null = F.count(column).between(1, F.count("*") - 1)
-    return partly_null | differs(F.min(column), F.max(column))
+def _has_several_values(column: str, rows: Column) -> Column:
+    """Whether a group of that many `rows` holds more than one value of a column, null included."""
+    return F.count(column).between(1, rows - 1) | differs(F.min(column), F.max(column))
 
 
 def conflicting_versions(lines: DataFrame) -> DataFrame:
@@ -76,14 +75,20 @@ def conflicting_versions(lines: DataFrame) -> DataFrame:
     Few keys repeat, so they are found first from the keys alone; only their rows are compared.
     """
     repeats = lines.groupBy(*LINE_KEY).count().where(F.col("count") > 1).drop("count")
-    repeated = clean_lines(lookup(lines, repeats, LINE_KEY, "semi", nulls_match=True))
-    differing = names_where({name: _has_several_values(name) for name in LINE_VALUES})
+    repeated = line_versions(lookup(lines, repeats, LINE_KEY, "semi", nulls_match=True))
+    # One row per version of a key, and one, without values, per file of it.
+    versions_and_files = repeated.groupingSets(
+        [[*LINE_KEY, *LINE_VALUES], [*LINE_KEY, "file_name"]], *repeated.columns
+    ).agg(F.when(F.grouping("file_name") == 1, F.count("*")).alias("copies"))
+
+    versions = F.count("copies")
+    differing = names_where({name: _has_several_values(name, versions) for name in LINE_VALUES})
     return (
-        repeated.groupBy(*LINE_KEY)
+        versions_and_files.groupBy(*LINE_KEY)
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(F.struct(*LINE_VALUES)).alias("version_count"),
-            F.count_distinct("file_name").alias("file_count"),
+            F.sum("copies").alias("row_count"),
+            versions.alias("version_count"),
+            F.count("file_name").alias("file_count"),
             differing.alias("differing_columns"),
         )
         .where(F.col("version_count") > 1)
@@ -94,9 +99,10 @@ def preview_changes(lines: DataFrame, silver: DataFrame) -> DataFrame:
     """Whether loading each line would 'insert' it, 'update' it or leave it 'unchanged', and how."""
     versions = line_versions(lines).select(line_id(), "*")
     new = keep_first(versions, ["line_id"], newest_first("file_name"))
+    mixed = [_has_several_values(name, F.count("*")).alias(name) for name in LINE_VALUES]
     old = silver.groupBy(line_id()).agg(
         F.struct(*[F.min(name).alias(name) for name in LINE_VALUES]).alias("_old"),
-        F.struct(*[_has_several_values(name).alias(name) for name in LINE_VALUES]).alias("_mixed"),
+        F.struct(*mixed).alias("_mixed"),
     )
     is_stored = F.isnotnull("_old")
     changed = names_where(

@@ -15,7 +15,8 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.schemas import INT, LONG, TEXT, struct
-from tallyhouse.sources.files import is_csv_name, map_records, spread
+from tallyhouse.session import spread
+from tallyhouse.sources.files import describe_files, is_csv_name, map_records
 from tallyhouse.sources.storage import Folder
 from tallyhouse.sources.task_io import (
     ARCHIVE_ERRORS,
@@ -46,14 +47,8 @@ def find_archives(reader: DataFrameReader | DataStreamReader, folder: str) -> Da
     The id is the number that the file name starts with, 0 if there is none. A greater id takes
     precedence, and among equal ids the greater path.
     """
-    files = (
-        reader.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .option("pathGlobFilter", "*.[zZ][iI][pP]")
-        .load(folder)
-    )
     number = F.regexp_extract("path", r"/(-?[0-9]+)[^/]*\z", 1).try_cast(LONG)
-    return files.select(
+    return describe_files(reader, folder, "*.[zZ][iI][pP]").select(
         F.coalesce(number, F.lit(0)).alias("archive_id"), F.col("path").alias("archive_path")
     )
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import LONG, TEXT, struct
+from tallyhouse.session import spread
 from tallyhouse.sources.archives import archive_file_name
-from tallyhouse.sources.files import map_records, spread
+from tallyhouse.sources.files import map_records
 from tallyhouse.sources.storage import Folder, materialize
 from tallyhouse.sources.task_io import chunks, put_file
 

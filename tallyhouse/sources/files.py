@@ -4,13 +4,14 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import LONG, TEXT, struct
+from tallyhouse.session import spread
 from tallyhouse.sources.storage import Folder
 from tallyhouse.sources.task_io import (
     chunks,
@@ -38,14 +39,6 @@ def map_records(
     return rows.mapInArrow(run, schema)
 
 
-def spread(files: DataFrame, *by: str) -> DataFrame:
-    """Deal rows that stand for files out to all cores.
-
-    Such rows are tiny but costly, so adaptive execution must not size the tasks by their bytes.
-    """
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, *by)
-
-
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes in every file once, however old it is.
 
@@ -55,6 +48,15 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+def describe_files(
+    reader: DataFrameReader | DataStreamReader, folder: str, pattern: str
+) -> DataFrame:
+    """The path, modificationTime and length of the matching files in a folder; none is opened."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = reader.format("binaryFile").schema(schema).load(folder, pathGlobFilter=pattern)
+    return files.select("path", "modificationTime", "length")
+
+
 def is_csv_name(name: Column | str) -> Column:
     """True if the name ends in '.csv', in any letter case."""
     return F.rlike(name, F.lit(r"\.[cC][sS][vV]\z"))

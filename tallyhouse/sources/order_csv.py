@@ -2,19 +2,28 @@
 
 import codecs
 import io
+from datetime import datetime
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import BOOLEAN, DATE, INT, ORDER_FIELDS, PRICE, TEXT, struct
-from tallyhouse.sources.files import file_stream_reader, is_csv_name, list_files, map_records
+from tallyhouse.sources.files import (
+    describe_files,
+    file_stream_reader,
+    is_csv_name,
+    list_files,
+    map_records,
+)
 from tallyhouse.sources.task_io import open_file
 
 # The header line of a delivered file.
 HEADER = (
     "SalesOrderNumber,SalesOrderLineNumber,OrderDate,CustomerName,Email,Item,Quantity,UnitPrice,Tax"
 )
+CSV_NAMES = "*.[cC][sS][vV]"
 
 # The only accepted spelling of each type. Spark's own CSV conversion is more lenient: it would
 # read '1,50' as 150 and '2019-7' as a date. So fields are read as text and converted here.
@@ -24,7 +33,6 @@ _VALID_TEXT = {
     PRICE: r"\A-?([0-9]+\.?[0-9]*|\.[0-9]+)\z",
 }
 _TEXT_FIELDS = struct(**dict.fromkeys(ORDER_FIELDS.names, TEXT))
-_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]"}
 # The parser stops the job at a line with more fields than this, so the limit is set far out.
 _CSV_SYNTAX = {"mode": "PERMISSIVE", "maxColumns": "262144"}
 
@@ -60,38 +68,40 @@ def _source_file() -> Column:
     )
 
 
-def read_order_files(spark: SparkSession, folder: str, header: bool = True) -> DataFrame:
+def read_order_files(
+    spark: SparkSession, folder: str, header: bool = True, written_after: datetime | None = None
+) -> DataFrame:
     """Typed order lines with their file_name, from all '*.csv' files (any case) in a folder.
 
     With `header`, each file's first line is dropped whatever it holds. Empty lines and fields
-    beyond the ninth are ignored. Large files are split over tasks.
+    beyond the ninth are ignored. Large files are split over tasks. With `written_after`, older
+    files are not even opened.
     """
-    return _order_lines(lambda: spark.read, folder, header)
+    written = F.col("_metadata.file_modification_time")
+    is_wanted = written > written_after if written_after else F.lit(True)
+    return _order_lines(lambda: spark.read, folder, header, is_wanted)
 
 
 def stream_order_files(
     spark: SparkSession, folder: str, header: bool = True, files_per_batch: int | None = None
 ) -> DataFrame:
     """Like `read_order_files`, as a stream that reads each file once."""
-    return _order_lines(lambda: file_stream_reader(spark, files_per_batch), folder, header)
+    new_reader = partial(file_stream_reader, spark, files_per_batch)
+    return _order_lines(new_reader, folder, header, F.lit(True))
 
 
-def _order_lines(new_reader, folder: str, header: bool) -> DataFrame:
-    reader = new_reader().schema(_TEXT_FIELDS).options(header=header, **_CSV_FILES, **_CSV_SYNTAX)
-    texts = reader.csv(folder).select("*", _source_file())
+def _order_lines(new_reader, folder: str, header: bool, is_wanted_file: Column) -> DataFrame:
+    reader = new_reader().schema(_TEXT_FIELDS).options(header=header, **_CSV_SYNTAX)
+    texts = reader.csv(folder, pathGlobFilter=CSV_NAMES).where(is_wanted_file)
+    texts = texts.select("*", _source_file())
     if header:
-        texts = texts.unionByName(_lines_mistaken_for_headers(new_reader(), folder))
+        files = describe_files(new_reader(), folder, CSV_NAMES).where(is_wanted_file)
+        texts = texts.unionByName(_lines_mistaken_for_headers(files.select("path", _source_file())))
     return texts.withColumns(typed_fields([F.col(name) for name in ORDER_FIELDS.names]))
 
 
-def _lines_mistaken_for_headers(reader, folder: str) -> DataFrame:
+def _lines_mistaken_for_headers(files: DataFrame) -> DataFrame:
     """Where a file starts with an empty line, Spark also drops its next line; this returns it."""
-    files = (
-        reader.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .load(folder, **_CSV_FILES)
-        .select("path", _source_file())
-    )
 
     def recover(records):
         for record in records:
@@ -106,7 +116,7 @@ def _lines_mistaken_for_headers(reader, folder: str) -> DataFrame:
 
 def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The file_name and raw_text of every non-empty line of the CSV files, headers included."""
-    lines = spark.read.options(**_CSV_FILES).text(folder)
+    lines = spark.read.text(folder, pathGlobFilter=CSV_NAMES)
     return lines.where(F.col("value") != "").select(_source_file(), lines.value.alias("raw_text"))
 
 

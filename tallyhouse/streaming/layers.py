@@ -5,6 +5,7 @@ version of a file or an order line competes with the arriving one.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import AUDIT_CUTOFF, utc_run_time
 from tallyhouse.lines import newest_first
-from tallyhouse.operators.joins import lookup, with_key_in
+from tallyhouse.operators.joins import with_key_in
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.plans.bronze import land_members
 from tallyhouse.plans.gold import load_dimensions, load_facts, upgrade_schema
-from tallyhouse.plans.silver import as_silver_rows, upsert_orders
+from tallyhouse.plans.silver import as_silver_rows, upsert_winners
 from tallyhouse.schemas import GOLD_FACTS, LINE_KEY, LINE_VALUES, LONG, SILVER_ORDERS
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.archives import find_archives, scan_contents, unreadable_archives
@@ -74,16 +75,13 @@ def bronze_to_silver(
 ) -> StreamingQuery:
     """Upsert each CSV file into Silver once as it appears.
 
-    A file that is replaced under the same name is not read again; a batch load picks that up.
+    A file replaced under the same name is not read again; `load_changed_files` does that.
     With `pass_on_changes`, the stored rows of each batch's keys also go to `silver_changes`.
     """
     spark = warehouse.spark
-
-    def upsert_if_newer(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        rivals = lookup(stored, batch, LINE_KEY, "semi", nulls_match=True)
-        # On a full tie the stored row stays, so that a replayed batch changes nothing at all.
-        order = [*newest_first("file_name"), F.asc("modified_ts")]
-        return upsert_orders(stored, keep_first(rivals.unionByName(batch), LINE_KEY, order))
+    # On a full tie the stored row stays, so that a replayed batch changes nothing at all.
+    precedence = [*newest_first("file_name"), F.asc("modified_ts")]
+    upsert_if_newer = partial(upsert_winners, precedence=precedence)
 
     def upsert(lines: DataFrame, _: int) -> None:
         with staged(as_silver_rows(lines, utc_run_time(), cutoff), spark) as batch:

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -175,6 +176,27 @@ def test_named_delivery_resumes_after_silver(spark, warehouse):
     assert deliver(warehouse, 3, order_line("SO2"), name="week 2").gold.facts.rows == 2
 
 
+def test_changed_files_load_like_all_files_without_reading_the_others(warehouse):
+    bronze = Path(warehouse.bronze_folder.removeprefix("file:"))
+    bronze.mkdir()
+
+    def land(year: int, quantities: dict[str, int]) -> None:
+        lines = [f"{order},1,2020-01-01,Ana,,Cap,{n},1,0" for order, n in quantities.items()]
+        (bronze / f"{year}.csv").write_bytes(csv_bytes(*lines))
+
+    land(2019, {"SO1": 1, "SO2": 1})
+    land(2020, {"SO2": 2, "SO3": 2})
+    assert loads.load_changed_files(warehouse).facts.rows == 3
+    assert loads.load_changed_files(warehouse) is None
+    land(2019, {"SO1": 7, "SO2": 7, "SO4": 7})
+    loads.load_changed_files(warehouse)
+
+    facts = warehouse.gold.facts.read().select("sales_order_number", "quantity")
+    assert dict(facts.collect()) == {"SO1": 7, "SO2": 2, "SO3": 2, "SO4": 7}
+    updated = warehouse.silver.read().where("modified_ts > created_ts")
+    assert [row["sales_order_number"] for row in records(updated)] == ["SO1"]
+
+
 def test_delivery_leaves_the_shards_of_older_orders_alone(warehouse):
     deliver(warehouse, 1, order_line("SO5"), order_line("SO700000005"))
     tables = (warehouse.silver, warehouse.gold.facts)

@@ -111,6 +111,18 @@ def test_silver_stream_keeps_creation_times_and_ignores_replays(tmp_path, wareho
     assert arrive(2021) == corrected
 
 
+def test_silver_passes_its_changes_on_to_gold(tmp_path, warehouse):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for year in (2021, 2020):
+        lines = [f"{order},1,2020-01-01,Ana,,Cap,{year},1,0" for order in ("SO1", f"SO{year}")]
+        (inbox / f"{year}.csv").write_bytes(csv_bytes(*lines))
+        layers.bronze_to_silver(str(inbox), warehouse, pass_on_changes=True).awaitTermination()
+    layers.silver_to_gold(layers.silver_changes(warehouse), warehouse).awaitTermination()
+    facts = warehouse.gold.facts.read().select("sales_order_number", "quantity")
+    assert bag(facts) == {("SO1", 2021): 1, ("SO2020", 2020): 1, ("SO2021", 2021): 1}
+
+
 @pytest.mark.parametrize(
     ("start", "schema", "stream", "tables"),
     [
