@@ -1,11 +1,10 @@
 """What is bought together. An order counts as the set of its distinct products."""
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import ratio
-from tallyhouse.operators.cooccurrence import recurring_pairs
+from tallyhouse.operators.cooccurrence import frequent_itemsets, recurring_pairs
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.storage import materialize
@@ -44,30 +43,13 @@ def product_pairs(facts: DataFrame) -> DataFrame:
 
 
 def frequent_sets(facts: DataFrame, one_order_in: int = 1000, min_orders: int = 5) -> DataFrame:
-    """Every set of two or more products in at least one of `one_order_in` orders and `min_orders`.
-
-    Rare products cannot be part of such a set and are removed first. What is left of any order is
-    then at most `one_order_in` times the average order size, however large the order was.
-    """
+    """Every set of two or more products in `min_orders` orders and in one of `one_order_in`."""
     contents = _order_contents(facts)
     all_orders = _count_orders(contents)
     needed = max(min_orders, -(-all_orders // one_order_in))
-
-    common = _orders_per_product(contents).where(F.col("orders") >= needed)
-    baskets = materialize(
-        lookup(contents, common, ["item"], "semi")
-        .groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
-        .where(F.size("items") > 1)
-        .select("items")
-    )
-    # FP-growth takes a share and multiplies it back; half an order less keeps that exact.
-    share = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
-    tasks = facts.sparkSession.sparkContext.defaultParallelism
-    found = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets
-    return found.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
-        F.sort_array("items").alias("product_ids"),
+    return frequent_itemsets(contents, needed).select(
+        F.col("items").alias("product_ids"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("order_count"),
-        ratio("freq", F.lit(all_orders)).alias("support"),
+        F.col("baskets").alias("order_count"),
+        ratio("baskets", F.lit(all_orders)).alias("support"),
     )

@@ -1,9 +1,9 @@
-"""Exact counts of the item pairs that share at least two baskets."""
+"""Exact counts of the pairs and larger sets of items that share baskets."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, stack, with_key_in
 from tallyhouse.sources.storage import materialize
 
 # A basket with more items than this is paired block by block, in different tasks.
@@ -55,3 +55,60 @@ def _count_pairs(sized: DataFrame) -> DataFrame:
     right = sized.select("basket", every_block.alias("block"), F.col("item").alias("item_b"))
     meetings = left.join(right, ["basket", "block"]).where(F.col("item_a") < F.col("item_b"))
     return meetings.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
+
+
+def frequent_itemsets(contents: DataFrame, needed: int) -> DataFrame:
+    """From distinct (basket, item) rows, every sorted set of `items` in `needed` or more `baskets`.
+
+    Sets have two or more items. The frequent pairs are grown by one item per pass until none is
+    left, each only by the items that also extend its `stem`, the set without its last item. Spark's
+    own FP-growth is not used because a basket of a few thousand items overflows its stack.
+
+    Only items of frequent pairs are ever gathered in a row, so at most rows / `needed` of them.
+    """
+    if needed < 2:
+        raise ValueError("a frequent set needs at least two baskets")
+    common = contents.groupBy("item").count().where(F.col("count") >= needed)
+    pairs = recurring_pairs(lookup(contents, common, ["item"], "semi"))
+    sets = materialize(
+        pairs.where(F.col("baskets") >= needed).select(
+            F.array("item_a").alias("stem"), F.col("item_b").alias("item"), "baskets"
+        )
+    )
+
+    items = F.array_append("stem", F.col("item"))
+    holders = (
+        with_key_in(contents, sets.select(F.explode(items).alias("item")), ["item"])
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .where(F.size("rest") > 2)
+        .withColumn("item", F.explode("rest"))
+        .select(F.array("item").alias("stem"), "rest", F.lit(1).alias("baskets"))
+    )
+    found = [sets]
+    while not sets.isEmpty():
+        holders = materialize(_extend_stems(holders, sets))
+        sets = materialize(
+            holders.withColumn("item", F.explode("rest"))
+            .groupBy("stem", "item")
+            .agg(F.sum("baskets").alias("baskets"))
+            .where(F.col("baskets") >= needed)
+        )
+        found.append(sets)
+    return stack(found).select(items.alias("items"), "baskets")
+
+
+def _extend_stems(holders: DataFrame, sets: DataFrame) -> DataFrame:
+    """Make each frequent set a stem. A holder counts the `baskets` with one stem and one `rest`."""
+    extensions = sets.groupBy("stem").agg(F.collect_list("item").alias("extensions"))
+    return (
+        lookup(holders, extensions, ["stem"], "inner")
+        .withColumn("rest", F.array_intersect("rest", "extensions"))
+        .select("stem", "rest", "baskets", F.posexplode("rest").alias("position", "item"))
+        .groupBy(
+            F.array_append("stem", F.col("item")).alias("stem"),
+            F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"),
+        )
+        .agg(F.sum("baskets").alias("baskets"))
+        .where(F.size("rest") > 0)
+    )

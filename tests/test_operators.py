@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.compare import compare_states
-from tallyhouse.operators.cooccurrence import recurring_pairs
+from tallyhouse.operators.cooccurrence import frequent_itemsets, recurring_pairs
 from tallyhouse.operators.graphs import connected_components, two_sided_distances
 from tallyhouse.operators.keys import assign_ids
 from tallyhouse.operators.ranking import with_quantile_scores, with_running_totals
@@ -72,6 +72,23 @@ def test_outsized_basket_is_never_paired_with_itself(spark):
     assert bag(recurring_pairs(outsized.union(others))) == {(5, 6, 3): 1}
 
 
+@pytest.mark.parametrize("needed", [2, 7])
+def test_frequent_itemsets_are_exact(spark, needed):
+    pick = random.Random(needed)
+    baskets = [sorted(pick.sample(range(-3, 9), pick.randrange(1, 9))) for _ in range(60)]
+    contents = [(number, item) for number, items in enumerate(baskets) for item in items]
+    counts = Counter(s for items in baskets for n in range(2, 9) for s in combinations(items, n))
+    found = frequent_itemsets(frame(spark, "basket int, item long", contents), needed)
+    assert bag(found) == {(items, count): 1 for items, count in counts.items() if count >= needed}
+
+
+def test_frequent_itemsets_survive_a_basket_of_all_frequent_items(spark):
+    outsized = spark.range(20_000).selectExpr("-1 AS basket", "id AS item")
+    quartets = spark.range(80_000).selectExpr("id div 4 AS basket", "id % 20000 AS item")
+    found = frequent_itemsets(outsized.union(quartets), 5).select(F.size("items"), "baskets")
+    assert bag(found) == {(2, 5): 30_000, (3, 5): 20_000, (4, 5): 5000}
+
+
 @pytest.mark.parametrize("shape", ["ordered chain", "shuffled chain", "hub", "sparse"])
 def test_connected_components(spark, shape):
     pick = random.Random(1)
