@@ -7,13 +7,14 @@ from tallyhouse.analytics import baskets, customers, networks, products, sales,
 from tallyhouse.functions.dates import month_key
 from tallyhouse.functions.text import fold
 from tallyhouse.semantic.model import SalesModel
+from tallyhouse.sources import raw
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def monthly_revenue_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue, units and orders straight from delivered lines, without stored layers."""
-    return sales.monthly_from_lines(read_table(spark, folder, "order_lines"))
+    return sales.monthly_from_lines(raw.delivered_lines(spark, folder))
 
 
 def sales_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,5 +154,5 @@ def approx_ticket_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The emails and items that each fill about 1% or more of the delivered lines."""
-    lines = read_table(spark, folder, "order_lines")
+    lines = raw.delivered_lines(spark, folder)
     return sketches.heavy_values(lines, {"email": fold("email"), "item": F.col("item")})

@@ -21,8 +21,10 @@ from tallyhouse.semantic.publish import publish_graph, publish_model
 from tallyhouse.semantic.vocabulary import summarize_by_terms
 from tallyhouse.session import build_session
 from tallyhouse.sources.downloads import download_archives
+from tallyhouse.sources.order_csv import stream_order_files
 from tallyhouse.sources.tables import literal_rows, read_location
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming import monitors
 from tallyhouse.streaming.layers import archives_to_bronze
 
 Options = argparse.Namespace
@@ -80,6 +82,21 @@ def catch_up(spark: SparkSession, options: Options) -> None:
     load_changed_files(warehouse)
 
 
+def monitor(spark: SparkSession, options: Options) -> None:
+    """Update daily revenue, delivery counts and customer activity from new Bronze files."""
+    warehouse = _warehouse(spark, options)
+    lines = stream_order_files(spark, warehouse.bronze_folder)
+    trackers = (monitors.track_daily_revenue, monitors.track_deliveries, monitors.track_customers)
+    for stream in [track(lines, warehouse) for track in trackers]:
+        stream.awaitTermination()
+
+
+def superseded(spark: SparkSession, options: Options) -> None:
+    """List the folders that no table uses any more. Nothing is removed."""
+    for folder in _warehouse(spark, options).superseded_folders():
+        print(folder)
+
+
 def publish(spark: SparkSession, options: Options) -> None:
     """Register the model for SQL users and write the entity graph."""
     warehouse = _warehouse(spark, options)
@@ -137,6 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     command(gold, "root").add_argument("--changed-since", type=datetime.fromisoformat)
     command(backfill, "root")
     command(catch_up, "archives", "root")
+    command(monitor, "root")
+    command(superseded, "root")
     command(publish, "root")
     reporting = command(report, "root")
     reporting.add_argument("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s")

@@ -25,5 +25,6 @@ def product_recommendations(
 def question_topic_routing(spark: SparkSession, folder: str) -> DataFrame:
     """Every question's predicted topic, with a fifth of the labels held out to measure accuracy."""
     questions = read_table(spark, folder, "asked_questions").withColumn("usage", topics.usage())
-    routed = topics.with_predicted_topic(questions, questions.where(F.col("usage") == "train"))
+    model = topics.learn_topics(questions.where(F.col("usage") == "train"))
+    routed = topics.with_predicted_topic(questions, model)
     return routed.select("question_id", "usage", "topic", "predicted_topic")

@@ -5,15 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import stack
-
 _LANES = 4096
 
 
 def greatest_id(id_column: str, *tables: DataFrame) -> int:
-    """The greatest id in any of the tables, and at least 0."""
-    ids = stack(table.select(id_column) for table in tables)
-    return max(ids.agg(F.max(id_column)).first()[0] or 0, 0)
+    """The greatest id in any of the tables, and at least 0.
+
+    Each table is searched only above the result so far. Give the dimension first: the scan of the
+    facts then skips nearly all row groups by their statistics.
+    """
+    greatest = 0
+    for table in tables:
+        higher = table.where(F.col(id_column) > greatest).select(id_column)
+        if top := higher.orderBy(F.desc(id_column)).first():
+            greatest = top[id_column]
+    return greatest
 
 
 def assign_ids(

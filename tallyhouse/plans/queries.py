@@ -15,10 +15,9 @@ from tallyhouse.functions.measures import revenue, units
 from tallyhouse.plans import bronze, gold, loads, silver
 from tallyhouse.semantic.model import SalesModel
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.archives import as_files
-from tallyhouse.sources.files import fingerprint_files, store_files
+from tallyhouse.sources import raw
+from tallyhouse.sources.files import fingerprint_files
 from tallyhouse.sources.order_csv import read_order_files
-from tallyhouse.sources.storage import ScratchFolder
 from tallyhouse.sources.tables import read_table, table_location
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -29,23 +28,13 @@ _GOLD_TABLES = ("gold_dates", "gold_customers", "gold_products", "gold_facts")
 _NATURAL_KEYS = ("customer_name", "email", "item")
 
 
-def _archive_folder(spark: SparkSession, folder: str) -> str:
-    target = ScratchFolder(spark, "archives").uri
-    store_files(as_files(read_table(spark, folder, "order_archives")), target)
-    return target
-
-
-def _bronze_folder(spark: SparkSession, folder: str) -> str:
-    target = ScratchFolder(spark, "bronze").uri
-    store_files(read_table(spark, folder, "bronze_files"), target)
-    return target
-
-
 def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
     """The Bronze folder after landing every archive: each file's origin, size and digest."""
     warehouse = Warehouse.scratch(spark)
     archives, files = side_by_side(
-        spark, lambda: _archive_folder(spark, folder), lambda: _bronze_folder(spark, folder)
+        spark,
+        lambda: raw.restore_archives(spark, folder),
+        lambda: raw.restore_bronze_files(spark, folder),
     )
     report = bronze.load_bronze(spark, archives, files, warehouse.database, REHEARSAL_TIME)
     origins = report.inventory.select("file_name", "archive_id", "member_path")
@@ -77,13 +66,13 @@ def ingest_audit_log(
 
 def bronze_csv_scan(spark: SparkSession, folder: str, header: bool = True) -> DataFrame:
     """The typed lines of all Bronze CSV files, each with the name of its file."""
-    return read_order_files(spark, _bronze_folder(spark, folder), header)
+    return read_order_files(spark, raw.bronze_folder(spark, folder), header).drop("exported_ts")
 
 
 def silver_load(spark: SparkSession, folder: str, run_time: datetime = REHEARSAL_TIME) -> DataFrame:
     """Silver after upserting the Bronze CSV files."""
     table = Warehouse.scratch(spark, folder, "silver_orders").silver
-    silver.load_silver(spark, _bronze_folder(spark, folder), table.name, run_time)
+    silver.load_silver(spark, raw.bronze_folder(spark, folder), table.name, run_time)
     return table.read_by_name()
 
 
@@ -95,7 +84,7 @@ def silver_first_load(
 ) -> DataFrame:
     """A new Silver table made from the typed order lines."""
     table = Warehouse.scratch(spark).silver
-    silver.merge_lines(read_table(spark, folder, "order_lines"), table, run_time, cutoff)
+    silver.merge_lines(raw.delivered_lines(spark, folder), table, run_time, cutoff)
     return table.read_by_name()
 
 
@@ -104,7 +93,7 @@ def silver_upsert(
 ) -> DataFrame:
     """Silver after upserting the typed order lines."""
     table = Warehouse.scratch(spark, folder, "silver_orders").silver
-    silver.merge_lines(read_table(spark, folder, "order_lines"), table, run_time)
+    silver.merge_lines(raw.delivered_lines(spark, folder), table, run_time)
     return table.read_by_name()
 
 
@@ -170,7 +159,8 @@ def date_key_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_full_load(spark: SparkSession, folder: str) -> DataFrame:
     """The facts, with their natural keys, after loading the archives into an empty warehouse."""
     warehouse = Warehouse.scratch(spark)
-    loads.load_warehouse(spark, _archive_folder(spark, folder), warehouse.root, REHEARSAL_TIME)
+    archives = raw.restore_archives(spark, folder)
+    loads.load_warehouse(spark, archives, warehouse.root, REHEARSAL_TIME, warehouse.database)
     return SalesModel.stored(warehouse.gold).facts_with(_NATURAL_KEYS)
 
 
@@ -182,7 +172,7 @@ def warehouse_incremental_loads(
     Each of `split_years` begins a new delivery, so two years make three loads.
     """
     warehouse = Warehouse.scratch(spark)
-    lines = read_table(spark, folder, "order_lines")
+    lines = raw.delivered_lines(spark, folder)
     starts = [datetime(year, 1, 1, tzinfo=timezone.utc) for year in sorted(split_years)]
     for number, (start, end) in enumerate(zip([None, *starts], [*starts, None], strict=True)):
         delivery = lines.where(F.col("exported_ts") >= start) if start else lines
@@ -195,7 +185,7 @@ def warehouse_incremental_loads(
 def warehouse_reload_check(spark: SparkSession, folder: str) -> DataFrame:
     """What changes in each table when the order lines are loaded a second time."""
     warehouse = Warehouse.scratch(spark)
-    lines = read_table(spark, folder, "order_lines")
+    lines = raw.delivered_lines(spark, folder)
     loads.load_delivery(warehouse, lines, REHEARSAL_TIME)
     return loads.check_reload(warehouse, lines, REHEARSAL_TIME + timedelta(days=1))
 
@@ -213,12 +203,12 @@ def warehouse_restart(spark: SparkSession, folder: str) -> DataFrame:
     def stop() -> None:
         raise _PlannedStop
 
-    lines = read_table(spark, folder, "order_lines")
+    lines = raw.delivered_lines(spark, folder)
     interrupted = Warehouse.scratch(spark, folder, "silver_orders", *_GOLD_TABLES)
     with suppress(_PlannedStop):
         loads.load_delivery(interrupted, lines, REHEARSAL_TIME, name="drill", before_facts=stop)
 
-    restarted = Warehouse(spark, interrupted.root)
+    restarted = Warehouse(spark, interrupted.root, interrupted.database)
     loads.load_delivery(restarted, lines, name="drill")
     months = restarted.gold.facts.read().groupBy(month_key("order_date").alias("yyyymm"))
     return months.agg(F.count("*").alias("fact_rows"), units(), revenue())

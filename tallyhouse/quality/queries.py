@@ -14,7 +14,7 @@ from tallyhouse.plans.loads import load_gold_if_sound
 from tallyhouse.quality import deliveries, integrity, profiles, reconciliation
 from tallyhouse.quality.files import validate_files
 from tallyhouse.semantic.model import SalesModel
-from tallyhouse.sources.files import store_files
+from tallyhouse.sources import raw
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -28,51 +28,54 @@ _PREVIEW_ROWS = {"silver_orders": 10, "gold_facts": 10, "gold_dates": 5}
 
 
 def _tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, folder, name) for name in names}
+    def read(name: str) -> DataFrame:
+        is_raw = name == "order_lines"
+        return raw.delivered_lines(spark, folder) if is_raw else read_table(spark, folder, name)
+
+    return {name: read(name) for name in names}
 
 
 def bronze_file_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Each Bronze CSV file's header status and its short, long and invalid lines."""
-    warehouse = Warehouse.scratch(spark)
-    store_files(read_table(spark, folder, "bronze_files"), warehouse.bronze_folder)
-    return validate_files(spark, warehouse.bronze_folder, warehouse.table("file_quarantine"))
+    quarantine = Warehouse.scratch(spark).table("file_quarantine")
+    return validate_files(spark, raw.bronze_folder(spark, folder), quarantine)
 
 
 def order_line_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered lines set aside for missing or inconsistent values, with the reasons."""
     warehouse = Warehouse.scratch(spark)
     passing, quarantine = warehouse.table("valid_lines"), warehouse.table("line_quarantine")
-    deliveries.validate_lines(read_table(spark, folder, "order_lines"), passing, quarantine)
+    deliveries.validate_lines(raw.delivered_lines(spark, folder), passing, quarantine)
     shown = ("sales_order_number", "sales_order_line_number", "file_name", "reasons")
     return quarantine.read().select(*shown)
 
 
 def dedup_report(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of each delivered file that deduplication keeps and removes."""
-    return deliveries.dedup_accounting(read_table(spark, folder, "order_lines"))
+    return deliveries.dedup_accounting(raw.delivered_lines(spark, folder))
 
 
 def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The order lines delivered in differing versions, where deduplication loses information."""
-    return deliveries.conflicting_versions(read_table(spark, folder, "order_lines"))
+    return deliveries.conflicting_versions(raw.delivered_lines(spark, folder))
 
 
 def silver_change_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Which lines the next Silver load would insert, correct or merely repeat."""
-    lines, silver = _tables(spark, folder, "order_lines", "silver_orders").values()
-    return deliveries.preview_changes(lines, silver)
+    silver = read_table(spark, folder, "silver_orders")
+    return deliveries.preview_changes(raw.delivered_lines(spark, folder), silver)
 
 
 def cleaning_rule_impact(
     spark: SparkSession, folder: str, cutoff: date = AUDIT_CUTOFF
 ) -> DataFrame:
     """How many lines of each delivered file every cleaning and flagging rule touches."""
-    return deliveries.rule_impact(read_table(spark, folder, "order_lines"), cutoff)
+    return deliveries.rule_impact(raw.delivered_lines(spark, folder), cutoff)
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     """How late each month's lines first arrive, and how long they keep being sent again."""
-    return deliveries.arrival_delays(read_table(spark, folder, "order_lines"))
+    return deliveries.arrival_delays(raw.delivered_lines(spark, folder))
 
 
 def quality_gate(spark: SparkSession, folder: str, allowed_violations: int = 0) -> DataFrame:

@@ -9,7 +9,7 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.schemas import BOOLEAN, DATE, INT, ORDER_FIELDS, PRICE, TEXT, struct
+from tallyhouse.schemas import BOOLEAN, DATE, INSTANT, INT, ORDER_FIELDS, PRICE, TEXT, struct
 from tallyhouse.sources.files import (
     describe_files,
     file_stream_reader,
@@ -68,17 +68,21 @@ def _source_file() -> Column:
     )
 
 
+def _written_at() -> Column:
+    return F.col("_metadata.file_modification_time")
+
+
 def read_order_files(
     spark: SparkSession, folder: str, header: bool = True, written_after: datetime | None = None
 ) -> DataFrame:
-    """Typed order lines with their file_name, from all '*.csv' files (any case) in a folder.
+    """Typed order lines from all '*.csv' files (any case) in a folder.
 
+    Each has its file_name and, as exported_ts, the time at which that file was written.
     With `header`, each file's first line is dropped whatever it holds. Empty lines and fields
     beyond the ninth are ignored. Large files are split over tasks. With `written_after`, older
     files are not even opened.
     """
-    written = F.col("_metadata.file_modification_time")
-    is_wanted = written > written_after if written_after else F.lit(True)
+    is_wanted = _written_at() > written_after if written_after else F.lit(True)
     return _order_lines(lambda: spark.read, folder, header, is_wanted)
 
 
@@ -93,10 +97,11 @@ def stream_order_files(
 def _order_lines(new_reader, folder: str, header: bool, is_wanted_file: Column) -> DataFrame:
     reader = new_reader().schema(_TEXT_FIELDS).options(header=header, **_CSV_SYNTAX)
     texts = reader.csv(folder, pathGlobFilter=CSV_NAMES).where(is_wanted_file)
-    texts = texts.select("*", _source_file())
+    origin = [_source_file(), _written_at().alias("exported_ts")]
+    texts = texts.select("*", *origin)
     if header:
         files = describe_files(new_reader(), folder, CSV_NAMES).where(is_wanted_file)
-        texts = texts.unionByName(_lines_mistaken_for_headers(files.select("path", _source_file())))
+        texts = texts.unionByName(_lines_mistaken_for_headers(files.select("path", *origin)))
     return texts.withColumns(typed_fields([F.col(name) for name in ORDER_FIELDS.names]))
 
 
@@ -110,8 +115,8 @@ def _lines_mistaken_for_headers(files: DataFrame) -> DataFrame:
                     for line in islice(filter(str.strip, lines), 1):
                         yield record | {"line": line.rstrip("\n")}
 
-    recovered = map_records(files, recover, struct(file_name=TEXT, line=TEXT))
-    return recovered.select(F.inline(F.array(split_line("line"))), "file_name")
+    recovered = map_records(files, recover, struct(file_name=TEXT, exported_ts=INSTANT, line=TEXT))
+    return recovered.select(F.inline(F.array(split_line("line"))), "file_name", "exported_ts")
 
 
 def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:

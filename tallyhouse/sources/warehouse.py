@@ -2,6 +2,7 @@
 
 import hashlib
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources.storage import Folder, ScratchFolder
 from tallyhouse.sources.tables import Table, database_location, sql_text, table_location
 
+# The subfolder of a warehouse root that holds the Bronze files.
+BRONZE = "bronze"
+
 # These fix the layout of stored tables; changing them needs a reload into a new warehouse.
 _DIGITS_WITHIN_SHARD = 8
 _LEADING_DIGITS = 3
@@ -65,7 +69,7 @@ class Warehouse:
         registered = database_location(spark, self.database)
         if registered != self.root:
             raise ValueError(f"database {self.database} is at {registered}, not at {self.root}")
-        self.bronze_folder = f"{self.root}/bronze"
+        self.bronze_folder = f"{self.root}/{BRONZE}"
         self.silver = self.table("silver_orders")
         self.gold = GoldTables(spark, self.database)
 
@@ -75,7 +79,7 @@ class Warehouse:
 
         Nothing done in it changes the source.
         """
-        warehouse = cls(spark, ScratchFolder(spark, "warehouse").uri)
+        warehouse = cls(spark, ScratchFolder(spark, "warehouse").uri, f"scratch_{uuid4().hex}")
 
         def adopt(name: str) -> None:
             warehouse.table(name).adopt(table_location(spark, source, name), schemas.TABLES[name])
@@ -87,6 +91,12 @@ class Warehouse:
         """A table of this warehouse, whether or not it is stored yet."""
         return Table(self.spark, f"{self.database}.{name}")
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table uses any more, for a retention job to remove between loads."""
+        names = filter(str.isidentifier, Folder(self.spark, self.root).names("*"))
+        tables = filter(Table.exists, map(self.table, sorted(names)))
+        return [folder for table in tables for folder in table.superseded_folders()]
+
     def checkpoint(self, stream: str) -> str:
         """The folder in which a stream remembers its progress."""
         return f"{self.root}/checkpoints/{stream}"

@@ -23,7 +23,6 @@ from tallyhouse.schemas import (
     TEXT,
     struct,
 )
-from tallyhouse.sources.storage import staged
 from tallyhouse.sources.warehouse import Warehouse, order_shard
 from tallyhouse.streaming.layers import merge_newest
 from tallyhouse.streaming.runner import start_stream
@@ -46,8 +45,6 @@ CUSTOMER_ACTIVITY = struct(
     last_exported_ts=INSTANT,
 )
 
-_CUSTOMER_SHARDS = 8
-
 
 def track_daily_revenue(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -119,7 +116,9 @@ def _thin_copies(rows: DataFrame) -> DataFrame:
 def track_customers(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table customer_activity current: exact order count, first and last purchase.
+    """Keep each customer's exact order count and first and last purchase current.
+
+    A batch appends only the customers that it changed; read them with `customer_activity`.
 
     The state has one small entry per order rather than a set per customer, so a dominant
     customer's orders spread over all tasks. Streaming deduplication has no partial step of its
@@ -138,11 +137,24 @@ def track_customers(
             F.max("exported_ts").alias("last_exported_ts"),
         )
     )
-    table = warehouse.table("customer_activity")
-    shard = F.pmod(F.hash(*CUSTOMER_KEY), F.lit(_CUSTOMER_SHARDS))
+    changes = warehouse.table("customer_activity_changes")
 
-    def store(changed: DataFrame, _: int) -> None:
-        with staged(changed, warehouse.spark) as batch:
-            table.merge(batch, lambda old, new: replace_by_key(old, new, CUSTOMER_KEY), shard)
+    def store(changed: DataFrame, batch_id: int) -> None:
+        changes.append(changed, batch_id, condense=_latest_activity)
 
     return start_stream(activity, warehouse, "customer_activity", store, every, "update")
+
+
+def customer_activity(warehouse: Warehouse) -> DataFrame:
+    """One row per customer, as of the last batch that `track_customers` stored."""
+    return _latest_activity(warehouse.table("customer_activity_changes").read(CUSTOMER_ACTIVITY))
+
+
+def _latest_activity(changes: DataFrame) -> DataFrame:
+    """Each figure only ever moves one way, so its extreme is its latest value."""
+    return changes.groupBy(*CUSTOMER_KEY).agg(
+        F.max("order_count").alias("order_count"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.max("last_exported_ts").alias("last_exported_ts"),
+    )

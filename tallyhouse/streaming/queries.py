@@ -65,4 +65,4 @@ def stream_customer_activity(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     start = partial(monitors.track_customers, warehouse=warehouse)
     replay_table(spark, folder, "order_lines", start)
-    return warehouse.table("customer_activity").read(monitors.CUSTOMER_ACTIVITY)
+    return monitors.customer_activity(warehouse)

@@ -4,6 +4,8 @@ import pytest
 from pyspark.errors import PythonException
 
 from tallyhouse.cli import main
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.monitors import customer_activity
 from tests.support import bag, csv_bytes, zip_bytes
 
 FIRST = zip_bytes(("2020.csv", csv_bytes('SO1,1,2020-03-01,Ana Lima,a@x.test,"Cap, M",2,10,1.5')))
@@ -34,7 +36,7 @@ def test_from_download_to_answer(spark, tmp_path, run):
     assert bag(spark.read.parquet(str(tmp_path / "out"))) == {("Cap", "M", 21.5, 2, 1.0): 1}
 
 
-def test_layer_by_layer_and_then_catching_up(tmp_path, run):
+def test_layer_by_layer_and_then_catching_up(spark, tmp_path, run):
     archives, root = tmp_path / "archives", tmp_path / "root"
     archives.mkdir()
     (archives / "1.zip").write_bytes(FIRST)
@@ -47,7 +49,19 @@ def test_layer_by_layer_and_then_catching_up(tmp_path, run):
     run("catch-up", archives, root)
     assert "121.50" in run("report", root, "sales_totals")
     run("gold", root, "--changed-since", "2022-01-02")
+    run("backfill", root)
     assert "121.50" in run("report", root, "sales_totals")
+    assert "2021.csv" in run("report", root, "dedup_report")
+
+    warehouse = Warehouse(spark, str(root))
+    unused = tuple(run("superseded", root).split())
+    in_use = [name.replace("file://", "file:") for name in warehouse.gold.facts.read().inputFiles()]
+    assert any("gold_facts" in folder for folder in unused)
+    assert not any(name.startswith(unused) for name in in_use)
+
+    run("monitor", root)
+    assert set(bag(warehouse.table("daily_revenue").read().select("revenue"))) == {(21.5,), (100,)}
+    assert bag(customer_activity(warehouse).select("order_count")) == {(1,): 2}
 
 
 def test_failed_download_stores_nothing(tmp_path, run):

@@ -5,13 +5,14 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from tallyhouse import schemas
 from tallyhouse.analytics.queries_sql import BUYING_PROFILES
 from tallyhouse.learning import queries, tastes
 from tallyhouse.learning.segments import segment_customers
 from tallyhouse.learning.tastes import recommend
-from tallyhouse.learning.topics import with_predicted_topic
+from tallyhouse.learning.topics import learn_topics, with_predicted_topic
 from tallyhouse.sources.tables import read_table
 from tests.support import assert_matches_sql, bag, exported, frame, records
 
@@ -144,7 +145,16 @@ def test_routing_with_hardly_any_examples(spark, topics):
     schema = schemas.TABLES["asked_questions"]
     examples = frame(spark, schema, [(n, topic, topic) for n, topic in enumerate(topics)])
     asked = frame(spark, schema, [(n, t, None) for n, t in enumerate(["b", " B ", "", None])])
-    routed = records(with_predicted_topic(asked, examples).orderBy("question_id"))
+    routed = records(with_predicted_topic(asked, learn_topics(examples)).orderBy("question_id"))
     predicted = [row["predicted_topic"] for row in routed]
     assert set(predicted) <= set(topics or [None])
     assert predicted[0] == predicted[1] and predicted[2] == predicted[3]
+
+
+def test_saved_topic_model_predicts_the_same(spark, awkward_export, tmp_path):
+    questions = read_table(spark, awkward_export, "asked_questions")
+    model = learn_topics(questions)
+    model.save(str(tmp_path / "topics"))
+    expected = bag(with_predicted_topic(questions, model))
+    loaded = PipelineModel.load(str(tmp_path / "topics"))
+    assert bag(with_predicted_topic(questions, loaded)) == expected

@@ -1,26 +1,33 @@
 """Reading and validating delivered CSV files. The damaged lines are made up for the tests."""
 
+import os
 from datetime import date
 from decimal import Decimal
 
 from tallyhouse.quality.files import validate_files
 from tallyhouse.sources.order_csv import HEADER, read_order_files
-from tests.support import bag, csv_bytes, records
+from tests.support import bag, csv_bytes, records, utc
 
 SOUND = 'SO1,1,2019-07-31," Ana ",a@example.com,"Bike, 42",-2,3.5,0.25'
+WRITTEN = utc(2020, 1, 2, 3)
+
+
+def deliver(path, content: bytes) -> None:
+    path.write_bytes(content)
+    os.utime(path, (0, WRITTEN.timestamp()))
 
 
 def test_header_is_a_parameter(spark, tmp_path):
-    (tmp_path / "2019.csv").write_text(f"{SOUND}\n{SOUND}\n")
+    deliver(tmp_path / "2019.csv", f"{SOUND}\n{SOUND}\n".encode())
     row = ("SO1", 1, date(2019, 7, 31), " Ana ", "a@example.com", "Bike, 42", -2)
-    row += (Decimal("3.5"), Decimal("0.25"), "2019.csv")
+    row += (Decimal("3.5"), Decimal("0.25"), "2019.csv", WRITTEN)
     assert bag(read_order_files(spark, str(tmp_path))) == {row: 1}
     assert bag(read_order_files(spark, str(tmp_path), header=False)) == {row: 2}
 
 
 def test_lookalike_numbers_and_dates_are_null_rather_than_guessed(spark, tmp_path):
-    (tmp_path / "2019.csv").write_bytes(csv_bytes('SO1,+1,2019-7,Ana,,Cap,1.0,"1,50",1e2'))
-    expected = ("SO1", None, None, "Ana", None, "Cap", None, None, None, "2019.csv")
+    deliver(tmp_path / "2019.csv", csv_bytes('SO1,+1,2019-7,Ana,,Cap,1.0,"1,50",1e2'))
+    expected = ("SO1", None, None, "Ana", None, "Cap", None, None, None, "2019.csv", WRITTEN)
     assert bag(read_order_files(spark, str(tmp_path))) == {expected: 1}
 
 

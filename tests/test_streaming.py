@@ -128,7 +128,7 @@ def test_silver_passes_its_changes_on_to_gold(tmp_path, warehouse):
     [
         (monitors.track_daily_revenue, ORDER_LINES, "daily_revenue", ["daily_revenue"]),
         (monitors.track_deliveries, ORDER_LINES, "delivery_monitor", ["delivery_monitor"]),
-        (monitors.track_customers, ORDER_LINES, "customer_activity", ["customer_activity"]),
+        (monitors.track_customers, ORDER_LINES, "customer_activity", ["customer_activity_changes"]),
         (layers.silver_to_gold, SILVER_ORDERS, "gold", ["gold_customers", "gold_facts"]),
     ],
     ids=["daily_revenue", "delivery_monitor", "customer_activity", "gold"],

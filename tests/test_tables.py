@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.merge import replace_by_key
 from tallyhouse.schemas import INT, TEXT, struct
+from tallyhouse.sources import tables
 from tallyhouse.sources.storage import ScratchFolder, staged
 from tallyhouse.sources.tables import read_location
 from tallyhouse.sources.warehouse import Warehouse
@@ -73,6 +74,14 @@ def test_replayed_append_replaces_its_first_attempt(spark, warehouse):
     assert_holds(table, (1, "a"), (2, "b"))
 
 
+def test_many_appends_are_condensed_into_one_folder(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "_MOST_APPENDS", 3)
+    table = warehouse.table("t")
+    for batch_id, key in [(0, 1), (1, 1), (2, 2), (3, 9), (3, 3)]:
+        table.append(frame(spark, ROWS, [(key, "a")]), batch_id, lambda rows: rows.distinct())
+    assert_holds(table, (1, "a"), (2, "a"), (3, "a"))
+
+
 def test_adopted_data_is_shared_and_never_changed(spark, tmp_path, warehouse):
     source = tmp_path / "existing"
     frame(spark, ROWS, [(1, "a"), (11, "b")]).write.parquet(str(source))
