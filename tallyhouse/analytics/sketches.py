@@ -49,7 +49,10 @@ def distinct_estimates(summaries: DataFrame) -> DataFrame:
 
 
 def ticket_quantiles(facts: DataFrame) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of order value, by the order's first month."""
+    """The estimated median, 90th and 99th percentile of order value, by the order's first month.
+
+    Each is the value of an actual order, to the cent for values below 10^13.
+    """
     orders = (
         facts.where(~any_null("sales_order_number", "order_date", "sales_amount"))
         .groupBy("sales_order_number")

@@ -20,6 +20,7 @@ from tallyhouse.sources.files import describe_files, is_csv_name, map_records
 from tallyhouse.sources.storage import Folder
 from tallyhouse.sources.task_io import (
     ARCHIVE_ERRORS,
+    can_be_stored,
     chunks,
     fingerprint,
     open_archive,
@@ -90,6 +91,12 @@ def scan_contents(archives: DataFrame) -> DataFrame:
                 whole["damage"] = type(error).__name__
             yield whole
 
+    def check_name(member):
+        """A CSV file that cannot land would otherwise fail every load until someone removes it."""
+        name = member["member_path"].rpartition("/")[2]
+        is_fit = can_be_stored(name) or not name.lower().endswith(".csv")
+        return member if is_fit else member | {"damage": "NameTooLong"}
+
     def read_members(records):
         runs = groupby(records, lambda r: (r["archive_path"], r["member_position"] == ARCHIVE_ROW))
         for (path, is_archive_row), run in runs:
@@ -97,7 +104,7 @@ def scan_contents(archives: DataFrame) -> DataFrame:
                 yield from run
             else:
                 with open_archive(path) as archive:
-                    yield from (read_member(archive, member) for member in run)
+                    yield from (read_member(archive, check_name(member)) for member in run)
 
     if "zip_bytes" in archives.columns:
         return map_records(archives.select("archive_id", "zip_bytes"), list_members, _CONTENTS)

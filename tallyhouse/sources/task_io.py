@@ -12,7 +12,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import BinaryIO
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -38,6 +38,7 @@ ARCHIVE_ERRORS = (
 # Arrow's names for the URI schemes that Hadoop spells differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _ESCAPE_MARK = "%"
+_LONGEST_NAME_BYTES = 255
 
 
 class StorageError(Exception):
@@ -56,6 +57,11 @@ def stored_name(file_name: str) -> str:
     return file_name
 
 
+def can_be_stored(file_name: str) -> bool:
+    """Whether the name is short enough for any file system."""
+    return len(stored_name(file_name).encode()) <= _LONGEST_NAME_BYTES
+
+
 def original_name(name: str) -> str:
     """The inverse of `stored_name`."""
     return unquote(name[1:]) if name.startswith(_ESCAPE_MARK) else name
@@ -109,10 +115,16 @@ def put_file(folder_uri: str, file_name: str, content: Iterable[bytes]) -> None:
     files, folder = _locate(folder_uri)
     files.create_dir(folder)
     draft = f"{folder}/.{uuid4().hex}.draft"
-    with files.open_output_stream(draft, compression=None) as target:
-        for chunk in content:
-            target.write(chunk)
-    files.move(draft, f"{folder}/{stored_name(file_name)}")
+    target = files.open_output_stream(draft, compression=None)
+    try:
+        with target:
+            for chunk in content:
+                target.write(chunk)
+        files.move(draft, f"{folder}/{stored_name(file_name)}")
+    except Exception:
+        with suppress(OSError):
+            files.delete_file(draft)
+        raise
 
 
 class _StoredArchive(io.RawIOBase):

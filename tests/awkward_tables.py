@@ -97,6 +97,8 @@ def _files(pick: random.Random) -> list[tuple[str, bytes]]:
         ("_2021.csv", csv_bytes(*lines())),
         (".2021 10:30.csv", csv_bytes(*lines())),
         ("%41.csv", csv_bytes(*lines())),
+        ("2021 {a,b}*?#=.csv", csv_bytes(*lines(), "#SO9,1", ",,,,,,,,", '""')),
+        ("2021_mark_then_blank.csv", "\n".join(["\ufeff", *lines()]).encode()),
         ("2021_empty.csv", b""),
         ("2021_header_only.csv", HEADER.encode()),
         ("2021.csv.bak", csv_bytes(*lines())),
@@ -107,6 +109,8 @@ def _archives(pick: random.Random) -> list[tuple]:
     files = _files(pick)
     members = ("good.csv", files[0][1]), ("notes.txt", b"intact")
     sound = zip_bytes(*members, method=zipfile.ZIP_STORED)
+    encrypted = bytearray(sound)
+    encrypted[sound.rfind(b"PK\x01\x02") + 8] |= 1
     contents = [
         zip_bytes(("d/", b""), ("old.csv/", b""), *[(f"d/{name}", data) for name, data in files]),
         zip_bytes(("../2019.csv", files[1][1]), ("e/f/2019.csv", files[2][1]), ("a.txt", b"")),
@@ -116,6 +120,8 @@ def _archives(pick: random.Random) -> list[tuple]:
         zip_bytes(),
         sound.replace(b"intact", b"broken"),
         zip_bytes(("/2019.CSV", files[6][1])),
+        bytes(encrypted),
+        zip_bytes(("a\\b.csv", files[0][1]), ("x/.csv", files[1][1]), method=zipfile.ZIP_BZIP2),
     ]
     return [
         (number, f"https://shop{number % 3}.example/orders.zip", utc(2022, 1, 1), content)

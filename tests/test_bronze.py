@@ -19,7 +19,7 @@ def unpack(content: bytes) -> list[tuple[str, bytes]] | None:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             return [(entry.filename, archive.read(entry)) for entry in archive.infolist()]
-    except zipfile.BadZipFile:
+    except (zipfile.BadZipFile, RuntimeError):
         return None
 
 
@@ -139,6 +139,24 @@ def test_load_reports_and_repeats_without_leaving_its_folder(spark, tmp_path, wa
     }
 
 
+def test_name_too_long_to_store_rejects_only_its_archive(spark, tmp_path, warehouse):
+    (tmp_path / "1.zip").write_bytes(zip_bytes(("a.csv", b"1"), ("n" * 300 + ".txt", b"")))
+    (tmp_path / "2.zip").write_bytes(zip_bytes(("b.csv", b"2"), ("n" * 300 + ".csv", b"")))
+    report = load_bronze(spark, f"{tmp_path}/*.zip", warehouse.bronze_folder, warehouse.database)
+    assert (report.files_loaded, report.unreadable_count) == (1, 1)
+
+
+def test_interrupted_copy_leaves_the_old_file_and_no_draft(tmp_path: Path):
+    def cut_off():
+        yield b"new"
+        raise EOFError
+
+    (tmp_path / "a.csv").write_bytes(b"old")
+    with pytest.raises(EOFError):
+        task_io.put_file(f"file:{tmp_path}", "a.csv", cut_off())
+    assert [path.read_bytes() for path in tmp_path.iterdir()] == [b"old"]
+
+
 def test_storage_failure_is_not_taken_for_a_damaged_archive(tmp_path: Path):
     with pytest.raises(task_io.StorageError) as failure:
         with task_io.open_archive(f"file:{tmp_path}/missing.zip"):
