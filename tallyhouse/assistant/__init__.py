@@ -2,5 +2,5 @@
 
 A learned model picks each question's topic, cue words its intent, patterns its period, and joins
 with the dimensions the customer and product that it names. All questions are then answered
-together in one pass over the facts.
+together, from two scans of the facts.
 """

@@ -1,23 +1,35 @@
 """Answering many filtered sums at once, without joining each request to the rows it matches."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, stack, with_key_in
+from tallyhouse.functions.nulls import all_of
+from tallyhouse.operators.joins import lookup, stack
 
 
 def in_requested_scopes(rows: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row once for every distinct requested scope that covers it, with that scope's keys.
+    """Each row once with all `keys` null, and once per narrower requested scope that covers it.
 
-    A scope is a request's `keys`, in which null stands for any value. Listing the few scopes that
-    can cover a row turns this into an equi-join, however many requests there are.
+    A scope is a request's `keys`, in which null stands for any value. There is one equi-join for
+    each choice of limited keys, however many requests there are. Rows are only multiplied after
+    these joins, so the scope that covers everything is never shuffled before it is summed.
     """
-    for key in keys:
-        anything = F.lit(None).cast(rows.schema[key].dataType)
-        rows = rows.withColumn(key, F.explode(F.array_distinct(F.array(key, anything))))
-    return with_key_in(rows, requests, keys, nulls_match=True)
+
+    def scope(limited: Sequence[str]) -> Column:
+        return F.struct(*[F.when(F.lit(key in limited), F.col(key)).alias(key) for key in keys])
+
+    others, scopes = rows.drop(*keys).columns, [scope([])]
+    for size in range(1, len(keys) + 1):
+        for limited in combinations(keys, size):
+            flag = f"_is_scope_{len(scopes)}"
+            asked = requests.where(all_of(F.isnotnull(key) == (key in limited) for key in keys))
+            rows = lookup(rows, asked.select(*limited, F.lit(True).alias(flag)).distinct(), limited)
+            scopes.append(F.when(F.col(flag), scope(limited)))
+    covering = rows.withColumn("_scope", F.explode(F.array(*scopes))).where(F.isnotnull("_scope"))
+    return covering.select("_scope.*", *others)
 
 
 def with_range_sums(

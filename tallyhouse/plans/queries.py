@@ -16,7 +16,7 @@ from tallyhouse.plans import bronze, gold, loads, silver
 from tallyhouse.semantic.model import SalesModel
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import raw
-from tallyhouse.sources.files import fingerprint_files
+from tallyhouse.sources.files import fingerprint_files, store_files
 from tallyhouse.sources.order_csv import read_order_files
 from tallyhouse.sources.tables import read_table, table_location
 from tallyhouse.sources.warehouse import Warehouse
@@ -164,6 +164,17 @@ def warehouse_full_load(spark: SparkSession, folder: str) -> DataFrame:
     return SalesModel.stored(warehouse.gold).facts_with(_NATURAL_KEYS)
 
 
+def warehouse_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts after loading the Bronze files, and then only those that the archives change."""
+    warehouse = Warehouse.scratch(spark)
+    store_files(read_table(spark, folder, "bronze_files"), warehouse.bronze_folder)
+    loads.load_changed_files(warehouse)
+    archives = raw.restore_archives(spark, folder)
+    bronze.load_bronze(spark, archives, warehouse.bronze_folder, warehouse.database)
+    loads.load_changed_files(warehouse)
+    return SalesModel.stored(warehouse.gold).facts_with(_NATURAL_KEYS)
+
+
 def warehouse_incremental_loads(
     spark: SparkSession, folder: str, split_years: tuple[int, ...] = (2020, 2021)
 ) -> DataFrame:

@@ -116,6 +116,10 @@ SELECT {_FACT_VALUES}, customer_name, email, {_NAME_PARTS}, item, {_ITEM_PARTS},
 FROM silver_orders
 """
 
+FACTS_OF_FILES_WITHOUT_IDS = f"""
+SELECT {_FACT_VALUES}, customer_name, email, item FROM {newest(cleaned(CSV_ORDER_LINES))}
+"""
+
 WAREHOUSE_INCREMENTAL_LOADS = f"""
 WITH delivered AS (
     SELECT *, least(greatest(year({utc_day("exported_ts")}) - 2018, 1), 3) AS delivery

@@ -23,7 +23,8 @@ from tallyhouse.semantic.entities import (
 )
 from tallyhouse.semantic.model import SalesModel
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.tables import Table, sql_text
+from tallyhouse.sources.catalog import sql_text
+from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 WIDE_VIEW = "sales_wide"
@@ -37,9 +38,8 @@ def _describe(table: Table, entity: Entity, extra: dict[str, str] | None = None)
         "entity": entity.name,
         "identity": ", ".join(entity.identity),
         "synonyms": ", ".join(entity.synonyms),
-    } | (extra or {})
-    pairs = ", ".join(f"{sql_text(key)} = {sql_text(text)}" for key, text in properties.items())
-    table.spark.sql(f"ALTER TABLE {table.name} SET TBLPROPERTIES ({pairs})")
+    }
+    table.entry.set_properties(properties | (extra or {}))
 
 
 def publish_model(warehouse: Warehouse) -> str:

@@ -12,7 +12,6 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -21,9 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
+from tallyhouse.sources.catalog import SHARD, CatalogEntry, database_location
 from tallyhouse.sources.storage import Folder
 
-_SHARD = "shard"
 # Stands in for a shard number where one folder holds rows of any shard.
 _UNSHARDED = -1
 # Up to this many shards, each task writes its own file per shard, which saves a shuffle.
@@ -37,11 +36,6 @@ def literal_rows(spark: SparkSession, schema: StructType, *rows: dict) -> DataFr
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
-def sql_text(text: str) -> str:
-    """Text as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 @dataclass(frozen=True)
 class _Version:
     """The folders, by shard, that make up a table at one time. Number 0 is a missing table."""
@@ -56,6 +50,8 @@ class _Version:
 
     @classmethod
     def latest(cls, home: Folder) -> "_Version":
+        """Numbers have no gaps, so a few probes find the last of however many notes there are."""
+
         def absent(number: int) -> bool:
             return not home.has(cls.note_name(number))
 
@@ -101,11 +97,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_location(spark, table_location(spark, folder, name), schemas.TABLES[name])
 
 
-def database_location(spark: SparkSession, database: str) -> str:
-    """The folder of a database in the catalog."""
-    return Folder(spark, unquote(spark.catalog.getDatabase(database).locationUri)).uri
-
-
 class Table:
     """A table named `database.table` in the catalog and stored in its database's folder."""
 
@@ -116,6 +107,7 @@ class Table:
         self.name = f"{database}.{self.short_name}"
         self._home = Folder(spark, f"{database_location(spark, database)}/{self.short_name}")
         self.location = self._home.uri
+        self.entry = CatalogEntry(spark, self.name)
 
     def exists(self) -> bool:
         """Whether storage holds the table, whatever the catalog remembers."""
@@ -133,25 +125,19 @@ class Table:
 
     def read_by_name(self) -> DataFrame:
         """The rows that SQL users get through the catalog."""
-        return self.spark.table(self.name).drop(_SHARD)
+        return self.spark.table(self.name).drop(SHARD)
 
     def adopt(self, location: str, schema: StructType) -> None:
-        """Start the table from another table or from plain Parquet, without copying or changing it.
-
-        The catalog can only point at folders. A table that starts from a lone file enters it with
-        its first change, or with `register`.
-        """
+        """Start the table from another one or plain Parquet, without copying or changing it."""
         if self._base().number:
             raise FileExistsError(f"table {self.name} already exists")
         source = Folder(self.spark, location)
+        if not (source.exists() or source.is_file()):
+            raise FileNotFoundError(source.uri)
         if (stored := _Version.latest(source)).number:
             self._publish(_Version(), stored.schema, stored.folders)
-        elif source.exists():
-            self._publish(_Version(), schema, {_UNSHARDED: source.uri})
-        elif source.is_file():
-            _Version(1, schema, {_UNSHARDED: source.uri}).save(self._home)
         else:
-            raise FileNotFoundError(source.uri)
+            self._publish(_Version(), schema, {_UNSHARDED: source.uri})
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
@@ -203,11 +189,11 @@ class Table:
         outdated = [folder for key, folder in base.folders.items() if key in touched]
 
         merged = combine(_read(self.spark, schema, outdated), batch)
-        merged = merged.to(schema.toNullable()).withColumn(_SHARD, shard)
+        merged = merged.to(schema.toNullable()).withColumn(SHARD, shard)
         if len(touched) > _FEW_SHARDS:
-            merged = merged.hint("rebalance", _SHARD)
-        target = self._write(merged, _SHARD)
-        names = Folder(self.spark, target).names(f"{_SHARD}=*")
+            merged = merged.hint("rebalance", SHARD)
+        target = self._write(merged, SHARD)
+        names = Folder(self.spark, target).names(f"{SHARD}=*")
         written = {int(name.partition("=")[2]): f"{target}/{name}" for name in names}
         if written.keys() & untouched.keys():
             raise RuntimeError(f"the batch for {self.name} changed while it was being merged")
@@ -225,7 +211,6 @@ class Table:
         present = {name.lower() for name in base.schema.names}
         missing = [column for column in wanted if column.name.lower() not in present]
         if missing:
-            base = self._in_folders(base)
             self._publish(base, StructType(base.schema.fields + missing), base.folders)
         return [column.name for column in missing]
 
@@ -239,18 +224,11 @@ class Table:
         """Make the stored table known to the catalog, as a new session or metastore needs."""
         if not self.exists():
             raise FileNotFoundError(f"table {self.name} is not stored at {self.location}")
-        self._register(self._in_folders(_Version.latest(self._home)), {})
+        self._register(_Version.latest(self._home), _Version())
 
     def _is_lone_file(self, version: _Version) -> bool:
         location = version.folders.get(_UNSHARDED)
-        return version.number == 1 and bool(location) and Folder(self.spark, location).is_file()
-
-    def _in_folders(self, version: _Version) -> _Version:
-        """The given version, or, if that is an adopted lone file, a new one with a copy of it."""
-        if not self._is_lone_file(version):
-            return version
-        self.replace(self.read())
-        return _Version.latest(self._home)
+        return bool(location) and Folder(self.spark, location).is_file()
 
     def _base(self) -> _Version:
         """The version that a change builds on. A name or folder in other use is refused."""
@@ -269,32 +247,14 @@ class Table:
     def _publish(self, base: _Version, schema: StructType, folders: dict[int, str]) -> None:
         version = _Version(base.number + 1, schema.toNullable(), folders)
         version.save(self._home)
-        self._register(version, base.folders)
-
-    def _register(self, version: _Version, earlier: dict[int, str]) -> None:
-        """Point one catalog partition at each folder, skipping those unchanged since `earlier`."""
-        sql, alter = self.spark.sql, f"ALTER TABLE {self.name}"
-        columns = {c.name: f"`{c.name}` {c.dataType.simpleString()}" for c in version.schema}
-        known = set()
-        if self.spark.catalog.tableExists(self.name):
-            present = self.spark.table(self.name).columns
-            if added := [column for name, column in columns.items() if name not in present]:
-                sql(f"{alter} ADD COLUMNS ({', '.join(added)})")
-            partitions = sql(f"SHOW PARTITIONS {self.name}").collect()
-            known = {int(row[0].partition("=")[2]) for row in partitions}
-        else:
-            sql(
-                f"CREATE TABLE {self.name} ({', '.join(columns.values())}, {_SHARD} int) "
-                f"USING parquet PARTITIONED BY ({_SHARD}) LOCATION {sql_text(self.location)}"
-            )
-
-        additions = []
-        for shard, folder in version.folders.items():
-            if shard not in known:
-                additions.append(f"PARTITION ({_SHARD} = {shard}) LOCATION {sql_text(folder)}")
-            elif folder != earlier.get(shard):
-                sql(f"{alter} PARTITION ({_SHARD} = {shard}) SET LOCATION {sql_text(folder)}")
-        if gone := [f"PARTITION ({_SHARD} = {shard})" for shard in known - set(version.folders)]:
-            sql(f"{alter} DROP {', '.join(gone)}")
-        if additions:
-            sql(f"{alter} ADD {' '.join(additions)}")
+        self._register(version, base)
+
+    def _register(self, version: _Version, base: _Version) -> None:
+        """Bring the catalog from `base` to `version`, or from wherever a stop has left it."""
+        if self._is_lone_file(version):
+            self.entry.point_at_file(version.schema, version.folders[_UNSHARDED])
+            return
+        is_at_base = base.number and self.entry.properties().get("version") == str(base.number)
+        known = base.folders if is_at_base else {}
+        self.entry.point_at_folders(version.schema, self.location, version.folders, known)
+        self.entry.set_properties({"version": str(version.number)})

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.catalog import database_location, sql_text
 from tallyhouse.sources.storage import Folder, ScratchFolder
-from tallyhouse.sources.tables import Table, database_location, sql_text, table_location
+from tallyhouse.sources.tables import Table, table_location
 
 # The subfolder of a warehouse root that holds the Bronze files.
 BRONZE = "bronze"

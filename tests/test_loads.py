@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import rules_sql
 from tallyhouse.plans import gold, loads, queries, queries_sql, silver
 from tallyhouse.quality.deliveries import validate_lines
 from tallyhouse.quality.gate import GateFailed
@@ -280,12 +279,20 @@ def test_gold_first_load(spark, export):
 
 def test_full_load(spark, export, tmp_path):
     files = [(name, landed[-1]) for name, landed in landed_files(export).items()]
-    expected = f"""
-        SELECT {rules_sql.KEY}, order_date, {rules_sql.DATE_KEY} AS date_key, quantity, unit_price,
-               tax, {rules_sql.SALES_AMOUNT} AS sales_amount, customer_name, email, item
-        FROM {rules_sql.newest(rules_sql.cleaned(rules_sql.CSV_ORDER_LINES))}"""
     facts = queries.warehouse_full_load(spark, export)
-    assert_matches_sql(facts.drop(*IDS), expected, write_export(tmp_path, bronze_files=files))
+    landed = write_export(tmp_path, bronze_files=files)
+    assert_matches_sql(facts.drop(*IDS), queries_sql.FACTS_OF_FILES_WITHOUT_IDS, landed)
+    assert_ids_match_members(facts)
+
+
+def test_catch_up(spark, export, tmp_path):
+    # Renamed so that a landed file sorts directly after the earlier one of its name.
+    stored = [tuple(row.values()) for row in exported(export, "bronze_files")]
+    files = [(f"{name}\t1.csv", data) for name, data in stored if name.lower().endswith(".csv")]
+    files += [(f"{name}\t2.csv", landed[-1]) for name, landed in landed_files(export).items()]
+    facts = queries.warehouse_catch_up(spark, export)
+    both_versions = write_export(tmp_path, bronze_files=files)
+    assert_matches_sql(facts.drop(*IDS), queries_sql.FACTS_OF_FILES_WITHOUT_IDS, both_versions)
     assert_ids_match_members(facts)
 
 

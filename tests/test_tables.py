@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -104,6 +105,30 @@ def test_table_outlives_the_catalog(spark, warehouse):
     assert_holds(table, (1, "a"), (11, "b"), (2, "c"))
 
 
+def test_catalog_left_behind_by_a_stop_catches_up_in_full(warehouse, monkeypatch):
+    def crash(*_):
+        raise InterruptedError
+
+    table = warehouse.table("t")
+    merge(table, (1, "a"), (11, "b"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(table.entry, "point_at_folders", crash)
+        merge(table, (1, "A"))
+    merge(table, (11, "B"))
+    assert_holds(table, (1, "A"), (11, "B"))
+
+
+def test_lone_file_is_adopted_without_a_copy_and_survives_changes(spark, tmp_path, warehouse):
+    source = tmp_path / "rows.parquet"
+    pq.write_table(frame(spark, ROWS, [(1, "a")]).toArrow(), source)
+    table = warehouse.table("t")
+    table.adopt(str(source), ROWS)
+    assert table.read_by_name().inputFiles() == [source.as_uri()]
+    table.append(frame(spark, ROWS, [(2, "b")]))
+    assert_holds(table, (1, "a"), (2, "b"))
+    assert source.exists()
+
+
 def test_foreign_table_of_the_same_name_is_left_alone(spark, warehouse):
     frame(spark, ROWS, [(1, "theirs")]).write.saveAsTable(f"{warehouse.database}.t")
     with pytest.raises(FileExistsError):
