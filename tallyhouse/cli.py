@@ -79,7 +79,7 @@ def catch_up(spark: SparkSession, options: Options) -> None:
     """Carry only the archives and files that are new since the last call through all layers."""
     warehouse = _warehouse(spark, options)
     archives_to_bronze(options.archives, warehouse).awaitTermination()
-    load_changed_files(warehouse)
+    load_changed_files(warehouse, options.allow)
 
 
 def monitor(spark: SparkSession, options: Options) -> None:
@@ -144,16 +144,16 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(fetch, "archives").add_argument("urls", nargs="+")
-    command(load, "archives", "root").add_argument(
-        "--allow", type=int, help="stop before Gold if a check on Silver has more violations"
-    )
+    for job in (load, catch_up):
+        command(job, "archives", "root").add_argument(
+            "--allow", type=int, help="stop before Gold if a check on Silver has more violations"
+        )
     command(bronze, "archives", "root")
     to_silver = command(silver, "root")
     to_silver.add_argument("--cutoff", type=date.fromisoformat, default=AUDIT_CUTOFF)
     to_silver.add_argument("--no-header", action="store_true")
     command(gold, "root").add_argument("--changed-since", type=datetime.fromisoformat)
     command(backfill, "root")
-    command(catch_up, "archives", "root")
     command(monitor, "root")
     command(superseded, "root")
     command(publish, "root")

@@ -17,7 +17,7 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 def product_recommendations(
     spark: SparkSession, folder: str, train_before: date = date(2021, 4, 1)
 ) -> DataFrame:
-    """Ten new products for each customer, from purchases before a date; later ones can judge."""
+    """Ten new products for each customer, from purchases before a date; the rest is held out."""
     facts = read_table(spark, folder, "gold_facts")
     return tastes.recommend(facts.where(F.col("order_date") < train_before))
 

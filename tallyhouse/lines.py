@@ -1,8 +1,11 @@
 """Cleaning order lines and choosing among their versions, for loads, streams and reports alike."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import utc_run_time
 from tallyhouse.functions.text import clean_name, normalize_email
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.schemas import LINE_KEY, LINE_VALUES
@@ -33,6 +36,11 @@ def latest_lines(lines: DataFrame) -> DataFrame:
     return keep_first(line_versions(lines), LINE_KEY, newest_first("file_name"))
 
 
+def modified_since(orders: DataFrame, since: datetime | None) -> DataFrame:
+    """The Silver rows loaded at or after a time; all of them without one."""
+    return orders.where(F.col("modified_ts") >= utc_run_time(since)) if since else orders
+
+
 def line_id() -> Column:
     """The key as one text that is never null, and equal only for equal keys.
 

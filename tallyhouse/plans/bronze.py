@@ -155,7 +155,7 @@ def preview_landing(archives: DataFrame, stored_files: DataFrame) -> DataFrame:
 def audit_sources(archives: DataFrame, audit: Table, run_time: datetime | None = None) -> DataFrame:
     """Append one record per source_url, with the distinct CSV files it supplied, and return them.
 
-    Each source is judged on its own archives, whatever other sources delivered.
+    Each source is counted on its own archives, whatever other sources delivered.
     """
     run_time = utc_run_time(run_time)
     with staged(zips.scan_contents(archives)) as contents:

@@ -9,10 +9,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import date_attributes, date_key, utc_run_time
+from tallyhouse.functions.dates import date_attributes, date_key
 from tallyhouse.functions.measures import revenue, sales_amount
 from tallyhouse.functions.nulls import differs
 from tallyhouse.functions.text import split_item, split_name
+from tallyhouse.lines import modified_since
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import assign_ids, greatest_id
 from tallyhouse.operators.merge import replace_by_key, unseen_members
@@ -70,9 +71,7 @@ def load_gold(
     Silver rows modified at or after that time are loaded. `before_facts` is called once the
     dimensions are stored, and can hold back the facts by raising.
     """
-    orders = read_location(spark, silver_location, SILVER_ORDERS)
-    if changed_since:
-        orders = orders.where(F.col("modified_ts") >= utc_run_time(changed_since))
+    orders = modified_since(read_location(spark, silver_location, SILVER_ORDERS), changed_since)
     added_columns = upgrade_schema(gold)
     load_dimensions(orders, gold, gold.facts.read(GOLD_FACTS))
     if before_facts:

@@ -2,26 +2,26 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import date, datetime, timedelta
-from functools import partial
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import AUDIT_CUTOFF, utc_run_time
+from tallyhouse.functions.dates import utc_run_time
+from tallyhouse.lines import modified_since
 from tallyhouse.operators.compare import compare_states
 from tallyhouse.operators.joins import stack
 from tallyhouse.plans.bronze import BronzeReport, load_bronze
 from tallyhouse.plans.gold import GoldReport, load_gold
-from tallyhouse.plans.silver import SilverReport, as_silver_rows, merge_lines, upsert_winners
+from tallyhouse.plans.silver import SilverReport, merge_lines
 from tallyhouse.quality.gate import GateFailed, record_checks
 from tallyhouse.schemas import AMOUNT_TOTAL, INSTANT, INT, LONG, TEXT, struct
 from tallyhouse.sources.files import describe_files
 from tallyhouse.sources.order_csv import CSV_NAMES, read_order_files
 from tallyhouse.sources.storage import staged
 from tallyhouse.sources.tables import literal_rows
-from tallyhouse.sources.warehouse import Warehouse, order_shard
+from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +49,7 @@ _SILVER_COUNTS = struct(
     rows_stored=LONG,
 )
 MERGED_DELIVERIES = struct(_SILVER_COUNTS, delivery_name=TEXT, run_time=INSTANT)
-# How far the last finished load of changed files got.
+# How far the last finished load of Bronze files got.
 FILE_PROGRESS = struct(newest_file_ts=INSTANT, run_time=INSTANT)
 
 
@@ -77,44 +77,57 @@ def load_warehouse(
     """
     run_time = utc_run_time(run_time)
     warehouse = Warehouse(spark, root, database)
-    checks = warehouse.table("quality_checks")
-
-    bronze_folder = warehouse.bronze_folder
-    bronze = load_bronze(spark, archive_folder, bronze_folder, warehouse.database, run_time)
-    with staged(read_order_files(spark, bronze_folder)) as lines:
-        record_checks(lines, checks, "bronze", run_time)
-        silver = merge_lines(lines, warehouse.silver, run_time)
-
-    orders = warehouse.silver.read()
-    passed = record_checks(orders, checks, "silver", run_time, allowed_violations or 0)
-    if not passed and allowed_violations is not None:
-        raise GateFailed(f"Gold was not loaded; the failed checks are in {checks.name}")
-    gold = load_gold(spark, warehouse.silver.location, warehouse.gold)
-    return _logged(warehouse, run_time, LoadReport(silver, gold, bronze))
+    folder = warehouse.bronze_folder
+    bronze = load_bronze(spark, archive_folder, folder, warehouse.database, run_time)
+    return replace(_load_files(warehouse, run_time, allowed_violations), bronze=bronze)
 
 
-def load_changed_files(warehouse: Warehouse, cutoff: date = AUDIT_CUTOFF) -> GoldReport | None:
-    """Carry only the Bronze files added or replaced since the last call through Silver and Gold.
+def load_changed_files(
+    warehouse: Warehouse, allowed_violations: int | None = None
+) -> LoadReport | None:
+    """Like `load_warehouse` after Bronze, for only the files added or replaced since the last load.
 
     A line's stored version stays if it came from a greater file name, as when all files are read.
     Files must not land meanwhile. Returns None if there was nothing to do.
     """
-    spark, folder, run_time = warehouse.spark, warehouse.bronze_folder, utc_run_time()
-    progress = warehouse.table("file_progress")
-    last = _only_row(progress.read(FILE_PROGRESS)) or dict.fromkeys(FILE_PROGRESS.names)
-    newest = F.max("modificationTime").alias("newest_file_ts")
-    reached = _only_row(describe_files(spark.read, folder, CSV_NAMES).agg(newest))
-    if reached["newest_file_ts"] == last["newest_file_ts"]:
+    last = _only_row(warehouse.table("file_progress").read(FILE_PROGRESS))
+    if last is None:
+        return _load_files(warehouse, utc_run_time(), allowed_violations)
+    if _newest_file_time(warehouse) == last["newest_file_ts"]:
         return None
+    since = last["run_time"] + timedelta.resolution
+    run_time = max(utc_run_time(), since)
+    return _load_files(warehouse, run_time, allowed_violations, last["newest_file_ts"], since)
+
+
+def _load_files(
+    warehouse: Warehouse,
+    run_time: datetime,
+    allowed_violations: int | None,
+    written_after: datetime | None = None,
+    changed_since: datetime | None = None,
+) -> LoadReport:
+    """Carry Bronze files through Silver and Gold, with checks before each, and note how far."""
+    spark, checks = warehouse.spark, warehouse.table("quality_checks")
+    progress = {"newest_file_ts": _newest_file_time(warehouse), "run_time": run_time}
+    delivered = read_order_files(spark, warehouse.bronze_folder, written_after=written_after)
+    with staged(delivered) as lines:
+        record_checks(lines, checks, "bronze", run_time)
+        is_partial = written_after is not None
+        silver = merge_lines(lines, warehouse.silver, run_time, keep_newer_files=is_partial)
+
+    orders = modified_since(warehouse.silver.read(), changed_since)
+    passed = record_checks(orders, checks, "silver", run_time, allowed_violations or 0)
+    if not passed and allowed_violations is not None:
+        raise GateFailed(f"Gold was not loaded; the failed checks are in {checks.name}")
+    gold = load_gold(spark, warehouse.silver.location, warehouse.gold, changed_since)
+    warehouse.table("file_progress").replace(literal_rows(spark, FILE_PROGRESS, progress))
+    return _logged(warehouse, run_time, LoadReport(silver, gold))
+
 
-    lines = read_order_files(spark, folder, written_after=last["newest_file_ts"])
-    upsert = partial(upsert_winners, precedence=[F.desc("file_name"), F.desc("modified_ts")])
-    with staged(as_silver_rows(lines, run_time, cutoff)) as batch:
-        warehouse.silver.merge(batch, upsert, order_shard())
-    since = last["run_time"] and last["run_time"] + timedelta.resolution
-    gold = load_gold(spark, warehouse.silver.location, warehouse.gold, changed_since=since)
-    progress.replace(literal_rows(spark, FILE_PROGRESS, reached | {"run_time": run_time}))
-    return gold
+def _newest_file_time(warehouse: Warehouse) -> datetime | None:
+    files = describe_files(warehouse.spark.read, warehouse.bronze_folder, CSV_NAMES)
+    return _only_row(files.agg(F.max("modificationTime").alias("newest")))["newest"]
 
 
 def _only_row(rows: DataFrame) -> dict | None:

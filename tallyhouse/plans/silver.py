@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -62,11 +63,16 @@ def upsert_winners(stored: DataFrame, batch: DataFrame, precedence: Sequence[Col
 
 
 def merge_lines(
-    lines: DataFrame, silver: Table, run_time: datetime | None = None, cutoff: date = AUDIT_CUTOFF
+    lines: DataFrame,
+    silver: Table,
+    run_time: datetime | None = None,
+    cutoff: date = AUDIT_CUTOFF,
+    keep_newer_files: bool = False,
 ) -> SilverReport:
     """Clean, deduplicate and upsert typed order lines, creating the table if it is missing.
 
-    Running it again with the same lines changes only modified_ts.
+    Running it again with the same lines changes only modified_ts. With `keep_newer_files`, a stored
+    row stays as it is if it came from a greater file name than the delivered line.
     """
     stored_before = silver.read().count() if silver.exists() else 0
     # Counting keys takes a shuffle. A first load needs none: it stores exactly one row per key.
@@ -74,7 +80,9 @@ def merge_lines(
     shards = lines.groupBy(order_shard().alias("shard")).agg(line_count(), *keys).collect()
 
     batch = as_silver_rows(lines, run_time, cutoff)
-    silver.merge(batch, upsert_orders, order_shard(), [row.shard for row in shards])
+    by_file = partial(upsert_winners, precedence=[F.desc("file_name"), F.desc("modified_ts")])
+    upsert = by_file if keep_newer_files else upsert_orders
+    silver.merge(batch, upsert, order_shard(), [row.shard for row in shards])
 
     after = silver.read()
     stored, sample, latest = side_by_side(

@@ -35,12 +35,12 @@ def broken_rules() -> Column:
 
 def validate_lines(lines: DataFrame, passing: Table, quarantine: Table) -> None:
     """Write each line whole to one of two tables: as it is, or with the reasons why it fails."""
-    judged = lines.withColumn("reasons", broken_rules())
+    checked = lines.withColumn("reasons", broken_rules())
     is_sound = F.col("reasons") == ""
     side_by_side(
         lines.sparkSession,
-        lambda: passing.replace(judged.where(is_sound).drop("reasons")),
-        lambda: quarantine.replace(judged.where(~is_sound)),
+        lambda: passing.replace(checked.where(is_sound).drop("reasons")),
+        lambda: quarantine.replace(checked.where(~is_sound)),
     )
 
 

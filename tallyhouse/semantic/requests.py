@@ -43,21 +43,21 @@ def answer_requests(requests: DataFrame, facts: DataFrame) -> DataFrame:
         F.coalesce(day("date_to"), F.lit(_AFTER_ALL_DAYS)).alias("through"),
     )
 
-    totals = {"lines": F.count("*")}
+    values = {"lines": F.lit(1)}
     for column in MEASURE_SYNONYMS:
-        totals |= {f"sum_{column}": F.sum(column), f"count_{column}": F.count(column)}
-    position = F.coalesce(day("order_date"), F.lit(_UNDATED)).alias("position")
-    points = (
-        in_requested_scopes(facts, ranges, _SCOPE)
-        .groupBy(*_SCOPE, position)
-        .agg(*[total.alias(name) for name, total in totals.items()])
+        values[f"sum_{column}"] = F.col(column)
+        values[f"count_{column}"] = F.isnotnull(column).cast("int")
+    points = in_requested_scopes(facts, ranges, _SCOPE).select(
+        *_SCOPE,
+        F.coalesce(day("order_date"), F.lit(_UNDATED)).alias("position"),
+        *[value.alias(name) for name, value in values.items()],
     )
 
     sums = [
         F.when((F.col("measure") == name) & (F.col(f"count_{name}") > 0), F.col(f"sum_{name}"))
         for name in MEASURE_SYNONYMS
     ]
-    return with_range_sums(ranges, points, _SCOPE, list(totals)).select(
+    return with_range_sums(ranges, points, _SCOPE, list(values)).select(
         "request_id",
         "measure",
         F.when(F.isnotnull("measure"), F.col("lines")).alias("line_count"),

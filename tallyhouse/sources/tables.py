@@ -64,11 +64,19 @@ class _Version:
         if not number:
             return cls()
         note = json.loads(home.read_note(cls.note_name(number)))
-        folders = {int(shard): folder for shard, folder in note["folders"].items()}
+        folders = {
+            int(shard): home.uri + folder if folder.startswith("/") else folder
+            for shard, folder in note["folders"].items()
+        }
         return cls(number, StructType.fromJson(note["schema"]), folders)
 
     def save(self, home: Folder) -> None:
-        note = {"schema": self.schema.jsonValue(), "folders": self.folders}
+        """The table's own folders are noted without its location, so that it can be moved."""
+        folders = {
+            shard: folder.removeprefix(home.uri) if folder.startswith(f"{home.uri}/") else folder
+            for shard, folder in self.folders.items()
+        }
+        note = {"schema": self.schema.jsonValue(), "folders": folders}
         home.write_note(self.note_name(self.number), json.dumps(note))
 
 
@@ -216,9 +224,14 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to remove between loads."""
-        in_use = _Version.latest(self._home).folders.values()
-        loads = [f"{self.location}/{name}" for name in self._home.names("load-*")]
-        return sorted(load for load in loads if not any(used.startswith(load) for used in in_use))
+        in_use = set(_Version.latest(self._home).folders.values())
+        holding_shards = {folder.rpartition("/")[0] for folder in in_use}
+        stored = set()
+        for name in self._home.names("load-*"):
+            load = Folder(self.spark, f"{self.location}/{name}")
+            shards = load.names(f"{SHARD}=*") if load.uri in holding_shards else []
+            stored |= {f"{load.uri}/{shard}" for shard in shards} or {load.uri}
+        return sorted(stored - in_use)
 
     def register(self) -> None:
         """Make the stored table known to the catalog, as a new session or metastore needs."""
@@ -235,7 +248,7 @@ class Table:
         base = _Version.latest(self._home)
         if not base.number:
             others = [name for name in self._home.names("*") if not name.startswith(("load-", "_"))]
-            if others or self.spark.catalog.tableExists(self.name):
+            if others or self.entry.exists():
                 raise FileExistsError(f"{self.name} is in use; adopt its data under another name")
         return base
 

@@ -45,6 +45,7 @@ def archives_to_bronze(
     every: str | None = None,
 ) -> StreamingQuery:
     """Land each ZIP archive once as it appears, with one record per batch in bronze_batch_audit."""
+    Folder(warehouse.spark, warehouse.bronze_folder).make()
     reader = file_stream_reader(warehouse.spark, archives_per_batch)
     inventory, audit = warehouse.table("bronze_inventory"), warehouse.table("bronze_batch_audit")
 

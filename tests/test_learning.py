@@ -86,14 +86,14 @@ def test_recommendations_beat_popularity_on_later_purchases(spark, data_root):
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
     lists = recommendations(spark, folder)
 
-    judged = learned_hits = popular_hits = 0
+    returning = learned_hits = popular_hits = 0
     for customer, owned in bought.items():
         if new := {product for product in later[customer] - owned if product in buyers}:
-            judged += 1
+            returning += 1
             learned_hits += any(row["product_id"] in new for row in lists[customer])
             unbought = [product for product in popular[: len(owned) + 10] if product not in owned]
             popular_hits += bool(new & set(unbought[:10]))
-    assert judged >= 1000
+    assert returning >= 1000
     assert learned_hits > 1.15 * popular_hits
 
 

@@ -185,10 +185,10 @@ def test_changed_files_load_like_all_files_without_reading_the_others(warehouse)
 
     land(2019, {"SO1": 1, "SO2": 1})
     land(2020, {"SO2": 2, "SO3": 2})
-    assert loads.load_changed_files(warehouse).facts.rows == 3
+    assert loads.load_changed_files(warehouse).gold.facts.rows == 3
     assert loads.load_changed_files(warehouse) is None
     land(2019, {"SO1": 7, "SO2": 7, "SO4": 7})
-    loads.load_changed_files(warehouse)
+    assert loads.load_changed_files(warehouse).silver.rows_read == 3
 
     facts = warehouse.gold.facts.read().select("sales_order_number", "quantity")
     assert dict(facts.collect()) == {"SO1": 7, "SO2": 2, "SO3": 2, "SO4": 7}

@@ -1,5 +1,6 @@
 """Stored tables: all-or-nothing changes, partial rewrites and the catalog."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -42,6 +43,7 @@ def test_merge_rewrites_only_the_shards_that_it_touches(warehouse):
     assert set(bag(before)) == {(1, "a"), (11, "b"), (12, "c")}
     kept_files = set(before.inputFiles()) & set(table.read().inputFiles())
     assert kept_files == {name for name in before.inputFiles() if "shard=0" in name} != set()
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["shard=1"]
 
 
 def test_merge_over_many_shards(warehouse):
@@ -105,6 +107,15 @@ def test_table_outlives_the_catalog(spark, warehouse):
     assert_holds(table, (1, "a"), (11, "b"), (2, "c"))
 
 
+def test_copied_warehouse_reads_its_own_files(spark, tmp_path, warehouse):
+    merge(warehouse.table("t"), (1, "a"))
+    copy = shutil.copytree(warehouse.root.removeprefix("file:"), tmp_path / "copy")
+    table = Warehouse(spark, str(copy)).table("t")
+    table.register()
+    assert_holds(table, (1, "a"))
+    assert all(name.startswith(copy.as_uri()) for name in table.read().inputFiles())
+
+
 def test_catalog_left_behind_by_a_stop_catches_up_in_full(warehouse, monkeypatch):
     def crash(*_):
         raise InterruptedError
