@@ -22,12 +22,21 @@ def recurring_pairs(contents: DataFrame) -> DataFrame:
     A pair can have missed at most one shared basket that way: the smaller of its two items'
     largest baskets. One lookup per candidate settles that.
     """
+    return _pairs_in(_with_sizes(contents), 2)
+
+
+def _with_sizes(contents: DataFrame) -> DataFrame:
+    """The rows of the baskets with several items, with that number as `size`."""
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = materialize(lookup(contents, sizes, ["basket"], "inner"))
+    return materialize(lookup(contents, sizes, ["basket"], "inner"))
+
+
+def _pairs_in(sized: DataFrame, needed: int) -> DataFrame:
     rank = F.struct("size", "basket")
     largest = materialize(sized.groupBy("item").agg(F.max(rank).alias("largest")))
 
     pairs = _count_pairs(lookup(sized, largest, ["item"]).where(rank < F.col("largest")))
+    pairs = pairs.where(F.col("baskets") >= needed - 1)
     for side in ("a", "b"):
         pairs = lookup(pairs, largest.toDF(f"item_{side}", f"largest_{side}"), [f"item_{side}"])
 
@@ -42,7 +51,7 @@ def recurring_pairs(contents: DataFrame) -> DataFrame:
     return (
         lookup(pairs.withColumns(missed), held, ["basket", "item"])
         .select("item_a", "item_b", baskets.alias("baskets"))
-        .where(F.col("baskets") > 1)
+        .where(F.col("baskets") >= needed)
     )
 
 
@@ -69,16 +78,14 @@ def frequent_itemsets(contents: DataFrame, needed: int) -> DataFrame:
     if needed < 2:
         raise ValueError("a frequent set needs at least two baskets")
     common = contents.groupBy("item").count().where(F.col("count") >= needed)
-    pairs = recurring_pairs(lookup(contents, common, ["item"], "semi"))
-    sets = materialize(
-        pairs.where(F.col("baskets") >= needed).select(
-            F.array("item_a").alias("stem"), F.col("item_b").alias("item"), "baskets"
-        )
-    )
+    sized = _with_sizes(lookup(contents, common, ["item"], "semi"))
+    pairs = _pairs_in(sized, needed).toDF("stem", "item", "baskets")
+    sets = materialize(pairs.withColumn("stem", F.array("stem")))
 
     items = F.array_append("stem", F.col("item"))
+    paired = sets.select(F.explode(items).alias("item"))
     holders = (
-        with_key_in(contents, sets.select(F.explode(items).alias("item")), ["item"])
+        with_key_in(sized.where(F.col("size") > 2), paired, ["item"])
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
         .where(F.size("rest") > 2)

@@ -1,13 +1,13 @@
 """Contradictions within the stored layers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.measures import line_count, revenue, sales_amount
 from tallyhouse.functions.nulls import differs
 from tallyhouse.functions.text import squeeze
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import stack
 from tallyhouse.quality.profiles import key_uniqueness
 from tallyhouse.schemas import CUSTOMER_KEY, LINE_KEY
 from tallyhouse.semantic.entities import DIMENSIONS, Dimension
@@ -71,19 +71,16 @@ def spelling_variants(model: SalesModel) -> DataFrame:
     main_product_id is the variant with the most lines, and among those the smallest id.
     """
     sold = model.facts.groupBy("product_id").agg(line_count(), revenue())
-    products = (
+    family = Window.partitionBy(F.regexp_replace(squeeze("item"), " ?, ?", ","))
+    main = F.first("product_id").over(family.orderBy(F.desc("line_count"), "product_id"))
+    return (
         model.products.select("product_id", "item")
+        .where(F.isnotnull("item"))
         .join(sold, "product_id", "left")
         .fillna({"line_count": 0})
-        .withColumn("spelling", F.regexp_replace(squeeze("item"), " ?, ?", ","))
-    )
-    main = F.min_by("product_id", F.struct(-F.col("line_count"), "product_id"))
-    families = (
-        products.groupBy("spelling")
-        .agg(main.alias("main_product_id"), F.count("*").alias("variant_count"))
+        .withColumns({"main_product_id": main, "variant_count": F.count("*").over(family)})
         .where(F.col("variant_count") > 1)
     )
-    return lookup(products, families, ["spelling"], "inner").drop("spelling")
 
 
 def inconsistent_facts(facts: DataFrame) -> DataFrame:

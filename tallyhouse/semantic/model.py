@@ -91,8 +91,16 @@ class SalesModel:
         return self.facts_with([name for dimension in DIMENSIONS for name in dimension.attributes])
 
     def slice(self, filters: Filters) -> DataFrame:
-        """The facts that meet a condition on each given entity, as report slicers select them."""
+        """The facts that meet a condition on each given entity, as report slicers select them.
+
+        Facts are stored roughly in order of time, so the scan is also given the range of the chosen
+        date keys and skips the row groups outside it.
+        """
         facts = self.facts.where(filters[SALES]) if SALES in filters else self.facts
+        if DATE in filters:
+            days = self.dates.where(filters[DATE])
+            first, last = days.agg(F.min(DATE.key), F.max(DATE.key)).first()
+            facts = facts.where(F.col(DATE.key).between(first, last))
         for dimension in _SMALLEST_FIRST:
             if dimension in filters:
                 chosen = self.table(dimension).where(filters[dimension])

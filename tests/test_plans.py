@@ -73,6 +73,7 @@ def test_number_of_shuffles(spark, settings, plan, generated_export, name, shuff
 def test_filters_and_columns_reach_the_scans(spark, plan, generated_export):
     steps = plan(REPORTS["customer_sales_in_month"](spark, generated_export), "formatted")
     assert "EqualTo(email," in steps and "EqualTo(yyyymm,201908)" in steps
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date_key,", steps)
     assert "unit_price" not in steps and "customer_name" not in steps
 
 
