@@ -118,7 +118,7 @@ INTENTS = (
     Intent(
         name="total_revenue",
         topic="sales_volume",
-        cues="revenue, how much, total, faturamento, valor da venda, receita, soma, no caixa",
+        cues="revenue, sales, how much, total, faturamento, venda*, receita, soma, no caixa",
         shape="total",
         figure="revenue",
         breakdown="none",
@@ -278,6 +278,16 @@ INTENTS = (
         english="Revenue by day",
         portuguese="Faturamento por dia",
     ),
+    Intent(
+        name="year_comparison",
+        topic="time_analysis",
+        cues="compare, comparing, comparar, comparacao, versus, vs",
+        shape="series",
+        figure="revenue",
+        breakdown="year",
+        english="Revenue of the years compared",
+        portuguese="Faturamento dos anos comparados",
+    ),
     Intent(
         name="revenue_by_month",
         topic="time_analysis",
@@ -311,7 +321,7 @@ INTENTS = (
     Intent(
         name="flagged_orders",
         topic="flagged_audit",
-        cues="flagged, audit*, sinalizad*, marcad*, com alerta",
+        cues="flagged, audit*, need an audit, sinalizad*, marcad*, com alerta",
         shape="total",
         figure="groups",
         breakdown="order",

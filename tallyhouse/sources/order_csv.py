@@ -95,10 +95,13 @@ def stream_order_files(
 
 
 def _order_lines(new_reader, folder: str, header: bool, is_wanted_file: Column) -> DataFrame:
-    reader = new_reader().schema(_TEXT_FIELDS).options(header=header, **_CSV_SYNTAX)
+    # Under any other names than the header's own, Spark would log a warning for every file.
+    as_delivered = struct(**dict.fromkeys(HEADER.split(","), TEXT))
+    reader = new_reader().schema(as_delivered).options(header=header, **_CSV_SYNTAX)
     texts = reader.csv(folder, pathGlobFilter=CSV_NAMES).where(is_wanted_file)
     origin = [_source_file(), _written_at().alias("exported_ts")]
-    texts = texts.select("*", *origin)
+    our_names = dict(zip(as_delivered.names, ORDER_FIELDS.names, strict=True))
+    texts = texts.select("*", *origin).withColumnsRenamed(our_names)
     if header:
         files = describe_files(new_reader(), folder, CSV_NAMES).where(is_wanted_file)
         texts = texts.unionByName(_lines_mistaken_for_headers(files.select("path", *origin)))
