@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, stack
-from tallyhouse.sources.storage import ScratchFolder, materialize
+from tallyhouse.sources.storage import Passes, ScratchFolder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,11 +20,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     large-star and small-star of Kiveris et al. (SoCC 2014), which shortens a chain by a constant
     factor in each pass instead of by one link.
     """
-    ends = edges.columns
+    ends, passes = edges.columns, Passes()
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("peer"))
-    links = materialize(links.where(F.col("node") != F.col("peer")).distinct())
+    links = passes.store(links.where(F.col("node") != F.col("peer")).distinct())
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = passes.store(_small_star(_large_star(links)))
     return links.withColumnRenamed("peer", "component")
 
 
@@ -65,7 +65,8 @@ def two_sided_distances(edges: DataFrame, start: DataFrame) -> DataFrame:
     """Breadth-first search in a graph whose edges join two kinds of node, one column for each.
 
     `start` has one of the two columns. The result has the `side` (a column name), the `node` and
-    its least number of `hops`, for every node that can be reached, at any depth.
+    its least number of `hops`, for every node that can be reached, at any depth. An edge is
+    dropped once it has been followed, so later hops read only what is still unexplored.
     """
     spark = edges.sparkSession
     (near,) = start.columns
@@ -73,16 +74,19 @@ def two_sided_distances(edges: DataFrame, start: DataFrame) -> DataFrame:
     levels = ScratchFolder(spark, "levels").uri
 
     frontier = start.toDF("node").distinct()
-    schema, previous = frontier.schema, frontier.limit(0)
+    schema, passes = frontier.schema, Passes()
     for hops in count():
         frontier.write.parquet(f"{levels}/hops={hops}")
         frontier = spark.read.schema(schema).parquet(f"{levels}/hops={hops}")
         if frontier.isEmpty():
             break
-        steps = edges.select(sides[hops % 2], sides[1 - hops % 2]).toDF("node", "next")
-        reached = lookup(steps, frontier, ["node"], "semi").select("next").distinct().toDF("node")
-        # A neighbour is one hop nearer or one farther, so only the level before can hold it.
-        frontier, previous = reached.join(previous, "node", "anti"), frontier
+        here, there = sides[hops % 2], sides[1 - hops % 2]
+        sources = frontier.select(F.col("node").alias(here), F.lit(True).alias("followed"))
+        marked = passes.store(lookup(edges, sources, [here]))
+        # Nodes of earlier levels have no edges left, so all that these edges reach is new.
+        frontier = marked.where("followed").select(there).distinct().toDF("node")
+        edges = marked.where(F.isnull("followed")).drop("followed")
+    passes.discard()
 
     side = F.when(F.col("hops") % 2 == 0, sides[0]).otherwise(sides[1])
     return spark.read.schema(schema).parquet(levels).select(side.alias("side"), "node", "hops")

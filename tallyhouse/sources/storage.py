@@ -3,10 +3,13 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Folder:
     """A folder in shared storage. Only names and small notes pass through here, never data."""
@@ -28,6 +31,10 @@ class Folder:
         """Whether there is a file at this location instead."""
         return self._files.isFile(self._path(""))
 
+    def size_bytes(self) -> int:
+        """The size of the file, or of all files in the folder."""
+        return self._files.getContentSummary(self._path("")).getLength()
+
     def has(self, name: str) -> bool:
         """Whether a file or subfolder of that name exists."""
         return self._files.exists(self._path(name))
@@ -94,8 +101,12 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='tallyhouse-')}"
 
 
 def _write_and_read(rows: DataFrame, scratch: ScratchFolder, spark: SparkSession) -> DataFrame:
@@ -122,3 +133,38 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
         yield _write_and_read(rows, scratch, spark)
     finally:
         scratch.discard()
+
+
+class Passes:
+    """Scratch space for a loop in which each pass needs only the result of the one before."""
+
+    def __init__(self):
+        self._latest: ScratchFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, and then free the result of the previous call."""
+        scratch = ScratchFolder(rows.sparkSession, "pass")
+        stored = _write_and_read(rows, scratch, rows.sparkSession)
+        self.discard()
+        self._latest = scratch
+        return stored
+
+    def discard(self) -> None:
+        """Free the latest result as well."""
+        if self._latest:
+            self._latest.discard()
+            self._latest = None
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each job's shuffle files when it ends, not at some later garbage collection.
+
+    This suits a chain of large steps that each store their result.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
