@@ -71,7 +71,7 @@ _SPELLINGS = {
     "VARCHAR": ".+",
     "INTEGER": "-?[0-9]+",
     "DATE": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    "DECIMAL(18,4)": "-?([0-9]+[.]?[0-9]*|[.][0-9]+)",
+    "DECIMAL(18,4)": "-?([0-9]+([.][0-9]{0,4}0*)?|[.][0-9]{1,4}0*)",
 }
 _FIELD_TYPES = {
     "sales_order_number": "VARCHAR",

@@ -8,6 +8,7 @@ from tallyhouse.functions.text import names_where
 from tallyhouse.operators.joins import stack
 from tallyhouse.schemas import ORDER_FIELDS
 from tallyhouse.sources import order_csv
+from tallyhouse.sources.files import csv_file_names
 from tallyhouse.sources.storage import materialize
 from tallyhouse.sources.tables import Table
 
@@ -38,25 +39,23 @@ def validate_files(spark: SparkSession, bronze_folder: str, quarantine: Table) -
     The damaged lines replace the content of `quarantine`, as file_name, raw_text, reasons and the
     number of copies in that file.
     """
-    # A split scan cannot tell which line is a file's first. So every line is counted, and each
-    # file takes back one copy of the header if it starts with it.
-    lines = order_csv.read_raw_lines(spark, bronze_folder).withColumn("copies", F.lit(1))
-    headers = order_csv.check_headers(spark, bronze_folder).withColumns(
-        {"raw_text": F.lit(order_csv.HEADER), "copies": -F.col("has_header").cast("int")}
-    )
+    is_header = F.col("is_first") & (F.col("raw_text") == order_csv.HEADER)
+    lines = _with_reasons(order_csv.read_raw_lines(spark, bronze_folder))
     damaged_text = F.when(F.col("reasons") != "", F.col("raw_text")).alias("raw_text")
     groups = materialize(
-        _with_reasons(stack([lines, headers]))
-        .groupBy("file_name", damaged_text, "reasons")
-        .agg(F.sum("copies").alias("copies"), F.bool_or("has_header").alias("has_header"))
+        lines.groupBy("file_name", damaged_text, "reasons").agg(
+            F.count_if(~is_header).alias("copies"), F.bool_or(is_header).alias("has_header")
+        )
     )
     damaged = groups.where(F.isnotnull("raw_text") & (F.col("copies") > 0))
     quarantine.replace(damaged.drop("has_header"))
+    nothing_read = {"copies": F.lit(0), "has_header": F.lit(False)}
+    all_files = csv_file_names(spark, bronze_folder).withColumns(nothing_read)
 
     def lines_with(defect: str) -> Column:
         return F.sum(F.when(F.col("reasons").contains(defect), F.col("copies")).otherwise(0))
 
-    return groups.groupBy("file_name").agg(
+    return stack([groups, all_files]).groupBy("file_name").agg(
         F.bool_or("has_header").alias("has_header"),
         F.sum("copies").alias("data_lines"),
         *[lines_with(defect).alias(f"{defect}_lines") for defect in _DEFECTS],

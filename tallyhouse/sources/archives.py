@@ -1,10 +1,11 @@
 """ZIP archives as DataFrames of their members.
 
 Only descriptions of members are shuffled. Their content is streamed from the archive by the task
-that needs it, and the members of a stored archive are spread over tasks, so one huge archive
-neither has to fit in memory nor keeps a single core busy.
+that needs it, and the members of a stored archive are packed into tasks by size, so one huge
+archive neither has to fit in memory nor keeps a single core busy.
 """
 
+import sys
 from itertools import groupby
 from operator import itemgetter
 
@@ -15,12 +16,10 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.schemas import INT, LONG, TEXT, struct
-from tallyhouse.session import spread
-from tallyhouse.sources.files import describe_files, is_csv_name, map_records
-from tallyhouse.sources.storage import Folder
+from tallyhouse.sources.files import describe_files, is_csv_name, map_records, pack_by_bytes
+from tallyhouse.sources.storage import Folder, materialize
 from tallyhouse.sources.task_io import (
     ARCHIVE_ERRORS,
-    can_be_stored,
     chunks,
     fingerprint,
     open_archive,
@@ -40,6 +39,7 @@ _CONTENTS = struct(
     damage=TEXT,
 )
 _ARCHIVE_KEY = ("archive_id", "archive_path")
+_MEMBER_ORDER = ("archive_path", "member_position")
 
 
 def find_archives(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -84,19 +84,17 @@ def scan_contents(archives: DataFrame) -> DataFrame:
             whole = record | {"member_position": ARCHIVE_ROW}
             try:
                 with open_archive(record.get("archive_path", content)) as archive:
-                    for position, name in enumerate(archive.namelist(), start=1):
-                        member = record | {"member_position": position, "member_path": name}
+                    for position, entry in enumerate(archive.infolist(), start=1):
+                        member = record | {
+                            "member_position": position,
+                            "member_path": entry.filename,
+                            "size_bytes": min(entry.file_size, sys.maxsize),
+                        }
                         yield member if content is None else read_member(archive, member)
             except ARCHIVE_ERRORS as error:
                 whole["damage"] = type(error).__name__
             yield whole
 
-    def check_name(member):
-        """A CSV file that cannot land would otherwise fail every load until someone removes it."""
-        name = member["member_path"].rpartition("/")[2]
-        is_fit = can_be_stored(name) or not name.lower().endswith(".csv")
-        return member if is_fit else member | {"damage": "NameTooLong"}
-
     def read_members(records):
         runs = groupby(records, lambda r: (r["archive_path"], r["member_position"] == ARCHIVE_ROW))
         for (path, is_archive_row), run in runs:
@@ -104,17 +102,12 @@ def scan_contents(archives: DataFrame) -> DataFrame:
                 yield from run
             else:
                 with open_archive(path) as archive:
-                    yield from (read_member(archive, check_name(member)) for member in run)
+                    yield from (read_member(archive, member) for member in run)
 
     if "zip_bytes" in archives.columns:
         return map_records(archives.select("archive_id", "zip_bytes"), list_members, _CONTENTS)
-    listed = map_records(archives.select(*_ARCHIVE_KEY), list_members, _CONTENTS)
-    return map_records(_by_member(listed), read_members, _CONTENTS)
-
-
-def _by_member(members: DataFrame) -> DataFrame:
-    order = ("archive_path", "member_position")
-    return spread(members, *order).sortWithinPartitions(*order)
+    listed = materialize(map_records(archives.select(*_ARCHIVE_KEY), list_members, _CONTENTS))
+    return map_records(pack_by_bytes(listed, *_MEMBER_ORDER), read_members, _CONTENTS)
 
 
 def archive_health(contents: DataFrame) -> DataFrame:
@@ -165,5 +158,6 @@ def extract_members(members: DataFrame, folder: str) -> int:
                     put_file(uri, member["file_name"], chunks(archive.open(entry)))
                     yield member
 
-    wanted = _by_member(members.select("archive_path", "member_position", "file_name"))
-    return map_records(wanted, extract, struct(file_name=TEXT)).count()
+    wanted = members.select(*_MEMBER_ORDER, "file_name", "size_bytes")
+    tasks = pack_by_bytes(wanted, *_MEMBER_ORDER)
+    return map_records(tasks, extract, struct(file_name=TEXT)).count()

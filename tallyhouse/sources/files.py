@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
+from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
@@ -23,6 +24,10 @@ from tallyhouse.sources.task_io import (
 )
 
 _RECORDS_PER_BATCH = 1024
+TASK_BYTES = 128 << 20
+# Opening a file costs about as much as reading this much of it.
+_OPENING_BYTES = 64 << 10
+_TASKS_PER_LANE = 256
 
 
 def map_records(
@@ -39,6 +44,24 @@ def map_records(
     return rows.mapInArrow(run, schema)
 
 
+def pack_by_bytes(files: DataFrame, *order: str, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Deal rows that stand for files into tasks of about `task_bytes`, by their size_bytes.
+
+    The number of tasks follows the bytes, though every core gets one. The rows are hashed into
+    lanes that are each packed in `order`, so no task has to line up all of them.
+    """
+    cost = F.coalesce("size_bytes", F.lit(0)).cast("double") + _OPENING_BYTES
+    count, total = files.agg(F.count("*"), F.coalesce(F.sum(cost), F.lit(1))).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(max(ceil(total / task_bytes), cores), count), 1)
+    lanes = ceil(tasks / _TASKS_PER_LANE)
+    lane = F.pmod(F.xxhash64(*order), F.lit(lanes))
+    before = F.sum(cost).over(Window.partitionBy(lane).orderBy(*order)) - cost
+    task = ((lane / lanes + before / total) * tasks).cast("int")
+    packed = files.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
+    return packed.sortWithinPartitions(*order)
+
+
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes in every file once, however old it is.
 
@@ -51,10 +74,11 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None)
 def describe_files(
     reader: DataFrameReader | DataStreamReader, folder: str, pattern: str
 ) -> DataFrame:
-    """The path, modificationTime and length of the matching files in a folder; none is opened."""
+    """The path, uri_name, modificationTime and length of the matching files; none is opened."""
     schema = "path string, modificationTime timestamp, length long, content binary"
     files = reader.format("binaryFile").schema(schema).load(folder, pathGlobFilter=pattern)
-    return files.select("path", "modificationTime", "length")
+    uri_name = F.col("_metadata.file_name").alias("uri_name")
+    return files.select("path", uri_name, "modificationTime", "length")
 
 
 def is_csv_name(name: Column | str) -> Column:
@@ -86,12 +110,17 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def names(_):
         for name in list_folder(uri):
-            yield {"file_name": original_name(name), "path": f"{uri}/{name}"}
+            yield {"file_name": original_name(f"{uri}/{name}"), "path": f"{uri}/{name}"}
 
     listed = map_records(spark.range(1, numPartitions=1), names, struct(file_name=TEXT, path=TEXT))
     return spread(listed, "path")
 
 
+def csv_file_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The file_name of every CSV file in a flat folder, empty ones too."""
+    return list_files(spark, folder).select("file_name").where(is_csv_name("file_name"))
+
+
 def fingerprint_files(spark: SparkSession, folder: str) -> DataFrame:
     """The file_name, size_bytes and sha256 of every file in a folder, from its stored bytes."""
 

@@ -1,23 +1,17 @@
 """The CSV layout of delivered order files, read by position with an explicit schema."""
 
-import codecs
-import io
-from datetime import datetime
-from functools import partial
-from itertools import islice
+from collections.abc import Collection, Iterator
+from urllib.parse import quote, unquote
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.schemas import BOOLEAN, DATE, INSTANT, INT, ORDER_FIELDS, PRICE, TEXT, struct
-from tallyhouse.sources.files import (
-    describe_files,
-    file_stream_reader,
-    is_csv_name,
-    list_files,
-    map_records,
-)
-from tallyhouse.sources.task_io import open_file
+from tallyhouse.schemas import BOOLEAN, DATE, INT, ORDER_FIELDS, PRICE, TEXT, struct
+from tallyhouse.sources.catalog import sql_text
+from tallyhouse.sources.files import file_stream_reader
+from tallyhouse.sources.task_io import DIGEST_MARK, original_name
 
 # The header line of a delivered file.
 HEADER = (
@@ -27,14 +21,17 @@ CSV_NAMES = "*.[cC][sS][vV]"
 
 # The only accepted spelling of each type. Spark's own CSV conversion is more lenient: it would
 # read '1,50' as 150 and '2019-7' as a date. So fields are read as text and converted here.
+# An amount that would have to be rounded does not fit its type.
 _VALID_TEXT = {
     INT: r"\A-?[0-9]+\z",
     DATE: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
-    PRICE: r"\A-?([0-9]+\.?[0-9]*|\.[0-9]+)\z",
+    PRICE: r"\A-?(?=\.?[0-9])[0-9]*+(\.[0-9]{0,4}+0*+)?\z",
 }
 _TEXT_FIELDS = struct(**dict.fromkeys(ORDER_FIELDS.names, TEXT))
-# The parser stops the job at a line with more fields than this, so the limit is set far out.
-_CSV_SYNTAX = {"mode": "PERMISSIVE", "maxColumns": "262144"}
+# The parser would stop the job at some thousands of fields, so long lines lose their surplus first.
+_LONG_LINE_BYTES = 4096
+_FIELD = '(?:"[^"]*+")?[^,]*+'
+_ORDER_FIELDS_ONLY = rf"\A(?:{_FIELD},){{0,{len(ORDER_FIELDS) - 1}}}{_FIELD}"
 
 
 def typed_fields(texts: list[Column]) -> dict[str, Column]:
@@ -47,14 +44,14 @@ def typed_fields(texts: list[Column]) -> dict[str, Column]:
     return fields
 
 
-def split_line(line: Column | str) -> Column:
+def split_line(line: str) -> Column:
     """A struct with the texts of the nine order fields of one CSV line."""
-    return F.from_csv(line, _TEXT_FIELDS.simpleString(), _CSV_SYNTAX)
-
+    trimmed = F.regexp_extract(line, _ORDER_FIELDS_ONLY, 0)
+    text = F.when(F.octet_length(line) > _LONG_LINE_BYTES, trimmed).otherwise(F.col(line))
+    return F.from_csv(text, _TEXT_FIELDS.simpleString(), {"mode": "PERMISSIVE"})
 
-def _source_file() -> Column:
-    """The name that the file of each scanned row was delivered under."""
 
+def _unescaped_name() -> Column:
     def unescape(text: Column) -> Column:
         return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
@@ -64,80 +61,78 @@ def _source_file() -> Column:
         F.when(~in_uri.contains("%"), in_uri)
         .when(stored.startswith("%"), unescape(F.substr(stored, F.lit(2))))
         .otherwise(stored)
-        .alias("file_name")
     )
 
 
-def _written_at() -> Column:
-    return F.col("_metadata.file_modification_time")
+def _raw_lines(scan: DataFrame) -> DataFrame:
+    """The non-empty lines of a text scan, with what only their order in the scan can tell.
 
-
-def read_order_files(
-    spark: SparkSession, folder: str, header: bool = True, written_after: datetime | None = None
-) -> DataFrame:
-    """Typed order lines from all '*.csv' files (any case) in a folder.
-
-    Each has its file_name and, as exported_ts, the time at which that file was written.
-    With `header`, each file's first line is dropped whatever it holds. Empty lines and fields
-    beyond the ninth are ignored. Large files are split over tasks. With `written_after`, older
-    files are not even opened.
+    Spark's CSV source is not used, as it skips lines of spaces and takes the first line that it
+    does not skip for the header. Only a number per line crosses to Python here, never its text.
     """
-    is_wanted = _written_at() > written_after if written_after else F.lit(True)
-    return _order_lines(lambda: spark.read, folder, header, is_wanted)
 
-
-def stream_order_files(
-    spark: SparkSession, folder: str, header: bool = True, files_per_batch: int | None = None
-) -> DataFrame:
-    """Like `read_order_files`, as a stream that reads each file once."""
-    new_reader = partial(file_stream_reader, spark, files_per_batch)
-    return _order_lines(new_reader, folder, header, F.lit(True))
-
-
-def _order_lines(new_reader, folder: str, header: bool, is_wanted_file: Column) -> DataFrame:
-    # Under any other names than the header's own, Spark would log a warning for every file.
-    as_delivered = struct(**dict.fromkeys(HEADER.split(","), TEXT))
-    reader = new_reader().schema(as_delivered).options(header=header, **_CSV_SYNTAX)
-    texts = reader.csv(folder, pathGlobFilter=CSV_NAMES).where(is_wanted_file)
-    origin = [_source_file(), _written_at().alias("exported_ts")]
-    our_names = dict(zip(as_delivered.names, ORDER_FIELDS.names, strict=True))
-    texts = texts.select("*", *origin).withColumnsRenamed(our_names)
-    if header:
-        files = describe_files(new_reader(), folder, CSV_NAMES).where(is_wanted_file)
-        texts = texts.unionByName(_lines_mistaken_for_headers(files.select("path", *origin)))
-    return texts.withColumns(typed_fields([F.col(name) for name in ORDER_FIELDS.names]))
+    def trace(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        previous = 0
+        for openings, digest_paths in batches:
+            files = np.r_[previous, openings.to_numpy()]
+            is_first, previous = (files[1:] != files[:-1]) & (files[1:] != 0), files[-1]
+            paths = digest_paths.dictionary_encode()
+            names = [original_name(unquote(path)) for path in paths.dictionary.to_pylist()]
+            long_names = pa.array(names, pa.string()).take(paths.indices)
+            yield pa.StructArray.from_arrays([is_first, long_names], ["is_first", "long_name"])
+
+    path = F.col("_metadata.file_path")
+    opening = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64(path)).otherwise(0)
+    is_digest = F.col("_metadata.file_name").startswith(quote(DIGEST_MARK, safe="="))
+    tracer = F.arrow_udf(trace, struct(is_first=BOOLEAN, long_name=TEXT)).asNondeterministic()
+    traced = scan.select(
+        F.col("value").alias("raw_text"),
+        _unescaped_name().alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("exported_ts"),
+        tracer(opening, F.when(is_digest, path)).alias("origin"),
+    )
+    file_name = F.coalesce("origin.long_name", "file_name").alias("file_name")
+    lines = traced.select("raw_text", file_name, "exported_ts", "origin.is_first")
+    return lines.where(F.col("raw_text") != "")
 
 
-def _lines_mistaken_for_headers(files: DataFrame) -> DataFrame:
-    """Where a file starts with an empty line, Spark also drops its next line; this returns it."""
+def read_raw_lines(
+    spark: SparkSession, folder: str, only: Collection[str] | None = None
+) -> DataFrame:
+    """Every non-empty line of the '*.csv' files (any case) in a folder, headers included.
 
-    def recover(records):
-        for record in records:
-            with io.TextIOWrapper(open_file(record["path"]), "utf-8-sig", "replace") as lines:
-                if not lines.readline().strip():
-                    for line in islice(filter(str.strip, lines), 1):
-                        yield record | {"line": line.rstrip("\n")}
+    Each has its raw_text, its file_name, whether it is_first in that file and, as exported_ts, the
+    time at which the file was written. Large files are split over tasks. With `only`, some values
+    of uri_name from `describe_files`, no other file is even opened.
+    """
+    scan = spark.read.text(folder, pathGlobFilter=CSV_NAMES)
+    if only is not None:
+        scan = scan.where(f"_metadata.file_name IN ({', '.join(map(sql_text, ['', *only]))})")
+    return _raw_lines(scan)
 
-    recovered = map_records(files, recover, struct(file_name=TEXT, exported_ts=INSTANT, line=TEXT))
-    return recovered.select(F.inline(F.array(split_line("line"))), "file_name", "exported_ts")
 
+def parse_lines(raw_lines: DataFrame, header: bool = True) -> DataFrame:
+    """Put the nine typed order fields before each raw line, without first lines if `header`."""
+    lines = raw_lines.where(~F.col("is_first")) if header else raw_lines
+    fields = F.inline(F.array(split_line("raw_text")))
+    texts = lines.select(fields, "file_name", "exported_ts", "raw_text")
+    return texts.withColumns(typed_fields([F.col(name) for name in ORDER_FIELDS.names]))
 
-def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The file_name and raw_text of every non-empty line of the CSV files, headers included."""
-    lines = spark.read.text(folder, pathGlobFilter=CSV_NAMES)
-    return lines.where(F.col("value") != "").select(_source_file(), lines.value.alias("raw_text"))
 
+def read_order_files(
+    spark: SparkSession, folder: str, header: bool = True, only: Collection[str] | None = None
+) -> DataFrame:
+    """Typed order lines, with file_name and exported_ts, from the files of `read_raw_lines`.
 
-def check_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Every CSV file, empty ones too, with has_header: whether its first line is the header."""
-    expected = HEADER.encode()
+    With `header`, each file's first line is dropped whatever it holds. Empty lines and fields
+    beyond the ninth are ignored; a line of spaces is a line like any other.
+    """
+    return parse_lines(read_raw_lines(spark, folder, only), header).drop("raw_text")
 
-    def check(records):
-        for record in records:
-            with open_file(record["path"]) as stream:
-                start = stream.read(len(codecs.BOM_UTF8) + len(expected) + 1)
-            first_lines = start.removeprefix(codecs.BOM_UTF8).splitlines()
-            yield record | {"has_header": first_lines[:1] == [expected]}
 
-    files = list_files(spark, folder).where(is_csv_name("file_name"))
-    return map_records(files, check, struct(file_name=TEXT, has_header=BOOLEAN))
+def stream_order_files(
+    spark: SparkSession, folder: str, header: bool = True, files_per_batch: int | None = None
+) -> DataFrame:
+    """Like `read_order_files`, as a stream that reads each file once."""
+    scan = file_stream_reader(spark, files_per_batch).text(folder, pathGlobFilter=CSV_NAMES)
+    return parse_lines(_raw_lines(scan), header).drop("raw_text")

@@ -38,6 +38,8 @@ ARCHIVE_ERRORS = (
 # Arrow's names for the URI schemes that Hadoop spells differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _ESCAPE_MARK = "%"
+# No escaped name starts like this, so it can mark the names that are digests.
+DIGEST_MARK = "%="
 _LONGEST_NAME_BYTES = 255
 
 
@@ -48,22 +50,29 @@ class StorageError(Exception):
 def stored_name(file_name: str) -> str:
     """The name under which a file is kept.
 
-    Spark silently skips names that start with '_' or '.', and cannot open those with a colon.
-    Such rare names are percent-escaped behind a mark; all others are kept as they are.
+    Spark silently skips names that start with '_' or '.', cannot open those with a colon, and reads
+    the files of a stream batch several times if one of them has a glob character. Such rare names
+    are percent-escaped behind a mark. A name too long for a file system becomes its digest with the
+    same ending, and a hidden note beside the file holds the real name.
     """
-    awkward = file_name.startswith(("_", ".", _ESCAPE_MARK)) or not file_name.isprintable()
-    if awkward or not file_name or any(character in file_name for character in ":/\\"):
-        return _ESCAPE_MARK + quote(file_name, safe="")
-    return file_name
+    name = file_name
+    awkward = name.startswith(("_", ".", _ESCAPE_MARK)) or not name.isprintable()
+    if awkward or not name or any(character in name for character in ":/\\*?[]{}"):
+        name = _ESCAPE_MARK + quote(name, safe="")
+    if len(name.encode()) > _LONGEST_NAME_BYTES:
+        name = DIGEST_MARK + hashlib.sha256(name.encode()).hexdigest() + name[-len(".csv") :]
+    return name
 
 
-def can_be_stored(file_name: str) -> bool:
-    """Whether the name is short enough for any file system."""
-    return len(stored_name(file_name).encode()) <= _LONGEST_NAME_BYTES
+def _name_note(name: str) -> str:
+    return f".{name}.name"
 
 
-def original_name(name: str) -> str:
-    """The inverse of `stored_name`."""
+def original_name(uri: str) -> str:
+    """The name that a stored file was delivered under."""
+    folder, _, name = uri.rpartition("/")
+    if name.startswith(DIGEST_MARK):
+        return b"".join(chunks(open_file(f"{folder}/{_name_note(name)}"))).decode()
     return unquote(name[1:]) if name.startswith(_ESCAPE_MARK) else name
 
 
@@ -114,13 +123,20 @@ def put_file(folder_uri: str, file_name: str, content: Iterable[bytes]) -> None:
     """
     files, folder = _locate(folder_uri)
     files.create_dir(folder)
+    name = stored_name(file_name)
+    if name.startswith(DIGEST_MARK):
+        _write_whole(files, folder, _name_note(name), [file_name.encode()])
+    _write_whole(files, folder, name, content)
+
+
+def _write_whole(files: fs.FileSystem, folder: str, name: str, content: Iterable[bytes]) -> None:
     draft = f"{folder}/.{uuid4().hex}.draft"
     target = files.open_output_stream(draft, compression=None)
     try:
         with target:
             for chunk in content:
                 target.write(chunk)
-        files.move(draft, f"{folder}/{stored_name(file_name)}")
+        files.move(draft, f"{folder}/{name}")
     except Exception:
         with suppress(OSError):
             files.delete_file(draft)

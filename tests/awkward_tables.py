@@ -99,6 +99,9 @@ def _files(pick: random.Random) -> list[tuple[str, bytes]]:
         ("%41.csv", csv_bytes(*lines())),
         ("2021 {a,b}*?#=.csv", csv_bytes(*lines(), "#SO9,1", ",,,,,,,,", '""')),
         ("2021_mark_then_blank.csv", "\n".join(["\ufeff", *lines()]).encode()),
+        ("2021_spaces.csv", csv_bytes("   ", *lines(), "\t", "SO8,1,,,,,1,1.23456,1.230000")),
+        (f"_{'ç' * 45}.csv", csv_bytes(*lines())),
+        (f"2021 {'n' * 300}.CSV", csv_bytes(*lines())),
         ("2021_empty.csv", b""),
         ("2021_header_only.csv", HEADER.encode()),
         ("2021.csv.bak", csv_bytes(*lines())),

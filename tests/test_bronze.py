@@ -6,10 +6,12 @@ import zipfile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans import queries
 from tallyhouse.plans.bronze import audit_sources, load_bronze
 from tallyhouse.sources import task_io
+from tallyhouse.sources.files import pack_by_bytes
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming.queries import stream_archives_to_bronze
 from tests.support import bag, exported, records, utc, write_export, zip_bytes
@@ -139,11 +141,23 @@ def test_load_reports_and_repeats_without_leaving_its_folder(spark, tmp_path, wa
     }
 
 
-def test_name_too_long_to_store_rejects_only_its_archive(spark, tmp_path, warehouse):
-    (tmp_path / "1.zip").write_bytes(zip_bytes(("a.csv", b"1"), ("n" * 300 + ".txt", b"")))
-    (tmp_path / "2.zip").write_bytes(zip_bytes(("b.csv", b"2"), ("n" * 300 + ".csv", b"")))
-    report = load_bronze(spark, f"{tmp_path}/*.zip", warehouse.bronze_folder, warehouse.database)
-    assert (report.files_loaded, report.unreadable_count) == (1, 1)
+def test_load_listing_and_audit_agree_on_names_too_long_to_store(spark, tmp_path):
+    names = ["2020.csv", f"_{'ç' * 45}.csv", "n" * 300 + ".csv"]
+    content = zip_bytes(*[(name, b"1") for name in names])
+    export = write_export(tmp_path, order_archives=[(1, "shop", utc(2022, 1, 1), content)])
+    listed = queries.archive_member_listing(spark, export).where("status = 'landed'")
+    assert bag(queries.bronze_load(spark, export).select("file_name")) == {(n,): 1 for n in names}
+    assert sorted(row["base_name"] for row in records(listed)) == names
+    assert queries.ingest_audit_log(spark, export).first().file_names == names
+
+
+@pytest.mark.parametrize("count", [200, 6000])
+def test_tasks_follow_the_bytes_of_the_members(spark, count):
+    megabytes = F.when(F.col("id") % 10 == 0, 55).otherwise(5)
+    members = spark.range(count).withColumn("size_bytes", megabytes * 2**20)
+    packed = pack_by_bytes(members, "id", task_bytes=100 * 2**20)
+    loads = [size for _, size in packed.groupBy(F.spark_partition_id()).sum("size_bytes").collect()]
+    assert len(loads) == pytest.approx(count / 10, rel=0.1) and max(loads) < 300 * 2**20
 
 
 def test_interrupted_copy_leaves_the_old_file_and_no_draft(tmp_path: Path):

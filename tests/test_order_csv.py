@@ -32,12 +32,26 @@ def test_lookalike_numbers_and_dates_are_null_rather_than_guessed(spark, tmp_pat
 
 
 def test_damaged_lines_do_not_affect_their_neighbours(spark, tmp_path):
-    damaged = [b'SO2,1,,"open quote', b'SO3,1,,a\\",b', b"SO4,1,,\xff\xfe", b"SO5" + b",x" * 30_000]
+    damaged = [b'SO2,1,,"open quote', b'SO3,1,,a\\",b', b"SO4,1,,\xff\xfe", b"SO5" + b",x" * 10**6]
     (tmp_path / "2019.csv").write_bytes(csv_bytes() + b"\n".join([*damaged, SOUND.encode()]))
     rows = records(read_order_files(spark, str(tmp_path)))
     assert sorted(row["sales_order_number"] for row in rows) == ["SO1", "SO2", "SO3", "SO4", "SO5"]
 
 
+def test_scan_and_validation_agree_on_lines_of_spaces(spark, tmp_path, warehouse):
+    (tmp_path / "2019.csv").write_bytes(csv_bytes("  ", SOUND, "", "\t", SOUND))
+    report = validate_files(spark, str(tmp_path), warehouse.table("quarantine"))
+    orders = read_order_files(spark, str(tmp_path)).select("sales_order_number")
+    assert bag(orders) == {("  ",): 1, ("\t",): 1, ("SO1",): 2}
+    assert report.first().data_lines == 4
+
+
+def test_an_amount_that_would_need_rounding_is_invalid(spark, tmp_path):
+    (tmp_path / "2019.csv").write_bytes(csv_bytes("SO1,1,,,,,1,1.23456,1.234500"))
+    amounts = read_order_files(spark, str(tmp_path)).select("unit_price", "tax")
+    assert bag(amounts) == {(None, Decimal("1.2345")): 1}
+
+
 def test_a_file_split_over_tasks_loses_only_its_first_line(spark, tmp_path, settings, warehouse):
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
     (tmp_path / "2019.csv").write_bytes(csv_bytes(*[SOUND] * 300))
