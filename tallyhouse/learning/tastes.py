@@ -2,136 +2,99 @@
 
 A taste is a distribution over products, and each customer is assumed to buy from one of them.
 Each pass of learning asks how well every taste explains each customer, and sums up from that how
-much of each product every taste buys. That is linear in the purchases and shuffles none of them,
-so no product pairs are formed and a bestseller is no hot spot.
+much of each product every taste buys. The model is a table with a row per product, so every
+product takes part however large the catalogue is. The work is linear in the purchases.
 
-Shares are summed as whole millionths, so the result does not depend on how rows are partitioned.
+Everything is summed as whole millionths, so the result does not depend on how rows are partitioned.
 """
 
-import sys
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.sources.storage import materialize, staged
+from tallyhouse.sources.storage import Passes, materialize
 
 _WHOLE = 1_000_000
-# Tastes are told apart by this many of the most-bought products, which bounds both the model and
-# any one customer's row. All other products are still ranked and recommended.
-_TELLING_PRODUCTS = 20_000
-# A customer with more products than this weighs as much as one with this many, so that a
-# wholesaler who buys everything does not blur a taste.
-_FULL_WEIGHT_PRODUCTS = 20
 # Every taste starts from this many imagined purchases, spread like overall popularity.
 _PRIOR = 300.0 * _WHOLE
 
 
-def recommend(facts: DataFrame, count: int = 10, tastes: int = 32, passes: int = 8) -> DataFrame:
+def recommend(
+    facts: DataFrame,
+    count: int = 10,
+    tastes: int = 32,
+    passes: int = 8,
+    full_weight_products: int = 20,
+) -> DataFrame:
     """For each customer in the facts, the `count` unbought products most likely under their taste.
 
-    The result has customer_id, place, product_id and score, the product's share of that taste.
+    The result has customer_id, place, product_id and score, the product's share of that taste. A
+    customer with more than `full_weight_products` products weighs as much as one with that many,
+    so that a wholesaler who buys everything does not blur a taste.
     """
     purchases = materialize(facts.select("customer_id", "product_id").dropna().distinct())
-    customers = assign_tastes(purchases, tastes, passes)
-    return _best_unbought(customers, _appeal(purchases, customers, tastes), purchases, count)
-
+    weight = F.least(full_weight_products / F.col("bought"), F.lit(1.0)) * _WHOLE
+    one_taste = F.expr(f"transform(sequence(0, {tastes - 1}), other -> double(other = taste))")
+    scratch = Passes()
 
-def assign_tastes(purchases: DataFrame, tastes: int, passes: int) -> DataFrame:
-    """Each customer's likeliest taste, with the products `bought` and the `weight` of each."""
-    popular = purchases.groupBy("product_id").count().orderBy(F.desc("count"), "product_id")
-    telling = popular.limit(_TELLING_PRODUCTS).select("product_id").toArrow()
-    telling = telling.append_column("slot", pa.array(range(len(telling)), pa.int32()))
-    slots = F.broadcast(purchases.sparkSession.createDataFrame(telling))
+    def learn_from(customers: DataFrame, shares: Column) -> tuple[DataFrame, Column]:
+        amounts = F.transform(shares, lambda share: F.rint(share * weight).cast("int"))
+        buyers = customers.select("customer_id", amounts.alias("amounts"))
+        by_product = lookup(purchases, buyers, ["customer_id"], "inner").groupBy("product_id")
+        return _appeal(scratch.store(by_product.agg(_sums("amounts", tastes))), tastes)
 
-    weight = F.least(_FULL_WEIGHT_PRODUCTS / F.count("*"), F.lit(1.0)) * _WHOLE
     # Each customer's first taste follows from one of their products. Tastes dealt out at random
     # would all start as the overall popularity, the more so the more customers there are.
-    baskets = (
-        purchases.join(slots, "product_id", "left")
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("bought"),
-            F.sort_array(F.collect_list("slot")).alias("slots"),
-            weight.cast("long").alias("weight"),
-            F.pmod(F.min(F.xxhash64("product_id")), F.lit(tastes)).alias("taste"),
-        )
-    )
-    with staged(baskets) as baskets:
-        demand = None
-        for _ in range(passes):
-            demand = _sum_demand(baskets, demand, tastes, max(len(telling), 1))
-
-        def choose(batches):
-            for batch in batches:
-                best = _taste_shares(batch, demand, tastes).argmax(axis=0)
-                yield batch.drop_columns(["slots", "taste"]).append_column("taste", pa.array(best))
-
-        return materialize(baskets.mapInArrow(choose, baskets.drop("slots").schema))
-
-
-def _purchases_of(baskets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The row of the customer, and the slot of the product, of every purchase in a batch."""
-    return baskets["slots"].value_parent_indices().to_numpy(), baskets["slots"].flatten().to_numpy()
-
-
-def _taste_shares(baskets: pa.RecordBatch, demand: np.ndarray | None, tastes: int) -> np.ndarray:
-    """How likely each taste (rows) is for each customer (columns); at first, the given one."""
-    if demand is None:
-        return np.equal.outer(np.arange(tastes), baskets["taste"].to_numpy())
-    sizes = demand.sum(axis=1, keepdims=True) + 1
-    imagined = (demand.sum(axis=0) + 1) * _PRIOR / sizes.sum()
-    log_appeal = np.log((demand + imagined) / (sizes + _PRIOR))
-
-    rows, slots = _purchases_of(baskets)
-    fit = np.log(sizes) + [np.bincount(rows, logs[slots], len(baskets)) for logs in log_appeal]
-    odds = np.exp(fit - fit.max(axis=0))
-    return odds / sum(odds)
-
-
-def _sum_demand(
-    baskets: DataFrame, earlier: np.ndarray | None, tastes: int, products: int
-) -> np.ndarray:
-    """One pass: how much of each product (columns) every taste (rows) buys."""
-
-    def sum_partition(batches):
-        demand = np.zeros((tastes, products))
-        for batch in batches:
-            rows, slots = _purchases_of(batch)
-            amounts = np.rint(_taste_shares(batch, earlier, tastes) * batch["weight"].to_numpy())
-            demand += [np.bincount(slots, amount[rows], products) for amount in amounts]
-        yield pa.record_batch({"taste": np.arange(tastes), "demand": list(demand)})
-
-    sums = (
-        baskets.mapInArrow(sum_partition, "taste long, demand array<double>")
-        .groupBy("taste")
-        .agg(Summarizer.sum(array_to_vector("demand")))
+    first_taste = F.pmod(F.min(F.xxhash64("product_id")), F.lit(tastes)).alias("taste")
+    customers = purchases.groupBy("customer_id").agg(F.count("*").alias("bought"), first_taste)
+    for shares in [one_taste] + [F.col("shares")] * (passes - 1):
+        customers = _judge_customers(purchases, *learn_from(customers, shares), tastes)
+
+    customers = materialize(customers.drop("shares"))
+    appeal, _ = learn_from(customers, one_taste)
+    scores = appeal.select("product_id", F.posexplode("appeal").alias("taste", "score"))
+    return _best_unbought(customers, scores, purchases, count)
+
+
+def _sums(arrays: str, tastes: int) -> Column:
+    sums = ", ".join(f"coalesce(sum({arrays}[{taste}]), 0)" for taste in range(tastes))
+    return F.expr(f"array({sums})").alias(arrays)
+
+
+def _appeal(demand: DataFrame, tastes: int) -> tuple[DataFrame, Column]:
+    """Each product's share of what every taste buys, and how much every taste buys in all."""
+    (totals,) = demand.agg(_sums("amounts", tastes)).first()
+    sizes = F.expr(f"array({', '.join(f'{total + 1}D' for total in totals)})")
+    popularity = F.aggregate("amounts", F.lit(1.0), lambda total, amount: total + amount)
+    imagined = demand.withColumn("imagined", popularity * (_PRIOR / (sum(totals) + tastes)))
+    shares = F.zip_with(
+        "amounts", sizes, lambda amount, size: (amount + F.col("imagined")) / (size + _PRIOR)
     )
-    return np.array([demand.toArray() for _, demand in sorted(sums.collect())])
+    return imagined.select("product_id", shares.alias("appeal")), sizes
 
 
-def _appeal(purchases: DataFrame, customers: DataFrame, tastes: int) -> DataFrame:
-    """The score of every product under every taste: its share of what those customers buy."""
-    demand = materialize(
-        lookup(purchases, customers, ["customer_id"], "inner")
-        .groupBy("taste", "product_id")
-        .agg(F.sum("weight").alias("demand"))
-    )
-    sizes = dict(demand.groupBy("taste").sum("demand").collect())
-    imagined = (
-        demand.groupBy("product_id")
-        .agg((F.sum("demand") * (_PRIOR / max(sum(sizes.values()), 1))).alias("demand"))
-        .withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(tastes - 1))))
+def _judge_customers(
+    purchases: DataFrame, appeal: DataFrame, sizes: Column, tastes: int
+) -> DataFrame:
+    """Each customer's products `bought`, the `shares` of all tastes, and the likeliest `taste`."""
+    logs = F.transform("appeal", lambda share: (F.log(share) * _WHOLE).cast("int")).alias("logs")
+    fits = F.zip_with("logs", sizes, lambda total, size: total / _WHOLE + F.log(size))
+    return (
+        lookup(purchases, appeal.select("product_id", logs), ["product_id"], "inner")
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("bought"), _sums("logs", tastes))
+        .withColumn("fits", fits)
+        .withColumn("best", F.array_max("fits"))
+        .withColumn("odds", F.transform("fits", lambda fit: F.exp(fit - F.col("best"))))
+        .withColumn("all_odds", F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds))
+        .select(
+            "customer_id",
+            "bought",
+            F.transform("odds", lambda odds: odds / F.col("all_odds")).alias("shares"),
+            (F.array_position("odds", 1.0) - 1).cast("int").alias("taste"),
+        )
     )
-    size = F.lit([sizes.get(taste, 0) + _PRIOR for taste in range(tastes)])[F.col("taste")]
-    both = stack([demand, imagined]).groupBy("taste", "product_id")
-    return both.agg((F.sum("demand") / size).alias("score"))
 
 
 def _best_unbought(
@@ -146,6 +109,3 @@ def _best_unbought(
     unbought = candidates.join(purchases, ["customer_id", "product_id"], "anti")
     best = top_per_group(unbought, ["customer_id"], [F.asc("rank")], count)
     return best.select("customer_id", "place", "product_id", "score")
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,11 +5,10 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from tallyhouse import schemas
 from tallyhouse.analytics.queries_sql import BUYING_PROFILES
-from tallyhouse.learning import queries, tastes
+from tallyhouse.learning import queries
 from tallyhouse.learning.segments import segment_customers
 from tallyhouse.learning.tastes import recommend
 from tallyhouse.learning.topics import learn_topics, with_predicted_topic
@@ -105,8 +104,13 @@ def test_recommendations_do_not_depend_on_partitioning(spark, settings, generate
     assert records(recommend(facts.repartition(7), passes=2).orderBy(*order)) == first
 
 
-def test_products_outside_the_model_are_still_recommended(spark, monkeypatch):
-    monkeypatch.setattr(tastes, "_TELLING_PRODUCTS", 2)
+def test_every_product_of_a_large_catalogue_is_in_the_model(spark):
+    wholesale = spark.range(25_000).selectExpr("0L AS customer_id", "id AS product_id")
+    offered = recommend(wholesale.union(frame(spark, wholesale.schema, [(1, 10**6)])), 1, passes=1)
+    assert dict(offered.select("customer_id", "product_id").collect()) == {0: 10**6, 1: 0}
+
+
+def test_every_unbought_product_of_a_small_catalogue_is_recommended(spark):
     pairs = [(1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (3, 4)]
     offered = recommend(frame(spark, "customer_id long, product_id long", pairs))
     unbought = {(1, 3), (1, 4), (2, 4), (3, 1), (3, 2), (3, 3)}
@@ -154,7 +158,7 @@ def test_routing_with_hardly_any_examples(spark, topics):
 def test_saved_topic_model_predicts_the_same(spark, awkward_export, tmp_path):
     questions = read_table(spark, awkward_export, "asked_questions")
     model = learn_topics(questions)
-    model.save(str(tmp_path / "topics"))
+    model.write.parquet(str(tmp_path / "topics"))
     expected = bag(with_predicted_topic(questions, model))
-    loaded = PipelineModel.load(str(tmp_path / "topics"))
+    loaded = spark.read.parquet(str(tmp_path / "topics"))
     assert bag(with_predicted_topic(questions, loaded)) == expected
