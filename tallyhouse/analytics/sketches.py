@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import GRAINS, month_key, period_start
 from tallyhouse.functions.measures import line_count, revenue
 from tallyhouse.functions.nulls import any_null
+from tallyhouse.operators.joins import lookup
+from tallyhouse.schemas import AMOUNT_TOTAL
+from tallyhouse.sources.storage import materialize
 
 # 2^14 HyperLogLog registers take 16 KB at most and give a standard error of 0.8%.
 _LOG_REGISTERS = 14
@@ -16,6 +19,7 @@ _SKETCHED = {"customer": "customer_id", "order": "sales_order_number"}
 # The rank of an estimated quantile is off by at most one in this many orders.
 _QUANTILE_ACCURACY = 2000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_STEPS = 250
 
 
 def daily_summaries(facts: DataFrame) -> DataFrame:
@@ -51,19 +55,33 @@ def distinct_estimates(summaries: DataFrame) -> DataFrame:
 def ticket_quantiles(facts: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of order value, by the order's first month.
 
-    Each is the value of an actual order, to the cent for values below 10^13.
+    Each is the exact value of one of the month's orders. Spark's sketch works on doubles, which
+    cannot tell very large amounts apart. So a second pass sketches the cents among the orders that
+    share an estimate's double, and takes the one at the rank that is still missing.
     """
-    orders = (
+    orders = materialize(
         facts.where(~any_null("sales_order_number", "order_date", "sales_amount"))
         .groupBy("sales_order_number")
-        .agg(revenue(), F.min("order_date").alias("order_date"))
+        .agg(revenue(), month_key(F.min("order_date")).alias("yyyymm"))
+        .drop("sales_order_number")
     )
-    quantiles = F.percentile_approx("revenue", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    months = orders.groupBy(period_start("order_date", "month").alias("month")).agg(
-        F.count("*").alias("order_count"), quantiles.alias("quantiles")
-    )
-    named = [F.col("quantiles")[index].alias(name) for index, name in enumerate(_QUANTILES)]
-    return months.select(month_key("month").alias("yyyymm"), "order_count", *named)
+    rough = F.col("revenue").cast("double")
+    estimates = F.percentile_approx(rough, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    months = materialize(orders.groupBy("yyyymm").agg(estimates.alias("estimates")))
+    steps = F.expr(f"array({', '.join(f'{step / _STEPS}D' for step in range(_STEPS + 1))})")
+
+    def exact(index: int, share: float) -> Column:
+        estimate = F.col("estimates")[index]
+        base, is_alike = estimate.cast("decimal(30,2)"), rough == estimate
+        cents = F.when(is_alike, F.col("revenue") - base)
+        missing = (share * F.count("*") - F.count_if(rough < estimate)) / F.count_if(is_alike)
+        step = F.greatest(F.least(F.round(missing * _STEPS), F.lit(_STEPS)), F.lit(0)).cast("int")
+        chosen = F.percentile_approx(cents, steps, _QUANTILE_ACCURACY)[step]
+        return (base + chosen).cast(AMOUNT_TOTAL)
+
+    named = [exact(at, share).alias(name) for at, (name, share) in enumerate(_QUANTILES.items())]
+    by_month = lookup(orders, months, ["yyyymm"]).groupBy("yyyymm", "estimates")
+    return by_month.agg(F.count("*").alias("order_count"), *named).drop("estimates")
 
 
 def heavy_values(

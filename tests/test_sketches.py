@@ -1,12 +1,15 @@
 """Estimates stay within their stated error of the exact figures."""
 
 from collections import Counter
+from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import queries
-from tallyhouse.analytics.sketches import heavy_values
-from tests.support import exported, records, run_sql
+from tallyhouse.analytics.sketches import heavy_values, ticket_quantiles
+from tallyhouse.schemas import GOLD_FACTS
+from tests.support import exported, frame, records, run_sql
 
 
 def test_distinct_estimates(spark, export):
@@ -30,6 +33,19 @@ def test_distinct_estimates(spark, export):
             assert abs(row[f"{name}_estimate"] - truth[name]) <= max(2, 0.05 * truth[name])
 
 
+def test_ticket_quantiles_of_amounts_that_doubles_cannot_tell_apart(spark):
+    huge = Decimal("1234567890123456.78")
+    amounts = [(1, huge)] + [(2, huge + Decimal(cents) / 100) for cents in range(1, 101)]
+    facts = [
+        {"sales_order_number": f"SO{n}", "order_date": date(2020, month, 1), "sales_amount": amount}
+        for n, (month, amount) in enumerate(amounts)
+    ]
+    alone, crowd = sorted(ticket_quantiles(frame(spark, GOLD_FACTS, facts)).collect())
+    assert alone[2:] == (huge, huge, huge)
+    for estimate, rank in zip(crowd[2:], (50, 90, 99), strict=True):
+        assert (estimate - huge) * 100 in (rank - 1, rank, rank + 1)
+
+
 def test_ticket_quantiles(spark, export):
     months = run_sql(
         """SELECT strftime(day, '%Y%m') AS yyyymm, list(value) AS tickets FROM (
