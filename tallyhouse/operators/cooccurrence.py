@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, stack, with_key_in
-from tallyhouse.sources.storage import materialize
+from tallyhouse.sources.storage import Passes, materialize
 
 # A basket with more items than this is paired block by block, in different tasks.
 _ITEMS_PER_BLOCK = 256
@@ -92,9 +92,9 @@ def frequent_itemsets(contents: DataFrame, needed: int) -> DataFrame:
         .withColumn("item", F.explode("rest"))
         .select(F.array("item").alias("stem"), "rest", F.lit(1).alias("baskets"))
     )
-    found = [sets]
+    found, passes = [sets], Passes()
     while not sets.isEmpty():
-        holders = materialize(_extend_stems(holders, sets))
+        holders = passes.store(_extend_stems(holders, sets))
         sets = materialize(
             holders.withColumn("item", F.explode("rest"))
             .groupBy("stem", "item")
@@ -102,6 +102,7 @@ def frequent_itemsets(contents: DataFrame, needed: int) -> DataFrame:
             .where(F.col("baskets") >= needed)
         )
         found.append(sets)
+    passes.discard()
     return stack(found).select(items.alias("items"), "baskets")
 
 

@@ -1,12 +1,12 @@
 """Upserts as joins. Null keys match each other, so a repeated load never adds a row twice."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import all_of
-from tallyhouse.operators.joins import lookup, stack, without_key_in
+from tallyhouse.operators.joins import lookup, stack, with_key_in, without_key_in
 
 
 def update_or_insert(
@@ -41,6 +41,20 @@ def replace_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     return stack([without_key_in(stored, batch, keys), batch])
 
 
+def rework_keys(
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    rework: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Replace the stored rows that share a key with the batch by what `rework` makes of them.
+
+    If the batch is small enough to broadcast, all other rows pass without a shuffle or a sort.
+    """
+    affected = with_key_in(stored, batch, keys, nulls_match=True)
+    return stack([without_key_in(stored, batch, keys), rework(affected)])
+
+
 def unseen_members(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys of `rows` that are not stored yet, null being a key like any other."""
     members = rows.select(*keys).distinct()

@@ -1,35 +1,33 @@
 """Answering many filtered sums at once, without joining each request to the rows it matches."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.nulls import all_of
 from tallyhouse.operators.joins import lookup, stack
 
 
-def in_requested_scopes(rows: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row once with all `keys` null, and once per narrower requested scope that covers it.
+def in_requested_scopes(
+    points: DataFrame, requests: DataFrame, fine: str, coarse: str, values: Sequence[str]
+) -> DataFrame:
+    """The points, perhaps partly summed, once for each requested scope that covers them.
 
-    A scope is a request's `keys`, in which null stands for any value. There is one equi-join for
-    each choice of limited keys, however many requests there are. Rows are only multiplied after
-    these joins, so the scope that covers everything is never shuffled before it is summed.
-    """
+    A scope limits the key `fine`, which has very many values, the key `coarse`, which has few, both
+    or neither; null stands for any value. Some scopes that nobody requested come along.
 
-    def scope(limited: Sequence[str]) -> Column:
-        return F.struct(*[F.when(F.lit(key in limited), F.col(key)).alias(key) for key in keys])
+    Scopes without a fine key come from the sums by coarse key and position. For the others, the
+    points are joined once to the requested fine keys. Each of those brings a 64-bit filter of the
+    coarse keys asked with it, which rules out most other pairs without a second join.
+    """
+    own_and_any = F.explode(F.array_distinct(F.array(coarse, F.lit(None))))
+    broad = points.groupBy(coarse, "position").agg(*[F.sum(name).alias(name) for name in values])
 
-    others, scopes = rows.drop(*keys).columns, [scope([])]
-    for size in range(1, len(keys) + 1):
-        for limited in combinations(keys, size):
-            flag = f"_is_scope_{len(scopes)}"
-            asked = requests.where(all_of(F.isnotnull(key) == (key in limited) for key in keys))
-            rows = lookup(rows, asked.select(*limited, F.lit(True).alias(flag)).distinct(), limited)
-            scopes.append(F.when(F.col(flag), scope(limited)))
-    covering = rows.withColumn("_scope", F.explode(F.array(*scopes))).where(F.isnotnull("_scope"))
-    return covering.select("_scope.*", *others)
+    bit = F.expr(f"shiftleft(1L, pmod(hash({coarse}), 64))")
+    asked = requests.groupBy(fine).agg(F.bit_or(bit).alias("_asked"))
+    narrow = lookup(points, asked, [fine], "inner").withColumn(coarse, own_and_any)
+    narrow = narrow.where(F.col("_asked").bitwiseAND(bit) != 0).drop("_asked")
+    return stack([narrow, broad.withColumn(coarse, own_and_any)])
 
 
 def with_range_sums(

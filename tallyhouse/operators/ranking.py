@@ -9,7 +9,7 @@ from tallyhouse.sources.storage import materialize
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column], count: int
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column], count: int | Column
 ) -> DataFrame:
     """The first `count` rows of each group, with their place from 1. Null keys form a group.
 

@@ -24,11 +24,14 @@ def subtotals(
     """
     cell = list(dict.fromkeys(name for columns in levels.values() for name in columns))
     counted = list(distinct.values())
-    grouping = [[*cell, name] for name in counted]
-    finest = rows.groupingSets(grouping, *cell, *counted).agg(
-        (F.grouping(counted[0]) == 0).alias("_carries_sums"),
-        *[total.alias(name) for name, total in sums.items()],
-    )
+    totals = [total.alias(name) for name, total in sums.items()]
+    if counted:
+        grouping = rows.groupingSets([[*cell, name] for name in counted], *cell, *counted)
+        finest = grouping.agg((F.grouping(counted[0]) == 0).alias("_carries_sums"), *totals)
+        once = {name: F.when(F.col("_carries_sums"), F.col(name)) for name in sums}
+        finest = finest.withColumns(once).repartition(*counted)
+    else:
+        finest = rows.groupBy(*cell).agg(*totals)
 
     def at_level(name: str) -> Column:
         having_it = [level for level, columns in levels.items() if name in columns]
@@ -36,9 +39,7 @@ def subtotals(
 
     added_up = [F.sum(name).cast(finest.schema[name].dataType).alias(name) for name in sums]
     return (
-        finest.withColumns({name: F.when(F.col("_carries_sums"), F.col(name)) for name in sums})
-        .repartition(*counted)
-        .withColumn("level_name", F.explode(F.lit(list(levels))))
+        finest.withColumn("level_name", F.explode(F.lit(list(levels))))
         .withColumns({name: at_level(name) for name in cell})
         .groupBy("level_name", *cell, *counted)
         .agg(*added_up)

@@ -8,6 +8,7 @@ from tallyhouse.functions.measures import amount_or_zero, line_count, revenue, s
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.schemas import LINE_KEY, LINE_VALUES
 from tallyhouse.semantic.model import SalesModel
+from tallyhouse.sources.storage import materialize
 
 
 def _both_layers(silver: DataFrame, gold: DataFrame, *columns: str) -> DataFrame:
@@ -19,23 +20,34 @@ def _both_layers(silver: DataFrame, gold: DataFrame, *columns: str) -> DataFrame
 
 
 def disagreements(silver: DataFrame, model: SalesModel) -> DataFrame:
-    """The order lines that one layer lacks, or that differ in their values or number of rows."""
-    facts = model.facts_with(["customer_name", "email", "item"])
+    """The order lines that one layer lacks, or that differ in their values or number of rows.
+
+    Rows are counted by key alone. Values, with their long names, are compared only for the keys
+    that both layers have.
+    """
     in_silver, in_gold = F.col("silver_rows"), F.col("gold_rows")
-    keys = (
-        _both_layers(silver, facts, *LINE_KEY, *LINE_VALUES)
-        .groupBy(*LINE_KEY, *LINE_VALUES)
+    counts = materialize(
+        _both_layers(silver, model.facts, *LINE_KEY)
+        .groupBy(*LINE_KEY)
         .agg(
             F.count_if(~F.col("in_gold")).alias("silver_rows"),
             F.count_if("in_gold").alias("gold_rows"),
         )
-        .groupBy(*LINE_KEY)
-        .agg(
-            F.bool_or((in_silver == 0) | (in_gold == 0)).alias("has_one_sided_version"),
-            F.sum(in_silver).alias("silver_rows"),
-            F.sum(in_gold).alias("gold_rows"),
-        )
     )
+    shared = counts.where((in_silver > 0) & (in_gold > 0))
+    orders, facts = (
+        lookup(rows, shared, LINE_KEY, "semi", nulls_match=True) for rows in (silver, model.facts)
+    )
+    facts = model.attach(facts, ["customer_name", "email", "item"])
+    differing = (
+        _both_layers(orders, facts, *LINE_KEY, *LINE_VALUES)
+        .groupBy(*LINE_KEY, *LINE_VALUES)
+        .agg((F.min("in_gold") == F.max("in_gold")).alias("has_one_sided_version"))
+        .where("has_one_sided_version")
+        .drop(*LINE_VALUES)
+        .distinct()
+    )
+    keys = lookup(counts, differing, LINE_KEY, nulls_match=True)
     status = (
         F.when(in_gold == 0, "missing_in_gold")
         .when(in_silver == 0, "missing_in_silver")

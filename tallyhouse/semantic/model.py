@@ -21,6 +21,7 @@ from tallyhouse.semantic.entities import (
     Entity,
     owner_of,
 )
+from tallyhouse.semantic.measures import measures_named
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import GoldTables
 
@@ -113,11 +114,18 @@ class SalesModel:
         by: Sequence[str] = (),
         filters: Filters | None = None,
     ) -> DataFrame:
-        """The sum of each measure, as sum_NAME, by any columns of the facts or their dimensions."""
-        if not measures or not set(measures) <= set(DEFAULT_SUMS):
-            raise ValueError(f"measures must be among {DEFAULT_SUMS}, not {list(measures)}")
-        rows = self.attach(self.slice(filters or {}), by)
-        return rows.groupBy(*by).agg(*[F.sum(name).alias(f"sum_{name}") for name in measures])
+        """Each of `MEASURES` by any columns of the facts or their dimensions.
+
+        The measure that is named after a column is its sum, and is returned as sum_NAME.
+        """
+        chosen = dict(zip(measures, measures_named(measures), strict=True))
+        counted = [measure.counted for measure in chosen.values() if measure.counted]
+        rows = self.attach(self.slice(filters or {}), list(dict.fromkeys([*by, *counted])))
+        values = [
+            measure.aggregate().alias(f"sum_{name}" if name in DEFAULT_SUMS else name)
+            for name, measure in chosen.items()
+        ]
+        return rows.groupBy(*by).agg(*values)
 
     def traverse(self, start: Dimension, filters: Filters, target: Dimension) -> DataFrame:
         """The members of `target` that share a selected sale with a member of `start`.

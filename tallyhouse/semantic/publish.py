@@ -24,6 +24,7 @@ from tallyhouse.semantic.entities import (
 from tallyhouse.semantic.model import SalesModel
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.catalog import sql_text
+from tallyhouse.sources.storage import materialize
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -112,44 +113,44 @@ def bind_members(model: SalesModel, dimension: Dimension) -> DataFrame:
     return entities.select(F.lit(dimension.name).alias("entity"), "*")
 
 
-def entity_rows(model: SalesModel, entity: Entity) -> DataFrame:
-    """The graph's nodes of one kind: one row of typed properties per complete identity.
-
-    Where facts share a key, the one with the smallest values describes the sale.
-    """
-    if isinstance(entity, Dimension):
-        return typed_properties(model.members(entity))
-    sales = model.facts.where(~any_null(*SALES.identity)).drop(DATE.key)
-    values = [F.asc_nulls_last(name) for name in sales.drop(*SALES.identity).columns]
-    return typed_properties(keep_first(sales, SALES.identity, values))
-
-
-def edges(model: SalesModel, dimension: Dimension) -> DataFrame:
-    """The distinct edges of one relationship, from a Sales entity to an existing member."""
-    links = model.facts.where(~any_null(*SALES.identity, dimension.key))
-    links = lookup(links, model.members(dimension).select(dimension.key), [dimension.key], "semi")
-    return links.select(
-        *SALES.identity,
-        F.lit(dimension.relationship).alias("relationship"),
-        F.lit(dimension.name).alias("target_entity"),
-        F.col(dimension.key).cast("long").alias("target_id"),
-    ).distinct()
+def _edges(model: SalesModel, sales: DataFrame) -> DataFrame:
+    """An edge from each of the facts to each existing member that it points at."""
+    edges = []
+    for dimension in DIMENSIONS:
+        members = model.members(dimension).select(dimension.key, F.lit(True).alias(dimension.name))
+        sales = lookup(sales, members, [dimension.key])
+        edge = F.struct(
+            F.lit(dimension.relationship).alias("relationship"),
+            F.lit(dimension.name).alias("target_entity"),
+            F.col(dimension.key).cast("long").alias("target_id"),
+        )
+        edges.append(F.when(F.col(dimension.name), edge))
+    return sales.select(*SALES.identity, F.inline(F.array(*edges))).dropna(subset="target_id")
 
 
 def publish_graph(model: SalesModel, warehouse: Warehouse) -> None:
     """Write the tables entity_sales, entity_customer, entity_product, entity_date and the edges.
 
-    Each entity table carries its identity, description and synonyms as table properties.
+    Each entity table has one row of typed properties per complete identity, and carries its
+    identity, description and synonyms as table properties. Where facts share a key, the one with
+    the smallest values describes the sale. One grouping of the keys finds those few, and all other
+    facts become entities and edges without being deduplicated.
     """
+    key, sales = SALES.identity, model.facts.where(~any_null(*SALES.identity))
+    repeated = materialize(sales.groupBy(*key).count().where(F.col("count") > 1).drop("count"))
+    single, shared = (lookup(sales, repeated, key, how) for how in ("anti", "semi"))
+    values = [F.asc_nulls_last(name) for name in sales.drop(*key, DATE.key).columns]
+    nodes = {dimension: model.members(dimension) for dimension in DIMENSIONS}
+    nodes[SALES] = stack([single, keep_first(shared, key, values)]).drop(DATE.key)
+    edges = stack([_edges(model, single), _edges(model, shared).distinct()])
 
     def publish_entity(entity: Entity) -> None:
         table = warehouse.table(f"entity_{entity.name.lower()}")
-        table.replace(entity_rows(model, entity))
+        table.replace(typed_properties(nodes[entity]))
         _describe(table, entity)
 
-    all_edges = stack(edges(model, dimension) for dimension in DIMENSIONS)
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.table(EDGES_TABLE).replace(all_edges),
+        lambda: warehouse.table(EDGES_TABLE).replace(edges),
         *[partial(publish_entity, entity) for entity in ENTITIES],
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import stack
 from tallyhouse.semantic import publish
+from tallyhouse.semantic.comparisons import Period, compare_by_terms
 from tallyhouse.semantic.entities import CUSTOMER, DATE, DEFAULT_SUMS, DIMENSIONS, ENTITIES, PRODUCT
 from tallyhouse.semantic.model import SalesModel
 from tallyhouse.semantic.requests import answer_requests
@@ -92,6 +93,26 @@ def summarize_by_business_terms(
     return summarize_by_terms(SalesModel.read(spark, folder), measures, by, where)
 
 
+def compare_named_periods(
+    spark: SparkSession,
+    folder: str,
+    measures: Sequence[str] = (
+        "Faturamento",
+        "Qtd",
+        "Imposto",
+        "Faturamento médio",
+        "Preço unitário médio",
+        "Número de pedidos",
+        "Ticket médio",
+    ),
+    by: Sequence[str] = ("Cliente", "Produto", "Tamanho"),
+    base: Period = (None, "Ago-2020"),
+    other: Period = ("Set-2020", "202108"),
+) -> DataFrame:
+    """Totals, averages and order counts of two spans of months, overall and by each breakdown."""
+    return compare_by_terms(SalesModel.read(spark, folder), measures, by, base, other)
+
+
 def answer_metric_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The answer to every structured request, each with its own measure, filters and period."""
     requests = read_table(spark, folder, "metric_requests")

@@ -111,3 +111,32 @@ SELECT request_id, measure,
        CASE WHEN measure IS NOT NULL THEN coalesce(lines, 0) END AS line_count, answer
 FROM requests LEFT JOIN matches USING (request_id)
 """
+
+_COMPARED = {
+    "Faturamento": "sum(sales_amount) FILTER ({0})",
+    "Qtd": "sum(quantity) FILTER ({0})",
+    "Imposto": "sum(tax) FILTER ({0})",
+    "Faturamento médio": "avg(sales_amount) FILTER ({0})",
+    "Preço unitário médio": "avg(unit_price) FILTER ({0})",
+    "Número de pedidos": "count(DISTINCT sales_order_number) FILTER ({0})",
+    "Ticket médio": """CAST(sum(sales_amount) FILTER ({0}) AS DOUBLE)
+                       / nullif(count(DISTINCT sales_order_number) FILTER ({0}), 0)""",
+}
+_BOTH_PERIODS = " UNION ALL ".join(
+    f"""
+    SELECT breakdown, member, '{term}' AS measure,
+           CAST({value.format("in_base")} AS DOUBLE) AS base_value,
+           CAST({value.format("NOT in_base")} AS DOUBLE) AS other_value
+    FROM members GROUP BY breakdown, member"""
+    for term, value in _COMPARED.items()
+)
+COMPARE_NAMED_PERIODS = f"""
+WITH members AS (
+    SELECT f.*, order_date < DATE '2020-09-01' AS in_base,
+           unnest(['Cliente', 'Produto', 'Tamanho', 'all']) AS breakdown,
+           unnest([CAST(customer_id AS VARCHAR), CAST(f.product_id AS VARCHAR), item_size, NULL])
+               AS member
+    FROM gold_facts f LEFT JOIN gold_products p ON p.product_id = f.product_id
+    WHERE order_date < DATE '2021-09-01')
+SELECT *, other_value / nullif(base_value, 0) AS ratio FROM ({_BOTH_PERIODS})
+"""

@@ -47,11 +47,12 @@ def answer_requests(requests: DataFrame, facts: DataFrame) -> DataFrame:
     for column in MEASURE_SYNONYMS:
         values[f"sum_{column}"] = F.col(column)
         values[f"count_{column}"] = F.isnotnull(column).cast("int")
-    points = in_requested_scopes(facts, ranges, _SCOPE).select(
+    sales = facts.select(
         *_SCOPE,
         F.coalesce(day("order_date"), F.lit(_UNDATED)).alias("position"),
         *[value.alias(name) for name, value in values.items()],
     )
+    points = in_requested_scopes(sales, ranges, *_SCOPE, list(values))
 
     sums = [
         F.when((F.col("measure") == name) & (F.col(f"count_{name}") > 0), F.col(f"sum_{name}"))

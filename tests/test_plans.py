@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.lines import latest_lines
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.merge import replace_by_key, update_or_insert
+from tallyhouse.operators.merge import replace_by_key, rework_keys, update_or_insert
 from tallyhouse.reports import REPORTS
+from tallyhouse.sources.storage import materialize
 from tallyhouse.sources.tables import read_table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -70,6 +71,19 @@ def test_number_of_shuffles(spark, settings, plan, generated_export, name, shuff
     assert plan(REPORTS[name](spark, generated_export)).count("Exchange") == shuffles
 
 
+def test_requests_shuffle_the_unreduced_facts_once(spark, settings, plan, generated_export):
+    settings(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    steps = plan(REPORTS["answer_metric_requests"](spark, generated_export))
+    kinds = " ".join(re.findall(r"\bExchange|Aggregate|FileScan|gold_facts", steps))
+    assert kinds.count("Exchange FileScan gold_facts") == 1
+
+
+def test_small_batch_is_merged_without_shuffling_the_stored_rows(spark, plan):
+    stored = spark.range(10**9).selectExpr("id AS key", "id AS value")
+    batch = materialize(spark.range(5).selectExpr("id AS key", "id AS value"))
+    assert "SortMergeJoin" not in plan(rework_keys(stored, batch, ["key"], lambda rows: rows))
+
+
 def test_filters_and_columns_reach_the_scans(spark, plan, generated_export):
     steps = plan(REPORTS["customer_sales_in_month"](spark, generated_export), "formatted")
     assert "EqualTo(email," in steps and "EqualTo(yyyymm,201908)" in steps

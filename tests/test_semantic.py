@@ -1,12 +1,15 @@
 """The semantic layer with parameters other than the defaults, and what it publishes."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules_sql import REVENUE, UNITS
 from tallyhouse.plans.loads import load_delivery
-from tallyhouse.schemas import ORDER_LINES
+from tallyhouse.schemas import GOLD_CUSTOMERS, GOLD_DATES, GOLD_FACTS, GOLD_PRODUCTS, ORDER_LINES
 from tallyhouse.semantic import publish
+from tallyhouse.semantic.comparisons import compare_by_terms
 from tallyhouse.semantic.entities import CUSTOMER, DATE, DIMENSIONS, ENTITIES, PRODUCT, SALES
 from tallyhouse.semantic.model import SalesModel
 from tallyhouse.semantic.queries_sql import SEMANTIC_MODEL_PUBLISH, SUMMARIZE_BY_BUSINESS_TERMS
@@ -46,6 +49,53 @@ def test_unknown_terms_and_unsummable_measures_are_rejected(model):
         summarize_by_terms(model, ["Cliente"])
 
 
+@pytest.fixture
+def small_model(spark) -> SalesModel:
+    """Made-up sales: order, product, month of 2019, price and amount."""
+    sales = [("A", 1, 7, 10, 20), ("A", 2, 8, 30, 40), ("B", 1, 8, 50, 90), ("B", 1, 8, None, 20)]
+    columns = ("sales_order_number", "product_id", "order_date", "unit_price", "sales_amount")
+    facts = [
+        dict(zip(columns, (order, product, date(2019, month, 1), *money)), date_key=month)
+        for order, product, month, *money in sales
+    ]
+    dates = [{"date_key": month, "yyyymm": f"20190{month}"} for month in (7, 8)]
+    return SalesModel(
+        frame(spark, GOLD_FACTS, facts),
+        frame(spark, GOLD_CUSTOMERS, []),
+        frame(spark, GOLD_PRODUCTS, [(1, "Cap, M", "Cap", "M")]),
+        frame(spark, GOLD_DATES, dates),
+    )
+
+
+@pytest.mark.parametrize("month", ["Ago-2019", "aug-2019", "201908", ["Ago-2019", "Set-2019"]])
+def test_averages_and_counts_of_a_month_by_any_label(small_model, month):
+    measures = ["Faturamento médio", "Preço unitário médio", "Número de pedidos", "Ticket médio"]
+    rows = summarize_by_terms(small_model, measures, where={"Mês-Ano": month})
+    assert bag(rows) == {(50, 40, 2, 75): 1}
+
+
+def test_periods_may_overlap_and_be_open(small_model):
+    measures, periods = ["Total", "Número de pedidos"], [(None, "Jul-2019"), ("201907", None)]
+    assert set(bag(compare_by_terms(small_model, measures, ["Variação"], *periods))) == {
+        ("all", None, "Total", 20, 170, 8.5),
+        ("all", None, "Número de pedidos", 1, 2, 2),
+        ("Variação", "M", "Total", 20, 130, 6.5),
+        ("Variação", "M", "Número de pedidos", 1, 2, 2),
+        ("Variação", None, "Total", None, 40, None),
+        ("Variação", None, "Número de pedidos", 0, 1, None),
+    }
+    sums_only = compare_by_terms(small_model, ["Total"], [], *periods)
+    assert bag(sums_only) == {("all", None, "Total", 20, 170, 8.5): 1}
+
+
+@pytest.mark.parametrize("label", ["Agosto", "201913", "Xyz-2019", ""])
+def test_unknown_months_are_rejected(small_model, label):
+    with pytest.raises(UnknownTerm):
+        compare_by_terms(small_model, ["Qtd"], [], (label, None), (None, None))
+    with pytest.raises(UnknownTerm):
+        summarize_by_terms(small_model, ["Qtd"], where={"Mês-Ano": label})
+
+
 def test_synonyms_give_the_same_rows(model, awkward_export):
     rows = summarize_by_terms(
         model, ["Total", "quantity", "Taxa"], ["Cliente", "Período Mensal"], {"Variação": ["M"]}
