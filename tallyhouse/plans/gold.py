@@ -4,19 +4,19 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_attributes, date_key
-from tallyhouse.functions.measures import revenue, sales_amount
+from tallyhouse.functions.measures import sales_amount
 from tallyhouse.functions.nulls import differs
 from tallyhouse.functions.text import split_item, split_name
 from tallyhouse.lines import modified_since
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, stack, without_key_in
 from tallyhouse.operators.keys import assign_ids, greatest_id
 from tallyhouse.operators.merge import replace_by_key, unseen_members
+from tallyhouse.plans.fact_counts import FactCounts, count_facts
 from tallyhouse.quality.profiles import key_uniqueness, preview_latest
 from tallyhouse.schemas import (
     CUSTOMER_KEY,
@@ -34,15 +34,6 @@ from tallyhouse.sources.warehouse import GoldTables, order_shard
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class FactCounts:
-    """The size of the fact table, and how much of it cannot reach the date dimension."""
-
-    rows: int
-    without_date_key: int
-    revenue: Decimal | None
-
-
 @dataclass(frozen=True)
 class GoldReport:
     """The star schema after a load."""
@@ -73,10 +64,14 @@ def load_gold(
     """
     orders = modified_since(read_location(spark, silver_location, SILVER_ORDERS), changed_since)
     added_columns = upgrade_schema(gold)
-    load_dimensions(orders, gold, gold.facts.read(GOLD_FACTS))
+    _, shards = side_by_side(
+        spark,
+        lambda: load_dimensions(orders, gold, gold.facts.read(GOLD_FACTS)),
+        orders.select(order_shard(gold.facts)).distinct().collect,
+    )
     if before_facts:
         before_facts()
-    load_facts(orders, gold)
+    load_facts(orders, gold, [shard for (shard,) in shards])
     return _report(spark, gold, added_columns)
 
 
@@ -106,7 +101,8 @@ def backfill_date_keys(gold: GoldTables) -> None:
 
     unlinked = dated.where(differs("date_key", date_key("order_date")))
     linked = F.coalesce(date_key("order_date"), "date_key")
-    gold.facts.merge(unlinked, lambda facts, _: facts.withColumn("date_key", linked), order_shard())
+    shard = order_shard(gold.facts)
+    gold.facts.merge(unlinked, lambda facts, _: facts.withColumn("date_key", linked), shard)
 
 
 def load_dimensions(orders: DataFrame, gold: GoldTables, ids_in_use: DataFrame) -> None:
@@ -178,38 +174,35 @@ def build_facts(
     return facts.select(GOLD_FACTS.names)
 
 
-def load_facts(orders: DataFrame, gold: GoldTables) -> None:
+def load_facts(orders: DataFrame, gold: GoldTables, shards: Sequence[int] | None = None) -> None:
     """Upsert the facts of the given Silver rows, using the dimensions as they are stored."""
     facts = build_facts(orders, gold.customers.read(), gold.products.read(), gold.dates.read())
-    gold.facts.merge(
-        facts, lambda stored, batch: replace_by_key(stored, batch, LINE_KEY), order_shard()
-    )
 
+    def upsert(stored: DataFrame, _: DataFrame) -> DataFrame:
+        # The keys are those of the Silver rows, so the dimensions are joined only once.
+        return stack([without_key_in(stored, orders, LINE_KEY), facts])
 
-def count_facts(facts: DataFrame) -> FactCounts:
-    """Count the facts, and warn of those without a date key."""
-    totals = facts.agg(F.count("*"), F.count_if(F.isnull("date_key")), revenue()).first()
-    counts = FactCounts(*totals)
-    if counts.without_date_key:
-        log.warning("gold: %d of %d facts have no date key", counts.without_date_key, counts.rows)
-    return counts
+    gold.facts.merge(facts, upsert, order_shard(gold.facts), shards)
 
 
 def _report(spark: SparkSession, gold: GoldTables, added_columns: list[str]) -> GoldReport:
-    facts, dates = gold.facts.read(), gold.dates.read()
-    fact_counts, customer_rows, product_rows, date_keys, latest_facts, latest_dates = side_by_side(
+    def inspect_facts() -> tuple[FactCounts, list[Row]]:
+        counts = count_facts(gold.facts)
+        return counts, preview_latest(gold.facts.read(), 10, counts.last_day)
+
+    dates = gold.dates.read()
+    (fact_counts, latest_facts), customers, products, date_keys, latest_dates = side_by_side(
         spark,
-        lambda: count_facts(facts),
+        inspect_facts,
         gold.customers.read().count,
         gold.products.read().count,
         key_uniqueness(dates, ["date_key"]).first,
-        lambda: preview_latest(facts, 10),
         lambda: preview_latest(dates, 5),
     )
     report = GoldReport(
         fact_counts,
-        customer_rows,
-        product_rows,
+        customers,
+        products,
         date_keys.row_count,
         date_keys.distinct_keys,
         added_columns,

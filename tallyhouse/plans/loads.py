@@ -3,20 +3,21 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import utc_run_time
+from tallyhouse.functions.dates import AUDIT_CUTOFF, utc_run_time
 from tallyhouse.lines import modified_since
 from tallyhouse.operators.compare import compare_states
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.joins import stack, without_key_in
 from tallyhouse.plans.bronze import BronzeReport, load_bronze
 from tallyhouse.plans.gold import GoldReport, load_gold
 from tallyhouse.plans.silver import SilverReport, merge_lines
 from tallyhouse.quality.gate import GateFailed, record_checks
 from tallyhouse.schemas import AMOUNT_TOTAL, INSTANT, INT, LONG, TEXT, struct
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import describe_files
 from tallyhouse.sources.order_csv import CSV_NAMES, read_order_files
 from tallyhouse.sources.storage import staged
@@ -49,8 +50,9 @@ _SILVER_COUNTS = struct(
     rows_stored=LONG,
 )
 MERGED_DELIVERIES = struct(_SILVER_COUNTS, delivery_name=TEXT, run_time=INSTANT)
-# How far the last finished load of Bronze files got.
-FILE_PROGRESS = struct(newest_file_ts=INSTANT, run_time=INSTANT)
+# The Bronze files as the last finished load of files found them.
+_FILE_STATE = struct(uri_name=TEXT, length=LONG, modificationTime=INSTANT)
+LOADED_FILES = struct(_FILE_STATE, run_time=INSTANT)
 
 
 @dataclass(frozen=True)
@@ -69,67 +71,87 @@ def load_warehouse(
     run_time: datetime | None = None,
     database: str | None = None,
     allowed_violations: int | None = None,
+    cutoff: date = AUDIT_CUTOFF,
+    header: bool = True,
 ) -> LoadReport:
     """Run all layers in order, from a folder of ZIP archives to a queryable star schema.
 
     Nulls and repeated keys are recorded in the table quality_checks before each next layer. They
     only stop the load, with `GateFailed`, if `allowed_violations` is given and Silver exceeds it.
+    Orders dated before `cutoff` are flagged, and `header` says whether files start with one.
     """
     run_time = utc_run_time(run_time)
     warehouse = Warehouse(spark, root, database)
     folder = warehouse.bronze_folder
     bronze = load_bronze(spark, archive_folder, folder, warehouse.database, run_time)
-    return replace(_load_files(warehouse, run_time, allowed_violations), bronze=bronze)
+    with staged(_bronze_listing(warehouse)) as listing:
+        report = _load_files(warehouse, listing, run_time, allowed_violations, cutoff, header)
+    return replace(report, bronze=bronze)
 
 
 def load_changed_files(
-    warehouse: Warehouse, allowed_violations: int | None = None
+    warehouse: Warehouse,
+    allowed_violations: int | None = None,
+    cutoff: date = AUDIT_CUTOFF,
+    header: bool = True,
 ) -> LoadReport | None:
     """Like `load_warehouse` after Bronze, for only the files added or replaced since the last load.
 
-    A line's stored version stays if it came from a greater file name, as when all files are read.
-    Files must not land meanwhile. Returns None if there was nothing to do.
+    A file is read unless that load saw one of the same name, size and modification time, so it does
+    not matter how old a copied file claims to be. A line's stored version stays if it came from a
+    greater file name, as when all files are read. Returns None if there was nothing to do.
     """
-    last = _only_row(warehouse.table("file_progress").read(FILE_PROGRESS))
-    if last is None:
-        return _load_files(warehouse, utc_run_time(), allowed_violations)
-    if _newest_file_time(warehouse) == last["newest_file_ts"]:
-        return None
-    since = last["run_time"] + timedelta.resolution
-    run_time = max(utc_run_time(), since)
-    return _load_files(warehouse, run_time, allowed_violations, last["newest_file_ts"], since)
+    loaded = warehouse.table("loaded_files").read(LOADED_FILES)
+    last_run = _only_row(loaded.agg(F.max("run_time").alias("last")))["last"]
+    settings = allowed_violations, cutoff, header
+    with staged(_bronze_listing(warehouse)) as listing:
+        if last_run is None:
+            return _load_files(warehouse, listing, utc_run_time(), *settings)
+        # These names are a part of the listing that Spark itself keeps in order to plan any scan.
+        changed = without_key_in(listing, loaded, _FILE_STATE.names).select("uri_name").collect()
+        if not changed:
+            return None
+        since = last_run + timedelta.resolution
+        run_time, names = max(utc_run_time(), since), [name for (name,) in changed]
+        return _load_files(warehouse, listing, run_time, *settings, names, since)
+
+
+def _bronze_listing(warehouse: Warehouse) -> DataFrame:
+    files = describe_files(warehouse.spark.read, warehouse.bronze_folder, CSV_NAMES)
+    return files.select(_FILE_STATE.names)
 
 
 def _load_files(
     warehouse: Warehouse,
+    listing: DataFrame,
     run_time: datetime,
     allowed_violations: int | None,
-    written_after: datetime | None = None,
+    cutoff: date,
+    header: bool,
+    only: list[str] | None = None,
     changed_since: datetime | None = None,
 ) -> LoadReport:
-    """Carry Bronze files through Silver and Gold, with checks before each, and note how far."""
+    """Carry Bronze files through Silver and Gold, with checks before each, and note them as loaded.
+
+    The `listing` was taken before any file is read, so one that changes meanwhile is read again.
+    """
     spark, checks = warehouse.spark, warehouse.table("quality_checks")
-    progress = {"newest_file_ts": _newest_file_time(warehouse), "run_time": run_time}
-    delivered = read_order_files(spark, warehouse.bronze_folder, written_after=written_after)
-    with staged(delivered) as lines:
-        record_checks(lines, checks, "bronze", run_time)
-        is_partial = written_after is not None
-        silver = merge_lines(lines, warehouse.silver, run_time, keep_newer_files=is_partial)
+    with staged(read_order_files(spark, warehouse.bronze_folder, header, only)) as lines:
+        _, silver = side_by_side(
+            spark,
+            lambda: record_checks(lines, checks, "bronze", run_time),
+            lambda: merge_lines(lines, warehouse.silver, run_time, cutoff, only is not None),
+        )
 
     orders = modified_since(warehouse.silver.read(), changed_since)
-    passed = record_checks(orders, checks, "silver", run_time, allowed_violations or 0)
+    passed = record_checks(orders, checks, "silver", run_time, allowed_violations or 0, cutoff)
     if not passed and allowed_violations is not None:
         raise GateFailed(f"Gold was not loaded; the failed checks are in {checks.name}")
     gold = load_gold(spark, warehouse.silver.location, warehouse.gold, changed_since)
-    warehouse.table("file_progress").replace(literal_rows(spark, FILE_PROGRESS, progress))
+    warehouse.table("loaded_files").replace(listing.withColumn("run_time", F.lit(run_time)))
     return _logged(warehouse, run_time, LoadReport(silver, gold))
 
 
-def _newest_file_time(warehouse: Warehouse) -> datetime | None:
-    files = describe_files(warehouse.spark.read, warehouse.bronze_folder, CSV_NAMES)
-    return _only_row(files.agg(F.max("modificationTime").alias("newest")))["newest"]
-
-
 def _only_row(rows: DataFrame) -> dict | None:
     """The one row of a result, if it has any, with timestamps that know their zone."""
     return next(iter(rows.toArrow().to_pylist()), None)
@@ -142,6 +164,7 @@ def load_delivery(
     only_changed: bool = False,
     name: str | None = None,
     before_facts: Callable[[], None] | None = None,
+    cutoff: date = AUDIT_CUTOFF,
 ) -> LoadReport:
     """Carry one delivery of typed order lines through Silver and Gold.
 
@@ -153,9 +176,9 @@ def load_delivery(
     """
     run_time = utc_run_time(run_time)
     if name is None:
-        silver = merge_lines(lines, warehouse.silver, run_time)
+        silver = merge_lines(lines, warehouse.silver, run_time, cutoff)
     else:
-        silver, run_time = _merge_once(warehouse, name, lines, run_time)
+        silver, run_time = _merge_once(warehouse, name, lines, run_time, cutoff)
     gold = load_gold(
         warehouse.spark,
         warehouse.silver.location,
@@ -167,7 +190,7 @@ def load_delivery(
 
 
 def _merge_once(
-    warehouse: Warehouse, name: str, lines: DataFrame, run_time: datetime
+    warehouse: Warehouse, name: str, lines: DataFrame, run_time: datetime, cutoff: date
 ) -> tuple[SilverReport, datetime]:
     merged = warehouse.table("merged_deliveries")
     attempts = merged.read(MERGED_DELIVERIES).where(F.col("delivery_name") == name)
@@ -176,25 +199,31 @@ def _merge_once(
         counts = {column: earlier[column] for column in _SILVER_COUNTS.names}
         return SilverReport(**counts), utc_run_time(earlier["run_time"])
 
-    report = merge_lines(lines, warehouse.silver, run_time)
+    report = merge_lines(lines, warehouse.silver, run_time, cutoff)
     record = vars(report) | {"delivery_name": name, "run_time": run_time}
     merged.append(literal_rows(warehouse.spark, MERGED_DELIVERIES, record))
     return report, run_time
 
 
 def load_gold_if_sound(
-    warehouse: Warehouse, run_time: datetime | None = None, allowed_violations: int = 0
+    warehouse: Warehouse,
+    run_time: datetime | None = None,
+    allowed_violations: int = 0,
+    cutoff: date = AUDIT_CUTOFF,
 ) -> GoldReport | None:
     """Check Silver, store the results, and load Gold only if every check passes."""
-    checks = warehouse.table("quality_checks")
-    if not record_checks(warehouse.silver.read(), checks, "silver", run_time, allowed_violations):
+    orders, checks = warehouse.silver.read(), warehouse.table("quality_checks")
+    if not record_checks(orders, checks, "silver", run_time, allowed_violations, cutoff):
         log.warning("gold: not loaded; the failed checks are in %s", checks.name)
         return None
     return load_gold(warehouse.spark, warehouse.silver.location, warehouse.gold)
 
 
 def check_reload(
-    warehouse: Warehouse, lines: DataFrame, run_time: datetime | None = None
+    warehouse: Warehouse,
+    lines: DataFrame,
+    run_time: datetime | None = None,
+    cutoff: date = AUDIT_CUTOFF,
 ) -> DataFrame:
     """Load an already loaded delivery again and count, per table, the rows that this changes.
 
@@ -209,7 +238,7 @@ def check_reload(
         "dates": gold.dates,
     }
     before = {name: table.read() for name, table in tables.items()}
-    load_delivery(warehouse, lines, run_time)
+    load_delivery(warehouse, lines, run_time, cutoff=cutoff)
     changes = stack(
         compare_states(before[name], table.read(), ignore=["modified_ts"]).select(
             F.lit(name).alias("table_name"), "*"

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import AUDIT_CUTOFF, month_key
 from tallyhouse.functions.measures import revenue, units
-from tallyhouse.plans import bronze, gold, loads, silver
+from tallyhouse.plans import bronze, gold, history, loads, repair, silver, validated
+from tallyhouse.plans.fact_counts import count_facts
 from tallyhouse.semantic.model import SalesModel
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import raw
@@ -144,9 +145,8 @@ def fact_load(spark: SparkSession, folder: str) -> DataFrame:
     """The facts after upserting Silver against the dimensions as they stand."""
     tables = Warehouse.scratch(spark, folder, *_GOLD_TABLES).gold
     gold.load_facts(read_table(spark, folder, "silver_orders"), tables)
-    facts = tables.facts.read()
-    gold.count_facts(facts)
-    return facts
+    count_facts(tables.facts)
+    return tables.facts.read()
 
 
 def date_key_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,6 +201,26 @@ def warehouse_reload_check(spark: SparkSession, folder: str) -> DataFrame:
     return loads.check_reload(warehouse, lines, REHEARSAL_TIME + timedelta(days=1))
 
 
+def warehouse_validated_load(
+    spark: SparkSession, folder: str, header: bool = False, cutoff: date = date(2020, 1, 1)
+) -> DataFrame:
+    """What became of each Bronze file's lines, when only valid ones enter an empty warehouse."""
+    files = raw.bronze_folder(spark, folder)
+    return validated.load_validated(Warehouse.scratch(spark), files, REHEARSAL_TIME, cutoff, header)
+
+
+def warehouse_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """What a repair removes and corrects in Silver, the facts, the products and the dates."""
+    warehouse = Warehouse.scratch(spark, folder, *repair.REPAIRED_TABLES)
+    return repair.repair_warehouse(warehouse, REHEARSAL_TIME)
+
+
+def order_line_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each delivered order line, with the time during which it was in force."""
+    table = Warehouse.scratch(spark).table(history.HISTORY_TABLE)
+    return history.store_history(raw.delivered_lines(spark, folder), table)
+
+
 class _PlannedStop(Exception):
     """Ends the first attempt of the recovery drill."""
 

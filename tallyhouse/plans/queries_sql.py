@@ -1,6 +1,8 @@
 """What the loads store, as DuckDB SQL. New ids are arbitrary, so some results leave them out."""
 
 from tallyhouse.functions.rules_sql import (
+    CSV_FIELDS,
+    CSV_LINES,
     CSV_ORDER_LINES,
     DATE_KEY,
     IS_FLAGGED,
@@ -166,3 +168,66 @@ facts AS (
 SELECT {MONTH_KEY} AS yyyymm, count(*) AS fact_rows, {UNITS} AS units, {REVENUE} AS revenue
 FROM facts GROUP BY 1
 """
+
+ORDER_LINE_HISTORY = f"""
+WITH changes AS (
+    SELECT * FROM {newest(cleaned("order_lines"), within=f"{KEY}, exported_ts")}
+    QUALIFY lag(row({VALUES})) OVER (PARTITION BY {KEY} ORDER BY exported_ts)
+            IS DISTINCT FROM row({VALUES}))
+SELECT {KEY}, CAST(row_number() OVER in_time AS INTEGER) AS version, {VALUES}, file_name,
+       exported_ts AS valid_from, lead(exported_ts) OVER in_time AS valid_to
+FROM changes WINDOW in_time AS (PARTITION BY {KEY} ORDER BY exported_ts)
+"""
+
+
+def _without_repeats(table: str, identity: str) -> str:
+    return f"""
+    SELECT '{table}', count(*), 0, (SELECT count(*) FROM (SELECT DISTINCT {identity} FROM {table})),
+           NULL, NULL
+    FROM {table}"""
+
+
+WAREHOUSE_REPAIR = f"""
+WITH survivors AS (
+    SELECT product_id, min(product_id) OVER (PARTITION BY item) AS survivor FROM gold_products),
+corrected AS (
+    SELECT f.*, coalesce(survivor, f.product_id) AS new_product,
+           coalesce({SALES_AMOUNT}, sales_amount) AS new_amount
+    FROM gold_facts f LEFT JOIN survivors s ON s.product_id = f.product_id),
+repaired AS (
+    SELECT DISTINCT * EXCLUDE (product_id, new_amount) REPLACE (new_amount AS sales_amount)
+    FROM corrected),
+counts AS (
+    SELECT 'gold_facts' AS table_name, count(*) AS rows_before,
+           count(*) FILTER (new_product IS DISTINCT FROM product_id
+                            OR new_amount IS DISTINCT FROM sales_amount) AS rows_corrected,
+           (SELECT count(*) FROM repaired) AS rows_after,
+           {REVENUE} AS revenue_before, (SELECT {REVENUE} FROM repaired) AS revenue_after
+    FROM corrected
+    UNION ALL {_without_repeats("silver_orders", f"{KEY}, {VALUES}")}
+    UNION ALL {_without_repeats("gold_products", "item")}
+    UNION ALL {_without_repeats("gold_dates", "order_date")})
+SELECT table_name, rows_before, rows_corrected, rows_before - rows_after AS rows_removed,
+       rows_after, revenue_before, revenue_after
+FROM counts
+"""
+
+WAREHOUSE_VALIDATED_LOAD = f"""
+WITH lines AS (
+    SELECT {", ".join(f"{value} AS {name}" for name, value in CSV_FIELDS.items())}, file_name
+    FROM {CSV_LINES} WHERE line <> ''),
+valid AS (SELECT * FROM lines WHERE COLUMNS(* EXCLUDE (customer_name, email)) IS NOT NULL),
+kept AS (SELECT *, {SALES_AMOUNT} AS sales_amount FROM {newest(cleaned("valid"))}),
+counts AS (
+    SELECT file_name,
+           (SELECT count(*) FROM lines WHERE file_name = f.file_name) AS lines_read,
+           (SELECT count(*) FROM valid WHERE file_name = f.file_name) AS valid_lines,
+           (SELECT count(*) FROM kept WHERE file_name = f.file_name) AS fact_rows,
+           (SELECT count(*) FROM kept
+            WHERE file_name = f.file_name AND order_date < DATE '2020-01-01') AS flagged_rows,
+           (SELECT {REVENUE} FROM kept WHERE file_name = f.file_name) AS revenue
+    FROM bronze_files f WHERE lower(file_name) LIKE '%.csv')
+SELECT file_name, lines_read, lines_read - valid_lines AS lines_quarantined,
+       valid_lines - fact_rows AS lines_superseded, fact_rows, flagged_rows, revenue
+FROM counts
+"""

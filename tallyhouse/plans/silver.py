@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import partial
@@ -12,8 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import AUDIT_CUTOFF, flag_before, utc_run_time
 from tallyhouse.functions.measures import line_count
 from tallyhouse.lines import latest_lines
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.merge import update_or_insert
+from tallyhouse.operators.merge import rework_keys, update_or_insert
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.quality.profiles import preview_latest
 from tallyhouse.schemas import LINE_KEY
@@ -58,8 +58,11 @@ def upsert_orders(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def upsert_winners(stored: DataFrame, batch: DataFrame, precedence: Sequence[Column]) -> DataFrame:
     """Like `upsert_orders`, except that a stored row stays if it comes first in `precedence`."""
-    rivals = lookup(stored, batch, LINE_KEY, "semi", nulls_match=True)
-    return upsert_orders(stored, keep_first(rivals.unionByName(batch), LINE_KEY, precedence))
+
+    def contest(rivals: DataFrame) -> DataFrame:
+        return upsert_orders(rivals, keep_first(rivals.unionByName(batch), LINE_KEY, precedence))
+
+    return rework_keys(stored, batch, LINE_KEY, contest)
 
 
 def merge_lines(
@@ -75,24 +78,26 @@ def merge_lines(
     row stays as it is if it came from a greater file name than the delivered line.
     """
     stored_before = silver.read().count() if silver.exists() else 0
-    # Counting keys takes a shuffle. A first load needs none: it stores exactly one row per key.
-    keys = [F.count_distinct(F.struct(*LINE_KEY)).alias("keys")] if stored_before else []
-    shards = lines.groupBy(order_shard().alias("shard")).agg(line_count(), *keys).collect()
-
-    batch = as_silver_rows(lines, run_time, cutoff)
     by_file = partial(upsert_winners, precedence=[F.desc("file_name"), F.desc("modified_ts")])
     upsert = by_file if keep_newer_files else upsert_orders
-    silver.merge(batch, upsert, order_shard(), [row.shard for row in shards])
+    shard, rows = order_shard(silver), as_silver_rows(lines, run_time, cutoff)
+    # A merge reads the batch twice, and broadcasts it if it knows it to be small. A first load
+    # reads it once, and stores exactly its rows.
+    with staged(rows) if stored_before else nullcontext(rows) as batch:
+        by_shard = (batch if stored_before else lines).groupBy(shard.alias("shard"))
+        shards = by_shard.agg(line_count(), F.max("order_date").alias("last_day")).collect()
+        silver.merge(batch, upsert, shard, [row.shard for row in shards])
 
     after = silver.read()
-    stored, sample, latest = side_by_side(
+    last_day = max((row.last_day for row in shards if row.last_day), default=None)
+    read, stored, sample, latest = side_by_side(
         silver.spark,
+        lines.count,
         after.count,
         lambda: after.take(_PREVIEW_ROWS),
-        lambda: preview_latest(after, _PREVIEW_ROWS),
+        lambda: preview_latest(after, _PREVIEW_ROWS, last_day),
     )
-    read = sum(row.line_count for row in shards)
-    kept = sum(row.keys for row in shards) if keys else stored
+    kept = sum(row.line_count for row in shards) if stored_before else stored
     report = SilverReport(
         rows_read=read,
         rows_kept=kept,

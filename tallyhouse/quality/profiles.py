@@ -1,6 +1,7 @@
 """Counts and previews that apply to any table."""
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -67,11 +68,16 @@ def latest_rows(rows: DataFrame, count: int) -> DataFrame:
     return rows.orderBy(_latest_first(rows)).limit(count)
 
 
-def preview_latest(rows: DataFrame, count: int) -> list[Row]:
+def preview_latest(rows: DataFrame, count: int, recent_day: date | None = None) -> list[Row]:
     """The `latest_rows` of a stored table, fetched without reading all its columns.
 
-    The dates alone show how far back they reach, which lets the scan skip all older row groups.
+    A lower limit on the date lets the scan skip all older row groups. The start of the month of a
+    `recent_day` is tried first; otherwise the dates alone show how far back the rows reach.
     """
+    if recent_day:
+        recent = latest_rows(rows.where(F.col("order_date") >= recent_day.replace(day=1)), count)
+        if len(found := recent.collect()) == count:
+            return found
     days = latest_rows(rows.select("order_date").dropna(), count).collect()
     if len(days) == count:
         rows = rows.where(F.col("order_date") >= days[-1].order_date)

@@ -1,6 +1,7 @@
 """Where a warehouse keeps its layers, and how its large tables are sharded."""
 
 import hashlib
+from contextlib import suppress
 from functools import partial
 from uuid import uuid4
 
@@ -9,30 +10,51 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.catalog import database_location, sql_text
+from tallyhouse.sources.catalog import SHARD, database_location, sql_text
 from tallyhouse.sources.storage import Folder, ScratchFolder
 from tallyhouse.sources.tables import Table, table_location
 
 # The subfolder of a warehouse root that holds the Bronze files.
 BRONZE = "bronze"
 
-# These fix the layout of stored tables; changing them needs a reload into a new warehouse.
-_DIGITS_WITHIN_SHARD = 8
-_LEADING_DIGITS = 3
+# By default, the order numbers of the smallest shards differ only in this many final digits.
+SHARD_DIGITS = 4
+_LAYOUT_NOTE = "_shard_digits"
+_LEADING_DIGITS = 4
 _MOST_DIGITS = 20
 
 
-def order_shard() -> Column:
-    """The shard of an order line, which is a range of order numbers; 0 if it has no number.
+def _stored_shard_digits(root: Folder) -> int | None:
+    if root.has(_LAYOUT_NOTE):
+        return int(root.read_note(_LAYOUT_NOTE))
+    if root.count(f"*/load-*/{SHARD}=*"):
+        raise RuntimeError(f"the shards of {root.uri} have an unknown layout; load it anew")
+    return None
 
-    A range holds 10^8 numbers. From 10^11 on, ranges grow with the numbers so that each stays
-    under 1% of all before it, and there are never more than 10,000 shards.
+
+def _settle_shard_digits(root: Folder, wanted: int | None = None) -> int:
+    """The layout of a warehouse, which is fixed for good when it is first needed."""
+    digits = _stored_shard_digits(root) or wanted or SHARD_DIGITS
+    if wanted not in (None, digits):
+        raise ValueError(f"the shards of {root.uri} span {digits} digits, not {wanted}")
+    if not root.has(_LAYOUT_NOTE):
+        with suppress(FileExistsError):
+            root.write_note(_LAYOUT_NOTE, str(digits))
+    return digits
+
+
+def order_shard(table: Table) -> Column:
+    """The shard of an order line in a table, which is a range of order numbers; 0 without one.
+
+    The smallest ranges have the width set for the warehouse. After 10,000 of those, ranges grow
+    with the numbers, so that each stays under 0.1% of all before it and their count stays bounded.
 
     Order numbers rise over time, so a daily delivery touches only the newest few shards. Unlike
     the order date, the number cannot be corrected, so a line never moves to another shard.
     """
+    root = Folder(table.spark, table.location.rpartition("/")[0])
     digits = F.regexp_extract("sales_order_number", f"[1-9][0-9]{{0,{_MOST_DIGITS - 1}}}", 0)
-    spare = F.length(digits) - _DIGITS_WITHIN_SHARD
+    spare = F.length(digits) - _settle_shard_digits(root)
     leading = F.left(digits, F.least(spare, F.lit(_LEADING_DIGITS))).try_cast("int")
     magnitude = F.greatest(spare - _LEADING_DIGITS, F.lit(0))
     return F.when(spare > 0, magnitude * 10**_LEADING_DIGITS + leading).otherwise(0)
@@ -59,10 +81,18 @@ class GoldTables:
 class Warehouse:
     """A root folder with the Bronze files and all tables, known to the catalog as one database.
 
-    Without a name, the database is named after the root, so that warehouses never collide.
+    Without a name, the database is named after the root, so that warehouses never collide. A new
+    warehouse may be given other `shard_digits`: more make fewer files, and fewer make a small
+    delivery cheaper.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        database: str | None = None,
+        shard_digits: int | None = None,
+    ):
         self.spark = spark
         self.root = Folder(spark, root).uri
         self.database = database or f"sales_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
@@ -70,6 +100,8 @@ class Warehouse:
         registered = database_location(spark, self.database)
         if registered != self.root:
             raise ValueError(f"database {self.database} is at {registered}, not at {self.root}")
+        if shard_digits:
+            _settle_shard_digits(Folder(spark, root), shard_digits)
         self.bronze_folder = f"{self.root}/{BRONZE}"
         self.silver = self.table("silver_orders")
         self.gold = GoldTables(spark, self.database)
@@ -81,12 +113,19 @@ class Warehouse:
         Nothing done in it changes the source.
         """
         warehouse = cls(spark, ScratchFolder(spark, "warehouse").uri, f"scratch_{uuid4().hex}")
+        if tables:
+            warehouse.adopt(source, *tables)
+        return warehouse
 
-        def adopt(name: str) -> None:
-            warehouse.table(name).adopt(table_location(spark, source, name), schemas.TABLES[name])
+    def adopt(self, source: str, *tables: str) -> None:
+        """Start standard tables from an export, or from another warehouse with its layout."""
+        if digits := _stored_shard_digits(Folder(self.spark, source)):
+            _settle_shard_digits(Folder(self.spark, self.root), digits)
 
-        side_by_side(spark, *[partial(adopt, name) for name in tables])
-        return warehouse
+        def start(name: str) -> None:
+            self.table(name).adopt(table_location(self.spark, source, name), schemas.TABLES[name])
+
+        side_by_side(self.spark, *[partial(start, name) for name in tables])
 
     def table(self, name: str) -> Table:
         """A table of this warehouse, whether or not it is stored yet."""

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.dates import AUDIT_CUTOFF, utc_run_time
 from tallyhouse.lines import newest_first
 from tallyhouse.operators.joins import with_key_in
+from tallyhouse.operators.merge import rework_keys
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.plans.bronze import land_members
 from tallyhouse.plans.gold import load_dimensions, load_facts, upgrade_schema
@@ -32,10 +33,11 @@ from tallyhouse.streaming.runner import start_stream
 def merge_newest(versions: DataFrame, table: Table, age_column: str) -> DataFrame:
     """Keep the newest version of each order line in a table; return the rewritten shards' rows."""
 
-    def newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return keep_first(stored.unionByName(batch), LINE_KEY, newest_first(age_column))
+    def newest(rivals: DataFrame) -> DataFrame:
+        return keep_first(rivals.unionByName(versions), LINE_KEY, newest_first(age_column))
 
-    return table.merge(versions, newest, order_shard())
+    upsert = partial(rework_keys, keys=LINE_KEY, rework=newest)
+    return table.merge(versions, upsert, order_shard(table))
 
 
 def archives_to_bronze(
@@ -73,6 +75,7 @@ def bronze_to_silver(
     files_per_batch: int = 10_000,
     every: str | None = None,
     pass_on_changes: bool = False,
+    header: bool = True,
 ) -> StreamingQuery:
     """Upsert each CSV file into Silver once as it appears.
 
@@ -86,12 +89,12 @@ def bronze_to_silver(
 
     def upsert(lines: DataFrame, _: int) -> None:
         with staged(as_silver_rows(lines, utc_run_time(), cutoff), spark) as batch:
-            current = warehouse.silver.merge(batch, upsert_if_newer, order_shard())
+            current = warehouse.silver.merge(batch, upsert_if_newer, order_shard(warehouse.silver))
             if pass_on_changes:
                 changed = with_key_in(current, batch, LINE_KEY, nulls_match=True)
                 changed.write.mode("append").parquet(_change_folder(warehouse).uri)
 
-    lines = stream_order_files(spark, bronze_folder, files_per_batch=files_per_batch)
+    lines = stream_order_files(spark, bronze_folder, header, files_per_batch)
     return start_stream(lines, warehouse, "silver", upsert, every)
 
 

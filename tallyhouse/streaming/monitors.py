@@ -23,6 +23,7 @@ from tallyhouse.schemas import (
     TEXT,
     struct,
 )
+from tallyhouse.sources.storage import staged
 from tallyhouse.sources.warehouse import Warehouse, order_shard
 from tallyhouse.streaming.layers import merge_newest
 from tallyhouse.streaming.runner import start_stream
@@ -59,10 +60,11 @@ def track_daily_revenue(
     totals = warehouse.table("daily_revenue")
 
     def update(rows: DataFrame, _: int) -> None:
-        touched = merge_newest(line_versions(rows), current, "file_name")
+        with staged(line_versions(rows), warehouse.spark) as batch:
+            touched = merge_newest(batch, current, "file_name")
         fresh = (
             touched.withColumn("sales_amount", sales_amount())
-            .groupBy(order_shard().alias("order_shard"), "order_date")
+            .groupBy(order_shard(current).alias("order_shard"), "order_date")
             .agg(line_count(), revenue(), units())
         )
         by_shard.replace(replace_by_key(by_shard.read(fresh.schema), fresh, ["order_shard"]))

@@ -22,15 +22,26 @@ def replay_table(
 ) -> None:
     """Feed a whole table, in several batches, to the stream that `start` makes of its argument.
 
-    A folder with enough Parquet files is streamed where it lies. Any other table is first cut up.
+    The stream stops after each delivery and is resumed for the next. A folder with enough Parquet
+    files is streamed where it lies, by showing more of them each time. Any other is first cut up.
     """
     rows = read_table(spark, folder, name)
     source = Folder(spark, table_location(spark, folder, name))
-    if source.exists() and (files_per_batch := source.count("*.parquet") // deliveries):
-        reader = file_stream_reader(spark, files_per_batch).schema(rows.schema)
-        start(reader.parquet(source.uri)).awaitTermination()
-    else:
+    names = sorted(source.names("*.parquet")) if source.exists() else []
+    if len(names) < deliveries:
         replay_rows(rows, start, deliveries)
+        return
+    limits = [names[len(names) * number // deliveries] for number in range(1, deliveries)]
+    for shown in [*map(_names_before, limits), "*"]:
+        reader = file_stream_reader(spark).schema(rows.schema)
+        start(reader.parquet(source.uri, pathGlobFilter=shown)).awaitTermination()
+
+
+def _names_before(limit: str) -> str:
+    """A glob for the names that first differ from `limit` by a smaller character."""
+    letters = [letter if letter.isalnum() else f"\\{letter}" for letter in limit]
+    options = [f"{''.join(letters[:at])}[!{letter}-\uffff]*" for at, letter in enumerate(letters)]
+    return f"{{{','.join(options)}}}"
 
 
 def replay_rows(

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.session import STATE_SETTINGS, with_defaults
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -19,14 +20,15 @@ def start_stream(
     """Start or resume the named stream.
 
     By default it works off what has arrived and stops, which suits a scheduler. With `every`, such
-    as '5 minutes', it keeps running.
+    as '5 minutes', it keeps running. State goes to RocksDB unless the session names another store.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.queryName(f"{warehouse.database}_{name}")
-        .option("checkpointLocation", warehouse.checkpoint(name))
-        .outputMode(output_mode)
-        .trigger(**trigger)
-        .foreachBatch(handle_batch)
-        .start()
-    )
+    with with_defaults(rows.sparkSession, STATE_SETTINGS):
+        return (
+            rows.writeStream.queryName(f"{warehouse.database}_{name}")
+            .option("checkpointLocation", warehouse.checkpoint(name))
+            .outputMode(output_mode)
+            .trigger(**trigger)
+            .foreachBatch(handle_batch)
+            .start()
+        )

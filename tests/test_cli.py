@@ -32,6 +32,12 @@ def test_from_download_to_answer(spark, tmp_path, run):
     assert "202003" in run("summarize", root, "Qtd", "--by", "Mês-Ano", "--where", "Tamanho=M")
     assert "Faturamento, Ana Lima: 21.50 BRL." in run("ask", root, "faturamento de Ana Lima")
 
+    assert "2020.csv" in run("strict-load", root, "--cutoff", "2021-01-01")
+    assert "gold_facts" in run("repair", root)
+    assert "SO1" in run("history", root)
+    assert "SO1" not in run("history", root, "--as-of", "2001-01-01")
+    assert "21.5" in run("compare", root, ":Fev-2020", "202003", "Faturamento", "--by", "Tamanho")
+
     run("--output", tmp_path / "out", "report", root, "sales_by_size")
     assert bag(spark.read.parquet(str(tmp_path / "out"))) == {("Cap", "M", 21.5, 2, 1.0): 1}
 

@@ -1,13 +1,17 @@
 """Silver and Gold loads: first loads, corrections, reruns, restarts and upgrades."""
 
+import os
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans import gold, loads, queries, queries_sql, silver
+from tallyhouse.plans import gold, history, loads, queries, queries_sql, silver
+from tallyhouse.plans.repair import REPAIRED_TABLES, repair_warehouse
+from tallyhouse.plans.validated import load_validated
 from tallyhouse.quality.deliveries import validate_lines
 from tallyhouse.quality.gate import GateFailed
 from tallyhouse.schemas import ORDER_LINES
@@ -196,6 +200,98 @@ def test_changed_files_load_like_all_files_without_reading_the_others(warehouse)
     assert [row["sales_order_number"] for row in records(updated)] == ["SO1"]
 
 
+def test_no_file_is_lost_for_its_modification_time(warehouse):
+    bronze = Path(warehouse.bronze_folder.removeprefix("file:"))
+    bronze.mkdir()
+
+    def land(name: str, order: str, hour: int) -> None:
+        (bronze / name).write_bytes(csv_bytes(f"{order},1,2020-01-01,Ana,,Cap,1,1,0"))
+        os.utime(bronze / name, (0, utc(2022, 1, 1, hour).timestamp()))
+
+    land("kept.csv", "SO1", 12)
+    land("replaced.csv", "SO2", 12)
+    loads.load_changed_files(warehouse)
+    land("older's 100%.csv", "SO3", 11)
+    land("equal.csv", "SO4", 12)
+    land("replaced.csv", "SO5", 10)
+    report = loads.load_changed_files(warehouse)
+    assert (report.silver.rows_read, report.gold.facts.rows) == (3, 5)
+
+
+def test_one_line_leaves_most_files_of_a_loaded_warehouse_alone(spark, data_root, warehouse):
+    lines = read_table(spark, str(data_root / "sf0.1"), "order_lines")
+    first = loads.load_delivery(warehouse, lines, utc(2022, 1, 1)).gold.facts
+    tables = (warehouse.silver, warehouse.gold.facts)
+    before = [set(table.read().inputFiles()) for table in tables]
+    order = lines.dropna().first().sales_order_number
+    second = deliver(warehouse, 2, order_line(order, 999), only_changed=True).gold.facts
+
+    assert (second.rows - first.rows, second.revenue - first.revenue) == (1, 108)
+    for table, files in zip(tables, before, strict=True):
+        rewritten = spark.read.parquet(*map(unquote, set(table.read().inputFiles()) - files))
+        assert rewritten.count() < first.rows / 5
+
+
+def test_another_cutoff_and_no_header_reach_every_layer_and_check(spark, inbox, warehouse):
+    settings = {"cutoff": date(2020, 3, 1), "header": False}
+    report = loads.load_warehouse(spark, inbox, warehouse.root, **settings)
+    late = Path(warehouse.bronze_folder.removeprefix("file:")) / "2021.csv"
+    late.write_text("SO7,1,2020-01-01,Ana,,Cap,1,1,0")
+    loads.load_changed_files(warehouse, **settings)
+
+    assert report.silver.rows_read == 11
+    assert warehouse.silver.read().where("is_flagged").count() == 6
+    flags = warehouse.table("quality_checks").read().where("check_name = 'wrong_flag'")
+    assert bag(flags.select("violations")) == {(0,): 2}
+
+
+def test_validated_load_accounts_for_every_line_and_can_be_repeated(tmp_path, warehouse):
+    files = tmp_path / "files"
+    files.mkdir()
+    sound = "SO1,1,2019-07-01,Ana,,Cap,1,10,1"
+    (files / "a.csv").write_bytes(csv_bytes(sound, "SO2,x,2019-07-01,Ana,,,1,10,1"))
+    (files / "b.csv").write_bytes(csv_bytes(sound, "SO3,1,2020-01-01,,,Cap,2,10,0"))
+    (files / "c.csv").touch()
+    for day in (1, 2):
+        assert bag(load_validated(warehouse, str(files), utc(2022, 1, day))) == {
+            ("a.csv", 2, 1, 1, 0, 0, None): 1,
+            ("b.csv", 2, 0, 0, 2, 1, 31): 1,
+            ("c.csv", 0, 0, 0, 0, 0, None): 1,
+        }
+    held = warehouse.table("line_quarantine").read().select("file_name", "reasons")
+    assert bag(held) == {("a.csv", "no_sales_order_line_number,no_item"): 1}
+
+    undated = frame(warehouse.spark, ORDER_LINES, [order_line("SO9", order_date=None)])
+    silver.merge_lines(undated, warehouse.silver)
+    with pytest.raises(GateFailed):
+        load_validated(warehouse, str(files))
+    assert warehouse.gold.facts.read().count() == 2
+
+
+def test_repair_keeps_a_trail_and_a_second_run_changes_nothing(spark, awkward_export):
+    warehouse = Warehouse.scratch(spark, awkward_export, *REPAIRED_TABLES)
+    for summary in records(repair_warehouse(warehouse)):
+        stored = read_table(spark, awkward_export, summary["table_name"])
+        trail = warehouse.table(f"{summary['table_name']}_repairs").read()
+        assert sum(row["copies_removed"] for row in records(trail)) == summary["rows_removed"] > 0
+        as_noted = {row[1:]: row[0] for row in bag(trail.select("copies", *stored.columns))}
+        assert as_noted.items() <= bag(stored).items()
+
+    removed = warehouse.table("gold_products_repairs").read()
+    assert warehouse.gold.facts.read().join(removed, "product_id").isEmpty()
+    assert bag(repair_warehouse(warehouse).select("rows_corrected", "rows_removed")) == {(0, 0): 4}
+
+
+def test_history_gives_the_lines_in_force_at_any_instant(spark, warehouse):
+    exports = [(1, 5), (2, 5), (3, 6), (4, 5)]
+    lines = [order_line(exported_ts=utc(2021, 1, day), quantity=units) for day, units in exports]
+    table = warehouse.table(history.HISTORY_TABLE)
+    history.store_history(frame(spark, ORDER_LINES, lines), table)
+    instants = [utc(2020, 1, 1), utc(2021, 1, 2, 23), utc(2021, 1, 3), utc(2030, 1, 1)]
+    in_force = [history.lines_as_of(table, at).select("version", "quantity") for at in instants]
+    assert [list(bag(rows)) for rows in in_force] == [[], [(1, 5)], [(2, 6)], [(3, 5)]]
+
+
 def test_delivery_leaves_the_shards_of_older_orders_alone(warehouse):
     deliver(warehouse, 1, order_line("SO5"), order_line("SO700000005"))
     tables = (warehouse.silver, warehouse.gold.facts)
@@ -206,19 +302,23 @@ def test_delivery_leaves_the_shards_of_older_orders_alone(warehouse):
         assert "shard=0" in kept and table.read().count() == 3
 
 
-def test_shards_rise_with_the_order_number_and_are_bounded(spark):
+def test_shards_rise_with_the_order_number_and_are_bounded(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), shard_digits=8)
+    with pytest.raises(ValueError, match="span 8 digits"):
+        Warehouse(spark, str(tmp_path), shard_digits=5)
+    table = Warehouse(spark, str(tmp_path)).silver
     shards = {
         None: 0,
         "SO": 0,
         "SO0099999999": 0,
         "SO100000000": 1,
-        "SO99999999999": 999,
-        "SO100000000000": 1100,
-        "SO123456789012345": 4123,
-        "SO" + "9" * 40: 9999,
+        "SO999999999999": 9999,
+        "SO1000000000000": 11000,
+        "SO123456789012345": 31234,
+        "SO" + "9" * 40: 89999,
     }
     orders = frame(spark, "sales_order_number string", [(number,) for number in shards])
-    assert dict(orders.select("*", order_shard()).collect()) == shards
+    assert dict(orders.select("*", order_shard(table)).collect()) == shards
 
 
 @pytest.mark.parametrize("old_name", [None, "DATE_KEY"])

@@ -7,6 +7,9 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.schemas import ORDER_LINES, SILVER_ORDERS
+from tallyhouse.session import STATE_SETTINGS
+from tallyhouse.sources.files import store_files
+from tallyhouse.sources.order_csv import read_order_files, stream_order_files
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming import layers, monitors, queries, queries_sql
 from tallyhouse.streaming.replay import replay_table
@@ -43,6 +46,14 @@ def test_silver_from_streamed_files(spark, export):
     assert all(row["created_ts"] <= row["modified_ts"] for row in records(orders))
 
 
+def test_landed_files_are_streamed_once_whatever_their_names(spark, awkward_export, warehouse):
+    store_files(read_table(spark, awkward_export, "bronze_files"), warehouse.bronze_folder)
+    lines = stream_order_files(spark, warehouse.bronze_folder)
+    monitors.track_deliveries(lines, warehouse).awaitTermination()
+    counted = sum(day["line_count"] for day in records(warehouse.table("delivery_monitor").read()))
+    assert counted == read_order_files(spark, warehouse.bronze_folder).count()
+
+
 def test_gold_from_streamed_silver(spark, export):
     facts = queries.stream_silver_to_gold(spark, export)
     values = facts.drop("customer_id", "product_id")
@@ -50,7 +61,7 @@ def test_gold_from_streamed_silver(spark, export):
     assert_ids_match_members(facts)
 
 
-def test_table_of_many_files_is_streamed_where_it_lies(spark, awkward_export, tmp_path, warehouse):
+def test_many_files_are_resumed_where_they_lie(spark, awkward_export, tmp_path, warehouse):
     lines = read_table(spark, awkward_export, "order_lines")
     lines.repartition(7).write.parquet(str(tmp_path / "order_lines.parquet"))
     streams = []
@@ -60,13 +71,24 @@ def test_table_of_many_files_is_streamed_where_it_lies(spark, awkward_export, tm
         return streams[-1]
 
     replay_table(spark, str(tmp_path), "order_lines", start)
-    (stream,) = streams
-    assert len(stream.recentProgress) == 4
-    assert str(tmp_path) in stream.lastProgress.sources[0].description
+    assert len(streams) == 3 and len({stream.id for stream in streams}) == 1
+    assert all(map(rows_read, streams)) and sum(map(rows_read, streams)) == lines.count()
+    assert str(tmp_path) in streams[0].lastProgress.sources[0].description
     counts = warehouse.table("delivery_monitor").read()
     assert_matches_sql(counts, queries_sql.STREAM_DELIVERY_MONITOR, awkward_export)
 
 
+def test_state_is_kept_off_the_heap_in_any_session(spark, awkward_export, warehouse):
+    plain = spark.newSession()
+    for key in STATE_SETTINGS:
+        plain.conf.unset(key)
+    lines = plain.readStream.schema(ORDER_LINES).parquet(f"{awkward_export}/order_lines*")
+    stream = monitors.track_customers(lines, warehouse)
+    stream.awaitTermination()
+    assert "rocksdbSstFileSize" in stream.lastProgress.stateOperators[0].customMetrics
+    assert not any(plain.conf.get(key, None) for key in STATE_SETTINGS)
+
+
 def test_late_archive_does_not_displace_a_greater_one(tmp_path, warehouse):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
