@@ -1,6 +1,6 @@
 """Answers to users' free-text questions in Portuguese or English, as one batch job.
 
-A learned model picks each question's topic, cue words its intent, patterns its period, and joins
-with the dimensions the customer and product that it names. All questions are then answered
-together, from two scans of the facts.
+Joins with a lexicon and with the dimensions turn each question into symbols. Its measure,
+breakdown, direction, filters and periods are then read from those one by one, and a question with
+anything left over is not answered. All others are answered together, from two scans of the facts.
 """

@@ -11,3 +11,9 @@ def natural_language_answers(spark: SparkSession, folder: str) -> DataFrame:
     """A reply from Gold to every asked question, or a polite refusal if it is out of scope."""
     questions = read_table(spark, folder, "asked_questions")
     return answer_questions(questions, SalesModel.read(spark, folder), examples=questions)
+
+
+def logged_question_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """A reply to every logged question, with relative periods counted from the day it was asked."""
+    logged, examples = (read_table(spark, folder, it) for it in ("question_log", "asked_questions"))
+    return answer_questions(logged, SalesModel.read(spark, folder), examples)

@@ -94,4 +94,5 @@ TABLES = {
         date_to=DATE,
     ),
     "asked_questions": struct(question_id=LONG, question_text=TEXT, topic=TEXT),
+    "question_log": struct(question_id=LONG, asked_on=DATE, question_text=TEXT),
 }
