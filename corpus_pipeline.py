@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corp
 the last return the columns of `docs`, extra ones included, and give no rows for an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tallyhouse.llm.mixing import calibrate_mixture, count_words, with_keyword_t
 from tallyhouse.llm.quality import score_quality
 from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.simhash import drop_near_duplicates
+from tallyhouse.session import build_session
 from tallyhouse.sources.storage import Passes, releasing_shuffles
 
 
@@ -82,3 +85,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = passes.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
