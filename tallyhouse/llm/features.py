@@ -37,12 +37,12 @@ def sparse_products(
 
 def bags(features: Iterable[Features], text_count: int) -> list[Bag]:
     """The features of each text as a sparse vector, which is never longer than the hash table."""
-    nothing = np.zeros(0, np.int32)
-    found = [Bag(nothing, nothing)] * text_count
+    found = [Bag(np.zeros(0, np.int32), np.zeros(0, np.float32))] * text_count
     for buckets, bounds, rows in features:
         for row, piece in zip(rows, np.split(buckets.astype(np.int32), bounds[1:-1]), strict=True):
-            known = found[row]
-            distinct, slots = np.unique(np.concatenate([known.buckets, piece]), return_inverse=True)
-            counts = np.bincount(slots, np.concatenate([known.counts, np.ones(len(piece))]))
+            distinct, counts = np.unique(piece, return_counts=True)
+            if len((known := found[row]).buckets):
+                distinct, slots = np.unique(np.append(known.buckets, distinct), return_inverse=True)
+                counts = np.bincount(slots, np.append(known.counts, counts))
             found[row] = Bag(distinct, counts.astype(np.float32))
     return found

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, utf8, with_computed
-from tallyhouse.llm.features import Features, bags, sparse_products
+from tallyhouse.llm.features import Features, bags
 from tallyhouse.llm.hashing import packs, scramble, span_hashes, to_buckets
 from tallyhouse.llm.training import fit_by_mixing, labelled_sample, visiting_order
 from tallyhouse.sources.storage import staged
@@ -21,7 +21,7 @@ from tallyhouse.sources.storage import staged
 # Kinds of byte. Those from _LOWER on make up words; bytes beyond ASCII count as small letters.
 _SPACE, _SYMBOL, _LOWER, _UPPER, _DIGIT = range(5)
 # Added to a text's number of features, so that a few words count as weak evidence.
-_SMOOTHING = 16
+_SMOOTHING = 64
 
 
 def _kind(byte: bytes) -> int:
@@ -80,19 +80,19 @@ class Ftrl:
 
     longest_ngram: int = 2
     hash_bits: int = 18
-    alpha: float = 4.0
-    beta: float = 0.05
-    l1: float = 0.01
+    alpha: float = 8.0
+    beta: float = 0.3
+    l1: float = 0.05
     l2: float = 0.001
     least_steps: int = 4000
 
-    def features(self, texts: Sequence[bytes]) -> Iterator[Features]:
-        """The hashed n-grams of the texts."""
-        return word_ngrams(texts, self.longest_ngram, self.hash_bits)
+    def vectors(self, texts: Sequence[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The buckets of each text, and as their values the square roots of their frequencies.
 
-    def frequency_unit(self, feature_count):
-        """What one occurrence adds to a feature's value, which is its frequency per word."""
-        return 2 * self.longest_ngram / (feature_count + _SMOOTHING)
+        That gives long texts a length of 1, and lets a rare word count beside the common ones.
+        """
+        counted = bags(word_ngrams(texts, self.longest_ngram, self.hash_bits), len(texts))
+        return [(slots, np.sqrt(counts / (counts.sum() + _SMOOTHING))) for slots, counts in counted]
 
     def leader(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The weights with the least regularised loss on all the gradients seen so far."""
@@ -104,11 +104,9 @@ class Ftrl:
     ) -> None:
         """Update both accumulators of each weight, example by example; the last is the bias."""
         pulls, squares = state.reshape(2, -1)
-        examples = bags(self.features(texts), len(texts))
+        examples = self.vectors(texts)
         for row in visiting_order(len(texts), self.least_steps, random):
-            buckets, counts = examples[row]
-            slots = np.append(buckets, -1)
-            values = np.append(counts * self.frequency_unit(counts.sum()), 1)
+            slots, values = map(np.append, examples[row], (-1, 1))
             pull, before = pulls[slots], squares[slots]
             weights = self.leader(pull, before)
             gradient = (_logistic(weights @ values) - labels[row]) * values
@@ -127,9 +125,8 @@ class QualityModel:
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """How likely each text is to have the label 1."""
-        features = self.settings.features(texts)
-        products, sizes = sparse_products(features, self.weights[None], len(texts))
-        return _logistic(products[:, 0] * self.settings.frequency_unit(sizes) + self.bias)
+        margins = [self.weights[slots] @ values for slots, values in self.settings.vectors(texts)]
+        return _logistic(np.array(margins, float) + self.bias)
 
 
 def fit_quality_model(

@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.features import bags, sparse_products
-from tallyhouse.llm.quality import Ftrl, fit_quality_model, score_quality
+from tallyhouse.llm.quality import fit_quality_model, score_quality, word_ngrams
 from tallyhouse.llm.training import labelled_sample
 from tests.llm.support import DOCS, by_id, prose
 from tests.support import exported, frame, records
@@ -59,6 +59,15 @@ def test_the_end_of_a_very_long_text_counts(model):
     assert alone > 0.9 and spoiled < 0.1
 
 
+def test_a_pair_of_words_is_told_from_the_same_words_reversed(spark):
+    pairs = ("bites dog", "dog bites")
+    texts = [f"{prose(n, 9)} {pairs[n % 2]} {prose(1000 + n, 9)}" for n in range(400)]
+    labels = frame(spark, LABELS, [(n, n % 2) for n in range(300)])
+    learned = fit_quality_model(frame(spark, DOCS, list(enumerate(texts))), labels)
+    unseen = learned.probabilities([text.encode() for text in texts[300:]])
+    assert unseen[::2].max() < 0.5 < unseen[1::2].min()
+
+
 def test_the_penalty_leaves_most_weights_at_zero(model):
     assert 0 < np.count_nonzero(model.weights) < 1000
 
@@ -69,12 +78,11 @@ def test_without_labels_every_text_gets_one_half(spark):
 
 
 def test_sparse_products_equal_dense_ones_whatever_the_neighbouring_texts():
-    settings = Ftrl(longest_ngram=3, hash_bits=8)
     texts = [b"", b"a", b"It rains, it rains!", b"  ", prose(3, 40_000).encode(), b"a"]
     weights = np.random.default_rng(0).normal(size=(2, 256))
-    products, sizes = sparse_products(settings.features(texts), weights, len(texts))
+    products, sizes = sparse_products(word_ngrams(texts, 3, 8), weights, len(texts))
     for text, product, size in zip(texts, products, sizes, strict=True):
-        (bag,) = bags(settings.features([text]), 1)
+        (bag,) = bags(word_ngrams([text], 3, 8), 1)
         assert np.allclose(product, weights[:, bag.buckets] @ bag.counts)
         assert size == bag.counts.sum()
     assert sizes[2] == 6 * 6
