@@ -136,7 +136,10 @@ class Calibration:
     def fit(
         cls, logits: np.ndarray, sizes: np.ndarray, classes: np.ndarray, precision: float
     ) -> "Calibration":
-        """Minimise the log loss, then accept as many answers as are right at that `precision`."""
+        """Minimise the log loss, then accept as many answers as are right at that `precision`.
+
+        Disagreement within the more confident half is put down to wrong labels, and is allowed for.
+        """
 
         def loss(candidate: Calibration) -> float:
             of_truth = candidate.probabilities(logits, sizes)[np.arange(len(classes)), classes]
@@ -147,8 +150,8 @@ class Calibration:
         best = min((cls(*point) for point in grid), key=loss)
         confidence = best.probabilities(logits, sizes).max(axis=1)
         order = np.argsort(-confidence)
-        right = np.cumsum((logits.argmax(axis=1) == classes)[order])
-        precise = confidence[order][right >= precision * np.arange(1, len(order) + 1)]
+        right = np.cumsum((logits.argmax(axis=1) == classes)[order]) / np.arange(1, len(order) + 1)
+        precise = confidence[order][right >= precision * right[len(order) // 2]]
         return replace(best, least_confidence=max(precise.min(initial=1), cls.least_confidence))
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.language import (
+    Calibration,
     Descent,
     LanguageModel,
     fit_language_model,
@@ -46,6 +47,15 @@ def test_single_words_are_scored_honestly_and_rejected_when_in_doubt(spark, mode
     assert right[~rejected].mean() > 0.94 and right[rejected].mean() < 0.7
 
 
+def test_wrong_labels_do_not_make_the_model_reject_clear_texts():
+    random = np.random.default_rng(0)
+    logits = np.c_[random.uniform(3, 9, 4000), np.zeros(4000)]
+    sizes, labels = np.full(4000, 500.0), (random.random(4000) < 0.03).astype(int)
+    calibration = Calibration.fit(logits, sizes, labels, 0.99)
+    accepted = calibration.probabilities(logits, sizes).max(axis=1) >= calibration.least_confidence
+    assert accepted.mean() > 0.99
+
+
 def test_odd_rows_have_defined_results(spark, model, documents):
     german, french = (
         " ".join(doc["text"] for doc in documents if doc["lang"] == lang) for lang in ("de", "fr")
