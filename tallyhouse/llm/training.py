@@ -31,12 +31,13 @@ def labelled_sample(
     gives each label an equal share, or all its rows if those are fewer.
     """
     labels = labels.select("doc_id", "label").dropna()
-    labels = labels.withColumn("stratum", F.col("label") if balanced else F.lit("all"))
-    sizes = labels.groupBy("stratum").count()
-    quota = max_rows / max(sizes.count(), 1)
+    if balanced:
+        sizes = labels.groupBy("label").count()
+        labels, quota = lookup(labels, sizes, ["label"]), max_rows / max(sizes.count(), 1)
+    else:
+        labels, quota = labels.withColumn("count", F.lit(labels.count())), max_rows
     chosen = (
-        lookup(labels, sizes, ["stratum"], "inner")
-        .withColumn("place", uniform("doc_id") * F.col("count"))
+        labels.withColumn("place", uniform("doc_id") * F.col("count"))
         .where(F.col("place") < quota)
         .distinct()
         .orderBy("place", "doc_id", "label")
