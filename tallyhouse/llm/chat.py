@@ -7,14 +7,13 @@ runs over those summaries to fix the states between parts, so the repair is stil
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from math import inf
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, with_computed
-from tallyhouse.llm.role_repair import START, Move, TurnRules, cheapest_path
+from tallyhouse.llm.role_repair import START, Move, TurnRules, cheapest_path, explore
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ranking import with_running_totals
 from tallyhouse.sources.storage import materialize
@@ -96,9 +95,8 @@ def _parts_of_long(turns: DataFrame, rules: TurnRules, part_turns: int) -> DataF
         def crossings(roles: list[str | None]) -> Iterator[tuple[str, str, float]]:
             steps = [rules.step(role) for role in roles]
             for entry in rules.followers:
-                for state in rules.followers:
-                    if (cost := cheapest_path(entry, steps, {state: 0})[0]) < inf:
-                        yield entry, state, cost
+                costs, _ = explore(entry, steps)
+                yield from ((entry, state, cost) for state, cost in costs.items())
 
         return [[list(crossings(roles)) for roles in parts.to_pylist()]]
 

@@ -41,10 +41,8 @@ class Move(NamedTuple):
 Step = Mapping[str, Sequence[Move]]
 
 
-def cheapest_path(
-    entry: str, steps: Sequence[Step], exit_costs: Mapping[str, float]
-) -> tuple[float, list[Move]]:
-    """The least cost of taking the steps and leaving, and a move for each step; infinite if none.
+def explore(entry: str, steps: Sequence[Step]) -> tuple[dict[str, float], list[dict]]:
+    """The least cost of each state that the steps can end in, and how each step reached each state.
 
     Of equally cheap ways, the one whose moves are listed first is taken.
     """
@@ -57,6 +55,14 @@ def cheapest_path(
                     reached[move.role], origins[move.role] = so_far + move.cost, (state, move)
         costs = reached
         trail.append(origins)
+    return costs, trail
+
+
+def cheapest_path(
+    entry: str, steps: Sequence[Step], exit_costs: Mapping[str, float]
+) -> tuple[float, list[Move]]:
+    """The least cost of taking the steps and leaving, and the move to make at each step."""
+    costs, trail = explore(entry, steps)
     state = min(costs, key=lambda last: costs[last] + exit_costs.get(last, inf))
     total, moves = costs[state] + exit_costs.get(state, inf), []
     for origins in reversed(trail):
