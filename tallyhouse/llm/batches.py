@@ -22,6 +22,11 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def as_texts(column: pa.Array) -> Iterator[str]:
+    """The values of a `utf8` column one at a time; bytes that are not UTF-8 become U+FFFD."""
+    return (bytes(value).decode(errors="replace") for value in column)
+
+
 def free_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that is no part of any of the caller's column names."""
     name, taken = f"_{stem}", " ".join(rows.columns).lower()

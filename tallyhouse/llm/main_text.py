@@ -12,15 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import Columns, map_batches, utf8, with_computed
+from tallyhouse.llm.batches import Columns, as_texts, map_batches, utf8, with_computed
 from tallyhouse.llm.decision_tree import Tree, grow, predict
 from tallyhouse.llm.html_blocks import FEATURES, flatten
 
 
-def _decoded(column: pa.Array) -> Iterator[str]:
-    return (bytes(value).decode(errors="replace") for value in column)
-
-
 def fit_block_tree(
     labelled: DataFrame, max_blocks: int = 50_000, max_depth: int = 8, min_leaf: int = 8
 ) -> Tree:
@@ -31,7 +27,7 @@ def fit_block_tree(
     """
 
     def label_blocks(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for html, main_text in zip(*map(_decoded, batch.columns), strict=True):
+        for html, main_text in zip(*map(as_texts, batch.columns), strict=True):
             texts, features = flatten(html)
             wanted = {" ".join(line.split()) for line in main_text.split("\n")}
             yield texts, list(features), [text in wanted for text in texts]
@@ -52,7 +48,7 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
     """
 
     def extract(column: pa.Array) -> Columns:
-        texts, features = zip(*map(flatten, _decoded(column)), strict=True)
+        texts, features = zip(*map(flatten, as_texts(column)), strict=True)
         bounds = np.cumsum([len(blocks) for blocks in texts])[:-1]
         verdicts = np.split(predict(tree, np.concatenate(features)), bounds)
         return [list(map("\n".join, map(compress, texts, verdicts)))]

@@ -62,7 +62,7 @@ def test_unseen_layouts(tree, page):
     ("page", "blocks"),
     [
         ("<p> a&amp;b&nbsp;&#233;\n&#x4E2D; &lt;i&gt;</p>", ["a&b é 中 <i>"]),
-        ("un<b>bro</b>ken<br>line<br> <br>next<!-- no --><hr>end", ["unbroken line", "next", "end"]),
+        ("un<b>bro</b>ken<br>line<br> <br>next<!--x--><hr>end", ["unbroken line", "next", "end"]),
         ("</div></p>one<![odd]><![CDATA[x]]><p>two<button>Buy</button> <b", ["one", "two"]),
         ("<p>seen<span style='display: none'>unseen<p>seen again", ["seen", "seen again"]),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, ["deep"]),
