@@ -77,7 +77,8 @@ def grid_walls(point_count: int, max_distance: int, segment_bits: int) -> list[i
     """The walls of each grid, as a signed bit mask.
 
     More classes of walls make more grids with finer cells. The number is chosen for the least
-    work on `point_count` points, and has no effect on the pairs found.
+    work on `point_count` points, and has no effect on the pairs found. Each grid keeps two classes
+    or more where that is affordable, so the number of grids rises in small steps as a corpus grows.
     """
     ways = np.cumsum([comb(segment_bits, count) for count in range(segment_bits)], dtype=float)
     below = ways / 2**segment_bits
@@ -87,8 +88,9 @@ def grid_walls(point_count: int, max_distance: int, segment_bits: int) -> list[i
         cell_mates = point_count * parted_by_no_wall ** (1 - max_distance / classes)
         return comb(classes, max_distance) * (_ENTRY_COST + cell_mates)
 
-    choices = range(max_distance + 1, max_distance + 9)
-    classes = min((n for n in choices if comb(n, max_distance) <= _MOST_GRIDS), key=work)
+    choices = range(max_distance + 2, max_distance + 9)
+    affordable = [count for count in choices if comb(count, max_distance) <= _MOST_GRIDS]
+    classes = min(affordable, key=work, default=max_distance + 1)
     axes, levels = np.divmod(np.arange(64), segment_bits)
     bits = np.int64(1) << np.arange(64)
     return [
