@@ -1,12 +1,12 @@
 """Cross-polytope hashing with multiprobe (Andoni et al., NeurIPS 2015).
 
-A hash turns a unit vector by three rounds of sign flips and Hadamard transforms, and names the
+A hash turns a unit vector three times by sign flips and a Hadamard transform, and names the
 nearest signed axis. A bucket is the combination of several such hashes.
 """
 
 import numpy as np
 
-_ROUNDS = 3
+_TURNS = 3
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -30,7 +30,7 @@ class CrossPolytopeHash:
         # The last hash looks at fewer axes, so that the buckets come out at the number wanted.
         whole, rest = divmod(bits, self._size.bit_length())
         self._axes = [self._size] * whole + [2**rest // 2] * bool(rest)
-        shape = (tables, len(self._axes), _ROUNDS, self._size, 1)
+        shape = (tables, len(self._axes), _TURNS, self._size, 1)
         self._signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), shape)
 
     def _on_sphere(self, vectors: np.ndarray) -> np.ndarray:
@@ -49,9 +49,9 @@ class CrossPolytopeHash:
         """For each vector, its own bucket and then those likeliest to hold its neighbours."""
         on_sphere = self._on_sphere(vectors)
         buckets, costs = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
-        for axes, rounds in zip(self._axes, self._signs[table], strict=True):
+        for axes, turns in zip(self._axes, self._signs[table], strict=True):
             turned = on_sphere
-            for signs in rounds:
+            for signs in turns:
                 turned = hadamard(turned * signs)
             vertices, gaps = _cheapest(np.hstack([-turned[:axes].T, turned[:axes].T]), count)
             # The i-th best so far with the j-th best vertex is behind i * j - 1 other pairs.

@@ -186,7 +186,7 @@ def fit_language_model(
     docs: DataFrame,
     max_rows: int = 20_000,
     precision: float = 0.99,
-    rounds: int = 2,
+    epochs: int = 2,
     settings: Descent = Descent(),
 ) -> LanguageModel:
     """Learn `lang` from `text`, and calibrate so that accepted answers reach that `precision`.
@@ -206,7 +206,7 @@ def fit_language_model(
             settings.train(parameters, texts, [languages.index(name) for name in names], random)
 
         untrained = settings.untrained(len(languages))
-        parameters = fit_by_mixing(examples.where(~is_spare), untrained, train, rounds)
+        parameters = fit_by_mixing(examples.where(~is_spare), untrained, train, epochs)
         model = LanguageModel.of(settings, languages, parameters)
         return _calibrated(model, examples.where(is_spare), precision)
 

@@ -134,7 +134,7 @@ def fit_quality_model(
     labels: DataFrame,
     label: str = "quality",
     max_rows: int = 20_000,
-    rounds: int = 2,
+    epochs: int = 2,
     settings: Ftrl = Ftrl(),
 ) -> QualityModel:
     """Learn the 0/1 column `label` of `labels` from the `text` of `docs`, matched by `doc_id`.
@@ -147,7 +147,7 @@ def fit_quality_model(
     sample = labelled_sample(docs, known.where(F.col("label").isin(0, 1)), max_rows)
     untrained = np.zeros(2 * (2**settings.hash_bits + 1), np.float32)
     with staged(sample) as examples:
-        state = fit_by_mixing(examples, untrained, settings.train, rounds)
+        state = fit_by_mixing(examples, untrained, settings.train, epochs)
     weights = settings.leader(*state.reshape(2, -1))
     return QualityModel(settings, weights[:-1], float(weights[-1]))
 

@@ -50,11 +50,11 @@ def labelled_sample(
 
 
 def fit_by_mixing(
-    examples: DataFrame, parameters: np.ndarray, train: Trainer, rounds: int
+    examples: DataFrame, parameters: np.ndarray, train: Trainer, epochs: int
 ) -> np.ndarray:
     """Iterative parameter mixing (McDonald, Hall and Mann, NAACL 2010).
 
-    In each round, every shard of the examples trains its own copy of the parameters, and the
+    In each epoch, every shard of the examples trains its own copy of the parameters, and the
     changes are averaged. Shards, their order and their random numbers follow from the texts
     alone, so a task that runs again gives the same result.
     """
@@ -65,7 +65,7 @@ def fit_by_mixing(
     shard = F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int")
     sharded = examples.repartitionById(shards, shard).sortWithinPartitions("text", "label")
     parameters = parameters.copy()
-    for seed in range(rounds):
+    for seed in range(epochs):
         changes = _summed_changes(sharded, parameters, train, seed)
         parameters[changes["slot"].to_numpy()] += changes["change"].to_numpy() / shards
     return parameters
