@@ -31,7 +31,7 @@ class FactCounts:
     last_day: date | None = field(default=None, compare=False)
 
 
-def unmeasured_totals(facts: DataFrame, measured: list[str]) -> DataFrame:
+def _unmeasured_totals(facts: DataFrame, measured: list[str]) -> DataFrame:
     """The totals of each part of stored facts; the files of `measured` parts are not opened."""
     part = f"regexp_extract(_metadata.file_path, {sql_text(_PART)}, 0)"
     others = facts.where(f"{part} NOT IN ({', '.join(map(sql_text, ['none', *measured]))})")
@@ -49,9 +49,11 @@ def count_facts(table: Table) -> FactCounts:
     The totals of each part, one row per shard, are remembered in a table beside the facts.
     """
     facts, memory = table.read(), Table(table.spark, f"{table.name}_totals")
-    in_use = {part for path in facts.inputFiles() for part in re.findall(_PART, path)}
-    known = [row for row in memory.read(_TOTALS).collect() if row.part in in_use]
-    parts = known + unmeasured_totals(facts, [row.part for row in known]).collect()
+    files = facts.inputFiles()
+    in_use = {part for path in files for part in re.findall(_PART, path)}
+    parts = [row for row in memory.read(_TOTALS).collect() if row.part in in_use]
+    if files:
+        parts += _unmeasured_totals(facts, [row.part for row in parts]).collect()
     memory.replace(literal_rows(table.spark, _TOTALS, *map(Row.asDict, parts)).coalesce(1))
 
     revenues = [row.revenue for row in parts if row.revenue is not None]

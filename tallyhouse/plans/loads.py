@@ -17,7 +17,6 @@ from tallyhouse.plans.gold import GoldReport, load_gold
 from tallyhouse.plans.silver import SilverReport, merge_lines
 from tallyhouse.quality.gate import GateFailed, record_checks
 from tallyhouse.schemas import AMOUNT_TOTAL, INSTANT, INT, LONG, TEXT, struct
-from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import describe_files
 from tallyhouse.sources.order_csv import CSV_NAMES, read_order_files
 from tallyhouse.sources.storage import staged
@@ -137,11 +136,8 @@ def _load_files(
     """
     spark, checks = warehouse.spark, warehouse.table("quality_checks")
     with staged(read_order_files(spark, warehouse.bronze_folder, header, only)) as lines:
-        _, silver = side_by_side(
-            spark,
-            lambda: record_checks(lines, checks, "bronze", run_time),
-            lambda: merge_lines(lines, warehouse.silver, run_time, cutoff, only is not None),
-        )
+        record_checks(lines, checks, "bronze", run_time)
+        silver = merge_lines(lines, warehouse.silver, run_time, cutoff, only is not None)
 
     orders = modified_since(warehouse.silver.read(), changed_since)
     passed = record_checks(orders, checks, "silver", run_time, allowed_violations or 0, cutoff)
