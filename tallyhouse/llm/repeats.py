@@ -33,7 +33,7 @@ from tallyhouse.llm.batches import (
 )
 from tallyhouse.llm.phrases import Phrases, cut_phrases
 from tallyhouse.llm.run_index import RunIndex
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.storage import materialize, releasing_shuffles, staged
 
 _TEXT_KEY = ["doc", "variant"]
@@ -97,56 +97,46 @@ def _suspects(texts: DataFrame, window: int, choices: int) -> DataFrame:
     return suspects.groupBy(*_TEXT_KEY).agg(F.collect_set("windows").alias("suspects"))
 
 
-def _phrase_rows(stretches: list[bytes], places: Columns, window: int, choices: int):
-    """The phrases of stretches of text that start at the given places."""
-    docs, variants, offsets = places
-    for found in cut_phrases(stretches, window, choices):
-        spans = zip(found.rows.tolist(), found.starts.tolist(), found.ends.tolist(), strict=True)
-        phrases = [stretches[row][start : end + window - 1] for row, start, end in spans]
-        starts = offsets[found.rows] + found.starts
-        yield found.anchors, phrases, found.periodic, docs[found.rows], variants[found.rows], starts
+def _suspect_stretches(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
+    """Each run of suspect windows as one long `phrase`, with its place."""
 
-
-def _suspect_phrases(texts: DataFrame, suspects: DataFrame, window: int, choices: int) -> DataFrame:
-    def cut_suspects(batch: pa.RecordBatch) -> Iterator[Columns]:
-        stretches, rows, offsets = [], [], []
+    def copy_stretches(batch: pa.RecordBatch) -> Iterator[Columns]:
+        stretches, rows, starts = [], [], []
         for row, text in enumerate(map(bytes, batch["text"])):
             for start, end in _unpacked(batch["suspects"][row]):
                 stretches.append(text[start : end + window - 1])
                 rows.append(row)
-                offsets.append(start)
-        keys = [column[rows] for column in arrays(batch, *_TEXT_KEY)]
-        return _phrase_rows(stretches, [*keys, np.array(offsets)], window, choices)
-
-    return map_batches(lookup(texts, suspects, _TEXT_KEY, "inner"), _PHRASE, cut_suspects)
-
+                starts.append(start)
+        yield stretches, *(column[rows] for column in arrays(batch, *_TEXT_KEY)), starts
 
-def _cut_finer(phrases: DataFrame, window: int, choices: int) -> DataFrame:
-    def cut_again(batch: pa.RecordBatch) -> Iterator[Columns]:
-        return _phrase_rows(batch["phrase"].to_pylist(), arrays(batch, *_PLACE), window, choices)
-
-    return map_batches(phrases, _PHRASE, cut_again)
+    schema = "phrase binary, doc long, variant int, start long"
+    return map_batches(lookup(texts, suspects, _TEXT_KEY, "inner"), schema, copy_stretches)
 
 
 def _dictionary(
-    phrases: DataFrame, window: int, choices: int, max_per_anchor: int, scratch: ExitStack
+    stretches: DataFrame, window: int, choices: int, max_per_anchor: int, scratch: ExitStack
 ) -> DataFrame:
-    """The first occurrence of each distinct phrase, with no anchor left crowded.
+    """The first occurrence of each distinct phrase in the stretches, with no anchor left crowded.
 
     With one choice, the anchor covers the whole window and so has one phrase; the splitting ends.
     """
-    firsts = phrases.groupBy("anchor", "phrase").agg(
-        F.max("periodic").alias("periodic"), F.min(F.struct(*_PLACE)).alias("place")
-    )
-    firsts = scratch.enter_context(staged(firsts.select("anchor", "phrase", "periodic", "place.*")))
+
+    def cut_stretches(batch: pa.RecordBatch) -> Iterator[Columns]:
+        texts, (docs, variants, offsets) = batch["phrase"].to_pylist(), arrays(batch, *_PLACE)
+        for anchors, rows, starts, ends, periodic in cut_phrases(texts, window, choices):
+            spans = zip(rows.tolist(), starts.tolist(), ends.tolist(), strict=True)
+            phrases = [texts[row][start : end + window - 1] for row, start, end in spans]
+            yield anchors, phrases, periodic, docs[rows], variants[rows], offsets[rows] + starts
+
+    copies = map_batches(stretches, _PHRASE, cut_stretches).groupBy("anchor", "phrase")
+    firsts = copies.agg(F.max("periodic").alias("periodic"), F.min(F.struct(*_PLACE)).alias("at"))
+    firsts = scratch.enter_context(staged(firsts.select("anchor", "phrase", "periodic", "at.*")))
     crowded = firsts.groupBy("anchor").count().where(F.col("count") > max_per_anchor)
     crowded = scratch.enter_context(staged(crowded.select("anchor")))
     if choices == 1 or crowded.isEmpty():
         return firsts
-    choices = max(choices // 4, 1)
-    finer = _cut_finer(lookup(firsts, crowded, ["anchor"], "semi"), window, choices)
-    split = _dictionary(finer, window, choices, max_per_anchor, scratch)
-    return stack([lookup(firsts, crowded, ["anchor"], "anti"), split])
+    to_split, roomy = (lookup(firsts, crowded, ["anchor"], how) for how in ("semi", "anti"))
+    return roomy.union(_dictionary(to_split, window, max(choices // 4, 1), max_per_anchor, scratch))
 
 
 def _original_windows(dictionary: DataFrame, window: int) -> DataFrame:
@@ -189,8 +179,8 @@ def _repeated_spans(texts: DataFrame, window: int, max_per_anchor: int) -> DataF
     choices = max(window * 2 // 3, 1)
     with releasing_shuffles(texts.sparkSession), ExitStack() as scratch:
         suspects = scratch.enter_context(staged(_suspects(texts, window, choices)))
-        phrases = _suspect_phrases(texts, suspects, window, choices)
-        dictionary = _dictionary(phrases, window, choices, max_per_anchor, scratch)
+        stretches = scratch.enter_context(staged(_suspect_stretches(texts, suspects, window)))
+        dictionary = _dictionary(stretches, window, choices, max_per_anchor, scratch)
         judged = suspects.join(_original_windows(dictionary, window), _TEXT_KEY, "left")
         schema = "doc long, variant int, spans array<struct<start: long, end: long>>"
         return materialize(map_batches(judged, schema, cover).where(F.size("spans") > 0))
