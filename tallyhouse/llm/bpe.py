@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import Columns, utf8, with_computed
+from tallyhouse.llm.batches import Columns, as_texts, utf8, with_computed
 
 # The published pre-token pattern of the 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -206,7 +206,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def encode_texts(texts: pa.Array) -> Columns:
-        return [vocabulary.encode(bytes(text).decode(errors="replace") for text in texts)]
+        return [vocabulary.encode(as_texts(texts))]
 
     return with_computed(docs, utf8("text"), "token_ids array<int>", encode_texts)
 
@@ -221,3 +221,14 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return [vocabulary.decode(ids)]
 
     return with_computed(rows, F.col("token_ids"), "decoded binary", decode_ids)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The result of `encode` and then `decode`, with one Python worker per task instead of two."""
+
+    def encode_and_decode(texts: pa.Array) -> Columns:
+        ids = vocabulary.encode(as_texts(texts))
+        return ids, vocabulary.decode(ids)
+
+    schema = "token_ids array<int>, decoded binary"
+    return with_computed(docs, utf8("text"), schema, encode_and_decode)

@@ -82,10 +82,9 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what they decode to."""
-    vocabulary = recipe.vocabulary(rank_file)
-    encoded = bpe.encode(read_corpus_table(spark, folder, "documents"), vocabulary)
+    docs = read_corpus_table(spark, folder, "documents")
     in_decimal = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(docs, recipe.vocabulary(rank_file)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(in_decimal, 256).alias("ids_sha256"),
