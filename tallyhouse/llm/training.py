@@ -8,13 +8,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import uniform, utf8
+from tallyhouse.llm.batches import Columns, arrays, map_groups, uniform, utf8
 from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.storage import releasing_shuffles
 
 # Changes the parameters in place, from the texts and labels of one shard.
 Trainer = Callable[[np.ndarray, list[bytes], list, np.random.Generator], None]
 
 _SHARD_BYTES = 4 << 20
+_BLOCK = 1024
 
 
 def is_held_out(folds: int = 5) -> Column:
@@ -64,15 +66,14 @@ def fit_by_mixing(
     shards = ceil(size / _SHARD_BYTES)
     shard = F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int")
     sharded = examples.repartitionById(shards, shard).sortWithinPartitions("text", "label")
-    parameters = parameters.copy()
-    for seed in range(epochs):
-        changes = _summed_changes(sharded, parameters, train, seed)
-        parameters[changes["slot"].to_numpy()] += changes["change"].to_numpy() / shards
+    with releasing_shuffles(examples.sparkSession):
+        for seed in range(epochs):
+            parameters = parameters + _summed_changes(sharded, parameters, train, seed) / shards
     return parameters
 
 
-def _summed_changes(sharded: DataFrame, start: np.ndarray, train: Trainer, seed: int) -> pa.Table:
-    """At most one row for each parameter."""
+def _summed_changes(sharded: DataFrame, start: np.ndarray, train: Trainer, seed: int) -> np.ndarray:
+    """The changes are added up block by block on the cluster, and only their sum is fetched."""
 
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, labels = [], []
@@ -82,11 +83,17 @@ def _summed_changes(sharded: DataFrame, start: np.ndarray, train: Trainer, seed:
         if texts:
             trained = start.copy()
             train(trained, texts, labels, np.random.default_rng(seed))
-            slots = np.flatnonzero(trained != start)
-            yield pa.record_batch({"slot": slots, "change": (trained - start)[slots]})
+            blocks = np.split(trained - start, range(_BLOCK, len(start), _BLOCK))
+            yield pa.record_batch({"block": np.arange(len(blocks)), "change": blocks})
 
-    changes = sharded.mapInArrow(train_shard, "slot long, change float")
-    return changes.groupBy("slot").agg(F.sum("change").alias("change")).toArrow()
+    def add_blocks(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
+        blocks, changes = arrays(batch, "block", "change")
+        groups = np.split(changes, bounds[1:-1])
+        yield blocks[bounds[:-1]], [np.stack(group).sum(axis=0, dtype=float) for group in groups]
+
+    changes = sharded.mapInArrow(train_shard, "block long, change array<float>")
+    sums = map_groups(changes, ["block"], "block long, change array<double>", add_blocks).toArrow()
+    return np.concatenate(sums.sort_by("block")["change"].to_numpy(), dtype=start.dtype)
 
 
 def visiting_order(count: int, least_steps: int, random: np.random.Generator) -> np.ndarray:
