@@ -26,7 +26,7 @@ from tallyhouse.llm.vectors import (
 )
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.storage import materialize, staged
+from tallyhouse.sources.storage import materialize, releasing_shuffles, staged
 
 _TALLIES = "id long, peer long, links long"
 _SAMPLE_ROWS_PER_WORD = 8
@@ -63,6 +63,13 @@ def _tallies(
         return materialize(tallies)
 
 
+def _members(rows: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Each `vec_id` with the `id` that is searched for it, and its `copies` if over one."""
+    with staged(distinct.where(F.col("copies") > 1)) as copied:
+        members = lookup(rows.withColumnRenamed("id", "vec_id"), copied, ["scope", "vector"])
+        return materialize(members.select("vec_id", F.nvl("id", "vec_id").alias("id"), "copies"))
+
+
 def embedding_groups(
     embeddings: DataFrame,
     min_cosine: float = 0.98,
@@ -89,9 +96,9 @@ def embedding_groups(
     scope = F.col(within).cast("string") if within else F.lit("")
     rows = one_per_id(embeddings, scope.alias("scope"))
     equal = rows.where(is_usable() & F.isnotnull("scope")).groupBy("scope", "vector")
-    with staged(equal.agg(F.min("id").alias("id"), F.count("*").alias("copies"))) as distinct:
-        members = lookup(rows.withColumnRenamed("id", "vec_id"), distinct, ["scope", "vector"])
-        members = materialize(members.select("vec_id", F.nvl("id", "vec_id").alias("id"), "copies"))
+    firsts = equal.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    with releasing_shuffles(embeddings.sparkSession), staged(firsts) as distinct:
+        members = _members(rows, distinct)
         count, longest = count_and_dimension(distinct)
         tallies = embeddings.sparkSession.createDataFrame([], _TALLIES)
         if count:
