@@ -26,7 +26,7 @@ from tallyhouse.llm.vectors import (
 )
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.sources.storage import materialize, staged
+from tallyhouse.sources.storage import materialize, releasing_shuffles, staged
 
 _log = logging.getLogger(__name__)
 
@@ -162,8 +162,12 @@ def nearest_neighbours(
     """
     usable = one_per_id(embeddings).where(is_usable())
     # Of equal vectors only the first k, or k + 1 with the query itself, can be in any answer.
-    contenders = top_per_group(usable, ["vector"], [F.asc("id")], k + 1).drop("place")
-    with staged(contenders) as points, staged(one_per_id(queries).where(is_usable())) as waiting:
+    contenders = top_per_group(usable, [F.xxhash64("vector"), "vector"], [F.asc("id")], k + 1)
+    with (
+        releasing_shuffles(embeddings.sparkSession),
+        staged(contenders.drop("place")) as points,
+        staged(one_per_id(queries).where(is_usable())) as waiting,
+    ):
         (count, query_count), widths = zip(*map(count_and_dimension, (points, waiting)))
         if not count or not query_count:
             return embeddings.sparkSession.createDataFrame([], _RANKED)
