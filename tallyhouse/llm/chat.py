@@ -7,17 +7,19 @@ runs over those summaries to fix the states between parts, so the repair is stil
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, with_computed
-from tallyhouse.llm.role_repair import START, Move, TurnRules, cheapest_path, explore
+from tallyhouse.llm.role_repair import START, Move, Step, TurnRules, cheapest_path, explore
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ranking import with_running_totals
 from tallyhouse.sources.storage import materialize
 
+_PART_KEY = ("conv_id", "part")
 _TURN_ORDER = ("unnumbered", "turn", "role", "text")
 _RENDERED = (
     "text string, roles array<string>, assistant_spans array<struct<start: long, end: long>>,"
@@ -43,11 +45,16 @@ class ChatTemplate:
         return text
 
 
+def _cheapest_within(part: dict, steps: list[Step], rules: TurnRules) -> tuple[float, list[Move]]:
+    """From the part's entry state to its exit state or, without one, to the conversation's end."""
+    exit_costs = rules.ending_costs if part["exit"] is None else {part["exit"]: 0}
+    return cheapest_path(part["entry"], steps, exit_costs)
+
+
 def _render(part: dict, rules: TurnRules, template: ChatTemplate) -> tuple:
-    """The `_RENDERED` values of a part. Without an exit state, it ends the conversation."""
+    """The `_RENDERED` values of a part."""
     state, turns, is_last = part["entry"], part["turns"], part["exit"] is None
-    exit_costs = rules.ending_costs if is_last else {part["exit"]: 0}
-    cost, moves = cheapest_path(state, [rules.step(turn["role"]) for turn in turns], exit_costs)
+    cost, moves = _cheapest_within(part, [rules.step(turn["role"]) for turn in turns], rules)
     speeches = []
     for move, turn in zip(moves, turns, strict=True):
         speeches += [(role, False, "") for role in move.inserted]
@@ -88,28 +95,62 @@ def _turns_in_order() -> Column:
     return F.sort_array(F.collect_set(F.struct(*_TURN_ORDER))).alias("turns")
 
 
-def _parts_of_long(turns: DataFrame, rules: TurnRules, part_turns: int) -> DataFrame:
-    """Parts of `part_turns` turns, with the `entry` and `exit` states of the cheapest repair."""
+def _crossings(steps: list[Step], rules: TurnRules) -> list[tuple[str, str, float]]:
+    """The least cost of taking the steps, between any two states for which that is possible."""
+    ways = ((entry, explore(entry, steps)[0]) for entry in rules.followers)
+    return [(entry, state, cost) for entry, costs in ways for state, cost in costs.items()]
 
-    def cross_parts(parts: pa.Array) -> Columns:
-        def crossings(roles: list[str | None]) -> Iterator[tuple[str, str, float]]:
-            steps = [rules.step(role) for role in roles]
-            for entry in rules.followers:
-                costs, _ = explore(entry, steps)
-                yield from ((entry, state, cost) for state, cost in costs.items())
 
-        return [[list(crossings(roles)) for roles in parts.to_pylist()]]
+def _as_steps(chain: list[list[dict]], rules: TurnRules) -> list[Step]:
+    """The crossings of each part in a chain as one step."""
+    steps = [{state: [] for state in rules.followers} for _ in chain]
+    for step, crossings in zip(steps, chain, strict=True):
+        for crossing in crossings:
+            step[crossing["entry"]].append(Move(crossing["cost"], crossing["exit"]))
+    return steps
 
-    def choose_borders(conversations: pa.Array) -> Columns:
-        def borders(parts: list[list[dict]]) -> list[tuple[str, str | None]]:
-            steps = [{state: [] for state in rules.followers} for _ in parts]
-            for step, crossings in zip(steps, parts, strict=True):
-                for crossing in crossings:
-                    step[crossing["entry"]].append(Move(crossing["cost"], crossing["exit"]))
-            states = [move.role for move in cheapest_path(START, steps, rules.ending_costs)[1][:-1]]
-            return list(zip([START, *states], [*states, None], strict=True))
 
-        return [[borders(parts.as_py()) for parts in conversations]]
+def _border_states(summaries: DataFrame, rules: TurnRules, width: int) -> DataFrame:
+    """Each part's `entry` and `exit` on the cheapest path through the `crossings` of all parts.
+
+    At most `width` parts are chained in a row. If a conversation has several chains, these are
+    summed up in turn and treated as parts.
+    """
+
+    def cross_chains(chains: pa.Array) -> Columns:
+        return [[_crossings(_as_steps(chain.as_py(), rules), rules) for chain in chains]]
+
+    def choose_borders(chains: pa.Array) -> Columns:
+        def borders(chain: dict) -> list[tuple[str, str | None]]:
+            _, moves = _cheapest_within(chain, _as_steps(chain["chain"], rules), rules)
+            between = [move.role for move in moves[:-1]]
+            return list(pairwise([chain["entry"], *between, chain["exit"]]))
+
+        return [[borders(chain.as_py()) for chain in chains]]
+
+    in_order = F.sort_array(F.collect_list(F.struct("part", "crossings")))["crossings"]
+    by_chain = summaries.groupBy("conv_id", F.expr(f"part div {width}").alias("part"))
+    chains = materialize(by_chain.agg(in_order.alias("chain")))
+    if chains.where(F.col("part") > 0).isEmpty():
+        chains = _as_whole(chains)
+    else:
+        coarser = with_computed(chains, F.col("chain"), _CROSSINGS, cross_chains)
+        chains = lookup(chains, _border_states(coarser, rules, width), _PART_KEY, nulls_match=True)
+    chosen = with_computed(chains, F.struct("entry", "exit", "chain"), _BORDERS, choose_borders)
+    states = chosen.select(*_PART_KEY, F.posexplode("borders").alias("place", "border"))
+    part = (F.col("part") * width + F.col("place")).alias("part")
+    return states.select("conv_id", part, "border.*")
+
+
+def _as_whole(parts: DataFrame) -> DataFrame:
+    return parts.withColumns({"entry": F.lit(START), "exit": F.lit(None).cast("string")})
+
+
+def _parts_of_long(turns: DataFrame, rules: TurnRules, part_turns: int) -> DataFrame:
+    """Parts of `part_turns` turns, with the `entry` and `exit` states of the cheapest repair."""
+
+    def cross_parts(parts: pa.Array) -> Columns:
+        return [[_crossings(list(map(rules.step, roles)), rules) for roles in parts.to_pylist()]]
 
     order = [F.col(name) for name in ("conv_id", *_TURN_ORDER)]
     counted = with_running_totals(turns.distinct().withColumn("one", F.lit(1)), order, ["one"])
@@ -119,12 +160,8 @@ def _parts_of_long(turns: DataFrame, rules: TurnRules, part_turns: int) -> DataF
     parts = materialize(numbered.groupBy("conv_id", part).agg(_turns_in_order()))
 
     summaries = with_computed(parts, F.col("turns.role"), _CROSSINGS, cross_parts)
-    in_order = F.sort_array(F.collect_list(F.struct("part", "crossings")))["crossings"]
-    chains = summaries.groupBy("conv_id").agg(in_order.alias("chain"))
-    chosen = with_computed(chains, F.col("chain"), _BORDERS, choose_borders)
-    states = chosen.select("conv_id", F.posexplode("borders").alias("part", "border"))
-    states = states.select("conv_id", F.col("part").cast("long"), "border.*")
-    return lookup(parts, states, ["conv_id", "part"], nulls_match=True)
+    states = _border_states(summaries, rules, max(part_turns, 2))
+    return lookup(parts, states, _PART_KEY, nulls_match=True)
 
 
 def format_chats(
@@ -154,9 +191,8 @@ def format_chats(
     long_ones = materialize(sizes.where(F.col("count") > part_turns).select("conv_id"))
 
     short_turns = lookup(turns, long_ones, ["conv_id"], "anti", nulls_match=True)
-    no_exit = F.lit(None).cast("string")
-    whole = {"part": F.lit(0).cast("long"), "entry": F.lit(START), "exit": no_exit}
-    parts = short_turns.groupBy("conv_id").agg(_turns_in_order()).withColumns(whole)
+    whole = short_turns.groupBy("conv_id").agg(_turns_in_order())
+    parts = _as_whole(whole.withColumn("part", F.lit(0).cast("long")))
     if not long_ones.isEmpty():
         long_turns = lookup(turns, long_ones, ["conv_id"], "semi", nulls_match=True)
         parts = stack([parts, _parts_of_long(long_turns, rules, part_turns)])
