@@ -50,7 +50,7 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
     def extract(column: pa.Array) -> Columns:
         texts, features = zip(*map(flatten, as_texts(column)), strict=True)
         bounds = np.cumsum([len(blocks) for blocks in texts])[:-1]
-        verdicts = np.split(predict(tree, np.concatenate(features)), bounds)
-        return [list(map("\n".join, map(compress, texts, verdicts)))]
+        decisions = np.split(predict(tree, np.concatenate(features)), bounds)
+        return [list(map("\n".join, map(compress, texts, decisions)))]
 
     return with_computed(pages, utf8("html"), "text string", extract)

@@ -21,7 +21,7 @@ from tallyhouse.sources.storage import materialize
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality score and verdict, from a model that never saw the held-out ones."""
+    """Each document's score and predicted quality, by a model that saw no held-out ones."""
     docs = read_corpus_table(spark, folder, "documents")
     scored = score_quality(docs, recipe.quality_model(spark, folder))
     predicted = (F.col("score") >= recipe.MIN_QUALITY).cast("int").alias("predicted")

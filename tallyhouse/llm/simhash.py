@@ -170,15 +170,15 @@ def drop_near_duplicates(
     """
     key, whole = free_name(docs, "id"), free_name(docs, "row")
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    verdicts = groups.groupBy(F.col("doc_id").alias(key)).agg(
+    decisions = groups.groupBy(F.col("doc_id").alias(key)).agg(
         F.count("*").alias("rows"), F.max(F.col("doc_id") == F.col("component_id")).alias("stays")
     )
-    # Most documents need no verdict, which keeps this side of the joins small.
-    verdicts = materialize(verdicts.where(~F.col("stays") | (F.col("rows") > 1)))
+    # Most documents need no decision, which keeps this side of the joins small.
+    decisions = materialize(decisions.where(~F.col("stays") | (F.col("rows") > 1)))
     keyed = docs.withColumn(key, F.col("doc_id").cast("long"))
-    kept = lookup(keyed, verdicts.select(key), [key], "anti").drop(key)
+    kept = lookup(keyed, decisions.select(key), [key], "anti").drop(key)
 
-    repeated = verdicts.where("stays").select(key)
+    repeated = decisions.where("stays").select(key)
     if repeated.isEmpty():
         return kept
     rivals = lookup(keyed, repeated, [key], "semi").select(key, "text", F.struct("*").alias(whole))

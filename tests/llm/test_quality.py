@@ -34,12 +34,12 @@ def test_held_out_documents_are_judged_as_labelled(spark, generated_export, docu
     for doc_id, row in scores.items():
         assert row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3)
-    verdicts = [
+    decisions = [
         scores[label["doc_id"]]["predicted"] == label["quality"]
         for label in exported(generated_export, "labels")
         if scores[label["doc_id"]]["held_out"]
     ]
-    assert np.mean(verdicts) >= 0.98
+    assert np.mean(decisions) >= 0.98
 
 
 def test_odd_rows_are_scored_and_clashing_columns_are_replaced(spark, model):
