@@ -136,11 +136,20 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
 
 
 class Passes:
-    """Scratch space for a loop in which each pass needs only the result of the one before."""
+    """Scratch space for a loop in which each pass needs only the result of the one before.
+
+    In a `with` block, the last result is freed at its end.
+    """
 
     def __init__(self):
         self._latest: ScratchFolder | None = None
 
+    def __enter__(self) -> "Passes":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.discard()
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Like `materialize`, and then free the result of the previous call."""
         scratch = ScratchFolder(rows.sparkSession, "pass")
