@@ -16,14 +16,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, as_texts, utf8, with_computed
-
-# The published pre-token pattern of the 50,000-token byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from tallyhouse.llm.pre_tokens import SPLIT_PATTERN, split
 
 _WORD_BITS = 64
 
@@ -113,10 +110,10 @@ class Vocabulary:
 
     def encode(self, texts: Iterable[str]) -> pa.ListArray:
         """The ids of each text. Each distinct pre-token is merged once."""
-        split, numbers = regex.compile(self.pattern).findall, defaultdict(count().__next__)
+        numbers = defaultdict(count().__next__)
         sequence, text_bounds = array("i"), [0]
         for text in texts:
-            sequence.extend(map(numbers.__getitem__, split(text, concurrent=False)))
+            sequence.extend(map(numbers.__getitem__, split(self.pattern, text)))
             text_bounds.append(len(sequence))
         symbols = _Symbols(self, [pre_token.encode() for pre_token in numbers])
         ids = symbols.merge_all().take(np.frombuffer(sequence, np.intc))

@@ -1,5 +1,6 @@
 """Byte-level BPE against the tiktoken library, and by round trip."""
 
+import sys
 from hashlib import sha256
 
 import numpy as np
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.bpe import RankQueue, Vocabulary, decode, encode
+from tallyhouse.llm.pre_tokens import split
 from tests.llm.support import DOCS, prose
 from tests.support import bag, frame, records
 
@@ -63,6 +65,20 @@ def test_odd_texts_match_the_library_and_come_back(spark, vocabulary):
     assert encode(frame(spark, DOCS, []), vocabulary).count() == 0
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_has_the_class_that_the_library_gives_it(pattern):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    single_bytes = Vocabulary({bytes([value]): value for value in range(256)}, pattern)
+    matched = bytes(library_encoder(single_bytes)(text)).decode()
+    assert set(split(pattern, text)) == set(matched)
+
+
+def test_letters_of_recent_unicode_versions_match_the_library(vocabulary):
+    # Letters added in Unicode 15, 16 and 17. Only after a letter is "'s" a pre-token of its own.
+    texts = [f"é{letter}'s 1{letter}2 {letter}" for letter in "\U00011f04\U00010d4a\U000323b0"]
+    assert vocabulary.encode(texts).to_pylist() == list(map(library_encoder(vocabulary), texts))
+
+
 def test_a_pre_token_of_a_million_bytes_comes_back(vocabulary):
     text = "a" * 500_000 + prose(1, 100_000).replace(" ", "")
     assert vocabulary.decode(vocabulary.encode([text])).to_pylist() == [text.encode()]
