@@ -25,7 +25,7 @@ from tallyhouse.llm.vectors import (
     one_per_id,
 )
 from tallyhouse.operators.graphs import connected_components
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.sources.storage import materialize, releasing_shuffles, staged
 
 _TALLIES = "id long, peer long, links long"
@@ -60,7 +60,7 @@ def _tallies(
         at_home = F.col("place") == 0
         entries = visits.withColumns({"at_home": at_home, "resides": at_home, "seeks": F.lit(True)})
         tallies = map_tiles(entries.drop("place"), ["cell", "scope"], _TALLIES, verify, side)
-        return materialize(tallies)
+        return materialize(stack(tallies))
 
 
 def _members(rows: DataFrame, distinct: DataFrame) -> DataFrame:

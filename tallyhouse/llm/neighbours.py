@@ -26,7 +26,7 @@ from tallyhouse.llm.vectors import (
 )
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.sources.storage import materialize, releasing_shuffles, staged
+from tallyhouse.sources.storage import Passes, materialize, releasing_shuffles, staged
 
 _log = logging.getLogger(__name__)
 
@@ -105,10 +105,8 @@ def _probes_for_recall(
     return int(enough)
 
 
-def _entries(
-    rows: DataFrame, family: CrossPolytopeHash, dimension: int, probes: int, seeks: bool
-) -> DataFrame:
-    """Each vector once for each of its first `probes` buckets in each table."""
+def _hashed(rows: DataFrame, family: CrossPolytopeHash, dimension: int, probes: int) -> DataFrame:
+    """Add each vector's `buckets`: its first `probes` in each table."""
 
     def hash_vectors(column: pa.Array) -> Columns:
         buckets, step = [], max(min(_PROBES_AT_ONCE // probes, 1024), 1)
@@ -121,12 +119,19 @@ def _entries(
             buckets.extend(np.hstack(by_table))
         return [buckets]
 
-    hashed = materialize(with_computed(rows, F.col("vector"), "buckets array<long>", hash_vectors))
+    return with_computed(rows, F.col("vector"), "buckets array<long>", hash_vectors)
+
+
+def _entries(hashed: DataFrame, seeks: bool) -> DataFrame:
     roles = [F.lit(seeks).alias("seeks"), F.lit(not seeks).alias("resides")]
     return hashed.select("id", "vector", F.explode("buckets").alias("bucket"), *roles)
 
 
-def _search(index: DataFrame, probes: DataFrame, dimension: int, k: int, side: int) -> DataFrame:
+def _search(
+    index: DataFrame, probing: DataFrame, dimension: int, k: int, side: int, waves: int
+) -> DataFrame:
+    """The stored k nearest of the vectors that share a bucket with each query."""
+
     def rerank(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
         (ids,), vectors = arrays(batch, "id"), matrix(batch["vector"], dimension)
         hits = [
@@ -135,7 +140,13 @@ def _search(index: DataFrame, probes: DataFrame, dimension: int, k: int, side: i
         ]
         return _nearest(hits, k)
 
-    return materialize(_ranked(map_tiles(index.union(probes), ["bucket"], _HITS, rerank, side), k))
+    entries = _entries(index, seeks=False).union(_entries(probing, seeks=True))
+    first, *later = map_tiles(entries, ["bucket"], _HITS, rerank, side, waves)
+    passes = Passes()
+    best = passes.store(_ranked(first, k))
+    for hits in later:
+        best = passes.store(_ranked(stack([best, hits]), k))
+    return best
 
 
 def nearest_neighbours(
@@ -147,6 +158,7 @@ def nearest_neighbours(
     bucket_rows: int = 64,
     sample_rows: int = 256,
     tile_side: int = TILE_SIDE,
+    waves: int = 4,
 ) -> DataFrame:
     """For each query, the k nearest vectors found: `query_id`, `rank`, `vec_id` and `score`.
 
@@ -155,7 +167,9 @@ def nearest_neighbours(
     that finds fewer than k vectors probes further, so it returns fewer only if there are no more.
 
     All rows are indexed, in `tables` tables of about `bucket_rows` rows per bucket. At most
-    `sample_rows` rows centre the hash, and as many queries tune it to the `target_recall`.
+    `sample_rows` rows centre the hash, and as many queries tune it to the `target_recall`. The
+    buckets are searched in `waves`, so about `tables / waves` copies of the vectors are shuffled at
+    a time; the result does not depend on that.
 
     Vectors that are null, zero or not all finite take no part, nor do rows without an id. Of rows
     that share an id, the greatest vector counts. Shorter vectors are filled up with zeros.
@@ -165,9 +179,10 @@ def nearest_neighbours(
     contenders = top_per_group(usable, [F.xxhash64("vector"), "vector"], [F.asc("id")], k + 1)
     with (
         releasing_shuffles(embeddings.sparkSession),
-        staged(contenders.drop("place")) as points,
         staged(one_per_id(queries).where(is_usable())) as waiting,
+        Passes() as scratch,
     ):
+        points = scratch.store(contenders.drop("place"))
         (count, query_count), widths = zip(*map(count_and_dimension, (points, waiting)))
         if not count or not query_count:
             return embeddings.sparkSession.createDataFrame([], _RANKED)
@@ -177,10 +192,10 @@ def nearest_neighbours(
         trial = draw_sample(waiting, query_count, dimension, sample_rows)
         probes = _probes_for_recall(family, points, trial, k, target_recall)
 
-        index, answers = _entries(points, family, dimension, 1, seeks=False), []
+        index, answers = scratch.store(_hashed(points, family, dimension, 1)), []
         while True:
-            probing = _entries(waiting, family, dimension, probes, seeks=True)
-            found = _search(index, probing, dimension, k, tile_side)
+            with staged(_hashed(waiting, family, dimension, probes)) as probing:
+                found = _search(index, probing, dimension, k, tile_side, waves)
             served = found.where(F.col("rank") == k).select("query_id")
             query_count -= served.count()
             if not query_count or probes >= family.buckets:

@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 from tallyhouse.llm.batches import Columns, arrays, free_name, utf8, with_computed
 from tallyhouse.llm.tiles import TILE_SIDE, Forest, map_tiles, tile_pairs
 from tallyhouse.operators.graphs import connected_components
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.sources.storage import materialize, staged
 
@@ -121,7 +121,7 @@ def _links(distinct: DataFrame, max_distance: int, segment_bits: int, side: int)
     points = with_computed(distinct, F.col("fingerprint"), "point long", embed_fingerprints)
     entries = points.select("id", "fingerprint", F.posexplode(cells).alias("grid", "cell"))
     entries = entries.withColumns({"seeks": F.lit(True), "resides": F.lit(True)})
-    return map_tiles(entries, ["cell", "grid"], "id long, peer long", verify, side)
+    return stack(map_tiles(entries, ["cell", "grid"], "id long, peer long", verify, side))
 
 
 def near_duplicate_groups(

@@ -22,12 +22,25 @@ def map_tiles(
     schema: str,
     compare: Callable[[pa.RecordBatch, np.ndarray], Iterable[Columns]],
     side: int = TILE_SIDE,
-) -> DataFrame:
+    waves: int = 1,
+) -> list[DataFrame]:
     """Let each entry that `seeks` meet each that `resides` in its cell, in exactly one tile.
 
     An entry may do both. A cell with more than `side` of either kind is cut into a grid of tiles
     by a hash of `id`, and the tiles go to different tasks. `compare` gets them as in `map_groups`.
+
+    The tiles are dealt into `waves`, each with a shuffle and a result of its own. If those results
+    are stored one after another, only one wave's entries need to be on disk at a time.
     """
+    if side < 1 or waves < 1:
+        raise ValueError("tiles need a side of one row or more, and at least one wave")
+    tiled, keys = _in_tiles(entries, cell, side), [*cell, "tile"]
+    wave = F.pmod(F.xxhash64(*keys), F.lit(waves))
+    return [map_groups(tiled.where(wave == turn), keys, schema, compare) for turn in range(waves)]
+
+
+def _in_tiles(entries: DataFrame, cell: Sequence[str], side: int) -> DataFrame:
+    """Each entry once for every `tile` of its cell in which it takes part."""
     lanes = entries.groupBy(*cell).agg(
         F.ceil(F.count_if("seeks") / side).alias("seeker_lanes"),
         F.ceil(F.count_if("resides") / side).alias("resident_lanes"),
@@ -49,8 +62,7 @@ def map_tiles(
     )
     undivided = F.array(place(F.lit(0).cast("long"), F.col("seeks"), F.col("resides")))
     places = F.inline(F.when(across.isNull(), undivided).otherwise(in_tiles))
-    tiled = lookup(entries, crowded, cell).select(*entries.drop("seeks", "resides").columns, places)
-    return map_groups(tiled, [*cell, "tile"], schema, compare)
+    return lookup(entries, crowded, cell).select(*entries.drop("seeks", "resides").columns, places)
 
 
 def tile_sides(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:

@@ -7,7 +7,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.cross_polytope import CrossPolytopeHash, hadamard
 from tallyhouse.llm.neighbours import nearest_neighbours
 from tests.llm.support import EMBEDDINGS, UNUSABLE_VECTORS, grouped
-from tests.support import exported, frame, records
+from tests.support import bag, exported, frame, records
 
 
 def table(spark, vectors: np.ndarray):
@@ -71,6 +71,13 @@ def test_queries_that_find_too_few_probe_further(spark):
     assert recall(found, vectors, range(64)) > 0.3
 
 
+def test_waves_do_not_change_the_neighbours(spark):
+    rows = table(spark, np.random.default_rng(3).normal(size=(600, 8)))
+    asked = rows.where("vec_id % 10 = 0")
+    at_once, in_waves = (nearest_neighbours(rows, asked, tile_side=20, waves=n) for n in (1, 3))
+    assert bag(at_once) == bag(in_waves)
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (2, None)]
     rows += [(1, [4.0]), (None, [1.0, 0.0]), *enumerate(UNUSABLE_VECTORS, 10)]
