@@ -26,22 +26,28 @@ from tallyhouse.llm.vectors import (
 )
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup, stack
-from tallyhouse.sources.storage import materialize, releasing_shuffles, staged
+from tallyhouse.sources.storage import Passes, materialize, releasing_shuffles, staged
 
 _TALLIES = "id long, peer long, links long"
 _SAMPLE_ROWS_PER_WORD = 8
 
 
-def _tallies(
-    distinct: DataFrame, index: MultiIndex, dimension: int, min_cosine: float, side: int
-) -> DataFrame:
-    """Stored rows that each credit an `id` with some of its `links` and name a connected `peer`."""
+def _with_visits(distinct: DataFrame, index: MultiIndex, dimension: int) -> DataFrame:
+    """Add the `cells` that each vector visits, its own first."""
 
     def plan_visits(column: pa.Array) -> Columns:
         visits = index.visits(directions(matrix(column, dimension)))
         # Only the vector in the lower cell looks for a pair, so that each is counted once.
         return [[[cell for cell in cells if cell >= cells[0]] for cells in visits]]
 
+    return with_computed(distinct, F.col("vector"), "cells array<long>", plan_visits)
+
+
+def _tallies(
+    planned: DataFrame, dimension: int, min_cosine: float, side: int, waves: int
+) -> DataFrame:
+    """Stored rows that each credit an `id` with some of its `links` and name a connected `peer`."""
+
     def verify(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
         ids, copies, at_home = arrays(batch, "id", "copies", "at_home")
         vectors, forest = directions(matrix(batch["vector"], dimension)), Forest(ids)
@@ -54,13 +60,11 @@ def _tallies(
                 forest.join(*pairs)
         yield forest.ids[links > 0], forest.smallest()[links > 0], links[links > 0]
 
-    planned = with_computed(distinct, F.col("vector"), "cells array<long>", plan_visits)
-    with staged(planned) as stored:
-        visits = stored.select(*distinct.columns, F.posexplode("cells").alias("place", "cell"))
-        at_home = F.col("place") == 0
-        entries = visits.withColumns({"at_home": at_home, "resides": at_home, "seeks": F.lit(True)})
-        tallies = map_tiles(entries.drop("place"), ["cell", "scope"], _TALLIES, verify, side)
-        return materialize(stack(tallies))
+    visits = planned.select("*", F.posexplode("cells").alias("place", "cell")).drop("cells")
+    at_home = F.col("place") == 0
+    entries = visits.withColumns({"at_home": at_home, "resides": at_home, "seeks": F.lit(True)})
+    tallies = map_tiles(entries.drop("place"), ["cell", "scope"], _TALLIES, verify, side, waves)
+    return stack(map(materialize, tallies))
 
 
 def _members(rows: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -78,6 +82,7 @@ def embedding_groups(
     cell_rows: int = 64,
     sample_rows: int = 32_768,
     tile_side: int = TILE_SIDE,
+    waves: int = 2,
 ) -> DataFrame:
     """Each `vec_id` with its `n_links`, the smallest id it reaches as `component_id`, and `kept`.
 
@@ -85,7 +90,8 @@ def embedding_groups(
     and, if a column `within` is named, they have the same non-null value there. No link is false.
     Of the pairs right at the threshold, `target_recall` are found, and more of the closer ones.
     Equal vectors are searched once and always link. All rows are indexed, at about `cell_rows` per
-    cell; the codebooks are learned from at most `sample_rows` of them.
+    cell; the codebooks are learned from at most `sample_rows` of them. The cells are compared in
+    `waves`, which lowers the disk needed at one time and has no effect on the result.
 
     Vectors that are null, zero or not all finite link with nothing. Rows without an id are left
     out, and of rows that share one, the greatest vector counts. Shorter vectors are filled up with
@@ -97,7 +103,8 @@ def embedding_groups(
     rows = one_per_id(embeddings, scope.alias("scope"))
     equal = rows.where(is_usable() & F.isnotnull("scope")).groupBy("scope", "vector")
     firsts = equal.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    with releasing_shuffles(embeddings.sparkSession), staged(firsts) as distinct:
+    with releasing_shuffles(embeddings.sparkSession), Passes() as scratch:
+        distinct = scratch.store(firsts)
         members = _members(rows, distinct)
         count, longest = count_and_dimension(distinct)
         tallies = embeddings.sparkSession.createDataFrame([], _TALLIES)
@@ -106,7 +113,8 @@ def embedding_groups(
             sample = directions(draw_sample(distinct, count, dimension, sample_rows)[1])
             words = max(min(isqrt(count // cell_rows), len(sample) // _SAMPLE_ROWS_PER_WORD), 1)
             index = MultiIndex.fit(sample, words, min_cosine, target_recall)
-            tallies = _tallies(distinct, index, dimension, min_cosine, tile_side)
+            planned = scratch.store(_with_visits(distinct, index, dimension))
+            tallies = _tallies(planned, dimension, min_cosine, tile_side, waves)
 
     components = connected_components(tallies.select("id", "peer")).withColumnRenamed("node", "id")
     totals = tallies.groupBy("id").agg(F.sum("links").alias("links"))
