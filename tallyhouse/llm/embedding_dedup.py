@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, arrays, with_computed
+from tallyhouse.llm.cell_cores import core_tallies, mark_cores, remaining_meetings
 from tallyhouse.llm.multi_index import MultiIndex
 from tallyhouse.llm.tiles import TILE_SIDE, Forest, map_tiles, tile_sides
 from tallyhouse.llm.vectors import (
@@ -28,6 +29,7 @@ from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.sources.storage import Passes, materialize, releasing_shuffles, staged
 
+_CELL = ("cell", "scope")
 _TALLIES = "id long, peer long, links long"
 _SAMPLE_ROWS_PER_WORD = 8
 
@@ -61,10 +63,11 @@ def _tallies(
         yield forest.ids[links > 0], forest.smallest()[links > 0], links[links > 0]
 
     visits = planned.select("*", F.posexplode("cells").alias("place", "cell")).drop("cells")
-    at_home = F.col("place") == 0
-    entries = visits.withColumns({"at_home": at_home, "resides": at_home, "seeks": F.lit(True)})
-    tallies = map_tiles(entries.drop("place"), ["cell", "scope"], _TALLIES, verify, side, waves)
-    return stack(map(materialize, tallies))
+    entries = visits.withColumn("at_home", F.col("place") == 0).drop("place")
+    marked = mark_cores(entries, _CELL, dimension, min_cosine, side)
+    meetings = remaining_meetings(marked)
+    compared = map_tiles(meetings, [*_CELL, "part"], _TALLIES, verify, side, waves)
+    return stack([core_tallies(marked, _CELL), *map(materialize, compared)])
 
 
 def _members(rows: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -89,9 +92,10 @@ def embedding_groups(
     Vectors link if the cosine of their `embedding` is at least `min_cosine` in double precision
     and, if a column `within` is named, they have the same non-null value there. No link is false.
     Of the pairs right at the threshold, `target_recall` are found, and more of the closer ones.
-    Equal vectors are searched once and always link. All rows are indexed, at about `cell_rows` per
-    cell; the codebooks are learned from at most `sample_rows` of them. The cells are compared in
-    `waves`, which lowers the disk needed at one time and has no effect on the result.
+    Equal vectors are searched once and always link, and a crowd of almost equal ones is counted
+    instead of compared. All rows are indexed, at about `cell_rows` per cell; the codebooks are
+    learned from at most `sample_rows` of them. The cells are compared in `waves`, which lowers the
+    disk needed at one time and has no effect on the result.
 
     Vectors that are null, zero or not all finite link with nothing. Rows without an id are left
     out, and of rows that share one, the greatest vector counts. Shorter vectors are filled up with

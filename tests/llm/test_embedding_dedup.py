@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.cell_cores import core_tallies, mark_cores, remaining_meetings
 from tallyhouse.llm.embedding_dedup import embedding_groups
 from tallyhouse.llm.multi_index import MultiIndex, multi_sequence
 from tallyhouse.llm.vectors import directions
@@ -52,6 +53,34 @@ def test_planted_groups_match_all_pairs(spark):
     assert np.mean([row["component_id"] == expected[n] for n, row in found.items()]) >= 0.99
 
 
+def test_a_crowd_with_a_core_and_a_rim_gets_exactly_its_links(spark):
+    random = np.random.default_rng(4)
+    noise = random.choice([1e-7, 0.1, 0.2], (1500, 1)) * random.normal(size=(1500, 3))
+    vectors = (1 + noise) * random.choice([1, 2, 3, 7, 1e-200, 1e200], (1500, 1))
+    vectors[:100] = vectors[100:200]
+    linked = directions(vectors) @ directions(vectors).T >= 0.98
+
+    rows = frame(spark, EMBEDDINGS, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
+    found = by_id(embedding_groups(rows, cell_rows=1500, tile_side=100), "vec_id")
+    assert [found[n]["n_links"] for n in range(1500)] == (linked.sum(axis=1) - 1).tolist()
+    groups = {n: row["component_id"] for n, row in found.items()}
+    assert groups == smallest_reachable(list(range(1500)), linked)
+
+
+def test_the_members_of_a_core_are_counted_and_never_meet(spark):
+    crowd = [(n, [1.0, 1e-6 * n], 1, 0, n < 300) for n in range(500)]
+    schema = "id long, vector array<double>, copies long, cell long, at_home boolean"
+    entries = frame(spark, schema, [*crowd, (500, [1.0, 1.0], 1, 0, True)])
+    marked = mark_cores(entries, ["cell"], dimension=2, min_cosine=0.98, crowd=100)
+    assert bag(core_tallies(marked, ["cell"]).drop("id")) == {(0, 499): 300, (0, 300): 200}
+    assert bag(remaining_meetings(marked).select("part", "seeks", "resides")) == {
+        ("rim", True, False): 500,
+        ("rim", True, True): 1,
+        ("core", True, False): 1,
+        ("core", False, True): 300,
+    }
+
+
 def test_odd_rows_link_with_nothing_and_chains_join(spark):
     turned = [[np.cos(angle), np.sin(angle)] for angle in (0, 0.19, 0.38)]
     rows = [(1, turned[0], 0), (1, turned[0], 0), (2, turned[1], 0), (3, turned[2], 0)]
