@@ -1,4 +1,4 @@
-"""The size and revenue of the fact table, without reading the shards that a load left alone."""
+"""The size, revenue and highest ids of the facts, without reading shards that a load left alone."""
 
 import logging
 import re
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import revenue
-from tallyhouse.schemas import AMOUNT_TOTAL, DATE, LONG, TEXT, struct
+from tallyhouse.schemas import AMOUNT_TOTAL, DATE, GOLD_FACTS, LONG, TEXT, struct
 from tallyhouse.sources.catalog import sql_text
 from tallyhouse.sources.tables import Table, literal_rows
 
@@ -18,7 +18,15 @@ log = logging.getLogger(__name__)
 
 # A folder that a load wrote. It is never changed, so its totals hold for as long as it is in use.
 _PART = r"load-[0-9a-f]{32}/(?:shard=[0-9]+/)?(?=[^/]*$)"
-_TOTALS = struct(part=TEXT, rows=LONG, without_date_key=LONG, revenue=AMOUNT_TOTAL, last_day=DATE)
+_IDS = ("customer_id", "product_id")
+_TOTALS = struct(
+    part=TEXT,
+    rows=LONG,
+    without_date_key=LONG,
+    revenue=AMOUNT_TOTAL,
+    last_day=DATE,
+    **dict.fromkeys(_IDS, LONG),
+)
 
 
 @dataclass(frozen=True)
@@ -31,16 +39,35 @@ class FactCounts:
     last_day: date | None = field(default=None, compare=False)
 
 
-def _unmeasured_totals(facts: DataFrame, measured: list[str]) -> DataFrame:
-    """The totals of each part of stored facts; the files of `measured` parts are not opened."""
+def _memory_of(table: Table) -> Table:
+    return Table(table.spark, f"{table.name}_totals")
+
+
+def _measured_and_others(table: Table) -> tuple[list[Row], DataFrame]:
+    """The remembered totals of the parts in use, and all other facts with their `part`.
+
+    Reading the latter opens no file of the former. Totals that lack a column are measured again.
+    """
+    facts, remembered = table.read(GOLD_FACTS), _memory_of(table).read(_TOTALS)
+    if not (files := facts.inputFiles()):
+        return [], facts.withColumn("part", F.lit(""))
+    in_use = {part for path in files for part in re.findall(_PART, path)}
+    known = remembered.collect() if in_use and remembered.columns == _TOTALS.names else []
+    measured = [row for row in known if row.part in in_use]
+
     part = f"regexp_extract(_metadata.file_path, {sql_text(_PART)}, 0)"
-    others = facts.where(f"{part} NOT IN ({', '.join(map(sql_text, ['none', *measured]))})")
-    return others.groupBy(F.expr(part).alias("part")).agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.isnull("date_key")).alias("without_date_key"),
-        revenue(),
-        F.max("order_date").alias("last_day"),
-    )
+    names = ", ".join(map(sql_text, ["none", *(row.part for row in measured)]))
+    return measured, facts.where(f"{part} NOT IN ({names})").withColumn("part", F.expr(part))
+
+
+def _as_rows(table: Table, parts: list[Row]) -> DataFrame:
+    return literal_rows(table.spark, _TOTALS, *map(Row.asDict, parts))
+
+
+def highest_ids(table: Table) -> DataFrame:
+    """Rows among which are the greatest customer_id and product_id that any stored fact has."""
+    measured, others = _measured_and_others(table)
+    return others.select(*_IDS).union(_as_rows(table, measured).select(*_IDS))
 
 
 def count_facts(table: Table) -> FactCounts:
@@ -48,13 +75,16 @@ def count_facts(table: Table) -> FactCounts:
 
     The totals of each part, one row per shard, are remembered in a table beside the facts.
     """
-    facts, memory = table.read(), Table(table.spark, f"{table.name}_totals")
-    files = facts.inputFiles()
-    in_use = {part for path in files for part in re.findall(_PART, path)}
-    parts = [row for row in memory.read(_TOTALS).collect() if row.part in in_use]
-    if files:
-        parts += _unmeasured_totals(facts, [row.part for row in parts]).collect()
-    memory.replace(literal_rows(table.spark, _TOTALS, *map(Row.asDict, parts)).coalesce(1))
+    measured, others = _measured_and_others(table)
+    totals = others.groupBy("part").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.isnull("date_key")).alias("without_date_key"),
+        revenue(),
+        F.max("order_date").alias("last_day"),
+        *[F.max(name).alias(name) for name in _IDS],
+    )
+    parts = measured + totals.collect()
+    _memory_of(table).replace(_as_rows(table, parts).coalesce(1))
 
     revenues = [row.revenue for row in parts if row.revenue is not None]
     counts = FactCounts(

@@ -16,7 +16,7 @@ from tallyhouse.lines import modified_since
 from tallyhouse.operators.joins import lookup, stack, without_key_in
 from tallyhouse.operators.keys import assign_ids, greatest_id
 from tallyhouse.operators.merge import replace_by_key, unseen_members
-from tallyhouse.plans.fact_counts import FactCounts, count_facts
+from tallyhouse.plans.fact_counts import FactCounts, count_facts, highest_ids
 from tallyhouse.quality.profiles import key_uniqueness, preview_latest
 from tallyhouse.schemas import (
     CUSTOMER_KEY,
@@ -66,7 +66,7 @@ def load_gold(
     added_columns = upgrade_schema(gold)
     _, shards = side_by_side(
         spark,
-        lambda: load_dimensions(orders, gold, gold.facts.read(GOLD_FACTS)),
+        lambda: load_dimensions(orders, gold, highest_ids(gold.facts)),
         orders.select(order_shard(gold.facts)).distinct().collect,
     )
     if before_facts:

@@ -17,9 +17,10 @@ from tallyhouse.operators.joins import with_key_in
 from tallyhouse.operators.merge import rework_keys
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.plans.bronze import land_members
+from tallyhouse.plans.fact_counts import highest_ids
 from tallyhouse.plans.gold import load_dimensions, load_facts, upgrade_schema
 from tallyhouse.plans.silver import as_silver_rows, upsert_winners
-from tallyhouse.schemas import GOLD_FACTS, LINE_KEY, LINE_VALUES, LONG, SILVER_ORDERS
+from tallyhouse.schemas import LINE_KEY, LINE_VALUES, LONG, SILVER_ORDERS
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.archives import find_archives, scan_contents, unreadable_archives
 from tallyhouse.sources.files import file_stream_reader
@@ -122,7 +123,7 @@ def silver_to_gold(
     upgrade_schema(gold)
     # Facts written from here on only use ids of the dimensions, so they need no further scans.
     ids_in_use = materialize(
-        gold.facts.read(GOLD_FACTS).agg(
+        highest_ids(gold.facts).agg(
             F.max("customer_id").alias("customer_id"), F.max("product_id").alias("product_id")
         )
     )

@@ -4,12 +4,13 @@ import os
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
-from urllib.parse import unquote
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import gold, history, loads, queries, queries_sql, silver
+from tallyhouse.plans.fact_counts import highest_ids
 from tallyhouse.plans.repair import REPAIRED_TABLES, repair_warehouse
 from tallyhouse.plans.validated import load_validated
 from tallyhouse.quality.deliveries import validate_lines
@@ -302,6 +303,29 @@ def test_delivery_leaves_the_shards_of_older_orders_alone(warehouse):
         assert "shard=0" in kept and table.read().count() == 3
 
 
+def test_new_members_avoid_the_ids_of_orphaned_facts_in_other_shards(warehouse):
+    deliver(warehouse, 1, order_line("SO5"))
+    for dimension in (warehouse.gold.customers, warehouse.gold.products):
+        dimension.replace(dimension.read().limit(0))
+    deliver(warehouse, 2, order_line("SO700000005"), only_changed=True)
+    orphan, later = warehouse.gold.facts.read().orderBy("sales_order_number").collect()
+    assert all(later[name] > orphan[name] for name in IDS)
+
+
+def test_highest_ids_are_known_without_opening_measured_shards(warehouse):
+    deliver(warehouse, 1, order_line("SO5"))
+    facts, totals = warehouse.gold.facts, warehouse.table("gold_facts_totals")
+    expected, remembered = bag(facts.read().select(*IDS)), totals.read()
+    totals.replace(remembered.drop(*IDS))
+    assert bag(highest_ids(facts)) == expected
+
+    totals.replace(remembered)
+    for uri in facts.read().inputFiles():
+        # Corrupted for the test, so that opening the file would fail.
+        Path(unquote(urlparse(uri).path)).write_bytes(b"not a table")
+    assert bag(highest_ids(facts)) == expected
+
+
 def test_shards_rise_with_the_order_number_and_are_bounded(spark, tmp_path):
     Warehouse(spark, str(tmp_path), shard_digits=8)
     with pytest.raises(ValueError, match="span 8 digits"):
