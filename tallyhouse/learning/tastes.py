@@ -8,6 +8,8 @@ product takes part however large the catalogue is. The work is linear in the pur
 Everything is summed as whole millionths, so the result does not depend on how rows are partitioned.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,16 +64,20 @@ def _sums(arrays: str, tastes: int) -> Column:
     return F.expr(f"array({sums})").alias(arrays)
 
 
+def _each_with(values: str, shared: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each value with a `shared` one, which inside a lambda would be computed for each."""
+    return F.zip_with(values, F.array_repeat(shared, F.size(values)), combine)
+
+
 def _appeal(demand: DataFrame, tastes: int) -> tuple[DataFrame, Column]:
     """Each product's share of what every taste buys, and how much every taste buys in all."""
     (totals,) = demand.agg(_sums("amounts", tastes)).first()
     sizes = F.expr(f"array({', '.join(f'{total + 1}D' for total in totals)})")
     popularity = F.aggregate("amounts", F.lit(1.0), lambda total, amount: total + amount)
-    imagined = demand.withColumn("imagined", popularity * (_PRIOR / (sum(totals) + tastes)))
-    shares = F.zip_with(
-        "amounts", sizes, lambda amount, size: (amount + F.col("imagined")) / (size + _PRIOR)
-    )
-    return imagined.select("product_id", shares.alias("appeal")), sizes
+    imagined = popularity * (_PRIOR / (sum(totals) + tastes))
+    smoothed = _each_with("amounts", imagined, lambda amount, extra: amount + extra)
+    shares = F.zip_with(smoothed, sizes, lambda amount, size: amount / (size + _PRIOR))
+    return demand.select("product_id", shares.alias("appeal")), sizes
 
 
 def _judge_customers(
@@ -80,18 +86,18 @@ def _judge_customers(
     """Each customer's products `bought`, the `shares` of all tastes, and the likeliest `taste`."""
     logs = F.transform("appeal", lambda share: (F.log(share) * _WHOLE).cast("int")).alias("logs")
     fits = F.zip_with("logs", sizes, lambda total, size: total / _WHOLE + F.log(size))
+    odds = _each_with("fits", F.array_max("fits"), lambda fit, best: F.exp(fit - best))
+    all_odds = F.aggregate("odds", F.lit(0.0), lambda total, part: total + part)
     return (
         lookup(purchases, appeal.select("product_id", logs), ["product_id"], "inner")
         .groupBy("customer_id")
         .agg(F.count("*").alias("bought"), _sums("logs", tastes))
         .withColumn("fits", fits)
-        .withColumn("best", F.array_max("fits"))
-        .withColumn("odds", F.transform("fits", lambda fit: F.exp(fit - F.col("best"))))
-        .withColumn("all_odds", F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds))
+        .withColumn("odds", odds)
         .select(
             "customer_id",
             "bought",
-            F.transform("odds", lambda odds: odds / F.col("all_odds")).alias("shares"),
+            _each_with("odds", all_odds, lambda part, total: part / total).alias("shares"),
             (F.array_position("odds", 1.0) - 1).cast("int").alias("taste"),
         )
     )
