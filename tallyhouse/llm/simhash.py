@@ -25,13 +25,15 @@ from tallyhouse.llm.tiles import TILE_SIDE, Forest, map_tiles, tile_pairs
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.sources.storage import materialize, staged
+from tallyhouse.sources.storage import materialize, releasing_shuffles, staged
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 50_000
 # Shuffling an entry costs about as much as this many comparisons within a cell.
 _ENTRY_COST = 50
 _MOST_GRIDS = 128
+# A larger corpus takes more grids. Joining so many at a time keeps the disk per document fixed.
+_GRIDS_AT_ONCE = 16
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -116,12 +118,18 @@ def _links(distinct: DataFrame, max_distance: int, segment_bits: int, side: int)
         linked = forest.smallest() != forest.ids
         yield forest.ids[linked], forest.smallest()[linked]
 
-    grids = grid_walls(distinct.count(), max_distance, segment_bits)
-    cells = F.array(*[F.col("point").bitwiseAND(walls) for walls in grids])
-    points = with_computed(distinct, F.col("fingerprint"), "point long", embed_fingerprints)
-    entries = points.select("id", "fingerprint", F.posexplode(cells).alias("grid", "cell"))
-    entries = entries.withColumns({"seeks": F.lit(True), "resides": F.lit(True)})
-    return stack(map_tiles(entries, ["cell", "grid"], "id long, peer long", verify, side))
+    def links_in(grids: list[int]) -> DataFrame:
+        cells = F.array(*[F.col("point").bitwiseAND(walls) for walls in grids])
+        points = with_computed(distinct, F.col("fingerprint"), "point long", embed_fingerprints)
+        entries = points.select("id", "fingerprint", F.posexplode(cells).alias("grid", "cell"))
+        entries = entries.withColumns({"seeks": F.lit(True), "resides": F.lit(True)})
+        (links,) = map_tiles(entries, ["cell", "grid"], "id long, peer long", verify, side)
+        return materialize(links)
+
+    every = grid_walls(distinct.count(), max_distance, segment_bits)
+    starts = range(0, len(every), _GRIDS_AT_ONCE)
+    with releasing_shuffles(distinct.sparkSession):
+        return stack(links_in(every[start : start + _GRIDS_AT_ONCE]) for start in starts)
 
 
 def near_duplicate_groups(

@@ -59,6 +59,13 @@ def test_a_crowd_of_near_copies_is_tiled_without_losing_links(spark):
     assert 2 < len(set(expected.values())) < 200
 
 
+def test_many_grids_are_joined_in_turns_without_losing_links(spark):
+    texts = {n: f"{prose(n % 40, 60)} {prose(100 + n, 1 + n % 9)}" for n in range(400)}
+    assert len(grid_walls(len(texts), 7, 2)) == 36
+    found = by_id(near_duplicate_groups(frame(spark, DOCS, list(texts.items())), max_distance=7))
+    assert {key: row["component_id"] for key, row in found.items()} == plain_groups(texts, 7)
+
+
 def test_odd_rows_have_defined_groups_and_survivors(spark):
     one, two, three = (prose(seed, 50) for seed in range(3))
     rows = [(1, None), (2, ""), (3, " \n"), (4, one), (4, one), (None, one), (5, two), (6, two)]
