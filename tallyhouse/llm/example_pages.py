@@ -87,6 +87,7 @@ _COMMENT = (
     "I have lived here for thirty years and this is the first time that anyone has written about"
     " it properly, so thank you, and please do not stop at one piece."
 )
+_LETTERS = f"<div><div>Ana</div><p>{_COMMENT}</p></div><div><div>Rui</div><p>Agreed!</p></div>"
 _RIGHTS = "© 2021 The Example Gazette"
 
 # Nothing in a layout is main text.
@@ -110,6 +111,14 @@ _LAYOUTS = (
     "<article>{}</article>",
     "{}",
 )
+# In these, only the nesting around a headline tells the article from other prose.
+_NAMELESS_LAYOUTS = (
+    f"<div class=a><p>{_NOTICE}</p></div><div class=b>The Example Gazette</div>{_MENU}<div class=c>"
+    f"{_ADVERT}</div><div class=d>{{}}{_MORE}</div><div class=e><h3>Letters</h3>{_LETTERS}</div>"
+    f"<div class=f><h3>About us</h3><p>{_COMMENT}</p></div><div><p>{_RIGHTS}.</p></div>",
+    f"{_MENU}<main><div class=a>{_NOTICE}</div><div>{{}}</div><div>{_LETTERS}</div><div class=b>"
+    f"<h3>About us</h3><p>{_ADVERT}</p></div></main><div>{_RIGHTS}</div>",
+)
 
 
 def _lengthened(article: tuple[str, ...], times: int) -> str:
@@ -124,6 +133,7 @@ def example_pages(spark: SparkSession) -> DataFrame:
     articles = starmap(_lengthened, product(_ARTICLES, (1, 2, 9)))
     pages = [
         {"html": layout.format(article), "main_text": re.sub("<[^>]*>", "", article)}
-        for layout, article in product(_LAYOUTS, articles)
+        for layout, article in product(_LAYOUTS + _NAMELESS_LAYOUTS, articles)
+        if layout in _LAYOUTS or article.startswith("<h1>")
     ]
     return spark.createDataFrame(pa.Table.from_pylist(pages))

@@ -2,12 +2,13 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
 import regex
 
+from tallyhouse.llm.page_nesting import HEADINGS, Block, Element, places
+
 # Elements by the part that they play in the HTML standard.
 _BLOCKS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -20,7 +21,6 @@ _UNSEEN = frozenset(
     template textarea title video""".split()
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends without an end tag of their own.
 _ENDED_BY = {
     "li": {"li"},
@@ -39,6 +39,12 @@ _FURNITURE_WORDS = frozenset(
     reply respond search share sharing side sidebar signup social sponsor sponsored subscribe
     toolbar topbar widget widgets""".split()
 )
+# Captions with which sites commonly open such parts.
+_FURNITURE_CAPTION = re.compile(
+    r"(?:\d+ |no |readers? )?comments?(?: \(\d+\))?|leave a (?:reply|comment)|advertisement"
+    r"|sponsored|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as 'has-sidebar' or 'tag-social' say nothing about the element's own part.
@@ -50,30 +56,18 @@ _WORD = regex.compile(rf"[{_UNSPACED}]{{1,2}}|[^\s{_UNSPACED}]+")
 
 # Where the markup puts a block, from least to most likely part of the article.
 _IN_FURNITURE, _BESIDE_ARTICLE, _UNMARKED, _IN_ARTICLE = range(4)
-_OWN_FEATURES = ("words", "link_density", "zone", "heading", "ends_sentence")
+_OWN_FEATURES = ("words", "link_density", "zone", "place", "heading", "ends_sentence")
 FEATURES = tuple(f"{whose}{name}" for whose in ("", "previous_", "next_") for name in _OWN_FEATURES)
 
 
-@dataclass
-class _Element:
-    tag: str
-    parent: "_Element | None" = None
-    unseen: bool = False
-    link: bool = False
-    furniture: bool = False
-    # 2 within an <article>, 1 within some other container of content.
-    article: int = 0
-    holds_headline: bool = False
-    characters: int = 0
-
-
 class _Flattener(HTMLParser):
     """Forgives unclosed and stray tags, and takes time in proportion to the page."""
 
     def __init__(self):
         super().__init__()
-        self.elements = [_Element("")]
-        self.blocks: list[tuple[str, float, _Element]] = []
+        self.elements = [Element("")]
+        self.blocks: list[Block] = []
+        self.title = ""
         self._open, self._open_tags = self.elements.copy(), Counter()
         self._pieces, self._linked, self._after_break = [], 0, False
 
@@ -100,12 +94,16 @@ class _Flattener(HTMLParser):
             self._pieces.append(data)
             self._linked += len("".join(data.split())) if self._open[-1].link else 0
             self._after_break &= data.isspace()
+        elif self._open[-1].tag == "title" and not self.title:
+            self.title = " ".join(data.split())
 
     def close(self) -> None:
         super().close()
         while self._open[-1].unseen:
-            self._open.pop()
+            self._leave()
         self._end_block()
+        while self._open:
+            self._leave()
 
     def _begin(self, tag: str, attributes: dict[str, str]) -> None:
         style = attributes.get("style", "")
@@ -114,7 +112,8 @@ class _Flattener(HTMLParser):
             return
         parent = self._open[-1]
         link = parent.link or tag == "a" and "href" in attributes
-        element = _Element(tag, parent, unseen or parent.unseen, link, article=parent.article)
+        element = Element(tag, parent, unseen or parent.unseen, link, article=parent.article)
+        element.blocks = range(len(self.blocks), len(self.blocks))
         if tag in _BLOCKS and tag not in ("html", "body"):
             _read_hints(element, attributes)
         self.elements.append(element)
@@ -126,42 +125,56 @@ class _Flattener(HTMLParser):
         while self._open_tags[tag] > still_open >= 0:
             if self._open[-1].tag in _BLOCKS:
                 self._end_block()
-            self._open_tags[self._open.pop().tag] -= 1
+            self._leave()
+
+    def _leave(self) -> None:
+        element = self._open.pop()
+        element.blocks = range(element.blocks.start, len(self.blocks))
+        self._open_tags[element.tag] -= 1
 
     def _end_block(self) -> None:
         if self._pieces and not self._open[-1].unseen:
             if words := "".join(self._pieces).split():
                 text, holder = " ".join(words), self._open[-1]
+                count = len(words) if text.isascii() else len(_WORD.findall(text))
                 density = self._linked / (len(text) - len(words) + 1)
-                self.blocks.append((text, density, holder.parent if holder.tag == "a" else holder))
+                is_sentence = text.rstrip("\"')”’»").endswith((".", "!", "?", "。"))
+                holder = holder.parent if holder.tag == "a" else holder
+                self.blocks.append(Block(text, count, density, is_sentence, holder))
             self._pieces, self._linked = [], 0
 
 
-def _read_hints(element: _Element, attributes: dict[str, str]) -> None:
+def _read_hints(element: Element, attributes: dict[str, str]) -> None:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
     words = {word.lower() for word in _NAME_WORD.findall(_SIDE_REMARK.sub("", names))}
     furniture = words & _FURNITURE_WORDS | {element.tag} & _FURNITURE_TAGS
     # An article's own header holds its headline.
     if element.article == 2 or words & {"article", "entry", "post", "story"}:
         furniture.discard("header")
-    element.furniture = bool(furniture)
+    element.furniture, element.classes = bool(furniture), attributes.get("class", "")
     element.holds_headline = element.tag in ("h1", "main")
     is_container = element.tag == "main" or bool(words & _ARTICLE_WORDS)
     element.article = max(element.article, 2 if element.tag == "article" else is_container)
 
 
-def _settle_furniture(elements: list[_Element]) -> None:
-    """Pass the mark down, except from a wrapper around the headline and most of the page."""
+def _settle_furniture(elements: list[Element], texts: list[str]) -> None:
+    """Pass the mark down, except from a wrapper around the headline and most of the page.
+
+    A caption marks each container that it opens, unless that holds the headline or the whole page.
+    """
+    captions = {at for at, text in enumerate(texts) if at and _FURNITURE_CAPTION.fullmatch(text)}
     for element in reversed(elements[1:]):
         element.parent.characters += element.characters
         element.parent.holds_headline |= element.holds_headline
+        if element.blocks.start in captions and len(element.blocks) > 1:
+            element.furniture |= not element.holds_headline
     for element in elements[1:]:
         is_most = element.holds_headline and 2 * element.characters > elements[0].characters
         is_wrapper = is_most and element.tag not in _FURNITURE_TAGS - {"form"}
         element.furniture = element.parent.furniture or element.furniture and not is_wrapper
 
 
-def _zones(holders: list[_Element], sizes: list[int]) -> list[int]:
+def _zones(holders: list[Element], sizes: list[int]) -> list[int]:
     remaining = [pair for pair in zip(holders, sizes, strict=True) if not pair[0].furniture]
 
     def is_believable(level: int) -> bool:
@@ -172,7 +185,7 @@ def _zones(holders: list[_Element], sizes: list[int]) -> list[int]:
 
     level = next(filter(is_believable, (2, 1)), 0)
 
-    def zone(holder: _Element) -> int:
+    def zone(holder: Element) -> int:
         if holder.furniture:
             return _IN_FURNITURE
         if not level:
@@ -194,17 +207,17 @@ def flatten(html: str) -> tuple[list[str], np.ndarray]:
     page.close()
     if not page.blocks:
         return [], np.zeros((0, len(FEATURES)))
-    texts, densities, holders = map(list, zip(*page.blocks, strict=True))
+    texts, words, densities, sentences, holders = map(list, zip(*page.blocks, strict=True))
     for text, holder in zip(texts, holders, strict=True):
         holder.characters += len(text)
-    _settle_furniture(page.elements)
+    _settle_furniture(page.elements, texts)
 
-    words = [text.count(" ") + 1 if text.isascii() else len(_WORD.findall(text)) for text in texts]
     zones = _zones(holders, [len(text) for text in texts])
-    headings = [(holder.tag in _HEADINGS) + (holder.tag == "h1") for holder in holders]
-    sentences = [text.rstrip("\"')”’»").endswith((".", "!", "?", "。")) for text in texts]
+    candidates = [at for at, zone in enumerate(zones) if zone >= _UNMARKED]
+    nesting = places(page.elements, page.blocks, candidates, page.title)
+    headings = [(holder.tag in HEADINGS) + (holder.tag == "h1") for holder in holders]
     own = np.zeros((len(texts) + 2, len(_OWN_FEATURES)))
-    own[1:-1].T[:] = words, densities, zones, headings, sentences
+    own[1:-1].T[:] = words, densities, zones, nesting, headings, sentences
     # Of a neighbour in another zone, only that zone says anything about the block.
     is_zone = np.equal(_OWN_FEATURES, "zone")
     beside = [row * (is_zone | (row == own[1:-1])[:, is_zone]) for row in (own[:-2], own[2:])]

@@ -1,7 +1,7 @@
 """Extracting the article from web pages, by classifying each block of text on its own.
 
 A decision tree judges a block by the word counts and link densities of itself and its neighbours
-(Kohlschütter, Fankhauser and Nejdl, WSDM 2010), and by what the markup says about its place.
+(Kohlschütter, Fankhauser and Nejdl, WSDM 2010), and by where the markup and the nesting put it.
 """
 
 from collections.abc import Iterator

@@ -11,11 +11,13 @@ from tallyhouse.llm.decision_tree import grow, predict
 from tallyhouse.llm.example_pages import example_pages
 from tallyhouse.llm.html_blocks import FEATURES, flatten
 from tallyhouse.llm.main_text import extract_main_text, fit_block_tree
+from tests.llm.random_pages import random_page
 from tests.llm.support import by_id, prose
 from tests.support import exported, frame, records
 
 FIRST, SECOND, OTHER = (f"{prose(seed, 35)}." for seed in range(3))
-BODY = f"<h1>A title</h1><p>{FIRST}</p><h2>More</h2><p>Short one.<p>{SECOND}</p>"
+REST = f"<h2>More</h2><p>Short one.<p>{SECOND}</p>"
+BODY = f"<h1>A title</h1><p>{FIRST}</p>{REST}"
 ARTICLE = f"A title\n{FIRST}\nMore\nShort one.\n{SECOND}"
 LINKS = "".join(f"<div><a href='/{n}'>Link number {n}</a></div>" for n in range(4))
 
@@ -58,6 +60,56 @@ def test_unseen_layouts(tree, page):
     assert main_text(tree, page) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "article",
+    [
+        BODY,
+        f"<div><a href=/news>News</a></div>{BODY}",
+        BODY.replace("h1>", "h2>"),
+        BODY.replace("<h2>", f"<div class=x>{OTHER}</div><h2>"),
+        f"{BODY}<div><h2>2 comments</h2><p>{OTHER * 9}<p>{OTHER}</div>",
+        f"<h1>A title</h1><div class=x>{FIRST}</div><div>{REST}</div>",
+        f"<div><h1>A title</h1><p>{FIRST}</div><div>{LINKS}</div><div>{REST}</div>",
+        f"<h1>A title</h1><section><p>{FIRST}</section><section>{REST}</section>",
+        f"<div class=x><h1>A title</h1><p>{FIRST}</div><p class=ad>Buy<div class=x>{REST}</div>",
+    ],
+    ids="plain category titled advert comments lead standfirst sections parts".split(),
+)
+def test_nesting_tells_the_article_from_other_prose(tree, article):
+    before = f"<title>A title | Site</title><div class=a><p>{OTHER}</p></div>{LINKS}"
+    after = f"<div><div><b>Ana</b><p>{OTHER * 2}</div><div><b>Rui</b><p>Yes.</div></div><p>{OTHER}"
+    assert main_text(tree, f"{before}<div>{article}</div>{after}") == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<p>{OTHER}<div><h1>Site</h1><p>A motto.</div>{LINKS}<div><p>{FIRST}{REST}</div>",
+        f"{LINKS}<div><p>{FIRST}{REST}</div>{LINKS}",
+        f"<article><h1>A title</h1><p>{FIRST}<p>Two.<div class=x>{SECOND}</div></article>",
+        f"{LINKS}<div><h1>A title</h1><div class=x>{FIRST}</div><div class=y>{SECOND}</div></div>",
+        f"<h1>A title</h1><p>{OTHER}<div class=x><pre>{FIRST}</pre></div><p>{SECOND}",
+    ],
+    ids=["site name as headline", "no headline", "boxed text", "unlike classes", "listing"],
+)
+def test_misleading_nesting_loses_no_paragraph(tree, page):
+    assert {FIRST, SECOND} <= set(main_text(tree, page).split("\n"))
+
+
+def test_plain_text_that_the_title_repeats_is_a_headline(tree):
+    headline = prose(3, 5)
+    article = f"<td><b>{headline}</b><br><br>{FIRST}<br><br>{SECOND}"
+    page = f"<title>{headline}</title><table><tr><td>{LINKS}<p>{OTHER}{article}<td>{OTHER}</table>"
+    assert main_text(tree, page) == f"{headline}\n{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize(("hinted", "least_share"), [(1, 0.99), (0.5, 0.85), (0, 0.85)])
+def test_most_random_layouts_give_exactly_their_articles(tree, hinted, least_share):
+    pages = [random_page(seed, hinted) for seed in range(20_000, 20_300)]
+    exact = [main_text(tree, page) == "\n".join(blocks) for page, blocks in pages]
+    assert np.mean(exact) >= least_share
+
+
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
