@@ -4,11 +4,21 @@ A hash turns a unit vector three times by sign flips and a Hadamard transform, a
 nearest signed axis. A bucket is the combination of several such hashes.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 _TURNS = 3
 
 
+class Trial(NamedTuple):
+    """Pairs that a search should find: `neighbours[i]` is a true one of `queries[rows[i]]`."""
+
+    queries: np.ndarray
+    rows: np.ndarray
+    neighbours: np.ndarray
+
+
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The fast, length-preserving Hadamard transform of columns whose size is a power of two."""
     size, half = len(columns), 1
@@ -62,6 +72,37 @@ class CrossPolytopeHash:
             buckets = np.take_along_axis(combined, best, axis=1)
         return buckets
 
+    def probes_for_recall(self, trial: Trial, target_recall: float, most: int) -> int | None:
+        """The fewest probes per table that find that share of the trial's pairs, if `most` do."""
+        if not len(trial.rows):
+            return 1
+        homes = [self.probes(trial.neighbours, table, 1) for table in range(self.tables)]
+        tried = 0
+        while tried < most:
+            tried, needed = min(max(4 * tried, 4), most), np.full(len(trial.rows), np.inf)
+            for table, home in enumerate(homes):
+                probed = self.probes(trial.queries, table, tried)
+                pairs, places = np.nonzero(probed[trial.rows] == home)
+                np.minimum.at(needed, pairs, places + 1)
+            if (enough := np.quantile(needed, target_recall, method="higher")) <= tried:
+                return int(enough)
+        return None
+
+
+def tuned_hash(
+    sample: np.ndarray, trial: Trial, tables: int, bits: range, target_recall: float, budget: int
+) -> tuple[CrossPolytopeHash, int]:
+    """The hash with the most `bits` that reaches the recall in `budget` probes, and its probes.
+
+    If none does, the one with the fewest bits gets as many probes as it needs.
+    """
+    for count in reversed(bits[1:]):
+        family = CrossPolytopeHash(sample, tables, count)
+        if probes := family.probes_for_recall(trial, target_recall, budget):
+            return family, probes
+    family = CrossPolytopeHash(sample, tables, bits[0])
+    return family, family.probes_for_recall(trial, target_recall, family.buckets)
+
 
 def _cheapest(costs: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     if count == 1:

@@ -3,6 +3,10 @@
 Every vector is filed in one bucket of each table, and each query probes several buckets of each.
 They meet in a shuffle by bucket, where the candidates are ranked by their exact distance. The
 number of probes comes from measuring the recall of a bounded sample of queries against brute force.
+
+Each probe is one more copy of a query in the shuffle, and with buckets of a fixed size a larger
+table needs ever more of them. So the buckets grow until the queries take no more of the shuffle
+than the index does. The price is more comparisons, which are cheap matrix products.
 """
 
 import logging
@@ -14,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, arrays, map_batches, with_computed
-from tallyhouse.llm.cross_polytope import CrossPolytopeHash
+from tallyhouse.llm.cross_polytope import CrossPolytopeHash, Trial, tuned_hash
 from tallyhouse.llm.tiles import TILE_SIDE, map_tiles, tile_sides
 from tallyhouse.llm.vectors import (
     count_and_dimension,
@@ -33,11 +37,16 @@ _log = logging.getLogger(__name__)
 _HITS = "query_id long, vec_id long, score double"
 _RANKED = "query_id long, rank int, vec_id long, score double"
 _PROBES_AT_ONCE = 1 << 17
+_DISTANCES_AT_ONCE = 1 << 20
 
 # Ids, and a row for each of their vectors.
 Block = tuple[np.ndarray, np.ndarray]
 
 
+def _in_parts(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.split(rows, range(size, len(rows), size))
+
+
 def _contenders(queries: Block, points: Block, k: int) -> Columns:
     """Each query's k nearest points but itself, and any that rounding leaves in doubt."""
     (query_ids, asked), (ids, stored) = queries, points
@@ -47,7 +56,7 @@ def _contenders(queries: Block, points: Block, k: int) -> Columns:
     bound = np.partition(rough, last, axis=1)[:, last]
     bound += 1e-9 * (np.abs(bound) + (asked**2).sum(axis=1))
     rows, columns = np.nonzero(is_other & ~(rough > bound[:, None]))
-    parts = np.array_split(np.arange(len(rows)), len(rows) // 4096 + 1)
+    parts = _in_parts(np.arange(len(rows)), 4096)
     exact = [np.linalg.norm(asked[rows[part]] - stored[columns[part]], axis=1) for part in parts]
     return query_ids[rows], ids[columns], np.concatenate(exact)
 
@@ -71,8 +80,8 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).distinct()
 
 
-def _true_pairs(points: DataFrame, queries: Block, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """By brute force, the row of a query and the vector of a neighbour, for each's k nearest."""
+def _true_pairs(points: DataFrame, queries: Block, k: int) -> Trial:
+    """The k nearest of each query, by brute force."""
     query_ids, asked = queries
 
     def scan_all(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -84,25 +93,13 @@ def _true_pairs(points: DataFrame, queries: Block, k: int) -> tuple[np.ndarray,
     pairs = points.join(F.broadcast(truth), "id").select("query_id", "vector").toArrow()
     by_id = np.argsort(query_ids)
     rows = by_id[np.searchsorted(query_ids[by_id], pairs["query_id"].to_numpy())]
-    return rows, matrix(pairs["vector"].combine_chunks(), asked.shape[1])
-
-
-def _probes_for_recall(
-    family: CrossPolytopeHash, points: DataFrame, queries: Block, k: int, target_recall: float
-) -> int:
-    """The fewest probes per table with which the queries find that share of their neighbours."""
-    rows, neighbours = _true_pairs(points, queries, k)
-    homes = [family.probes(neighbours, table, 1) for table in range(family.tables) if len(rows)]
-    tried, enough = 1, np.inf if len(rows) else 1
-    while enough > tried:
-        tried *= 4
-        needed = np.full(len(rows), np.inf)
-        for table, home in enumerate(homes):
-            pairs, places = np.nonzero(family.probes(queries[1], table, tried)[rows] == home)
-            np.minimum.at(needed, pairs, places + 1)
-        enough = np.quantile(needed, target_recall, method="higher")
-    _log.info("probing %d of %d buckets for a recall of %s", enough, family.buckets, target_recall)
-    return int(enough)
+    return Trial(asked, rows, matrix(pairs["vector"].combine_chunks(), asked.shape[1]))
+
+
+def _bit_choices(count: int, least_rows: int, most_rows: int) -> range:
+    """The numbers of hash bits that deal `count` rows into buckets within about those sizes."""
+    fewest, most = (max((count // rows).bit_length() - 1, 1) for rows in (most_rows, least_rows))
+    return range(min(fewest, most), most + 1)
 
 
 def _hashed(rows: DataFrame, family: CrossPolytopeHash, dimension: int, probes: int) -> DataFrame:
@@ -136,7 +133,8 @@ def _search(
         (ids,), vectors = arrays(batch, "id"), matrix(batch["vector"], dimension)
         hits = [
             _contenders((ids[asked], vectors[asked]), (ids[stored], vectors[stored]), k)
-            for asked, stored in tile_sides(batch, bounds)
+            for seekers, stored in tile_sides(batch, bounds)
+            for asked in _in_parts(seekers, max(_DISTANCES_AT_ONCE // len(stored), 1))
         ]
         return _nearest(hits, k)
 
@@ -159,6 +157,7 @@ def nearest_neighbours(
     sample_rows: int = 256,
     tile_side: int = TILE_SIDE,
     waves: int = 4,
+    max_bucket_rows: int = 4096,
 ) -> DataFrame:
     """For each query, the k nearest vectors found: `query_id`, `rank`, `vec_id` and `score`.
 
@@ -166,10 +165,10 @@ def nearest_neighbours(
     distance in double precision, and ties go to the smaller id. A query never finds its own id. One
     that finds fewer than k vectors probes further, so it returns fewer only if there are no more.
 
-    All rows are indexed, in `tables` tables of about `bucket_rows` rows per bucket. At most
-    `sample_rows` rows centre the hash, and as many queries tune it to the `target_recall`. The
-    buckets are searched in `waves`, so about `tables / waves` copies of the vectors are shuffled at
-    a time; the result does not depend on that.
+    All rows are indexed, in `tables` tables of about `bucket_rows` rows per bucket, or up to about
+    `max_bucket_rows` where that spares shuffling. At most `sample_rows` rows centre the hash, and
+    as many queries tune it to the `target_recall`. The buckets are searched in `waves`, so about
+    `tables / waves` copies of the vectors are shuffled at a time; that changes no result.
 
     Vectors that are null, zero or not all finite take no part, nor do rows without an id. Of rows
     that share an id, the greatest vector counts. Shorter vectors are filled up with zeros.
@@ -188,14 +187,17 @@ def nearest_neighbours(
             return embeddings.sparkSession.createDataFrame([], _RANKED)
         dimension = max(widths)
         _, sample = draw_sample(points, count, dimension, sample_rows)
-        family = CrossPolytopeHash(sample, tables, max((count // bucket_rows).bit_length() - 1, 1))
-        trial = draw_sample(waiting, query_count, dimension, sample_rows)
-        probes = _probes_for_recall(family, points, trial, k, target_recall)
+        trial = _true_pairs(points, draw_sample(waiting, query_count, dimension, sample_rows), k)
+        bits, budget = _bit_choices(count, bucket_rows, max_bucket_rows), count // query_count
+        family, probes = tuned_hash(sample, trial, tables, bits, target_recall, budget)
+        _log.info("probing %d of %d buckets in each table", probes, family.buckets)
+        # Only crowded buckets are cut into tiles, as that copies their entries again.
+        side = max(tile_side, 2 * count // family.buckets)
 
         index, answers = scratch.store(_hashed(points, family, dimension, 1)), []
         while True:
             with staged(_hashed(waiting, family, dimension, probes)) as probing:
-                found = _search(index, probing, dimension, k, tile_side, waves)
+                found = _search(index, probing, dimension, k, side, waves)
             served = found.where(F.col("rank") == k).select("query_id")
             query_count -= served.count()
             if not query_count or probes >= family.buckets:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.cross_polytope import CrossPolytopeHash, hadamard
+from tallyhouse.llm.cross_polytope import CrossPolytopeHash, Trial, hadamard, tuned_hash
 from tallyhouse.llm.neighbours import nearest_neighbours
 from tests.llm.support import EMBEDDINGS, UNUSABLE_VECTORS, grouped
 from tests.support import bag, exported, frame, records
@@ -46,6 +46,21 @@ def test_probes_start_at_home_and_reach_every_bucket_once():
         assert (family.probes(vectors, 1, count) == everything[:, :count]).all()
 
 
+def test_buckets_grow_until_the_probes_fit_their_budget_and_recall_stays():
+    asked, noise = np.random.default_rng(0).normal(size=(2, 400, 16))
+    trial, sizes = Trial(asked, np.arange(400), asked + 0.7 * noise), []
+    for budget in (4096, 20, 0):
+        family, probes = tuned_hash(asked, trial, 2, range(4, 13), 0.95, budget)
+        met = [
+            (family.probes(asked, n, probes) == family.probes(trial.neighbours, n, 1)).any(axis=1)
+            for n in range(2)
+        ]
+        assert np.any(met, axis=0).mean() >= 0.95
+        assert probes <= budget or family.buckets == 2**4
+        sizes.append(family.buckets)
+    assert 2**12 == sizes[0] > sizes[1] > sizes[2] == 2**4
+
+
 def test_generated_embeddings(spark, data_root):
     folder = str(data_root / "sf0.1")
     vectors = np.array([row["embedding"] for row in exported(folder, "embeddings")])
@@ -54,13 +69,15 @@ def test_generated_embeddings(spark, data_root):
     assert recall(found, vectors, range(0, len(vectors), 100)) >= 0.9
 
 
-def test_recall_holds_beyond_the_tuning_sample_with_uneven_lengths_and_crowds(spark):
+@pytest.mark.parametrize("most", [64, 4096])
+def test_recall_holds_beyond_the_tuning_sample_with_uneven_lengths_and_crowds(spark, most):
     random = np.random.default_rng(1)
     vectors = 50 + random.normal(size=(4000, 12)) * random.lognormal(size=(4000, 1))
     vectors[:700] = vectors[0]
     vectors[700:1400] = vectors[700] + random.normal(0, 1e-7, (700, 12))
     rows = table(spark, vectors)
-    found = nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), sample_rows=64, tile_side=50)
+    asked = rows.where("vec_id % 10 = 0")
+    found = nearest_neighbours(rows, asked, sample_rows=64, tile_side=50, max_bucket_rows=most)
     assert recall(found, vectors, range(0, 4000, 10)) >= 0.9
 
 
