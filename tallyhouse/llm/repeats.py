@@ -239,8 +239,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
 
     A document that loses all its text goes; one that was null or empty before stays.
     """
-    others = [docs[index] for index, name in enumerate(docs.columns) if name != "text"]
-    marked = mark_repeats(docs.select("doc_id", "text", F.struct(*others).alias("rest")), min_bytes)
+    rest = F.struct("*").dropFields("text").alias("rest")
+    marked = mark_repeats(docs.select("doc_id", "text", rest), min_bytes)
     remaining = marked.where((F.size("removed_spans") == 0) | (F.col("kept_text") != ""))
     values = {name: F.col("rest")[name] for name in docs.columns} | {"text": F.col("kept_text")}
     return remaining.select([value.alias(name) for name, value in values.items()])
