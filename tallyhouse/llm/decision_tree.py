@@ -19,28 +19,22 @@ class Split:
 Tree = Split | bool
 
 
-def grow(
-    features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int = 1, leading: int = -1
-) -> Tree:
-    """The tree for boolean labels. A leaf takes its majority, and is true on a tie or if empty.
-
-    The `leading` feature is split on before any other, so each of its values gets its own rules.
-    """
+def grow(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int = 1) -> Tree:
+    """The tree for boolean labels. A leaf takes its majority, and is true on a tie or if empty."""
     majority = bool(2 * labels.sum() >= len(labels))
     if not max_depth or labels.all() or not labels.any():
         return majority
     cuts = [
-        (feature != leading, impurity, feature, threshold)
+        (impurity, feature, threshold)
         for feature, values in enumerate(features.T)
         for impurity, threshold in _cuts(values, labels, min_leaf)
     ]
     if not cuts:
         return majority
-    *_, feature, threshold = min(cuts)
+    _, feature, threshold = min(cuts)
     is_low = features[:, feature] <= threshold
     low, high = (
-        grow(features[side], labels[side], max_depth - 1, min_leaf, leading)
-        for side in (is_low, ~is_low)
+        grow(features[side], labels[side], max_depth - 1, min_leaf) for side in (is_low, ~is_low)
     )
     return low if low == high else Split(feature, threshold, low, high)
 

@@ -119,6 +119,13 @@ _NAMELESS_LAYOUTS = (
     f"{_MENU}<main><div class=a>{_NOTICE}</div><div>{{}}</div><div>{_LETTERS}</div><div class=b>"
     f"<h3>About us</h3><p>{_ADVERT}</p></div></main><div>{_RIGHTS}</div>",
 )
+# In these, the article and its headline stand in a container that is named like furniture.
+_MISNAMED_LAYOUTS = (
+    f"<nav>{_MENU}</nav><article class='entry share-enabled'>{{}}<div class=share>Share this</div>"
+    f"</article><div id=comments>{_LETTERS * 3}</div><footer>{_RIGHTS}</footer>",
+    f"<div>{_LINKS}</div><div class='story sidebar-right'>{{}}{_MORE}</div><div class=sidebar><p>"
+    f"{_NOTICE}</p></div><div>{_LETTERS * 3}</div><div>{_RIGHTS}</div>",
+)
 
 
 def _lengthened(article: tuple[str, ...], times: int) -> str:
@@ -133,7 +140,7 @@ def example_pages(spark: SparkSession) -> DataFrame:
     articles = starmap(_lengthened, product(_ARTICLES, (1, 2, 9)))
     pages = [
         {"html": layout.format(article), "main_text": re.sub("<[^>]*>", "", article)}
-        for layout, article in product(_LAYOUTS + _NAMELESS_LAYOUTS, articles)
+        for layout, article in product(_LAYOUTS + _NAMELESS_LAYOUTS + _MISNAMED_LAYOUTS, articles)
         if layout in _LAYOUTS or article.startswith("<h1>")
     ]
     return spark.createDataFrame(pa.Table.from_pylist(pages))

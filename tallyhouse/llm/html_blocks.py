@@ -21,6 +21,7 @@ _UNSEEN = frozenset(
     template textarea title video""".split()
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_ARTICLE_TAGS = frozenset("article main".split())
 # The open elements that a start tag ends without an end tag of their own.
 _ENDED_BY = {
     "li": {"li"},
@@ -55,7 +56,7 @@ _UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}"
 _WORD = regex.compile(rf"[{_UNSPACED}]{{1,2}}|[^\s{_UNSPACED}]+")
 
 # Where the markup puts a block, from least to most likely part of the article.
-_IN_FURNITURE, _BESIDE_ARTICLE, _UNMARKED, _IN_ARTICLE = range(4)
+_IN_FURNITURE, _BESIDE_ARTICLE, _DISPUTED, _UNMARKED, _IN_ARTICLE = range(5)
 _OWN_FEATURES = ("words", "link_density", "zone", "place", "heading", "ends_sentence")
 FEATURES = tuple(f"{whose}{name}" for whose in ("", "previous_", "next_") for name in _OWN_FEATURES)
 
@@ -144,9 +145,15 @@ class _Flattener(HTMLParser):
             self._pieces, self._linked = [], 0
 
 
+def _name_words(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)}
+
+
 def _read_hints(element: Element, attributes: dict[str, str]) -> None:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = {word.lower() for word in _NAME_WORD.findall(_SIDE_REMARK.sub("", names))}
+    each = [_name_words(name) for name in _SIDE_REMARK.sub("", names).split()]
+    words = set().union(*each)
+    element.named_article = any(name and name <= _ARTICLE_WORDS for name in each)
     furniture = words & _FURNITURE_WORDS | {element.tag} & _FURNITURE_TAGS
     # An article's own header holds its headline.
     if element.article == 2 or words & {"article", "entry", "post", "story"}:
@@ -161,6 +168,7 @@ def _settle_furniture(elements: list[Element], texts: list[str]) -> None:
     """Pass the mark down, except from a wrapper around the headline and most of the page.
 
     A caption marks each container that it opens, unless that holds the headline or the whole page.
+    A container that may be the article despite its name is marked as `disputed` instead.
     """
     captions = {at for at, text in enumerate(texts) if at and _FURNITURE_CAPTION.fullmatch(text)}
     for element in reversed(elements[1:]):
@@ -168,10 +176,37 @@ def _settle_furniture(elements: list[Element], texts: list[str]) -> None:
         element.parent.holds_headline |= element.holds_headline
         if element.blocks.start in captions and len(element.blocks) > 1:
             element.furniture |= not element.holds_headline
-    for element in elements[1:]:
+    for element in reversed(elements[1:]):
         is_most = element.holds_headline and 2 * element.characters > elements[0].characters
         is_wrapper = is_most and element.tag not in _FURNITURE_TAGS - {"form"}
-        element.furniture = element.parent.furniture or element.furniture and not is_wrapper
+        element.furniture &= not is_wrapper
+        element.parent.prose += 0 if element.furniture else element.prose
+    disputed = _possible_articles(elements)
+    for element in elements[1:]:
+        is_disputed = element in disputed
+        element.disputed = element.parent.disputed or is_disputed
+        element.furniture = element.parent.furniture or element.furniture and not is_disputed
+
+
+def _possible_articles(elements: list[Element]) -> set[Element]:
+    """The containers named like furniture for which the headline, markup and prose speak."""
+    page, ruled_out = elements[0], set()
+    for element in elements[1:]:
+        if element.furniture or element.parent in ruled_out:
+            ruled_out.add(element)
+    has_headline = any(it.tag == "h1" and it not in ruled_out for it in elements)
+    named = [it for it in elements if it.furniture and it.tag not in _FURNITURE_TAGS]
+    rivals = [it for it in named if it.holds_headline or it.named_article]
+    most = max((it.prose for it in rivals), default=0)
+
+    def may_be_article(element: Element) -> bool:
+        markup = element.named_article + (element.tag in _ARTICLE_TAGS)
+        has_most_prose = element.prose == most > page.prose
+        if element.holds_headline:
+            return has_most_prose or markup == 2 or markup == 1 and not has_headline
+        return has_most_prose and (not page.prose or markup == 2 and not has_headline)
+
+    return set(filter(may_be_article, rivals))
 
 
 def _zones(holders: list[Element], sizes: list[int]) -> list[int]:
@@ -188,9 +223,11 @@ def _zones(holders: list[Element], sizes: list[int]) -> list[int]:
     def zone(holder: Element) -> int:
         if holder.furniture:
             return _IN_FURNITURE
-        if not level:
-            return _UNMARKED
-        return _IN_ARTICLE if holder.article >= level else _BESIDE_ARTICLE
+        if holder.article < level:
+            return _BESIDE_ARTICLE
+        if holder.disputed:
+            return _DISPUTED
+        return _IN_ARTICLE if level else _UNMARKED
 
     return [zone(holder) for holder in holders]
 
@@ -208,12 +245,13 @@ def flatten(html: str) -> tuple[list[str], np.ndarray]:
     if not page.blocks:
         return [], np.zeros((0, len(FEATURES)))
     texts, words, densities, sentences, holders = map(list, zip(*page.blocks, strict=True))
-    for text, holder in zip(texts, holders, strict=True):
+    for text, is_sentence, holder in zip(texts, sentences, holders, strict=True):
         holder.characters += len(text)
+        holder.prose += len(text) * is_sentence
     _settle_furniture(page.elements, texts)
 
     zones = _zones(holders, [len(text) for text in texts])
-    candidates = [at for at, zone in enumerate(zones) if zone >= _UNMARKED]
+    candidates = [at for at, zone in enumerate(zones) if zone >= _DISPUTED]
     nesting = places(page.elements, page.blocks, candidates, page.title)
     headings = [(holder.tag in HEADINGS) + (holder.tag == "h1") for holder in holders]
     own = np.zeros((len(texts) + 2, len(_OWN_FEATURES)))

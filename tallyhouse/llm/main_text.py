@@ -37,7 +37,7 @@ def fit_block_tree(
     blocks = map_batches(pages.toDF("html", "main_text"), schema, label_blocks)
     sample = blocks.orderBy(F.xxhash64(*blocks.columns)).limit(max_blocks).drop("text").toArrow()
     features = np.reshape(sample["features"].to_pylist(), (-1, len(FEATURES)))
-    return grow(features, sample["is_main"].to_numpy(), max_depth, min_leaf, FEATURES.index("zone"))
+    return grow(features, sample["is_main"].to_numpy(), max_depth, min_leaf)
 
 
 def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:

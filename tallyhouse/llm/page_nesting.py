@@ -40,11 +40,16 @@ class Element:
     unseen: bool = False
     link: bool = False
     furniture: bool = False
+    # Whether one of its names is an article's, and whether it may be the article despite another.
+    named_article: bool = False
+    disputed: bool = False
     # 2 within an <article>, 1 within some other container of content.
     article: int = 0
     holds_headline: bool = False
     classes: str = ""
     characters: int = 0
+    # The characters of its sentences, without those of any furniture within it.
+    prose: int = 0
     blocks: range = range(0)
 
 

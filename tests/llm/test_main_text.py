@@ -96,6 +96,41 @@ def test_misleading_nesting_loses_no_paragraph(tree, page):
     assert {FIRST, SECOND} <= set(main_text(tree, page).split("\n"))
 
 
+@pytest.mark.parametrize(
+    "article",
+    [
+        f"<article class='post comments-open'>{BODY}</article>",
+        f"<article class='post comments-open'>{BODY.replace('h1>', 'h2>')}</article>",
+        f"<main class=sponsored>{BODY}<div class=ad>{OTHER}</div></main>",
+        f"<div class=sidebar-left>{BODY}</div>",
+    ],
+    ids=["article", "lesser headline", "main", "plain container"],
+)
+def test_article_named_like_furniture_is_kept_beside_a_longer_thread(tree, article):
+    masthead = f"<div class=header><h1>The name of the site</h1><p>A motto.</div><nav>{LINKS}</nav>"
+    thread = f"<div class=comments>{f'<article><p>{OTHER}</article>' * 9}</div>"
+    assert main_text(tree, masthead + article + thread) == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article class='post comments-open'>{BODY}</article><div>{f'<p>{OTHER}' * 9}</div>",
+        f"<div>{BODY}</div><article class=related><h1>A longer title</h1><p>{OTHER}</article>",
+        f"<div>{BODY}</div><div class='content comments'>{f'<p>{OTHER}' * 9}</div>",
+    ],
+    ids=["unnamed thread", "teaser", "thread named as content"],
+)
+def test_mixed_names_do_not_put_other_prose_in_place_of_the_article(tree, page):
+    assert main_text(tree, page) == ARTICLE
+
+
+def test_the_tree_splits_first_on_what_tells_most(spark):
+    page = f"<nav><p>{FIRST}</p>{LINKS}</nav><article><p>{SECOND}</p>{LINKS}</article>"
+    labelled = frame(spark, "html string, main_text string", [(page, f"{FIRST}\n{SECOND}")])
+    assert FEATURES[fit_block_tree(labelled, max_depth=1, min_leaf=1).feature] == "words"
+
+
 def test_plain_text_that_the_title_repeats_is_a_headline(tree):
     headline = prose(3, 5)
     article = f"<td><b>{headline}</b><br><br>{FIRST}<br><br>{SECOND}"
