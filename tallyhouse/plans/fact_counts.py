@@ -1,31 +1,31 @@
 """The size, revenue and highest ids of the facts, without reading shards that a load left alone."""
 
 import logging
-import re
 from dataclasses import dataclass, field
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import revenue
-from tallyhouse.schemas import AMOUNT_TOTAL, DATE, GOLD_FACTS, LONG, TEXT, struct
-from tallyhouse.sources.catalog import sql_text
-from tallyhouse.sources.tables import Table, literal_rows
+from tallyhouse.operators.merge import replace_by_key
+from tallyhouse.schemas import AMOUNT_TOTAL, DATE, GOLD_FACTS, LONG, struct
+from tallyhouse.sources.storage import Folder
+from tallyhouse.sources.tables import Table, Version
+from tallyhouse.sources.warehouse import order_shard
 
 log = logging.getLogger(__name__)
 
-# A folder that a load wrote. It is never changed, so its totals hold for as long as it is in use.
-_PART = r"load-[0-9a-f]{32}/(?:shard=[0-9]+/)?(?=[^/]*$)"
 _IDS = ("customer_id", "product_id")
 _TOTALS = struct(
-    part=TEXT,
+    fact_shard=LONG,
     rows=LONG,
     without_date_key=LONG,
     revenue=AMOUNT_TOTAL,
     last_day=DATE,
     **dict.fromkeys(_IDS, LONG),
+    facts_version=LONG,
 )
 
 
@@ -39,60 +39,60 @@ class FactCounts:
     last_day: date | None = field(default=None, compare=False)
 
 
-def _memory_of(table: Table) -> Table:
+def _summary_of(table: Table) -> Table:
     return Table(table.spark, f"{table.name}_totals")
 
 
-def _measured_and_others(table: Table) -> tuple[list[Row], DataFrame]:
-    """The remembered totals of the parts in use, and all other facts with their `part`.
+def _version_of(table: Table) -> int:
+    return Version.latest(Folder(table.spark, table.location)).number
+
+
+def _stored_totals(table: Table, version: int) -> DataFrame | None:
+    """The rows of the summary, if it has all columns and describes that version of the facts."""
+    totals = _summary_of(table).read(_TOTALS)
+    if totals.columns != _TOTALS.names or totals.where(F.col("facts_version") == version).isEmpty():
+        return None
+    return totals.drop("facts_version")
+
+
+def _by_shard(table: Table, facts: DataFrame) -> DataFrame:
+    shards = facts.to(GOLD_FACTS).groupBy(order_shard(table).alias("fact_shard"))
+    return shards.agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.isnull("date_key")).alias("without_date_key"),
+        revenue(),
+        F.max("order_date").alias("last_day"),
+        *[F.max(name).alias(name) for name in _IDS],
+    )
 
-    Reading the latter opens no file of the former. Totals that lack a column are measured again.
-    """
-    facts, remembered = table.read(GOLD_FACTS), _memory_of(table).read(_TOTALS)
-    if not (files := facts.inputFiles()):
-        return [], facts.withColumn("part", F.lit(""))
-    in_use = {part for path in files for part in re.findall(_PART, path)}
-    known = remembered.collect() if in_use and remembered.columns == _TOTALS.names else []
-    measured = [row for row in known if row.part in in_use]
 
-    part = f"regexp_extract(_metadata.file_path, {sql_text(_PART)}, 0)"
-    names = ", ".join(map(sql_text, ["none", *(row.part for row in measured)]))
-    return measured, facts.where(f"{part} NOT IN ({names})").withColumn("part", F.expr(part))
+def _totals(table: Table) -> DataFrame:
+    stored = _stored_totals(table, _version_of(table))
+    return _by_shard(table, table.read(GOLD_FACTS)) if stored is None else stored
 
 
-def _as_rows(table: Table, parts: list[Row]) -> DataFrame:
-    return literal_rows(table.spark, _TOTALS, *map(Row.asDict, parts))
+def refresh_totals(table: Table, rewritten: DataFrame) -> None:
+    """Update the summary beside the facts, a row per shard, with the shards that a merge returned.
+
+    If the summary has missed an earlier change, as after a repair or a stop, all facts are summed.
+    """
+    version = _version_of(table)
+    if (earlier := _stored_totals(table, version - 1)) is None:
+        totals = _by_shard(table, table.read())
+    else:
+        totals = replace_by_key(earlier, _by_shard(table, rewritten), ["fact_shard"])
+    _summary_of(table).replace(totals.withColumn("facts_version", F.lit(version)).to(_TOTALS))
 
 
 def highest_ids(table: Table) -> DataFrame:
     """Rows among which are the greatest customer_id and product_id that any stored fact has."""
-    measured, others = _measured_and_others(table)
-    return others.select(*_IDS).union(_as_rows(table, measured).select(*_IDS))
+    return _totals(table).select(*_IDS)
 
 
 def count_facts(table: Table) -> FactCounts:
-    """Count the facts, and warn of those without a date key.
-
-    The totals of each part, one row per shard, are remembered in a table beside the facts.
-    """
-    measured, others = _measured_and_others(table)
-    totals = others.groupBy("part").agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.isnull("date_key")).alias("without_date_key"),
-        revenue(),
-        F.max("order_date").alias("last_day"),
-        *[F.max(name).alias(name) for name in _IDS],
-    )
-    parts = measured + totals.collect()
-    _memory_of(table).replace(_as_rows(table, parts).coalesce(1))
-
-    revenues = [row.revenue for row in parts if row.revenue is not None]
-    counts = FactCounts(
-        rows=sum(row.rows for row in parts),
-        without_date_key=sum(row.without_date_key for row in parts),
-        revenue=sum(revenues) if revenues else None,
-        last_day=max((row.last_day for row in parts if row.last_day), default=None),
-    )
+    """Count the facts, from their summary if it is current; warn of those without a date key."""
+    sums = [F.coalesce(F.sum(name), F.lit(0)) for name in ("rows", "without_date_key")]
+    counts = FactCounts(*_totals(table).agg(*sums, F.sum("revenue"), F.max("last_day")).first())
     if counts.without_date_key:
         log.warning("gold: %d of %d facts have no date key", counts.without_date_key, counts.rows)
     return counts

@@ -16,7 +16,7 @@ from tallyhouse.lines import modified_since
 from tallyhouse.operators.joins import lookup, stack, without_key_in
 from tallyhouse.operators.keys import assign_ids, greatest_id
 from tallyhouse.operators.merge import replace_by_key, unseen_members
-from tallyhouse.plans.fact_counts import FactCounts, count_facts, highest_ids
+from tallyhouse.plans.fact_counts import FactCounts, count_facts, highest_ids, refresh_totals
 from tallyhouse.quality.profiles import key_uniqueness, preview_latest
 from tallyhouse.schemas import (
     CUSTOMER_KEY,
@@ -182,7 +182,8 @@ def load_facts(orders: DataFrame, gold: GoldTables, shards: Sequence[int] | None
         # The keys are those of the Silver rows, so the dimensions are joined only once.
         return stack([without_key_in(stored, orders, LINE_KEY), facts])
 
-    gold.facts.merge(facts, upsert, order_shard(gold.facts), shards)
+    rewritten = gold.facts.merge(facts, upsert, order_shard(gold.facts), shards)
+    refresh_totals(gold.facts, rewritten)
 
 
 def _report(spark: SparkSession, gold: GoldTables, added_columns: list[str]) -> GoldReport:

@@ -37,7 +37,7 @@ def literal_rows(spark: SparkSession, schema: StructType, *rows: dict) -> DataFr
 
 
 @dataclass(frozen=True)
-class _Version:
+class Version:
     """The folders, by shard, that make up a table at one time. Number 0 is a missing table."""
 
     number: int = 0
@@ -49,7 +49,7 @@ class _Version:
         return f"_version-{number:010d}.json"
 
     @classmethod
-    def latest(cls, home: Folder) -> "_Version":
+    def latest(cls, home: Folder) -> "Version":
         """Numbers have no gaps, so a few probes find the last of however many notes there are."""
 
         def absent(number: int) -> bool:
@@ -91,7 +91,7 @@ def _shards_of(rows: DataFrame, shard: Column) -> set[int]:
 
 def read_location(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read a warehouse table, or plain Parquet, by its location and without any catalog."""
-    version = _Version.latest(Folder(spark, location))
+    version = Version.latest(Folder(spark, location))
     return _read(spark, schema, version.folders.values() if version.number else [location])
 
 
@@ -119,14 +119,14 @@ class Table:
 
     def exists(self) -> bool:
         """Whether storage holds the table, whatever the catalog remembers."""
-        return self._home.has(_Version.note_name(1))
+        return self._home.has(Version.note_name(1))
 
     def read(self, if_missing: StructType | None = None) -> DataFrame:
         """The rows as they are now; later changes don't show in the result.
 
         A missing table is an error, unless `if_missing` gives the schema of an empty result.
         """
-        version = _Version.latest(self._home)
+        version = Version.latest(self._home)
         if not (version.schema or if_missing):
             raise FileNotFoundError(f"table {self.name} is not stored at {self.location}")
         return _read(self.spark, version.schema or if_missing, version.folders.values())
@@ -142,10 +142,10 @@ class Table:
         source = Folder(self.spark, location)
         if not (source.exists() or source.is_file()):
             raise FileNotFoundError(source.uri)
-        if (stored := _Version.latest(source)).number:
-            self._publish(_Version(), stored.schema, stored.folders)
+        if (stored := Version.latest(source)).number:
+            self._publish(Version(), stored.schema, stored.folders)
         else:
-            self._publish(_Version(), schema, {_UNSHARDED: source.uri})
+            self._publish(Version(), schema, {_UNSHARDED: source.uri})
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
@@ -213,7 +213,7 @@ class Table:
 
         No data is rewritten: stored rows read as null in the new columns.
         """
-        base = _Version.latest(self._home)
+        base = Version.latest(self._home)
         if not base.number:
             return []
         present = {name.lower() for name in base.schema.names}
@@ -224,7 +224,7 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to remove between loads."""
-        in_use = set(_Version.latest(self._home).folders.values())
+        in_use = set(Version.latest(self._home).folders.values())
         holding_shards = {folder.rpartition("/")[0] for folder in in_use}
         stored = set()
         for name in self._home.names("load-*"):
@@ -237,15 +237,15 @@ class Table:
         """Make the stored table known to the catalog, as a new session or metastore needs."""
         if not self.exists():
             raise FileNotFoundError(f"table {self.name} is not stored at {self.location}")
-        self._register(_Version.latest(self._home), _Version())
+        self._register(Version.latest(self._home), Version())
 
-    def _is_lone_file(self, version: _Version) -> bool:
+    def _is_lone_file(self, version: Version) -> bool:
         location = version.folders.get(_UNSHARDED)
         return bool(location) and Folder(self.spark, location).is_file()
 
-    def _base(self) -> _Version:
+    def _base(self) -> Version:
         """The version that a change builds on. A name or folder in other use is refused."""
-        base = _Version.latest(self._home)
+        base = Version.latest(self._home)
         if not base.number:
             others = [name for name in self._home.names("*") if not name.startswith(("load-", "_"))]
             if others or self.entry.exists():
@@ -257,12 +257,12 @@ class Table:
         rows.write.parquet(target, partitionBy=list(partition_by) or None)
         return target
 
-    def _publish(self, base: _Version, schema: StructType, folders: dict[int, str]) -> None:
-        version = _Version(base.number + 1, schema.toNullable(), folders)
+    def _publish(self, base: Version, schema: StructType, folders: dict[int, str]) -> None:
+        version = Version(base.number + 1, schema.toNullable(), folders)
         version.save(self._home)
         self._register(version, base)
 
-    def _register(self, version: _Version, base: _Version) -> None:
+    def _register(self, version: Version, base: Version) -> None:
         """Bring the catalog from `base` to `version`, or from wherever a stop has left it."""
         if self._is_lone_file(version):
             self.entry.point_at_file(version.schema, version.folders[_UNSHARDED])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import gold, history, loads, queries, queries_sql, silver
-from tallyhouse.plans.fact_counts import highest_ids
+from tallyhouse.plans.fact_counts import count_facts, highest_ids
 from tallyhouse.plans.repair import REPAIRED_TABLES, repair_warehouse
 from tallyhouse.plans.validated import load_validated
 from tallyhouse.quality.deliveries import validate_lines
@@ -326,6 +326,22 @@ def test_highest_ids_are_known_without_opening_measured_shards(warehouse):
     assert bag(highest_ids(facts)) == expected
 
 
+def test_summary_has_a_row_per_shard_and_catches_up_with_changes_that_it_missed(warehouse):
+    facts, totals = warehouse.gold.facts, warehouse.table("gold_facts_totals")
+
+    def summary() -> list[tuple]:
+        return sorted(map(tuple, totals.read().select("fact_shard", "rows", "revenue").collect()))
+
+    deliver(warehouse, 1, order_line("SO5"), order_line("SO70005"))
+    deliver(warehouse, 2, order_line("SO70006"), only_changed=True)
+    assert summary() == [(0, 1, 108), (7, 2, 216)]
+
+    facts.replace(facts.read().where("sales_order_number != 'SO5'"))
+    assert count_facts(facts) == gold.FactCounts(2, 0, 216)
+    deliver(warehouse, 3, order_line("SO80001"), only_changed=True)
+    assert summary() == [(7, 2, 216), (8, 1, 108)]
+
+
 def test_shards_rise_with_the_order_number_and_are_bounded(spark, tmp_path):
     Warehouse(spark, str(tmp_path), shard_digits=8)
     with pytest.raises(ValueError, match="span 8 digits"):
