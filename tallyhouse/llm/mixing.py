@@ -5,6 +5,7 @@ proportional fitting (Deming and Stephan, 1940) then rakes the cells' sampling p
 every marginal is on target. All of it is plain DataFrame code.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add
@@ -16,11 +17,13 @@ from tallyhouse.llm.batches import free_name, uniform
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.storage import Passes
 
+log = logging.getLogger(__name__)
+
 # Either a weight for each category, or an exponent for the categories' own sizes: 1 keeps their
 # shares as they are, and 0 makes them equal.
 Target = Mapping[object, float] | float
 
-_SWEEPS_PER_TASK = 6
+_SWEEPS_PER_TEST = 6
 
 
 def count_words(text: str = "text") -> Column:
@@ -68,10 +71,11 @@ def rake(
 ) -> DataFrame:
     """The sampling `probability` of each cell, which has its `tokens` and a column per target.
 
-    Each step scales the probabilities of one margin to its target and cuts them off at 1. Sweeps
-    over all margins end when one moves less than `tolerance` of the sample between cells. Up to
-    `max_cells_per_task` cells are raked in one task, which saves a shuffle per step; more are
-    raked by joins, with the same result.
+    Each step scales the probabilities of one margin to its target and cuts them off at 1. Every
+    sixth sweep over all margins is tested, and is the last if it moved less than `tolerance` of the
+    sample between cells. On reaching `max_sweeps`, a warning says how far the margins are still
+    off, unless all are within `tolerance`. Up to `max_cells_per_task` cells are raked in one task,
+    which saves a shuffle per step; more are raked by joins, with the same result up to rounding.
     """
     passes = Passes()
     cells = passes.store(cells.select(*targets, F.col("tokens").cast("double")))
@@ -99,20 +103,31 @@ def rake(
         wanted = weight * (token_share * total / weights if weights else 0.0)
         cells = passes.store(sized.withColumn(f"wanted_{dimension}", wanted))
 
-    sweeps_per_job = _SWEEPS_PER_TASK if in_one_task else 1
-    for _ in range(0, max_sweeps, sweeps_per_job):
-        cells = gathered(cells)
-        for _ in range(sweeps_per_job):
-            cells = cells.withColumn("before", probability)
-            for dimension in targets:
-                factor = F.try_divide(f"wanted_{dimension}", margin)
-                scaled = F.least(probability * F.coalesce(factor, F.lit(1.0)), F.lit(1.0))
-                cells = with_margin(cells, dimension, tokens * probability)
-                cells = cells.withColumn("probability", scaled)
-        cells = passes.store(cells)
-        (moved,) = gathered(cells).agg(F.sum(tokens * F.abs(probability - F.col("before")))).first()
-        if moved <= tolerance * token_share * total:
+    def share_of_sample(rows: DataFrame, amount: Column) -> float:
+        return rows.agg(F.try_divide(F.sum(amount), F.lit(token_share * total))).first()[0] or 0.0
+
+    def marginal_error(dimension: str) -> float:
+        sums = F.sum(tokens * probability) - F.max(f"wanted_{dimension}")
+        return share_of_sample(cells.groupBy(dimension).agg(sums.alias("margin")), F.abs(margin))
+
+    cells = gathered(cells)
+    for sweep in range(1, max_sweeps + 1):
+        cells = cells.withColumn("before", probability)
+        for dimension in targets:
+            factor = F.try_divide(f"wanted_{dimension}", margin)
+            scaled = F.least(probability * F.coalesce(factor, F.lit(1.0)), F.lit(1.0))
+            cells = with_margin(cells, dimension, tokens * probability)
+            cells = cells.withColumn("probability", scaled)
+        is_tested, is_last = sweep % _SWEEPS_PER_TEST == 0, sweep == max_sweeps
+        if is_tested or is_last or not in_one_task:
+            cells = gathered(passes.store(cells))
+        moved = tokens * F.abs(probability - F.col("before"))
+        if is_tested and not is_last and share_of_sample(cells, moved) <= tolerance:
             break
+    else:
+        if (error := max(map(marginal_error, targets), default=0.0)) > tolerance:
+            remark = "mixing: after %d sweeps, a margin is still off by %.4g%% of the sample"
+            log.warning(remark, max_sweeps, 100 * error)
     return cells.select(*targets, "probability")
 
 

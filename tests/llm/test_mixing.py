@@ -12,6 +12,8 @@ from tests.llm.support import DOCS
 from tests.support import bag, frame, records
 
 PROFILES = "doc_id long, source string, lang string, n_tokens long"
+CELLS = "a int, b int, tokens double"
+UNEVEN_CELLS = [(0, 0, 900.0), (0, 1, 300.0), (1, 0, 400.0), (1, 1, 200.0)]
 
 
 def tokens_by(rows: list[dict], column: str, weight: str | None = None) -> Counter:
@@ -48,6 +50,27 @@ def test_raking_equals_a_plain_fit(spark, max_cells_per_task):
         assert probability == pytest.approx(plain[a, b] / tokens[a, b], rel=1e-3)
 
 
+def test_one_task_and_joins_stop_at_the_same_sweep(spark, caplog):
+    cells, targets = frame(spark, CELLS, UNEVEN_CELLS), {"a": 0.0, "b": 0.0}
+    one_task, joins = (
+        {(a, b): rate for a, b, rate in rake(cells, targets, 0.2, max_cells_per_task=n).collect()}
+        for n in (1000, 1)
+    )
+    assert joins == pytest.approx(one_task, rel=1e-12)
+    assert "still off" not in caplog.text
+
+
+@pytest.mark.parametrize("max_cells_per_task", [1000, 1])
+def test_the_sweep_limit_holds_and_its_error_is_reported(spark, caplog, max_cells_per_task):
+    plain = np.reshape([tokens for *_, tokens in UNEVEN_CELLS], (2, 2))
+    plain *= 180 / plain.sum(axis=1, keepdims=True)
+    plain *= 180 / plain.sum(axis=0)
+    error = np.abs(plain.sum(axis=1) - 180).sum() / 360
+    cells = frame(spark, CELLS, UNEVEN_CELLS)
+    rake(cells, {"a": 0.0, "b": 0.0}, 0.2, max_sweeps=1, max_cells_per_task=max_cells_per_task)
+    assert f"after 1 sweeps, a margin is still off by {100 * error:.4g}%" in caplog.text
+
+
 def test_the_sample_has_the_target_shares_in_any_partitioning(spark):
     rows = [(n, "web" if n % 5 else None, "xyz"[n % 3], 10 + n % 7) for n in range(20_000)]
     docs, targets = frame(spark, PROFILES, rows), {"source": {"web": 1, None: 1}, "lang": 1.0}
