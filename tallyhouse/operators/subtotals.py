@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import divide
+
 
 def subtotals(
     rows: DataFrame,
@@ -21,15 +23,19 @@ def subtotals(
     Grouping sets would shuffle every row once per level and distinct column. Here the rows are
     reduced to the finest cells of each counted value, which are few even for a hot value, and
     those are brought together once; all levels are then derived without another large shuffle.
+    Cells may be as many as the rows, which are counted first to give each task a fixed share.
     """
     cell = list(dict.fromkeys(name for columns in levels.values() for name in columns))
-    counted = list(distinct.values())
+    counted = [f"_counted_{name}" for name in distinct]
     totals = [total.alias(name) for name, total in sums.items()]
     if counted:
-        grouping = rows.groupingSets([[*cell, name] for name in counted], *cell, *counted)
-        finest = grouping.agg((F.grouping(counted[0]) == 0).alias("_carries_sums"), *totals)
-        once = {name: F.when(F.col("_carries_sums"), F.col(name)) for name in sums}
-        finest = finest.withColumns(once).repartition(*counted)
+        size, copy = rows.count() * len(counted), F.col("_copy")
+        values = [F.when(copy == at, F.col(name)) for at, name in enumerate(distinct.values())]
+        copies = rows.withColumn("_copy", F.explode(F.lit(list(range(len(counted))))))
+        copies = divide(copies.withColumns(dict(zip(counted, values))), size, *cell, *counted)
+        finest = copies.groupBy(copy, *cell, *counted).agg(*totals)
+        once = {name: F.when(copy == 0, F.col(name)) for name in sums}
+        finest = divide(finest.withColumns(once), size * len(levels), *counted)
     else:
         finest = rows.groupBy(*cell).agg(*totals)
 
@@ -44,5 +50,5 @@ def subtotals(
         .groupBy("level_name", *cell, *counted)
         .agg(*added_up)
         .groupBy("level_name", *cell)
-        .agg(*added_up, *[F.count(column).alias(name) for name, column in distinct.items()])
+        .agg(*added_up, *[F.count(column).alias(name) for name, column in zip(distinct, counted)])
     )

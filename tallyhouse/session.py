@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Stream state grows with the orders, so it is kept off the heap.
 STATE_SETTINGS = {
@@ -32,6 +32,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
 }
+# About as many rows as a task can sort or group in a few hundred megabytes.
+ROWS_PER_TASK = 400_000
 
 
 def build_session(
@@ -72,3 +74,12 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     Spark would size their tasks by bytes and leave most cores idle.
     """
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+
+
+def divide(rows: DataFrame, size: int, *by: Column | str) -> DataFrame:
+    """Partition rows for work on `size` rows in all: more data makes more tasks, not larger ones.
+
+    Spark would size the tasks by compressed bytes, and make at most the session's fixed number.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, size // ROWS_PER_TASK + 1), *by)

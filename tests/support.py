@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections import Counter, defaultdict
+from contextlib import redirect_stdout
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -113,6 +114,12 @@ def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> None:
     assert not extra and not missing, f"extra: {list(extra)[:3]}, missing: {list(missing)[:3]}"
 
 
+def explained(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def assert_ids_match_members(facts: DataFrame) -> None:
     """Ids are positive and stand one to one for natural keys; a null item has no id."""
     rows = records(facts)
