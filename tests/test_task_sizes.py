@@ -25,3 +25,7 @@ def assert_more_rows_make_more_tasks(spark, monkeypatch, data_root, name: str, s
 
 def test_period_comparison_grows_in_tasks(spark, monkeypatch, data_root):
     assert_more_rows_make_more_tasks(spark, monkeypatch, data_root, "compare_named_periods", 2)
+
+
+def test_subtotals_grow_in_tasks(spark, monkeypatch, data_root):
+    assert_more_rows_make_more_tasks(spark, monkeypatch, data_root, "sales_subtotals", 2)
