@@ -65,7 +65,9 @@ def publish_model(warehouse: Warehouse) -> str:
 def _wide_view(database: str) -> str:
     """The described columns and the query of `SalesModel.wide`, as SQL for a permanent view.
 
-    Dates are joined with null-safe equality for the reason given at `lookup`.
+    Dates are joined with null-safe equality for the reason given at `lookup`. Customers are joined
+    first, while the facts are narrow, and by hashing: a task then holds only its share of the
+    customers, and the facts stream past however many of them one customer has.
     """
     names = [*SALES.columns, *[name for dimension in DIMENSIONS for name in dimension.attributes]]
     described = [
@@ -73,14 +75,15 @@ def _wide_view(database: str) -> str:
         for name in names
     ]
     return f"""({", ".join(described)}) AS
-        SELECT {", ".join(f"{owner_of(name).table}.{name}" for name in names)}
+        SELECT /*+ SHUFFLE_HASH(gold_customers) */
+            {", ".join(f"{owner_of(name).table}.{name}" for name in names)}
         FROM {database}.gold_facts
+        LEFT JOIN {database}.gold_customers ON gold_facts.customer_id = gold_customers.customer_id
         LEFT JOIN (
             SELECT *, row_number() OVER (PARTITION BY date_key ORDER BY order_date NULLS LAST) AS n
             FROM {database}.gold_dates WHERE date_key IS NOT NULL
         ) AS gold_dates ON gold_facts.date_key <=> gold_dates.date_key AND n = 1
         LEFT JOIN {database}.gold_products ON gold_facts.product_id = gold_products.product_id
-        LEFT JOIN {database}.gold_customers ON gold_facts.customer_id = gold_customers.customer_id
     """
 
 
