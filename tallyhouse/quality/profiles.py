@@ -10,6 +10,7 @@ from tallyhouse.functions.measures import ratio
 from tallyhouse.functions.nulls import any_null
 from tallyhouse.operators.joins import stack
 from tallyhouse.schemas import LINE_KEY
+from tallyhouse.session import divide
 
 
 def per_table(
@@ -39,11 +40,16 @@ def null_counts(rows: DataFrame) -> DataFrame:
 
 
 def key_violations(rows: DataFrame, keys: Sequence[str] = LINE_KEY) -> DataFrame:
-    """The keys that repeat or contain a null, with their row_count."""
+    """The keys that repeat or contain a null, with their row_count.
+
+    Whole keys are mostly different, so they are dealt out in fixed shares before they are counted.
+    Those with a null tend to be alike, and are counted before they are shuffled.
+    """
+    has_null = any_null(*keys)
+    parts = divide(rows.where(~has_null), rows.count(), *keys), rows.where(has_null)
     return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("row_count"))
-        .withColumns({"is_repeated": F.col("row_count") > 1, "has_null": any_null(*keys)})
+        stack(part.groupBy(*keys).agg(F.count("*").alias("row_count")) for part in parts)
+        .withColumns({"is_repeated": F.col("row_count") > 1, "has_null": has_null})
         .where(F.col("is_repeated") | F.col("has_null"))
     )
 

@@ -35,3 +35,7 @@ def test_wide_view_does_not_sort_the_facts_by_customer(spark, generated_export):
     steps = explained(REPORTS["semantic_model_publish"](spark, generated_export))
     assert re.search(r"ShuffledHashJoin \[customer_id.*BuildRight", steps)
     assert "Sort [customer_id" not in steps
+
+
+def test_key_violations_grow_in_tasks(spark, monkeypatch, data_root):
+    assert_more_rows_make_more_tasks(spark, monkeypatch, data_root, "business_key_violations", 3)
