@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import partial
@@ -12,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import AUDIT_CUTOFF, flag_before, utc_run_time
 from tallyhouse.functions.measures import line_count
-from tallyhouse.lines import latest_lines
+from tallyhouse.lines import latest_lines, line_versions, newest_first
 from tallyhouse.operators.merge import rework_keys, update_or_insert
 from tallyhouse.operators.ranking import keep_first
+from tallyhouse.operators.shards import ShardMerge
 from tallyhouse.quality.profiles import preview_latest
 from tallyhouse.schemas import LINE_KEY
 from tallyhouse.session import side_by_side
@@ -26,6 +26,7 @@ from tallyhouse.sources.warehouse import order_shard
 log = logging.getLogger(__name__)
 
 _PREVIEW_ROWS = 10
+_KEPT_ON_UPDATE = ("created_ts",)
 
 
 @dataclass(frozen=True)
@@ -44,16 +45,18 @@ class SilverReport:
 
 def as_silver_rows(lines: DataFrame, run_time: datetime, cutoff: date = AUDIT_CUTOFF) -> DataFrame:
     """Delivered lines as Silver would hold them after a first load."""
+    return _stamped(latest_lines(lines), run_time, cutoff)
+
+
+def _stamped(lines: DataFrame, run_time: datetime | None, cutoff: date) -> DataFrame:
     loaded = F.lit(utc_run_time(run_time))
     flagged = flag_before("order_date", cutoff)
-    return latest_lines(lines).withColumns(
-        {"is_flagged": flagged, "created_ts": loaded, "modified_ts": loaded}
-    )
+    return lines.withColumns({"is_flagged": flagged, "created_ts": loaded, "modified_ts": loaded})
 
 
 def upsert_orders(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Silver after a batch: matches take all its values but keep created_ts; nothing is deleted."""
-    return update_or_insert(stored, batch, LINE_KEY, keep=["created_ts"])
+    return update_or_insert(stored, batch, LINE_KEY, keep=_KEPT_ON_UPDATE)
 
 
 def upsert_winners(stored: DataFrame, batch: DataFrame, precedence: Sequence[Column]) -> DataFrame:
@@ -78,26 +81,33 @@ def merge_lines(
     row stays as it is if it came from a greater file name than the delivered line.
     """
     stored_before = silver.read().count() if silver.exists() else 0
-    by_file = partial(upsert_winners, precedence=[F.desc("file_name"), F.desc("modified_ts")])
-    upsert = by_file if keep_newer_files else upsert_orders
-    shard, rows = order_shard(silver), as_silver_rows(lines, run_time, cutoff)
-    # A merge reads the batch twice, and broadcasts it if it knows it to be small. A first load
-    # reads it once, and stores exactly its rows.
-    with staged(rows) if stored_before else nullcontext(rows) as batch:
-        by_shard = (batch if stored_before else lines).groupBy(shard.alias("shard"))
-        shards = by_shard.agg(line_count(), F.max("order_date").alias("last_day")).collect()
-        silver.merge(batch, upsert, shard, [row.shard for row in shards])
-
-    after = silver.read()
+    shard = order_shard(silver)
+    by_shard = lines.groupBy(shard.alias("shard"))
+    shards = by_shard.agg(line_count(), F.max("order_date").alias("last_day")).collect()
+    sizes = {row.shard: row.line_count for row in shards}
+    if keep_newer_files and stored_before:
+        by_file = partial(upsert_winners, precedence=[F.desc("file_name"), F.desc("modified_ts")])
+        # This merge reads the batch twice, and broadcasts it if it knows it to be small.
+        with staged(as_silver_rows(lines, run_time, cutoff)) as batch:
+            silver.merge(batch, by_file, shard, sizes)
+    else:
+        versions = _stamped(line_versions(lines), run_time, cutoff)
+        upsert = partial(
+            ShardMerge(LINE_KEY, shard, sizes).update_or_insert,
+            precedence=newest_first("file_name"),
+            keep=_KEPT_ON_UPDATE,
+        )
+        silver.merge(versions, upsert, shard, sizes, is_gathered=True)
+
+    after, read = silver.read(), sum(sizes.values())
     last_day = max((row.last_day for row in shards if row.last_day), default=None)
-    read, stored, sample, latest = side_by_side(
+    kept, stored, sample, latest = side_by_side(
         silver.spark,
-        lines.count,
+        (lines.select(*LINE_KEY).distinct() if stored_before else after).count,
         after.count,
         lambda: after.take(_PREVIEW_ROWS),
         lambda: preview_latest(after, _PREVIEW_ROWS, last_day),
     )
-    kept = sum(row.line_count for row in shards) if stored_before else stored
     report = SilverReport(
         rows_read=read,
         rows_kept=kept,

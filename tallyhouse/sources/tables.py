@@ -181,12 +181,14 @@ class Table:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         shard: Column,
         batch_shards: Collection[int] | None = None,
+        is_gathered: bool = False,
     ) -> DataFrame:
         """Rewrite the shards that `batch` touches as `combine(stored rows, batch)`; return them.
 
         `shard` gives each row one of a bounded set of numbers from 0. It must follow from the
         merge key alone and stay the same for the life of the table. A caller that already knows
-        the `batch_shards` saves a scan of the batch.
+        the `batch_shards` saves a scan of the batch, and one whose combined result `is_gathered`
+        by shard saves a shuffle.
         """
         base = self._base()
         schema = base.schema or batch.schema
@@ -198,7 +200,7 @@ class Table:
 
         merged = combine(_read(self.spark, schema, outdated), batch)
         merged = merged.to(schema.toNullable()).withColumn(SHARD, shard)
-        if len(touched) > _FEW_SHARDS:
+        if len(touched) > _FEW_SHARDS and not is_gathered:
             merged = merged.hint("rebalance", SHARD)
         target = self._write(merged, SHARD)
         names = Folder(self.spark, target).names(f"{SHARD}=*")
