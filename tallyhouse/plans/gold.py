@@ -1,7 +1,7 @@
 """Gold: the star schema of sales facts with their date, customer and product dimensions."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -13,9 +13,10 @@ from tallyhouse.functions.measures import sales_amount
 from tallyhouse.functions.nulls import differs
 from tallyhouse.functions.text import split_item, split_name
 from tallyhouse.lines import modified_since
-from tallyhouse.operators.joins import lookup, stack, without_key_in
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import assign_ids, greatest_id
 from tallyhouse.operators.merge import replace_by_key, unseen_members
+from tallyhouse.operators.shards import ShardMerge, shard_sizes
 from tallyhouse.plans.fact_counts import FactCounts, count_facts, highest_ids, refresh_totals
 from tallyhouse.quality.profiles import key_uniqueness, preview_latest
 from tallyhouse.schemas import (
@@ -64,14 +65,15 @@ def load_gold(
     """
     orders = modified_since(read_location(spark, silver_location, SILVER_ORDERS), changed_since)
     added_columns = upgrade_schema(gold)
-    _, shards = side_by_side(
+    shard = order_shard(gold.facts)
+    _, sizes = side_by_side(
         spark,
         lambda: load_dimensions(orders, gold, highest_ids(gold.facts)),
-        orders.select(order_shard(gold.facts)).distinct().collect,
+        lambda: shard_sizes(orders, shard),
     )
     if before_facts:
         before_facts()
-    load_facts(orders, gold, [shard for (shard,) in shards])
+    load_facts(orders, gold, sizes)
     return _report(spark, gold, added_columns)
 
 
@@ -174,15 +176,16 @@ def build_facts(
     return facts.select(GOLD_FACTS.names)
 
 
-def load_facts(orders: DataFrame, gold: GoldTables, shards: Sequence[int] | None = None) -> None:
-    """Upsert the facts of the given Silver rows, using the dimensions as they are stored."""
-    facts = build_facts(orders, gold.customers.read(), gold.products.read(), gold.dates.read())
-
-    def upsert(stored: DataFrame, _: DataFrame) -> DataFrame:
-        # The keys are those of the Silver rows, so the dimensions are joined only once.
-        return stack([without_key_in(stored, orders, LINE_KEY), facts])
+def load_facts(orders: DataFrame, gold: GoldTables, sizes: Mapping[int, int] | None = None) -> None:
+    """Upsert the facts of the given Silver rows, using the dimensions as they are stored.
 
-    rewritten = gold.facts.merge(facts, upsert, order_shard(gold.facts), shards)
+    A caller that already knows the `sizes` of their shards saves a scan of the rows.
+    """
+    facts = build_facts(orders, gold.customers.read(), gold.products.read(), gold.dates.read())
+    shard = order_shard(gold.facts)
+    sizes = shard_sizes(orders, shard) if sizes is None else sizes
+    upsert = ShardMerge(LINE_KEY, shard, sizes).replace_by_key
+    rewritten = gold.facts.merge(facts, upsert, shard, sizes, is_gathered=True)
     refresh_totals(gold.facts, rewritten)
 
 

@@ -4,9 +4,10 @@ from collections import defaultdict
 
 import pytest
 
-from tallyhouse.plans import queries
+from tallyhouse.plans import loads, queries
+from tallyhouse.schemas import ORDER_LINES
 from tallyhouse.sources.tables import Table
-from tests.support import explained
+from tests.support import explained, frame, order_line, utc
 
 
 @pytest.fixture
@@ -22,6 +23,16 @@ def writes(monkeypatch) -> dict[str, list[str]]:
     return plans
 
 
+def test_successive_deliveries_are_merged_without_joining_stored_rows(spark, warehouse, writes):
+    for day, orders in enumerate([("SO1", "SO2"), ("SO2", "SO2", "SO3")], start=1):
+        lines = frame(spark, ORDER_LINES, [order_line(order) for order in orders])
+        report = loads.load_delivery(warehouse, lines, utc(2022, 1, day), only_changed=True)
+    assert (report.silver.keys_inserted, report.silver.keys_updated) == (1, 1)
+    assert report.gold.facts.rows == 3
+    assert [plan.count("Exchange") for plan in writes["silver_orders"]] == [1, 1]
+    assert not any("LeftAnti" in plan for plan in writes["gold_facts"])
+
+
 def test_upsert_deduplicates_and_merges_in_one_shuffle(spark, awkward_export, writes):
     queries.silver_upsert(spark, awkward_export)
     (plan,) = writes["silver_orders"]
