@@ -37,3 +37,9 @@ def test_upsert_deduplicates_and_merges_in_one_shuffle(spark, awkward_export, wr
     queries.silver_upsert(spark, awkward_export)
     (plan,) = writes["silver_orders"]
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_restart_merges_each_layer_once_without_joining_stored_rows(spark, awkward_export, writes):
+    queries.warehouse_restart(spark, awkward_export)
+    (silver,), (facts,) = writes["silver_orders"], writes["gold_facts"]
+    assert silver.count("Exchange") == 1 and "LeftAnti" not in facts
