@@ -6,25 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import stack
+from tallyhouse.session import divide
 
 
-def compare_states(first: DataFrame, second: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
+def compare_states(
+    first: DataFrame, second: DataFrame, ignore: Sequence[str] = (), together: str | None = None
+) -> DataFrame:
     """One row that counts how two states of a table differ, as multisets and in both directions.
 
     rows_first and rows_second are the sizes. rows_lost and rows_gained are only in the first or
     the second state, leaving the `ignore` columns aside. rows_restamped are in both, but with
     other values in those columns.
+
+    The rows are shuffled once. If the table has the column `together`, rows with equal values in it
+    travel side by side, so that what else they share takes little space.
     """
     compared = [name for name in first.columns if name not in ignore]
     sides = stack([first.withColumn("_was", F.lit(1)), second.withColumn("_is", F.lit(1))])
+    place = F.hash(F.lit(0), *compared)
+    if together in compared:
+        place = F.when(F.isnull(together), place).otherwise(F.hash(together))
     counts = (
-        sides.groupBy(*first.columns)
+        divide(sides, sides.count(), place)
+        .withColumn("_place", place)
+        .groupBy("_place", *first.columns)
         .agg(F.count("_was").alias("_was"), F.count("_is").alias("_is"))
         .withColumn("_identical", F.least("_was", "_is"))
     )
     if compared != first.columns:
         sums = [F.sum(name).alias(name) for name in ("_was", "_is", "_identical")]
-        counts = counts.groupBy(*compared).agg(*sums)
+        counts = counts.groupBy("_place", *compared).agg(*sums)
 
     in_both = F.least("_was", "_is")
     totals = {

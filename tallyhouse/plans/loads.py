@@ -236,7 +236,7 @@ def check_reload(
     before = {name: table.read() for name, table in tables.items()}
     load_delivery(warehouse, lines, run_time, cutoff=cutoff)
     changes = stack(
-        compare_states(before[name], table.read(), ignore=["modified_ts"]).select(
+        compare_states(before[name], table.read(), ["modified_ts"], "sales_order_number").select(
             F.lit(name).alias("table_name"), "*"
         )
         for name, table in tables.items()

@@ -12,7 +12,7 @@ from tallyhouse.operators.cooccurrence import frequent_itemsets, recurring_pairs
 from tallyhouse.operators.graphs import connected_components, two_sided_distances
 from tallyhouse.operators.keys import assign_ids
 from tallyhouse.operators.ranking import with_quantile_scores, with_running_totals
-from tests.support import bag, distances, frame, records
+from tests.support import bag, distances, explained, frame, records
 
 
 def test_ids_are_unique_and_independent_of_partitioning(spark):
@@ -54,6 +54,16 @@ def test_states_are_compared_as_multisets(spark):
     ]
 
 
+@pytest.mark.parametrize("together", [None, "key", "absent"])
+def test_states_are_compared_in_one_shuffle(spark, together):
+    schema = "key int, line int, stamp int"
+    first = frame(spark, schema, [(1, 1, 0), (1, 2, 0), (None, 1, 0), (None, 2, 0)])
+    second = frame(spark, schema, [(1, 1, 1), (1, 3, 0), (None, 1, 1), (None, 2, 0)])
+    changes = compare_states(first, second, ["stamp"], together)
+    assert explained(changes).count("Exchange hashpartitioning") == 1
+    assert bag(changes) == {(4, 4, 1, 1, 2): 1}
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_recurring_pairs_are_exact(spark, seed):
     pick = random.Random(seed)
