@@ -35,7 +35,10 @@ def recommend(
     customer with more than `full_weight_products` products weighs as much as one with that many,
     so that a wholesaler who buys everything does not blur a taste.
     """
-    purchases = materialize(facts.select("customer_id", "product_id").dropna().distinct())
+    purchases = facts.select("customer_id", "product_id").dropna().distinct()
+    # With each customer's purchases side by side, a pass sums them up before it shuffles anything.
+    purchases = purchases.repartition("customer_id").sortWithinPartitions(purchases.columns)
+    purchases = materialize(purchases)
     weight = F.least(full_weight_products / F.col("bought"), F.lit(1.0)) * _WHOLE
     one_taste = F.expr(f"transform(sequence(0, {tastes - 1}), other -> double(other = taste))")
     scratch = Passes()

@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.analytics.queries_sql import BUYING_PROFILES
-from tallyhouse.learning import queries
+from tallyhouse.learning import queries, tastes
 from tallyhouse.learning.segments import segment_customers
 from tallyhouse.learning.tastes import recommend
 from tallyhouse.learning.topics import learn_topics, with_predicted_topic
@@ -162,3 +162,19 @@ def test_saved_topic_model_predicts_the_same(spark, awkward_export, tmp_path):
     expected = bag(with_predicted_topic(questions, model))
     loaded = spark.read.parquet(str(tmp_path / "topics"))
     assert bag(with_predicted_topic(questions, loaded)) == expected
+
+
+def test_purchases_are_stored_customer_by_customer(spark, monkeypatch, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stored, store = [], tastes.materialize
+
+    def noting(rows):
+        stored.append(store(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(tastes, "materialize", noting)
+    facts = spark.range(600).selectExpr("id % 30 AS customer_id", "id % 41 AS product_id")
+    recommend(facts, tastes=2, passes=1)
+    buyers = [row.customer_id for row in stored[0].collect()]
+    assert len(buyers) == 600
+    assert sum(one != other for one, other in zip(buyers, buyers[1:], strict=False)) == 29
