@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import all_of
-from tallyhouse.operators.joins import lookup, stack, with_key_in, without_key_in
+from tallyhouse.operators.joins import stack, with_key_in, without_key_in
 
 
 def update_or_insert(
@@ -57,5 +57,6 @@ def rework_keys(
 
 def unseen_members(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys of `rows` that are not stored yet, null being a key like any other."""
-    members = rows.select(*keys).distinct()
-    return lookup(members, stored.select(*keys), keys, "anti", nulls_match=True)
+    both = stack([rows.select(*keys), stored.select(*keys, F.lit(True).alias("_is_stored"))])
+    members = both.groupBy(*keys).agg(F.max("_is_stored").alias("_is_stored"))
+    return members.where(F.isnull("_is_stored")).select(*keys)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import merge
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.session import divide
 
@@ -66,17 +66,47 @@ class ShardMerge:
     def replace_by_key(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         """Put the batch rows, repeats included, in place of all stored rows of their key."""
 
+        def by_joining(stored: DataFrame, batch: DataFrame) -> DataFrame:
+            return merge.replace_by_key(stored, batch, self.keys)
+
+        return self._merged(stored, batch, self._leading_side_stays, by_joining)
+
+    def replace_with_ids(
+        self, stored: DataFrame, batch: DataFrame, ids: DataFrame, natural_key: Sequence[str]
+    ) -> DataFrame:
+        """Like `replace_by_key`, once the batch's `natural_key` is swapped for its id in `ids`.
+
+        `ids` has at most one row per natural key; a null or unknown key gives a null id. Joining
+        a large dimension would move the batch once more and scatter it. Instead each member is
+        sent to the shards that name it, which adds at most one row per batch row.
+        """
+        (id_column,) = ids.drop(*natural_key).columns
+        aliases = {name: f"_member_{name}" for name in natural_key}
+        member_key = list(aliases.values())
+        batch, ids = batch.withColumnsRenamed(aliases), ids.withColumnsRenamed(aliases)
+        named = batch.groupBy(*member_key).agg(F.collect_set(self.shard).alias("_shard"))
+        members = named.join(ids, member_key).withColumn("_shard", F.explode("_shard"))
+
         def by_sorting(rows: DataFrame) -> DataFrame:
-            leading_side = F.first("_is_stored").over(self._batch_first())
-            return rows.withColumn("_stays", F.col("_is_stored") == leading_side)
+            is_stored = F.col("_is_stored")
+            by_member = Window.partitionBy(*member_key, "_shard")
+            member_first = by_member.orderBy(is_stored.asc_nulls_first())
+            found = F.first(id_column).over(member_first.rowsBetween(Window.unboundedPreceding, 0))
+            rows = rows.withColumn(id_column, F.when(is_stored, F.col(id_column)).otherwise(found))
+            return self._leading_side_stays(rows.where(is_stored.isNotNull()).drop(*member_key))
 
         def by_joining(stored: DataFrame, batch: DataFrame) -> DataFrame:
-            return merge.replace_by_key(stored, batch, self.keys)
+            with_ids = lookup(batch, ids, member_key).drop(*member_key)
+            return merge.replace_by_key(stored, with_ids, self.keys)
+
+        return self._merged(stored, batch, by_sorting, by_joining, members)
 
-        return self._merged(stored, batch, by_sorting, by_joining)
+    def _leading_side_stays(self, rows: DataFrame) -> DataFrame:
+        leading_side = F.first("_is_stored").over(self._batch_first())
+        return rows.withColumn("_stays", F.col("_is_stored") == leading_side)
 
     def _batch_first(self, *precedence: Column) -> WindowSpec:
-        by_key = Window.partitionBy("_shard", *self.keys).orderBy("_is_stored", *precedence)
+        by_key = Window.partitionBy(*self.keys, "_shard").orderBy("_is_stored", *precedence)
         return by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def _merged(
@@ -85,7 +115,9 @@ class ShardMerge:
         batch: DataFrame,
         by_sorting: Callable[[DataFrame], DataFrame],
         by_joining: Callable[[DataFrame, DataFrame], DataFrame],
+        members: DataFrame | None = None,
     ) -> DataFrame:
+        """`members` bring their own _shard, and reach `by_sorting` with a null _is_stored."""
         sizes = Counter(self.batch_sizes) + Counter(shard_sizes(stored, self.shard))
         crowded = [number for number, size in sizes.items() if size > MOST_SHARD_ROWS]
         is_crowded = self.shard.isin(crowded) if crowded else F.lit(False)
@@ -93,6 +125,8 @@ class ShardMerge:
             rows.where(~is_crowded).withColumns({"_shard": self.shard, "_is_stored": F.lit(flag)})
             for rows, flag in ((stored, True), (batch, False))
         )
+        if members is not None:
+            both = stack([both, members.where(~F.col("_shard").isin(crowded))])
         gathered = divide(both, sizes.total() - sum(sizes[it] for it in crowded), "_shard")
         parts = [by_sorting(gathered).where("_stays").drop("_stays", "_is_stored")]
         if crowded:

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from tallyhouse.schemas import (
     LINE_KEY,
     SILVER_ORDERS,
 )
-from tallyhouse.session import side_by_side
+from tallyhouse.session import MERGE_SETTINGS, side_by_side, with_defaults
 from tallyhouse.sources.tables import Table, read_location
 from tallyhouse.sources.warehouse import GoldTables, order_shard
 
@@ -156,36 +157,43 @@ def _new_members(
     return numbered.withColumns(attributes).to(stored.schema)
 
 
-def build_facts(
-    orders: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame
-) -> DataFrame:
-    """One fact per order row, with ids in place of natural keys.
+def _ids(dimension: DataFrame, natural_key: Sequence[str], id_column: str) -> DataFrame:
+    return dimension.groupBy(*natural_key).agg(F.min(id_column).alias(id_column))
 
-    A null or unknown natural key gives a null id and keeps the fact; an unknown day also gives a
-    null order_date. Where a dimension repeats a member, its smallest id is used.
-    """
 
-    def ids(dimension: DataFrame, natural_key: Sequence[str], id_column: str) -> DataFrame:
-        return dimension.groupBy(*natural_key).agg(F.min(id_column).alias(id_column))
+def build_facts(orders: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
+    """One fact per order row, with the ids of its product and day, and its customer still by name.
 
-    days = ids(dates, ["order_date"], "date_key").withColumn("_known_day", F.col("order_date"))
+    Customers grow with the orders, so their ids are found while the facts are merged.
+    """
+    days = _ids(dates, ["order_date"], "date_key").withColumn("_known_day", F.col("order_date"))
     facts = lookup(orders, days, ["order_date"])
-    facts = lookup(facts, ids(products, ["item"], "product_id"), ["item"])
-    facts = lookup(facts, ids(customers, CUSTOMER_KEY, "customer_id"), CUSTOMER_KEY)
+    facts = lookup(facts, _ids(products, ["item"], "product_id"), ["item"])
     facts = facts.withColumns({"order_date": F.col("_known_day"), "sales_amount": sales_amount()})
-    return facts.select(GOLD_FACTS.names)
+    measured = [name for name in GOLD_FACTS.names if name != "customer_id"]
+    return facts.select(*measured, *CUSTOMER_KEY)
 
 
 def load_facts(orders: DataFrame, gold: GoldTables, sizes: Mapping[int, int] | None = None) -> None:
     """Upsert the facts of the given Silver rows, using the dimensions as they are stored.
 
+    A null or unknown natural key gives a null id and keeps the fact; an unknown day also gives a
+    null order_date. Where a dimension repeats a member, its smallest id is used.
+
     A caller that already knows the `sizes` of their shards saves a scan of the rows.
     """
-    facts = build_facts(orders, gold.customers.read(), gold.products.read(), gold.dates.read())
+    facts = build_facts(orders, gold.products.read(), gold.dates.read())
     shard = order_shard(gold.facts)
     sizes = shard_sizes(orders, shard) if sizes is None else sizes
-    upsert = ShardMerge(LINE_KEY, shard, sizes).replace_by_key
-    rewritten = gold.facts.merge(facts, upsert, shard, sizes, is_gathered=True)
+    upsert = partial(
+        ShardMerge(LINE_KEY, shard, sizes).replace_with_ids,
+        ids=_ids(gold.customers.read(), CUSTOMER_KEY, "customer_id"),
+        natural_key=CUSTOMER_KEY,
+    )
+    with with_defaults(gold.facts.spark, MERGE_SETTINGS):
+        rewritten = gold.facts.merge(
+            facts, upsert, shard, sizes, is_gathered=True, if_missing=GOLD_FACTS
+        )
     refresh_totals(gold.facts, rewritten)
 
 

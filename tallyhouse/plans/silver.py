@@ -17,7 +17,7 @@ from tallyhouse.operators.ranking import keep_first
 from tallyhouse.operators.shards import ShardMerge
 from tallyhouse.quality.profiles import preview_latest
 from tallyhouse.schemas import LINE_KEY
-from tallyhouse.session import side_by_side
+from tallyhouse.session import MERGE_SETTINGS, side_by_side, with_defaults
 from tallyhouse.sources.order_csv import read_order_files
 from tallyhouse.sources.storage import staged
 from tallyhouse.sources.tables import Table
@@ -97,7 +97,8 @@ def merge_lines(
             precedence=newest_first("file_name"),
             keep=_KEPT_ON_UPDATE,
         )
-        silver.merge(versions, upsert, shard, sizes, is_gathered=True)
+        with with_defaults(silver.spark, MERGE_SETTINGS):
+            silver.merge(versions, upsert, shard, sizes, is_gathered=True)
 
     after, read = silver.read(), sum(sizes.values())
     last_day = max((row.last_day for row in shards if row.last_day), default=None)

@@ -34,6 +34,13 @@ SETTINGS = {
 }
 # About as many rows as a task can sort or group in a few hundred megabytes.
 ROWS_PER_TASK = 400_000
+MERGE_SETTINGS = {
+    # A task that feeds a shuffle of many partitions holds its rows unpacked, at over ten times
+    # their size in Parquet. Scans this short need not spill them.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    # A merge writes every shard that it touches anew.
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def build_session(

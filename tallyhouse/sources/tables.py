@@ -182,16 +182,17 @@ class Table:
         shard: Column,
         batch_shards: Collection[int] | None = None,
         is_gathered: bool = False,
+        if_missing: StructType | None = None,
     ) -> DataFrame:
         """Rewrite the shards that `batch` touches as `combine(stored rows, batch)`; return them.
 
         `shard` gives each row one of a bounded set of numbers from 0. It must follow from the
         merge key alone and stay the same for the life of the table. A caller that already knows
         the `batch_shards` saves a scan of the batch, and one whose combined result `is_gathered`
-        by shard saves a shuffle.
+        by shard saves a shuffle. A new table gets the schema `if_missing`, or else the batch's.
         """
         base = self._base()
-        schema = base.schema or batch.schema
+        schema = base.schema or if_missing or batch.schema
         touched = _shards_of(batch, shard) if batch_shards is None else set(batch_shards)
         if _UNSHARDED in base.folders:
             touched |= _shards_of(self.read(), shard) | set(base.folders)

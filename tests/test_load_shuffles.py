@@ -1,9 +1,11 @@
 """How often a load moves its rows."""
 
+import re
 from collections import defaultdict
 
 import pytest
 
+from tallyhouse.operators.merge import unseen_members
 from tallyhouse.plans import loads, queries
 from tallyhouse.schemas import ORDER_LINES
 from tallyhouse.sources.tables import Table
@@ -43,3 +45,37 @@ def test_restart_merges_each_layer_once_without_joining_stored_rows(spark, awkwa
     queries.warehouse_restart(spark, awkward_export)
     (silver,), (facts,) = writes["silver_orders"], writes["gold_facts"]
     assert silver.count("Exchange") == 1 and "LeftAnti" not in facts
+
+
+def test_facts_are_not_moved_to_customers_too_many_to_broadcast(spark, settings, warehouse, writes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    loads.load_delivery(warehouse, frame(spark, ORDER_LINES, [order_line()]))
+    (plan,) = writes["gold_facts"]
+    assert not re.search(r"Join \[.*customer_name.*LeftOuter", plan)
+    gold = warehouse.gold
+    assert gold.facts.read().first().customer_id == gold.customers.read().first().customer_id
+
+
+def test_merges_scan_in_short_tasks_and_restore_the_session(spark, warehouse, monkeypatch):
+    scans, write, setting = {}, Table._write, "spark.sql.files.maxPartitionBytes"
+
+    def noting(table, rows, *partition_by):
+        scans[table.short_name] = spark.conf.get(setting, None)
+        return write(table, rows, *partition_by)
+
+    monkeypatch.setattr(Table, "_write", noting)
+    spark.conf.unset(setting)
+    loads.load_delivery(warehouse, frame(spark, ORDER_LINES, [order_line()]))
+    assert scans["silver_orders"] == scans["gold_facts"] == "32m"
+    assert spark.conf.get(setting, None) is None
+    assert all(".zstd." in name for name in warehouse.gold.facts.read().inputFiles())
+
+
+def test_unseen_members_are_found_in_one_shuffle(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    schema = "name int, note int"
+    rows = frame(spark, schema, [(1, 1), (1, None), (2, None), (2, None), (3, 1)])
+    stored = frame(spark, schema, [(1, 1), (1, 1), (1, None), (4, 1)])
+    unseen = unseen_members(rows, stored, ["name", "note"])
+    assert explained(unseen).count("Exchange") == 1
+    assert sorted(map(tuple, unseen.collect())) == [(2, None), (3, 1)]

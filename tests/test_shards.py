@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import merge, shards
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import keep_first
 from tests.support import bag, explained, frame
 
@@ -38,6 +39,20 @@ def test_replacing_by_shard(upsert):
     assert bag(merged) == bag(merge.replace_by_key(stored, batch, KEYS))
 
 
+def test_replacing_with_ids_by_shard(spark, upsert):
+    stored, batch, by_shard, is_crowded = upsert
+    natural_key = ["name", "note"]
+    note = F.when(F.col("created") % 4 > 0, (F.col("created") % 4).cast("string"))
+    batch = batch.withColumnRenamed("value", "name").withColumn("note", note)
+    members = [(5, "1", 51), (5, "2", 52), (6, "1", 61), (6, "2", None), (7, "1", 71)]
+    unreachable = [(5, None, 50), (None, "1", 1), (None, None, 0)]
+    ids = frame(spark, "name int, note string, value int", members + unreachable)
+    merged = by_shard.replace_with_ids(stored, batch, ids, natural_key)
+    joined = lookup(batch, ids, natural_key).drop(*natural_key)
+    assert ("LeftOuter" in explained(merged)) == is_crowded
+    assert bag(merged) == bag(merge.replace_by_key(stored, joined, KEYS))
+
+
 def test_updating_by_shard(upsert):
     stored, versions, by_shard, is_crowded = upsert
     precedence = [F.asc_nulls_last("value"), F.desc("created")]
