@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import stack
 from tallyhouse.session import divide
 
 
@@ -24,16 +25,19 @@ def subtotals(
     reduced to the finest cells of each counted value, which are few even for a hot value, and
     those are brought together once; all levels are then derived without another large shuffle.
     Cells may be as many as the rows, which are counted first to give each task a fixed share.
+    Each counted column has a scan of its own, so that no task holds a row more than once.
     """
     cell = list(dict.fromkeys(name for columns in levels.values() for name in columns))
     counted = [f"_counted_{name}" for name in distinct]
     totals = [total.alias(name) for name, total in sums.items()]
     if counted:
         size, copy = rows.count() * len(counted), F.col("_copy")
-        values = [F.when(copy == at, F.col(name)) for at, name in enumerate(distinct.values())]
-        copies = rows.withColumn("_copy", F.explode(F.lit(list(range(len(counted))))))
-        copies = divide(copies.withColumns(dict(zip(counted, values))), size, *cell, *counted)
-        finest = copies.groupBy(copy, *cell, *counted).agg(*totals)
+        # Only the first copy is summed, so the others leave the amounts behind.
+        copies = stack(
+            rows.select(*(cell if at else ["*"]), F.lit(at).alias("_copy"), F.col(name).alias(to))
+            for at, (name, to) in enumerate(zip(distinct.values(), counted))
+        )
+        finest = divide(copies, size, *cell, *counted).groupBy(copy, *cell, *counted).agg(*totals)
         once = {name: F.when(copy == 0, F.col(name)) for name in sums}
         finest = divide(finest.withColumns(once), size * len(levels), *counted)
     else:

@@ -31,7 +31,8 @@ def compare_by_terms(
 
     Breakdowns and measures keep the terms that they were asked by. A member is listed if it has
     facts in either period, and null is a member too. The periods may overlap or lie apart. The
-    facts are scanned once, and only the dimensions that a breakdown needs are joined.
+    facts are scanned once, or once per column with a distinct count, and only the dimensions that
+    a breakdown needs are joined.
     """
     wanted = dict(zip(measures, measures_named([resolve(term)[0] for term in measures])))
     levels = {term: resolve(term) for term in by if term != OVERALL} | {OVERALL: []}

@@ -31,6 +31,15 @@ def test_subtotals_grow_in_tasks(spark, monkeypatch, data_root):
     assert_more_rows_make_more_tasks(spark, monkeypatch, data_root, "sales_subtotals", 2)
 
 
+def test_subtotals_do_not_multiply_facts_in_the_tasks_that_scan_them(spark, generated_export):
+    steps = explained(REPORTS["sales_subtotals"](spark, generated_export))
+    scanning = steps.rpartition("REPARTITION_BY_NUM")[2]
+    assert "Generate" not in scanning and "Expand" not in scanning
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", scanning)
+    (of_customers,) = [columns for columns in scans if "customer_id" in columns]
+    assert "sales_order_number" not in of_customers and "sales_amount" not in of_customers
+
+
 def test_wide_view_does_not_sort_the_facts_by_customer(spark, generated_export):
     steps = explained(REPORTS["semantic_model_publish"](spark, generated_export))
     assert re.search(r"ShuffledHashJoin \[customer_id.*BuildRight", steps)
